@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from callyield.functions.literals import constant
-from callyield.operators.metrics import Count, Outcome, Outputs, Rate
+from callyield.operators.metrics import Count, Outcome, Rate
 from callyield.operators.shapes import all_null
+from callyield.outputs import Outputs
 
 # One call record, in the order and under the names it has in CSV files and messages.
 RECORD = StructType(

@@ -1,6 +1,7 @@
 """Publish call records, ingest them as a stream, and report who subscribed."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -12,15 +13,17 @@ from callyield.jobs.end_to_end import export_to_report
 from callyield.jobs.load import load_checked, load_summary
 from callyield.jobs.publish import Outbox, publish
 from callyield.jobs.report import stored_dashboard
-from callyield.jobs.upkeep import RECENT_BATCHES, compact_logs
+from callyield.jobs.train import train_message_model
+from callyield.jobs.upkeep import RECENT_BATCHES, compact_logs, rebuild_logs
 from callyield.operators.chunking import CHUNK_SIZE
 from callyield.operators.messages import decode
 from callyield.plans.catalog import QUERIES
 from callyield.session import open_session, settings_under
 from callyield.sources.csv_files import CsvFiles
-from callyield.sources.topics import KafkaTopic, MessageFolder, Topic
+from callyield.sources.topics import Capture, KafkaTopic, MessageFolder, Topic
 from callyield.storage.database import Database, DatabaseStore
 from callyield.storage.stores import ParquetStore, Store
+from callyield.streaming.bank_views import VIEWS
 from callyield.streaming.ingest import Ingest, OutputsInUse, StrictIngest
 from callyield.streaming.job import StreamJob
 
@@ -29,6 +32,10 @@ KAFKA_SCHEME = "kafka://"
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
+class UsageError(ValueError):
+    """The options do not suit the chosen query or view."""
+
+
 def infer_schema(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the schema of CSV files, in the form that --schema takes."""
     print(_csv(spark, args).infer_schema().toDDL())
@@ -42,6 +49,8 @@ def publish_csv(spark: SparkSession, args: argparse.Namespace) -> None:
         outbox = Outbox(spark, args.progress, topic)
         receipt = outbox.fill(lambda: files.read_numbered(schema), args.chunk_size)
         sent = outbox.send(args.chunks_per_shipment)
+    elif args.chunks_per_shipment:
+        raise UsageError("--chunks-per-shipment needs --progress")
     else:
         receipt = publish(files.read_numbered(schema), topic, args.chunk_size)
         sent = receipt.chunks
@@ -81,6 +90,24 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(_in_reading_order(figures), args)
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live view of the messages current, and give its result once caught up."""
+    if args.messages.startswith(KAFKA_SCHEME):
+        messages = _topic(spark, args.messages, args.batch_limit).stream()
+    else:
+        messages = Capture(spark, args.messages, args.batch_limit).stream()
+    history = spark.read.parquet(args.history) if args.history else None
+    view = _call(VIEWS[args.view], messages, args.location, history=history, model=args.model)
+    _run(view, args)
+    _deliver(view.result(), args)
+
+
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit the model that the message-scores view uses, and save it."""
+    model = train_message_model(spark.read.parquet(args.history), args.model)
+    print(f"learned {len(model.terms)} traits from {model.intercept.n_records:,} records")
+
+
 def declare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create those of the six tables that are absent."""
     _store(spark, args).declare(*bank.outputs(_declared_record(args)).tables)
@@ -98,18 +125,29 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_logs(ParquetStore(spark, args.folder), bank.outputs(), args.recent)
 
 
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the five logs with counts of stored records, one batch per chunk."""
+    history = spark.read.parquet(args.history)
+    rebuild_logs(history, "record_id", _store(spark, args), bank.outputs(), args.chunk_size)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    _deliver(QUERIES[args.name](spark, args.data_dir), args)
+    _deliver(_call(QUERIES[args.name], spark, args.data_dir, keep=args.keep), args)
 
 
 ARGUMENTS = {
     "csv": {"help": "a CSV file with a header, or a folder of them"},
     "topic": {"help": f"a message folder, or {KAFKA_SCHEME}HOST:PORT[,HOST:PORT]/TOPIC"},
+    "messages": {"help": f"a folder of captured messages, or a {KAFKA_SCHEME} address"},
     "tables": {"help": "a folder, or a jdbc: URL with its options in spark.callyield.jdbc.*"},
     "folder": {"help": "the folder of the six tables"},
     "checkpoint": {"help": "the folder in which the stream keeps its position"},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "history": {"help": "a Parquet table of stored records, such as bank_records.parquet"},
+    "model": {"help": "the folder in which to save the model"},
+    "view": {"choices": VIEWS, "metavar": "view", "help": "one of the views below"},
+    "location": {"help": "the folder for the view's tables and checkpoint"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
     "data_dir": {"help": "the folder that holds bank_records.parquet and the other tables"},
     "--separator": {"default": ",", "help": "the character between CSV cells"},
     "--schema": {"help": "the fields, such as 'age INT, job STRING'"},
@@ -121,12 +159,17 @@ ARGUMENTS = {
     "--replace": {"action": "store_true", "help": "let a new checkpoint clear earlier outputs"},
     "--strict": {"action": "store_true", "help": "quarantine faulty messages"},
     "--follow": {"action": "store_true", "help": "run until stopped, not until caught up"},
+    "--every": {"default": "0 seconds", "help": "with --follow: the time between micro-batches"},
+    "--history": {"metavar": "TABLE", "help": "for actual-vs-expected: the stored records"},
+    "--model": {"metavar": "FOLDER", "help": "for message-scores: what the train command saved"},
     "--recent": {"type": int, "default": RECENT_BATCHES, "help": "batches to leave as they are"},
+    "--keep": {"metavar": "FOLDER", "help": "a new folder for the table that the query builds"},
     "--output": {"metavar": "FOLDER", "help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 100, "help": "rows to print when there is no --output"},
 }
 _CSV = ("csv", "--separator")
-_STREAM = ("tables", "checkpoint", "--schema", "--batch-limit", "--replace", "--follow")
+_PACE = ("--batch-limit", "--follow", "--every")
+_INGEST = ("tables", "checkpoint", "--schema", "--replace", *_PACE)
 _RESULT = ("--output", "--show")
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "run": (run, (*_CSV, "tables", "--chunk-size", *_RESULT)),
@@ -134,34 +177,60 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
         publish_csv,
         (*_CSV, "topic", "--schema", "--chunk-size", "--progress", "--chunks-per-shipment"),
     ),
-    "ingest": (ingest, ("topic", *_STREAM, "--infer-from", "--separator", "--strict")),
-    "ingest-csv": (ingest_csv, (*_CSV, *_STREAM)),
+    "ingest": (ingest, ("topic", *_INGEST, "--infer-from", "--separator", "--strict")),
+    "ingest-csv": (ingest_csv, (*_CSV, *_INGEST)),
     "report": (report, ("tables", *_RESULT)),
+    "watch": (watch, ("view", "messages", "location", "--history", "--model", *_PACE, *_RESULT)),
+    "train": (train, ("history", "model")),
     "infer-schema": (infer_schema, _CSV),
     "declare": (declare, ("tables", "--schema")),
     "load": (load, (*_CSV, "tables", "--schema", *_RESULT)),
     "compact": (compact, ("folder", "--recent")),
-    "query": (query, ("name", "data_dir", *_RESULT)),
+    "backfill": (backfill, ("history", "tables", "--chunk-size")),
+    "query": (query, ("name", "data_dir", "--keep", *_RESULT)),
 }
+MENUS = {"query": QUERIES, "watch": VIEWS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="callyield", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (command, arguments) in COMMANDS.items():
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        menu = MENUS.get(name, {})
+        subparser = commands.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog="\n".join(f"{key}\n    {_summary(entry)}" for key, entry in menu.items()),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for argument in arguments:
             subparser.add_argument(argument, **ARGUMENTS[argument])
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("callyield").setLevel(logging.INFO)
+    command, _ = COMMANDS[args.command]
     try:
-        COMMANDS[args.command][0](open_session(f"callyield {args.command}"), args)
-    except (OutputsInUse, FileNotFoundError) as error:
+        command(open_session(f"callyield {args.command}"), args)
+    except (OutputsInUse, FileNotFoundError, UsageError) as error:
         parser.exit(1, f"callyield: {error}\n")
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _call[T](function: Callable[..., T], *arguments, **options) -> T:
+    """Call a query or view with those options that were given, if it takes just these."""
+    given = {name: value for name, value in options.items() if value is not None}
+    try:
+        inspect.signature(function).bind(*arguments, **given)
+    except TypeError as error:
+        raise UsageError(f"{function.__name__}: {error}") from None
+    return function(*arguments, **given)
+
+
 def _csv(spark: SparkSession, args: argparse.Namespace) -> CsvFiles:
     return CsvFiles(spark, args.csv, args.separator)
 
@@ -188,7 +257,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 def _run(job: StreamJob, args: argparse.Namespace) -> None:
     if args.follow:
-        job.start().awaitTermination()
+        job.start(args.every).awaitTermination()
     else:
         job.catch_up()
 

@@ -25,36 +25,40 @@ def cell_as(cell: Column, data_type: T.DataType) -> Column:
     """The cell's value, or null if it does not fit ``data_type``."""
     if isinstance(data_type, T.StringType):
         return cell
+    if isinstance(data_type, T.IntegralType):
+        # This cast forgives only padding, so a look at both ends does the work of the pattern.
+        return F.when(_starts_like_a_number(cell) & _ends_in_digit(cell), cell.try_cast(data_type))
     text = _with_seconds_and_zone(cell) if isinstance(data_type, T.TimestampType) else cell
     return F.when(cell.rlike(_pattern(data_type)), text.try_cast(data_type))
 
 
 def fitting_types(cell: Column) -> Column:
     """The set of :data:`CANDIDATES` that a non-null cell fits, as bits to combine by AND."""
+    # A cast that fails is slow, so long numbers are compared with the limits instead.
+    number = cell.try_cast(T.DecimalType(MAX_DECIMAL_DIGITS))
     whole = (
-        F.when(cell.try_cast("int").isNotNull(), _bits("int", "bigint", "decimal", "double"))
-        .when(cell.try_cast("bigint").isNotNull(), _bits("bigint", "decimal", "double"))
-        .when(digit_count(cell) <= MAX_DECIMAL_DIGITS, _bits("decimal", "double"))
-        .otherwise(_bits("double"))
+        F.when(F.octet_length(cell) <= 9, _bits("int", "bigint", "decimal", "double"))
+        .when(digit_count(cell) > MAX_DECIMAL_DIGITS, _bits("double"))
+        .when(~number.between(-(2**63), 2**63 - 1), _bits("decimal", "double"))
+        .when(~number.between(-(2**31), 2**31 - 1), _bits("bigint", "decimal", "double"))
+        .otherwise(_bits("int", "bigint", "decimal", "double"))
     )
-    starts_like_a_number = (
+    numeral = (
         F.when(cell.rlike(WHOLE_NUMBER), whole)
         .when(cell.rlike(NUMBER), _bits("double"))
         .when(cell_as(cell, T.DateType()).isNotNull(), _bits("date", "timestamp"))
         .when(cell_as(cell, T.TimestampType()).isNotNull(), _bits("timestamp"))
         .otherwise(0)
     )
-    # Signs, the point and the digits all sort below the colon, and letters above it.
+    is_boolean = F.octet_length(cell).isin(len("true"), len("false")) & cell.rlike(BOOLEAN)
     return (
-        F.when(cell < ":", starts_like_a_number)
-        .when(cell.rlike(BOOLEAN), _bits("boolean"))
-        .otherwise(0)
+        F.when(_starts_like_a_number(cell), numeral).when(is_boolean, _bits("boolean")).otherwise(0)
     )
 
 
 def digit_count(cell: Column) -> Column:
-    """The digits of a whole number, not counting its sign and leading zeros."""
-    return F.length(F.ltrim(cell, F.lit("+-0")))
+    """Digits without sign and leading zeros, of cells that are long enough to exceed a bigint."""
+    return F.when(F.octet_length(cell) > 18, F.length(F.ltrim(cell, F.lit("+-0"))))
 
 
 def narrowest_type(fitting: int, digits: int) -> T.DataType:
@@ -63,6 +67,16 @@ def narrowest_type(fitting: int, digits: int) -> T.DataType:
     return T.DecimalType(digits, 0) if name == "decimal" else T.DataType.fromDDL(name)
 
 
+def _starts_like_a_number(cell: Column) -> Column:
+    """Signs, the point and the digits sort from the plus up to the colon; spaces sort below."""
+    return (cell >= "+") & (cell < ":")
+
+
+def _ends_in_digit(cell: Column) -> Column:
+    last = F.substring(cell, -1, 1)
+    return (last >= "0") & (last <= "9")
+
+
 def _bits(*names: str) -> int:
     return sum(1 << CANDIDATES.index(name) for name in names)
 

@@ -22,19 +22,26 @@ def with_tagged_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_LITERAL, f'"{TAG}$1"')
 
 
-def member_types(text: Column) -> Column:
-    """The top-level members as an array of ``(field, json_type)``; null unless an object.
+def tagged_members(text: Column) -> Column:
+    """The top-level members of an object as a map of tagged text; null for anything else."""
+    options = {"allowSingleQuotes": "false"}
+    return F.from_json(with_tagged_strings(text), "map<string,string>", options)
 
-    The types are string, integer, fraction, boolean, null, array and object.
-    """
-    tagged = with_tagged_strings(text)
-    members = F.from_json(tagged, "map<string,string>", {"allowSingleQuotes": "false"})
-    return F.transform(
-        F.map_entries(members),
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("field"),
-            _type_of_tagged(member["value"]).alias("json_type"),
-        ),
+
+def without_tag(tagged: Column) -> Column:
+    return F.substr(tagged, F.lit(len(TAG) + 1))
+
+
+def json_type(tagged: Column) -> Column:
+    """The type of a tagged value: string, integer, fraction, boolean, null, array or object."""
+    return (
+        F.when(tagged.isNull(), "null")
+        .when(tagged.startswith(TAG), "string")
+        .when(tagged.rlike(r"^-?[0-9]+\z"), "integer")
+        .when(tagged.startswith("{"), "object")
+        .when(tagged.startswith("["), "array")
+        .when(tagged.isin("true", "false"), "boolean")
+        .otherwise("fraction")
     )
 
 
@@ -52,15 +59,3 @@ def accepted_json_types(data_type: T.DataType) -> list[str]:
         case T.StructType() | T.MapType():
             return ["null", "object"]
     return ["null", "string"]
-
-
-def _type_of_tagged(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(TAG), "string")
-        .when(value.rlike(r"^-?[0-9]+\z"), "integer")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("fraction")
-    )

@@ -1,7 +1,7 @@
 """Small Python values as constants of a plan, with no Python worker involved."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,12 @@ def constant(value: list | dict, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def is_among(expression: str, numbers: Collection[int]) -> Column:
+    """``isin`` for thousands of whole numbers, which it would pass to the JVM one at a time."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"{expression} IN ({listed})") if numbers else F.lit(False)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from callyield.jobs.publish import publish
 from callyield.jobs.report import stored_dashboard
 from callyield.operators.chunking import CHUNK_SIZE
 from callyield.operators.messages import decode
-from callyield.operators.metrics import Outputs
+from callyield.outputs import Outputs
 from callyield.sources.csv_files import CsvFiles
 from callyield.sources.topics import MessageFolder
 from callyield.storage.scratch import scratch_path

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callyield import bank
-from callyield.operators.metrics import Metric, Outputs, volume
+from callyield.operators.metrics import Metric, volume
 from callyield.operators.reports import long_crosstab, ranking, with_share
 from callyield.operators.shapes import stack
+from callyield.outputs import Outputs
 from callyield.storage.stores import Store
 
-REPORT_SCHEMA = "figure string, label string, deposit string, n bigint, ratio double, sort_pos bigint"
+REPORT_SCHEMA = (
+    "figure string, label string, deposit string, n bigint, ratio double, sort_pos bigint"
+)
 STACKED_LOGS_SCHEMA = (
     "table_name string, batch_id bigint, label string, deposit string,"
     " n bigint, yes_count bigint, yes_rate double"

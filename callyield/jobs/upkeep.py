@@ -5,11 +5,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callyield.concurrency import concurrently
 from callyield.jobs.report import stored_logs
 from callyield.operators.chunking import CHUNK_SIZE, with_chunk_id, with_row_id
-from callyield.operators.metrics import Metric, Outputs
+from callyield.operators.metrics import Metric
+from callyield.outputs import Outputs
 from callyield.storage.scratch import materialize
-from callyield.storage.stores import BATCH_ID, ParquetStore, Store, concurrently
+from callyield.storage.stores import BATCH_ID, ParquetStore, Store
 
 RECENT_BATCHES = 10
 
@@ -37,8 +39,8 @@ def compact_logs(store: ParquetStore, outputs: Outputs, recent: int = RECENT_BAT
 def rebuild_logs(
     records: DataFrame, key: str, store: Store, outputs: Outputs, batch_size: int = CHUNK_SIZE
 ) -> None:
-    """Replace the logs with counts of ``records``, cut into batches in order of the unique ``key``."""
-    used = dict.fromkeys(name for metric in outputs.metrics for name in metric.inputs)
+    """Replace the logs with counts of ``records``, cut into batches along the unique ``key``."""
+    used = outputs.counted_fields
     chunked = with_chunk_id(with_row_id(records.select(key, *used), [key]), batch_size)
     batched = materialize(chunked.select(F.col("chunk_id").alias(BATCH_ID), *used))
     writes = [

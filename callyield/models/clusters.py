@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callyield.functions.literals import constant
 from callyield.operators.metrics import Outcome, outcome_counts, with_rate
 from callyield.storage.scratch import materialize
 
@@ -27,9 +28,8 @@ def cluster_records(
     K-means iterates over the means of small grid cells, weighted by their records. Their
     number levels off as the table grows. Each record then goes to its own nearest centre.
     """
-    points = _standardised(
-        records.select(key, outcome.column, *(axis.alias(name) for name, axis in axes.items())), axes
-    )
+    named = (axis.alias(name) for name, axis in axes.items())
+    points = _standardised(records.select(key, outcome.column, *named), list(axes))
     cells = materialize(
         points.groupBy(*(F.floor(F.col(name) / CELL_SIZE) for name in axes))
         .agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("weight"))
@@ -40,11 +40,11 @@ def cluster_records(
         k_means = KMeans(k=clusters, weightCol="weight", seed=seed, maxIter=50, tol=CELL_SIZE / 10)
         centres = sorted(centre.tolist() for centre in k_means.fit(cells).clusterCenters())
 
-    assigned = points.withColumn("cluster_id", _nearest(centres, list(axes)))
-    rates = with_rate(outcome_counts(assigned, ["cluster_id"], outcome))
-    return assigned.join(F.broadcast(rates), "cluster_id").selectExpr(
-        key, "cluster_id", "yes_rate AS cluster_rate"
-    )
+    assigned = _with_nearest(points, centres, list(axes))
+    per_cluster = with_rate(outcome_counts(assigned, ["cluster_id"], outcome))
+    rates = dict(per_cluster.select("cluster_id", "yes_rate").collect())
+    rate_of = constant([rates.get(at) for at in range(len(centres))], "array<double>")
+    return assigned.select(key, "cluster_id", F.get(rate_of, "cluster_id").alias("cluster_rate"))
 
 
 def _standardised(points: DataFrame, axes: Sequence[str]) -> DataFrame:
@@ -59,10 +59,13 @@ def _standardised(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     )
 
 
-def _nearest(centres: Sequence[Sequence[float]], axes: Sequence[str]) -> Column:
-    """The squared distance to a centre, less the point's own squared length, is linear."""
-    distances = ", ".join(
-        " + ".join(f"{at!r}D * ({at!r}D - 2 * {name})" for name, at in zip(axes, centre, strict=True))
-        for centre in centres
-    )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+def _with_nearest(
+    points: DataFrame, centres: Sequence[Sequence[float]], axes: Sequence[str]
+) -> DataFrame:
+    def squared_distance(centre: Sequence[float]) -> str:
+        coordinates = zip(axes, centre, strict=True)
+        return " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in coordinates)
+
+    distances = F.expr(f"array({', '.join(map(squared_distance, centres))})")
+    nearest = F.expr("int(array_position(distances, array_min(distances))) - 1")
+    return points.withColumn("distances", distances).withColumn("cluster_id", nearest)

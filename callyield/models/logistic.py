@@ -1,23 +1,16 @@
-"""Ridge logistic regression on 0/1 traits, fitted by Newton's method.
-
-Several models, such as the folds of a cross-validation, are fitted in the same few passes
-over the pattern counts. Tasks sum losses, gradients and Hessians; only those sums, whose
-size depends on the number of traits alone, leave the executors.
-"""
+"""Ridge logistic regression on the common traits of records: fitting, scoring and saving."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callyield.functions.literals import constant, small_table
 from callyield.functions.numbers import sigmoid
+from callyield.models.newton import NewtonSearch, converge
 from callyield.models.traits import (
     ONE_PERCENT,
     Bands,
@@ -32,11 +25,10 @@ from callyield.operators.metrics import Outcome
 from callyield.storage.versioned import VersionedTable
 
 PENALTY = 0.0005
-TOLERANCE = 1e-11
-MAX_PASSES = 100
-MAX_PARTIAL_SUMS = 16
 
-SAVED_SCHEMA = "field string, label string, n_records bigint, coefficient double, edges array<bigint>"
+SAVED_SCHEMA = (
+    "field string, label string, n_records bigint, coefficient double, edges array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -60,12 +52,7 @@ class LogisticModel:
 
     def score(self) -> Column:
         """The chance of success, as an expression that also works on streams. Never null."""
-        log_odds = F.lit(self.intercept.coefficient)
-        for name in sorted({trait.field for trait in self.terms}):
-            table = {t.label: term.coefficient for t, term in self.terms.items() if t.field == name}
-            own = F.try_element_at(constant(table, "map<string,double>"), banded(name, self.bands))
-            log_odds = log_odds + F.coalesce(own, F.lit(0.0))
-        return sigmoid(log_odds)
+        return score_under([self], F.lit(0))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per trait, and one with a null field and label for the intercept."""
@@ -97,6 +84,24 @@ class Cohort:
     without: tuple[str, ...] = ()
 
 
+def score_under(models: Sequence[LogisticModel], choice: Column) -> Column:
+    """Each record's score under the model at position ``choice``. The models share their bands.
+
+    The coefficients are looked up in constants, so the expression does not grow with the models.
+    """
+    intercepts = constant([model.intercept.coefficient for model in models], "array<double>")
+    log_odds = F.get(intercepts, choice)
+    for name in sorted({trait.field for model in models for trait in model.terms}):
+        by_label = [
+            {trait.label: term.coefficient for trait, term in terms if trait.field == name}
+            for terms in (model.terms.items() for model in models)
+        ]
+        chosen = F.get(constant(by_label, "array<map<string,double>>"), choice)
+        own = F.try_element_at(chosen, banded(name, models[0].bands))
+        log_odds = log_odds + F.coalesce(own, F.lit(0.0))
+    return sigmoid(log_odds)
+
+
 def fit(
     records: DataFrame, fields: Sequence[str], outcome: Outcome, bands: Bands | None = None
 ) -> LogisticModel:
@@ -128,102 +133,25 @@ def fit_cohorts(
         .selectExpr(*(f"array(count_if({flag}), count_if({flag} AND _won))" for flag in flags))
         .collect()[0]
     )
-    subsets = [(F.col(f), least_count(n, ONE_PERCENT)) for f, (n, _) in zip(flags, sizes, strict=True)]
-    traits = common_traits(known, fields, subsets)
+    least = [least_count(size, ONE_PERCENT) for size, _ in sizes]
+    common = common_traits(known, fields, list(zip(map(F.col, flags), least, strict=True)))
+    traits = [
+        {trait: n for trait, n in held.items() if trait.field not in cohort.without}
+        for cohort, held in zip(cohorts, common, strict=True)
+    ]
     vocabulary = Vocabulary.of(fields, (trait for held in traits for trait in held))
+    codes = vocabulary.codes
+
+    searches = {
+        flag: NewtonSearch(len(codes) + 1, map(codes.get, held), size, won, penalty)
+        for flag, held, (size, won) in zip(flags, traits, sizes, strict=True)
+    }
+    converge(searches, vocabulary.patterns(known, outcome, also_by=list(flags)), fields)
+
+    def model(search: NewtonSearch, held: Mapping[Trait, int]) -> LogisticModel:
+        point = search.point.tolist()
+        fitted = {} if search.loss is None else held
+        terms = {trait: Term(n, point[codes[trait]]) for trait, n in fitted.items()}
+        return LogisticModel(Term(search.size, point[0]), terms, bands, search.loss)
 
-    searches = {}
-    for flag, cohort, (size, won), held in zip(flags, cohorts, sizes, traits, strict=True):
-        allowed = {trait: n for trait, n in held.items() if trait.field not in cohort.without}
-        searches[flag] = _NewtonSearch(vocabulary, allowed, size, won, penalty)
-
-    patterns = vocabulary.patterns(known, outcome, also_by=list(flags))
-    many_tasks = patterns.rdd.getNumPartitions() > MAX_PARTIAL_SUMS
-    for _ in range(MAX_PASSES):
-        points = {flag: search.point for flag, search in searches.items() if not search.done}
-        if not points:
-            return [search.model(bands) for search in searches.values()]
-        for flag, sums in zip(points, _loss_sums(patterns, fields, points, many_tasks), strict=True):
-            searches[flag].advance(loss=sums[0, 0], gradient=sums[1], hessian=sums[2:])
-    raise ArithmeticError(f"the fit did not converge in {MAX_PASSES} passes")
-
-
-class _NewtonSearch:
-    """One model's coefficients, indexed by trait code with the intercept at 0."""
-
-    def __init__(
-        self, vocabulary: Vocabulary, traits: Mapping[Trait, int], size: int, won: int, penalty: float
-    ):
-        self.done = won in (0, size)
-        self.size = size
-        self.traits = {} if self.done else traits
-        self.free = np.array([0, *(vocabulary.codes[trait] for trait in self.traits)])
-        self.ridge = np.where(self.free == 0, 0.0, penalty)
-        self.point = np.zeros(len(vocabulary.codes) + 1)
-        self.point[0] = math.log((won + 0.5) / (size - won + 0.5))
-        self.best_point = self.point
-        self.best_loss: float | None = None
-
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Take a Newton step from the sums at ``point``, or halve one that overshot."""
-        at = self.point[self.free]
-        objective = float(loss / self.size + self.ridge @ at**2)
-        if self.best_loss is not None and objective > self.best_loss:
-            self.point = (self.point + self.best_point) / 2
-            return
-        slope = gradient[self.free] / self.size + 2 * self.ridge * at
-        curvature = hessian[np.ix_(self.free, self.free)] / self.size + np.diag(2 * self.ridge)
-        step = np.linalg.solve(curvature, slope)
-        gain = float(slope @ step) / 2
-        self.done = gain < TOLERANCE * objective
-        self.best_point, self.best_loss = self.point, objective - (gain if self.done else 0)
-        self.point = self.point.copy()
-        self.point[self.free] -= step
-
-    def model(self, bands: Bands) -> LogisticModel:
-        intercept, *coefficients = self.point[self.free].tolist()
-        terms = {
-            trait: Term(count, coefficient)
-            for (trait, count), coefficient in zip(self.traits.items(), coefficients, strict=True)
-        }
-        return LogisticModel(Term(self.size, intercept), terms, bands, self.best_loss)
-
-
-def _loss_sums(
-    patterns: DataFrame, fields: Sequence[str], points: Mapping[str, np.ndarray], many_tasks: bool
-) -> np.ndarray:
-    """Per cohort a matrix: the summed loss at [0, 0], the gradient in row 1, the Hessian below."""
-    width = len(next(iter(points.values())))
-    shape = (len(points), width + 2, width)
-
-    def as_batch(sums: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([sums.tobytes()], pa.binary())], ["sums"])
-
-    def added(blobs: Iterator[bytes]) -> np.ndarray:
-        return sum((np.frombuffer(blob).reshape(shape) for blob in blobs), np.zeros(shape))
-
-    def sum_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            design = np.zeros((batch.num_rows, width))
-            design[:, 0] = 1
-            for name in fields:
-                design[np.arange(batch.num_rows), batch[name].to_numpy()] = 1
-            for own, (flag, point) in zip(sums, points.items(), strict=True):
-                member = batch[flag].to_numpy(zero_copy_only=False)
-                total, won = member * batch["total"].to_numpy(), member * batch["yes_count"].to_numpy()
-                log_odds = design @ point
-                loss_if_won, loss_if_lost = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
-                scaled = design * np.sqrt(total * np.exp(-loss_if_won - loss_if_lost))[:, None]
-                own[0, 0] += won @ loss_if_won + (total - won) @ loss_if_lost
-                own[1] += (total * np.exp(-loss_if_won) - won) @ design
-                own[2:] += scaled.T @ scaled
-        yield as_batch(sums)
-
-    def sum_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_batch(added(blob.as_py() for batch in batches for blob in batch["sums"]))
-
-    partial_sums = patterns.mapInArrow(sum_patterns, "sums binary")
-    if many_tasks:
-        partial_sums = partial_sums.repartition(MAX_PARTIAL_SUMS).mapInArrow(sum_sums, "sums binary")
-    return added(row.sums for row in partial_sums.collect())
+    return list(map(model, searches.values(), traits))

@@ -13,7 +13,6 @@ from callyield.models.traits import (
     common_traits,
     least_count,
     pair_counts,
-    trait_pairs,
     with_bands,
 )
 from callyield.operators.metrics import Outcome
@@ -50,16 +49,21 @@ def odd_combinations(
     odd = (
         pair_counts(vocabulary.patterns(labelled, outcome), fields)
         .withColumn("expected", expected)
-        .where(f"expected >= {times_rarer} * total AND expected - total >= {sigmas} * sqrt(expected)")
+        .where(f"expected >= {times_rarer} * total")
+        .where(f"expected - total >= {sigmas} * sqrt(expected)")
         .selectExpr("first", "second", "total", "expected", "ln(expected / total)")
         .collect()
     )
     explained = [(a, b, *traits[a], *traits[b], *figures) for a, b, *figures in odd]
-    pairs = small_table(records.sparkSession, explained, _ODD_PAIR)
+    # A field has at most a hundred traits, which bounds the number of pairs.
+    pairs = F.broadcast(small_table(records.sparkSession, explained, _ODD_PAIR))
 
-    suspect_fields = sorted({(traits[a].field, traits[b].field) for a, b, *_ in odd})
-    coded = labelled.select(key, *map(vocabulary.encoded, fields))
-    hits = trait_pairs(coded, suspect_fields).join(F.broadcast(pairs), ["first", "second"])
+    hits = (
+        labelled.select(key, F.array(*map(vocabulary.encoded, fields)).alias("codes"))
+        .withColumn("first", F.explode_outer("codes"))
+        .join(pairs, "first")
+        .where("array_contains(codes, second)")
+    )
     explanation = F.struct(*pairs.columns[2:])
     return (
         hits.groupBy(key)

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callyield.functions.literals import small_table
-from callyield.models.logistic import Cohort, LogisticModel, fit, fit_cohorts
+from callyield.models.logistic import Cohort, LogisticModel, fit, fit_cohorts, score_under
 from callyield.models.traits import Bands, common_traits, least_count
 from callyield.operators.metrics import Outcome
 from callyield.operators.ordered import Running, with_row_number, with_running
 from callyield.storage.scratch import materialize
 
+_OFFERS = "array<struct<score:double,channel:string>>"
+
 
 def odds_ratios(records: DataFrame, fields: Sequence[str], outcome: Outcome) -> DataFrame:
     """The factor by which each common trait changes the odds, and a row for the ``intercept``.
@@ -40,13 +42,18 @@ def field_importance(records: DataFrame, fields: Sequence[str], outcome: Outcome
 
 
 def out_of_fold_scores(
-    records: DataFrame, key: str, fields: Sequence[str], bands: Bands, outcome: Outcome, folds: int = 5
+    records: DataFrame,
+    key: str,
+    fields: Sequence[str],
+    bands: Bands,
+    outcome: Outcome,
+    folds: int = 5,
 ) -> DataFrame:
     """``(key, fold, won, score)`` for every known outcome, scored by a model of the other folds."""
     known = records.where(outcome.is_known).withColumn("fold", F.expr(f"int(pmod({key}, {folds}))"))
     fold = F.col("fold")
-    models = fit_cohorts(known, fields, outcome, [Cohort(fold != at) for at in range(folds)], bands)
-    score = F.coalesce(*(F.when(fold == at, model.score()) for at, model in enumerate(models)))
+    cohorts = [Cohort(fold != at) for at in range(folds)]
+    score = score_under(fit_cohorts(known, fields, outcome, cohorts, bands), fold)
     return known.select(key, "fold", outcome.is_positive.alias("won"), score.alias("score"))
 
 
@@ -93,7 +100,8 @@ def best_channel(
     equal, but cannot correct for anything else that decided who was reached how.
     """
     known = records.where(outcome.is_known)
-    [common] = common_traits(known, [channel], [(F.lit(True), least_count(known.count(), min_share))])
+    least = least_count(known.count(), min_share)
+    [common] = common_traits(known, [channel], [(F.lit(True), least)])
     channels = [trait.label for trait in common if trait.label not in unusable]
     cohorts = [Cohort(F.col(channel) == name) for name in channels]
     others = [name for name in fields if name != channel]
@@ -102,7 +110,7 @@ def best_channel(
     def offer(name: str, model: LogisticModel) -> Column:
         return F.struct(model.score().alias("score"), F.lit(name).alias("channel"))
 
-    offers = F.array(*map(offer, channels, models)).cast("array<struct<score:double,channel:string>>")
+    offers = F.array(*map(offer, channels, models)).cast(_OFFERS)
     return records.select(key, channel, offers.alias("offers")).selectExpr(
         key,
         channel,

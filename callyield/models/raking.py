@@ -48,7 +48,9 @@ def _cells_with_shares(records: DataFrame, population: DataFrame, fields: list[s
     return cells.fillna(0.0, [f"{name}_share" for name in fields])
 
 
-def _adjust_in_memory(cells: DataFrame, fields: list[str], n_records: int, sweeps: int) -> DataFrame:
+def _adjust_in_memory(
+    cells: DataFrame, fields: list[str], n_records: int, sweeps: int
+) -> DataFrame:
     table = cells.toArrow()
     sizes = table["n_records"].to_numpy()
     groups = {name: np.unique(table[name].to_numpy(), return_inverse=True)[1] for name in fields}

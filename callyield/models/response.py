@@ -18,5 +18,7 @@ def response_curve(records: DataFrame, dose: str, outcome: Outcome) -> DataFrame
     if levels.isEmpty():
         return levels.withColumn("fitted_rate", F.lit(0.0))
     points = with_rate(levels).withColumn("features", F.col(dose).cast("double"))
-    regression = IsotonicRegression(labelCol="yes_rate", weightCol="total", predictionCol="fitted_rate")
+    regression = IsotonicRegression(
+        labelCol="yes_rate", weightCol="total", predictionCol="fitted_rate"
+    )
     return regression.fit(points).transform(points).select(*levels.columns, "fitted_rate")

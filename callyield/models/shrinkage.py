@@ -1,4 +1,4 @@
-"""Empirical Bayes rates: small groups are pulled toward the overall rate, as far as the data says."""
+"""Empirical Bayes rates: the data decides how far small groups are pulled to the overall rate."""
 
 from itertools import pairwise
 

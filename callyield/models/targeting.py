@@ -32,7 +32,8 @@ def frequent_patterns(
         counts = _fixed_and_free(counts, decided[start:])
         if len(decided) < len(fields):
             # At most 1 / support beginnings are frequent for each subset of the decided fields.
-            beginnings = add_counts(_fixed_and_free(add_counts(patterns, decided), decided), decided)
+            choices = _fixed_and_free(add_counts(patterns, decided), decided)
+            beginnings = add_counts(choices, decided)
             frequent = beginnings.where(f"yes_count >= {least}").select(decided)
             counts = counts.join(F.broadcast(frequent), decided, "left_semi")
         counts = add_counts(counts, fields)
@@ -46,7 +47,8 @@ def frequent_patterns(
 def _fixed_and_free(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Repeat each row with every choice of ``fields`` set to 0, which then means any value."""
     for name in fields:
-        counts = counts.withColumn(name, F.expr(f"explode(IF({name} = 0, array(0), array(0, {name})))"))
+        choices = F.expr(f"IF({name} = 0, array(0), array(0, {name}))")
+        counts = counts.withColumn(name, F.explode(choices))
     return counts
 
 

@@ -8,7 +8,7 @@ distinct trait patterns instead of over records.
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -66,7 +66,7 @@ def common_traits(
     flags = {f"in_{at}": condition for at, (condition, _) in enumerate(subsets)}
     least = dict(zip(flags, (count for _, count in subsets), strict=True))
     counts = (
-        field_values(records.select(*fields, *(c.alias(f) for f, c in flags.items())), fields, flags)
+        field_values(records.withColumns(flags), fields, keep=flags)
         .groupBy("field", "label")
         .agg(*(F.expr(f"count_if({flag}) AS {flag}") for flag in flags))
         .where("label IS NOT NULL")
@@ -100,26 +100,24 @@ class Vocabulary:
         return F.coalesce(code, F.lit(0)).alias(field)
 
     def label_of(self, code: Column | str) -> Column:
-        return F.get(constant([None, *(trait.label for trait in self.codes)], "array<string>"), code)
+        labels = [None, *(trait.label for trait in self.codes)]
+        return F.get(constant(labels, "array<string>"), code)
 
     def patterns(
         self, records: DataFrame, outcome: Outcome, also_by: Sequence[Column | str] = ()
     ) -> DataFrame:
         """A stored table of each occurring combination of codes, with its outcome counts."""
-        return materialize(outcome_counts(records, [*map(self.encoded, self.fields), *also_by], outcome))
-
-
-def trait_pairs(coded: DataFrame, field_pairs: Iterable[tuple[str, str]]) -> DataFrame:
-    """Each coded row once per pair of fields in which it has two traits, ``first`` and ``second``."""
-    packed = ", ".join(f"shiftleft(bigint({one}), 32) + {other}" for one, other in field_pairs)
-    return (
-        coded.selectExpr("*", f"explode(CAST(array({packed}) AS array<bigint>)) AS pair")
-        .selectExpr("*", "int(shiftright(pair, 32)) AS first", "int(pair & 2147483647) AS second")
-        .where("first > 0 AND second > 0")
-        .drop("pair")
-    )
+        codes = map(self.encoded, self.fields)
+        return materialize(outcome_counts(records, [*codes, *also_by], outcome))
 
 
 def pair_counts(patterns: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The outcome counts of every occurring pair of traits, ``first`` being of the earlier field."""
-    return add_counts(trait_pairs(patterns, combinations(fields, 2)), ["first", "second"])
+    """The outcome counts of each two traits that one record has; ``first`` is of the earlier field.
+
+    A pattern is repeated once per two of its fields, a number that does not grow with the data.
+    """
+    coded = patterns.withColumn("codes", F.array_remove(F.array(*fields), 0))
+    pairs = coded.selectExpr("*", "posexplode(codes) AS (at, first)").selectExpr(
+        "*", "explode(slice(codes, at + 2, size(codes))) AS second"
+    )
+    return add_counts(pairs, ["first", "second"])

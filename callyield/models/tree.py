@@ -17,6 +17,9 @@ class Counts(NamedTuple):
     total: int
     yes_count: int
 
+    def without(self, part: "Counts") -> "Counts":
+        return Counts(self.total - part.total, self.yes_count - part.yes_count)
+
 
 class Split(NamedTuple):
     position: int
@@ -27,7 +30,7 @@ class Split(NamedTuple):
 def grow_tree(
     records: DataFrame, fields: Sequence[str], outcome: Outcome, depth: int = 4, min_side: int = 50
 ) -> DataFrame:
-    """One row per node. Node k sends records whose ``field`` equals ``label`` to 2k, others to 2k+1.
+    """One row per node. Node k sends records whose ``field`` is ``label`` to 2k, others to 2k+1.
 
     Every value is tried, and the test that lowers Gini impurity most is taken; ties go to the
     earlier field and then the lower label. Each level is one pass over the distinct records.
@@ -46,7 +49,7 @@ def grow_tree(
         for node, (position, label, matching) in splits.items():
             tests[node] = fields[position], label
             level[2 * node] = matching
-            level[2 * node + 1] = Counts(*(a - b for a, b in zip(nodes[node], matching, strict=True)))
+            level[2 * node + 1] = nodes[node].without(matching)
         nodes |= level
 
     rows = [(node, *tests.get(node, (None, None)), *nodes[node]) for node in sorted(nodes)]
@@ -69,7 +72,7 @@ def _best_splits(
     values = placed.select(
         "node", F.posexplode(F.array(*fields)).alias("position", "label"), "total", "yes_count"
     )
-    sizes = constant({node: list(counts) for node, counts in level.items()}, "map<string,array<bigint>>")
+    sizes = constant(dict(level), "map<string,array<bigint>>")
     allowed = (
         add_counts(values.where("label IS NOT NULL"), ["node", "position", "label"])
         .withColumn("whole", F.element_at(sizes, F.col("node").cast("string")))

@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
     )
     for merge in reversed(merges):
         merged = merge.join(components.withColumnRenamed("node", "target"), "target", "left")
-        components = materialize(merged.selectExpr("node", "coalesce(component, target) AS component"))
+        components = materialize(merged.selectExpr("node", "nvl(component, target) AS component"))
     return components
 
 

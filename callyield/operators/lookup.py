@@ -1,4 +1,4 @@
-"""Joining rows to a table with one row per key, when some keys may be very common."""
+"""Joining rows to a table of facts about their keys, when some keys may be very common."""
 
 from collections.abc import Sequence
 
@@ -6,42 +6,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from callyield.functions.literals import constant
+from callyield.functions.hashing import hash_is_among, hash_of
 from callyield.storage.scratch import materialize
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 1_000
 
 
 class Lookup:
-    """A stored table of numbers and text, unique by ``keys``, and measured once for joining.
+    """A stored table of numbers and text, with one or a few rows per key, measured for joining.
 
-    If it is small it is broadcast whole. Otherwise only its heaviest keys by ``weight``
-    are: their rows stay where they lie, and the shuffle that joins the rest has no hot key.
+    If it is within ``broadcast_bytes`` it is broadcast whole. Otherwise only its heaviest keys
+    by ``weight`` are: their rows stay where they lie, and the shuffle that joins the rest has
+    no hot key.
     """
 
     def __init__(
-        self,
-        table: DataFrame,
-        keys: Sequence[str],
-        weight: str,
-        broadcast_bytes: int = BROADCAST_BYTES,
+        self, table: DataFrame, keys: Sequence[str], weight: str, broadcast_bytes: int | None = None
     ):
         self.keys = list(keys)
         self.table = materialize(table)
+        limit = broadcast_bytes or BROADCAST_BYTES
         size = _row_bytes(self.table)
         total, widest = self.table.agg(F.sum(size), F.max(size)).collect()[0]
-        self._hot_hashes: list[int] | None = None
-        if total is not None and total > broadcast_bytes:
-            affordable = min(HOT_KEYS, broadcast_bytes // widest)
-            heaviest = self.table.orderBy(F.desc(weight)).limit(affordable)
-            self._hot_hashes = [row[0] for row in heaviest.select(F.xxhash64(*keys)).collect()]
+        self.is_small = total is None or total <= limit
+        self._hot_hashes: list[int] = []
+        if not self.is_small:
+            heaviest = self.table.orderBy(F.desc(weight)).limit(min(HOT_KEYS, limit // widest))
+            self._hot_hashes = [row[0] for row in heaviest.select(hash_of(keys)).collect()]
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's other columns to ``rows`` (inner or left). Null keys match."""
-        if self._hot_hashes is None:
+        if self.is_small:
             return self._join(rows, F.broadcast(self.table), how)
-        hot = F.array_contains(constant(self._hot_hashes, "array<bigint>"), F.xxhash64(*self.keys))
+        hot = hash_is_among(self.keys, self._hot_hashes)
         in_place = self._join(rows.where(hot), F.broadcast(self.table.where(hot)), how)
         return in_place.unionByName(self._join(rows.where(~hot), self.table, how))
 

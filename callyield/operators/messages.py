@@ -42,15 +42,7 @@ def decode(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) ->
     A value that is not one JSON object gives a record of nulls. A field of the wrong type
     is null on its own, except that a text field takes any value as its JSON text.
     """
-    # The parser salvages fields from some broken objects, so flawed text gets a second look.
-    flawed = F.col(f"_record.{_FLAWED}")
-    readable = F.when(flawed.isNull() | is_json_object(flawed), F.col("_record"))
-    return (
-        messages.select(*keep, _parsed_once(message_text(), schema).alias("_record"))
-        .select(*keep, readable.alias("_record"))
-        .select(*keep, "_record.*")
-        .drop(_FLAWED)
-    )
+    return _with_record(messages, schema, keep).select(*keep, "_record.*").drop(_FLAWED)
 
 
 def message_text() -> Column:
@@ -70,34 +62,37 @@ def type_status(field: Column, json_type: Column, schema: StructType) -> Column:
 
 
 def screen(messages: DataFrame, schema: StructType, outcome: Outcome) -> DataFrame:
-    """Add each message's ``record``, the ``reason`` to reject it, if any, and the ``field`` at fault.
+    """Add each message's ``record``, any ``reason`` to reject it, and the ``field`` at fault.
 
     The first that applies is given: ``unreadable``, ``wrong_type`` (naming the first such
     field in schema order) or ``bad_outcome``. Missing and unknown fields are accepted.
+    Only messages whose record leaves a doubt about their types are parsed a second time.
     """
-    fields = ", ".join(map(quoted, schema.names))
     as_written = StructType([StructField(TAG + name, StringType()) for name in schema.names])
+    second_look = F.when(_types_in_doubt(schema), with_tagged_strings(message_text()))
 
     def mistyped(field: StructField) -> str:
         written = f"_written.{quoted(TAG + field.name)}"
         if isinstance(field.dataType, StringType):
             return f"NOT startswith({written}, '{TAG}')"
-        return f"{written} IS NOT NULL AND {quoted(field.name)} IS NULL"
+        return f"{written} IS NOT NULL AND _record.{quoted(field.name)} IS NULL"
 
-    position = F.expr(f"int(array_position(array({', '.join(map(mistyped, schema))}), true)) - 1")
+    checks = " ".join(f"WHEN {mistyped(field)} THEN {at}" for at, field in enumerate(schema))
+    position = F.expr(f"CASE WHEN _written IS NULL THEN NULL {checks} END")
     verdict = (
-        F.when(F.expr(f"_written IS NULL OR _written.{_FLAWED} IS NOT NULL"), "unreadable")
+        F.when(F.isnull("_record"), "unreadable")
         .when(F.isnotnull("field"), "wrong_type")
         .when(outcome.is_invalid, "bad_outcome")
     )
     return (
-        decode(messages, schema, keep=messages.columns)
-        .withColumn("_written", _parsed_once(with_tagged_strings(message_text()), as_written))
+        _with_record(messages, schema, messages.columns)
+        .withColumn("_written", _parsed_once(second_look, as_written))
         .withColumn("field", F.get(constant(schema.names, "array<string>"), position))
+        .withColumn(outcome.column, F.col("_record")[outcome.column])
         .withColumn("reason", verdict)
         .select(
             *messages.columns,
-            F.expr(f"struct({fields}) AS record"),
+            F.col("_record").dropFields(_FLAWED).alias("record"),
             "reason",
             F.when(F.col("reason") == "wrong_type", F.col("field"))
             .when(F.col("reason") == "bad_outcome", outcome.column)
@@ -106,10 +101,29 @@ def screen(messages: DataFrame, schema: StructType, outcome: Outcome) -> DataFra
     )
 
 
+def _types_in_doubt(schema: StructType) -> Column:
+    """Whether a field failed to parse, or a text field holds what may be other JSON than text."""
+    texts = [f"_record.{quoted(f.name)}" for f in schema if isinstance(f.dataType, StringType)]
+    doubts = [
+        f"{text} IN ('true', 'false') OR contains('-0123456789[{{\"', left({text}, 1))"
+        for text in texts
+    ]
+    return F.expr(" OR ".join([f"_record.{_FLAWED} IS NOT NULL", *doubts]))
+
+
+def _with_record(messages: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and ``_record``, which is null unless the value is one JSON object."""
+    # The parser salvages fields from some broken objects, so flawed text gets a second look.
+    flawed = F.col(f"_record.{_FLAWED}")
+    readable = F.when(flawed.isNull() | is_json_object(flawed), F.col("_record"))
+    parsed = messages.select(*keep, _parsed_once(message_text(), schema).alias("_record"))
+    return parsed.select(*keep, readable.alias("_record"))
+
+
 def _parsed_once(text: Column, schema: StructType) -> Column:
     """The fields of a JSON object and, if anything was amiss, its text as a further field.
 
-    The result is a generator of one row, so that the filters which follow cannot repeat the parse.
+    The result is a generator of one row, so that filters which follow cannot repeat the parse.
     """
     parsed = F.from_json(
         text,

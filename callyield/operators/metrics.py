@@ -5,15 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField
 
 from callyield.functions.names import quoted
-from callyield.storage.stores import Table
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """The column that says how a record ended. Values match exactly: no trimming, no case folding."""
+    """The column that says how a record ended. Values match exactly, in case and spacing."""
 
     column: str
     positive: str
@@ -140,24 +139,3 @@ class Rate:
 
 
 Metric = Count | Rate
-
-
-@dataclass(frozen=True)
-class Outputs:
-    """What an ingest job writes: the raw records, and one log of per-batch rows per metric."""
-
-    raw_name: str
-    record: StructType
-    metrics: tuple[Metric, ...] = ()
-
-    @property
-    def raw(self) -> Table:
-        return Table(self.raw_name, self.record)
-
-    def log(self, metric: Metric) -> Table:
-        keys = [self.record[key] for key in metric.keys]
-        return Table(metric.name, StructType([*keys, *metric.value_fields]))
-
-    @property
-    def tables(self) -> list[Table]:
-        return [self.raw, *map(self.log, self.metrics)]

@@ -1,43 +1,67 @@
 """Running aggregates and row numbers in which no group has to fit into one task.
 
-A plain window sends a whole group, or the whole table, to a single task. Here the sort key
-is cut into ranges of about equal size. Each range gets one extra row that summarises all
-ranges before it, and the window then runs within ranges.
+A plain window sends a whole group, or the whole table, to a single task. Here the rows are
+cut into ranges of about equal size, and the window runs within each range. Where a cut falls
+inside a group, extra rows carry in what the group holds in the other ranges.
 
 The operators read their input more than once. Give them a stored table, or a result that
 has been through :func:`callyield.storage.scratch.materialize`.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_RANGE_ROWS = 1_000
+from callyield.functions.hashing import hash_is_among, hash_of
+
+MIN_RANGE_ROWS = 10_000
 MAX_RANGE_ROWS = 2_000_000
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 20
 
 _RANGE = "_range"
-_CARRIED = "_carried"
+_SIDE = "_side"
+_EARLIER, _OWN, _LATER = -1, 0, 1
 
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """``count`` consecutive ranges of a sort key; ``number`` gives a row's range, from 0."""
+    """Consecutive ranges of a sort key. ``number`` gives a row's range, from 0.
+
+    ``cuts`` holds the lowest key of every range but the first.
+    """
 
-    count: int
+    cuts: Sequence[tuple]
     number: Column
 
+    @property
+    def count(self) -> int:
+        return len(self.cuts) + 1
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows so far. ``combine`` must be able to merge its own results."""
+    """An aggregate up to and including each row. ``combine`` must merge its own results."""
 
     combine: Callable[[Column | str], Column]
     value: Column | str
-    include_own: bool = True
+
+    frame_end = Window.currentRow
+
+
+class Preceding(Running):
+    """An aggregate over the rows before each row; null for the first."""
+
+    frame_end = -1
+
+
+class Overall(Running):
+    """An aggregate over the whole group."""
+
+    frame_end = Window.unboundedFollowing
 
 
 def key_ranges(
@@ -45,34 +69,33 @@ def key_ranges(
 ) -> KeyRanges:
     """Cut the ascending key ``order_by`` into ranges, by default as many as the rows call for.
 
-    A sample picks the cuts, which then become constants of the plan. So a row's range
-    depends on its key alone, also in a retried task, and equal keys share a range.
+    A sample of bounded size picks the cuts, which then become constants of the plan. So a
+    row's range depends on its key alone, also in a retried task, and equal keys share a range.
+    ``repartitionByRange`` promises neither the same cuts twice nor a way to learn them.
     """
     total = rows.count()
     if count is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        count = min(max(2 * cores, total // MAX_RANGE_ROWS), total // MIN_RANGE_ROWS, MAX_RANGES)
-    count = max(count, 2)
+        wanted = max(2 * cores, total // MAX_RANGE_ROWS)
+        count = max(2, min(wanted, total // MIN_RANGE_ROWS, MAX_RANGES))
 
     key = F.struct(*(_column(part).alias(f"k{at}") for at, part in enumerate(order_by)))
     fraction = min(1.0, SAMPLES_PER_RANGE * count / max(total, 1))
     sample = rows.select(key.alias("key")).sample(fraction, seed=0)
     evenly_spaced = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(
-        f"array_compact(transform(sequence(1L, {count - 1}),"
+        f"array_compact(transform(sequence(1L, {count}),"
         f" cut -> get(keys, int(cut * size(keys) div {count})))) AS cuts"
     )
-    as_text = evenly_spaced.select(F.to_json("cuts")).collect()[0][0]
+    as_text = evenly_spaced.select(F.to_json("cuts", {"ignoreNullFields": "false"})).collect()[0][0]
     cuts = F.from_json(F.lit(as_text), evenly_spaced.schema["cuts"].dataType)
 
-    strides = [1 << power for power in reversed(range((count - 1).bit_length()))]
-    binary_search = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda at, stride: F.when(F.try_element_at(cuts, at + stride) <= key, at + stride).otherwise(
-            at
-        ),
-    )
-    return KeyRanges(count, binary_search)
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.try_element_at(cuts, further) <= key, further).otherwise(passed)
+
+    strides = [1 << power for power in reversed(range(max(count - 1, 1).bit_length()))]
+    binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
+    return KeyRanges([tuple(cut.values()) for cut in json.loads(as_text)], binary_search)
 
 
 def with_running(
@@ -81,34 +104,33 @@ def with_running(
     partition_by: Sequence[str] = (),
     **columns: Running,
 ) -> DataFrame:
-    """Add running aggregates in ascending ``order_by``, which must be unique in each group."""
+    """Add aggregates in ascending ``order_by``, which must be unique in each group.
+
+    The rows are shuffled once. The carried rows number a few per range, however many groups
+    there are.
+    """
+    group = [hash_of(partition_by)] if partition_by else []
+    ranges = key_ranges(rows, [*group, *order_by])
     values = {name: _column(running.value) for name, running in columns.items()}
-    ranged = rows.withColumns({_RANGE: key_ranges(rows, order_by).number, **values})
+    ranged = rows.withColumns({_RANGE: ranges.number, _SIDE: F.lit(_OWN), **values})
 
-    per_range = ranged.groupBy(*partition_by, _RANGE).agg(
-        *(running.combine(name).alias(name) for name, running in columns.items())
-    )
-    by_range = Window.partitionBy(*partition_by).orderBy(_RANGE)
-    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_range.select(
-        *partition_by,
-        _RANGE,
-        (F.row_number().over(by_range) > 1).alias(_CARRIED),
-        *(running.combine(name).over(earlier).alias(name) for name, running in columns.items()),
-    ).where(_CARRIED)
-
-    in_range = Window.partitionBy(*partition_by, _RANGE).orderBy(F.desc(_CARRIED), *order_by)
+    divided = ranged
+    if partition_by:
+        divided = ranged.where(hash_is_among(partition_by, {cut[0] for cut in ranges.cuts}))
+
+    in_range = Window.partitionBy(_RANGE, *partition_by).orderBy(_SIDE, *order_by)
     results = {
         name: running.combine(name).over(
-            in_range.rowsBetween(Window.unboundedPreceding, 0 if running.include_own else -1)
+            in_range.rowsBetween(Window.unboundedPreceding, running.frame_end)
         )
         for name, running in columns.items()
     }
     return (
-        ranged.unionByName(carried, allowMissingColumns=True)
+        ranged.unionByName(_carried(divided, partition_by, columns), allowMissingColumns=True)
+        .repartitionById(ranges.count, _RANGE)
         .withColumns(results)
-        .where(F.isnull(_CARRIED))
-        .drop(_RANGE, _CARRIED)
+        .where(F.col(_SIDE) == _OWN)
+        .drop(_RANGE, _SIDE)
     )
 
 
@@ -120,5 +142,27 @@ def with_row_number(
     return numbered if start == 1 else numbered.withColumn(name, F.col(name) + (start - 1))
 
 
+def _carried(ranged: DataFrame, group: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """Per group and range, a row for its earlier ranges and, if needed, one for its later ones."""
+    per_range = ranged.groupBy(*group, _RANGE).agg(
+        *(running.combine(name).alias(name) for name, running in columns.items())
+    )
+
+    def from_side(side: int, order: Column) -> DataFrame:
+        approaching = Window.partitionBy(*group).orderBy(order)
+        passed = approaching.rowsBetween(Window.unboundedPreceding, -1)
+        return per_range.select(
+            *group,
+            _RANGE,
+            F.when(F.row_number().over(approaching) > 1, side).alias(_SIDE),
+            *(running.combine(name).over(passed).alias(name) for name, running in columns.items()),
+        ).where(F.isnotnull(_SIDE))
+
+    carried = from_side(_EARLIER, F.asc(_RANGE))
+    if any(isinstance(running, Overall) for running in columns.values()):
+        return carried.union(from_side(_LATER, F.desc(_RANGE)))
+    return carried
+
+
 def _column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column

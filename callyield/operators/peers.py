@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callyield.functions.numbers import reaches_share
 from callyield.operators.lookup import Lookup
-from callyield.operators.ordered import Running, with_running
+from callyield.operators.ordered import Overall, Preceding, with_running
 from callyield.storage.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -19,22 +19,28 @@ def above_peers(
 ) -> DataFrame:
     """The ``candidates`` whose value is higher than that of at least ``share`` of their group.
 
-    Adds the exact ``n_below`` and ``n_peers``. Only distinct values are ranked; records
-    below their group's threshold are then dropped before they meet the ranks.
+    Adds the exact ``n_below`` and ``n_peers``. Only distinct values are ranked. If the high
+    ones are too many to broadcast, records below their group's threshold are dropped before
+    the shuffle.
     """
     peers = records.dropna(subset=[group, value])
     levels = materialize(peers.groupBy(group, value).agg(F.count("*").alias("n_equal")))
-    sizes = Lookup(levels.groupBy(group).agg(F.sum("n_equal").alias("n_peers")), [group], "n_peers")
-    ranked = with_running(levels, [value], [group], n_below=Running(F.sum, "n_equal", False))
-    high = sizes.join(ranked.fillna(0, ["n_below"])).where(
-        reaches_share(F.col("n_below"), F.col("n_peers"), share)
-    )
+    ranked = with_running(
+        levels,
+        [value],
+        [group],
+        n_below=Preceding(F.sum, "n_equal"),
+        n_peers=Overall(F.sum, "n_equal"),
+    ).fillna(0, ["n_below"])
+    high = ranked.where(reaches_share(F.col("n_below"), F.col("n_peers"), share))
     ranks = Lookup(high, [group, value], "n_equal")
 
-    lowest = ranks.table.groupBy(group).agg(F.min(value).alias("threshold"))
-    thresholds = Lookup(sizes.table.join(lowest, group, "left"), [group], "n_peers")
-    passing = thresholds.join(peers.where(candidates)).where(F.col(value) >= F.col("threshold"))
-    return ranks.join(passing.select(records.columns)).select(*records.columns, "n_below", "n_peers")
+    chosen = peers.where(candidates)
+    if not ranks.is_small:
+        lowest = ranks.table.groupBy(group, "n_peers").agg(F.min(value).alias("threshold"))
+        compared = Lookup(lowest, [group], "n_peers").join(chosen)
+        chosen = compared.where(F.col(value) >= F.col("threshold")).select(records.columns)
+    return ranks.join(chosen).select(*records.columns, "n_below", "n_peers")
 
 
 def approximate_quantiles(

@@ -13,13 +13,10 @@ SKETCH_BITS = 15
 
 
 def daily_sketches(records: DataFrame, day: str, profile: Sequence[str]) -> DataFrame:
-    """Per day, ``n_messages`` and a ``sketch`` of its distinct profiles. Empty profiles are left out."""
-    identity = F.to_json(F.struct(*profile))
-    return (
-        records.where(~all_null(profile))
-        .groupBy(day)
-        .agg(F.count("*").alias("n_messages"), F.hll_sketch_agg(identity, SKETCH_BITS).alias("sketch"))
-    )
+    """Per day, ``n_messages`` and a ``sketch`` of its distinct profiles, leaving out empty ones."""
+    sketch = F.hll_sketch_agg(F.to_json(F.struct(*profile)), SKETCH_BITS)
+    days = records.where(~all_null(profile)).groupBy(day)
+    return days.agg(F.count("*").alias("n_messages"), sketch.alias("sketch"))
 
 
 def reach_to_date(sketches: DataFrame, day: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from callyield.functions.hashing import digest
 from callyield.operators.metrics import summed
-from callyield.operators.ordered import Running, with_running
+from callyield.operators.ordered import Overall, Running, with_running
 from callyield.operators.shapes import all_null, field_values, for_every_field
 from callyield.storage.scratch import materialize
 
@@ -73,11 +74,11 @@ def profile(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 def _medians(counts: DataFrame) -> DataFrame:
     """The mean of the one or two values whose records touch the middle of their field."""
     numbers = counts.where("number IS NOT NULL").drop("text")
-    sizes = numbers.groupBy("field").agg(F.sum("n").alias("size"))
+    ranked = with_running(
+        numbers, ["number"], ["field"], up_to=Running(F.sum, "n"), size=Overall(F.sum, "n")
+    )
     return (
-        with_running(numbers, ["number"], ["field"], up_to=Running(F.sum, "n"))
-        .join(F.broadcast(sizes), "field")
-        .where("size BETWEEN 2 * (up_to - n) AND 2 * up_to")
+        ranked.where("size BETWEEN 2 * (up_to - n) AND 2 * up_to")
         .groupBy("field")
         .agg(F.avg(F.col("number").cast("double")).alias("median_value"))
     )
@@ -86,15 +87,16 @@ def _medians(counts: DataFrame) -> DataFrame:
 def reconcile(sent: DataFrame, stored: DataFrame, file: str) -> DataFrame:
     """Per ``file`` of ``sent``, how many of its records are stored, missing or stored too often.
 
-    Records have no key, so they are matched on all other columns. The stored copies of a
-    record go to the files in order; those left over are charged to its first file.
+    Records have no key, so they are matched by a digest of all other columns. The stored copies
+    of a record go to the files in order; those left over are charged to its first file. Copies
+    are counted before the shuffle, so the commonest record is one row per file.
     """
     fields = [name for name in sent.columns if name != file]
     both = sent.unionByName(stored.select(*fields), allowMissingColumns=True)
-    copies = both.groupBy(*fields, file).agg(
+    copies = both.groupBy(digest(F.to_json(F.struct(*fields))).alias("record"), file).agg(
         F.count(file).alias("n_lines"), F.count_if(F.isnull(file)).alias("n_rows")
     )
-    record = Window.partitionBy(*fields).orderBy(file)
+    record = Window.partitionBy("record").orderBy(file)
     whole_record = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared_out = copies.select(
         file,

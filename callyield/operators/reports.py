@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callyield.functions.numbers import reaches_share
 from callyield.operators.metrics import summed
-from callyield.operators.ordered import Running, with_row_number, with_running
+from callyield.operators.ordered import Overall, Running, with_row_number, with_running
 from callyield.storage.scratch import materialize
 
 COLUMN_VALUES_PER_BLOCK = 1_000
@@ -28,14 +28,13 @@ def pareto(
     totals: DataFrame, label: str, measure: str, head_share: Fraction = Fraction(4, 5)
 ) -> DataFrame:
     """The leading groups up to the one that reaches ``head_share``, and one row for the rest."""
-    totals = materialize(totals)
-    grand_total = totals.agg(F.sum(measure)).scalar()
     ranked = with_running(
-        totals,
+        materialize(totals),
         [-F.col(measure), label],
         sort_pos=Running(F.sum, F.lit(1)),
         so_far=Running(F.sum, measure),
-    ).withColumn("grand_total", grand_total)
+        grand_total=Overall(F.sum, measure),
+    )
 
     total = F.col("grand_total")
     reached_earlier = reaches_share(F.col("so_far") - F.col(measure), total, head_share)
@@ -73,12 +72,13 @@ def wide_crosstab(
 
 
 def long_crosstab(rows: DataFrame, row: str, column: str, measure: str) -> DataFrame:
-    """The zero-filled cross-tab of two columns, one row per cell. Rows with a null key are left out.
+    """The zero-filled cross-tab of two columns, one row per cell, leaving out null keys.
 
     The empty cells come from an equi-join on blocks of column values, so that neither
     axis has to fit into one task.
     """
-    cells = materialize(rows.dropna(subset=[row, column]).groupBy(row, column).agg(*summed(measure)))
+    keyed = rows.dropna(subset=[row, column])
+    cells = materialize(keyed.groupBy(row, column).agg(*summed(measure)))
     columns = cells.select(column).distinct()
     blocks = columns.count() // COLUMN_VALUES_PER_BLOCK + 1
     rows_per_block = cells.select(row).distinct().selectExpr(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from callyield.functions.literals import constant
 from callyield.functions.numbers import wilson_floor
-from callyield.operators.metrics import Outcome, add_counts, outcome_counts, overall, summed, with_rate
-from callyield.operators.ordered import Running, with_running
+from callyield.operators.metrics import Outcome, outcome_counts, overall, summed, with_rate
+from callyield.operators.ordered import Overall, Running, with_running
 from callyield.operators.shapes import field_values, for_every_field
 from callyield.storage.scratch import materialize
 
@@ -66,7 +66,7 @@ def rate_cube(records: DataFrame, dimensions: Sequence[str], outcome: Outcome) -
 def best_segments(
     records: DataFrame, dimensions: Sequence[str], outcome: Outcome, top: int = 50
 ) -> DataFrame:
-    """The ``top`` segments by the Wilson lower bound of their rate, which small groups cannot win."""
+    """The ``top`` segments by the Wilson lower bound of their rate, which discounts luck."""
     segments = outcome_counts(records.dropna(subset=list(dimensions)), dimensions, outcome)
     scored = segments.where("yes_count > 0").withColumn(
         "rate_floor", wilson_floor(F.col("yes_count"), F.col("total"))
@@ -96,12 +96,12 @@ def rate_by_decile(records: DataFrame, fields: Sequence[str], outcome: Outcome)
     """The rate in each exact decile of numeric fields. Ties share a decile; nulls form decile 0."""
     levels = materialize(counts_by_value(records, fields, outcome))
     present = F.when(F.isnotnull("label"), F.col("total"))
-    ranked = with_running(levels, ["label"], ["field"], up_to=Running(F.sum, present))
-    sizes = levels.groupBy("field").agg(F.sum(present).alias("n"))
+    ranked = with_running(
+        levels, ["label"], ["field"], up_to=Running(F.sum, present), n=Overall(F.sum, present)
+    )
     decile = F.expr("IF(label IS NULL, 0, int(1 + 10 * (up_to - total) div n)) AS decile")
-    deciles = ranked.join(F.broadcast(sizes), "field").groupBy("field", decile)
     return with_rate(
-        deciles.agg(
+        ranked.groupBy("field", decile).agg(
             F.min("label").alias("min_value"),
             F.max("label").alias("max_value"),
             *summed("total", "yes_count"),
@@ -116,21 +116,22 @@ def returns_on_attempts(records: DataFrame, attempts: str, outcome: Outcome) ->
     the attempts made on everyone had they stopped there.
     """
     levels = materialize(outcome_counts(records.where(F.col(attempts) >= 1), [attempts], outcome))
-    everyone = add_counts(levels).select(F.struct("*")).scalar()
     within_limit = with_running(
         levels,
         [attempts],
         people=Running(F.sum, "total"),
         positives=Running(F.sum, "yes_count"),
         calls=Running(F.sum, F.col("total") * F.col(attempts)),
+        all_people=Overall(F.sum, "total"),
+        all_positives=Overall(F.sum, "yes_count"),
     )
-    cut_short = everyone["total"] - F.col("people")
+    cut_short = F.col("all_people") - F.col("people")
     return with_rate(within_limit).select(
         attempts,
         "total",
         "yes_count",
         "yes_rate",
-        F.try_divide("positives", everyone["yes_count"]).alias("kept_share"),
+        F.try_divide("positives", "all_positives").alias("kept_share"),
         (F.col("calls") + cut_short * F.col(attempts)).alias("calls_at_limit"),
     )
 

@@ -53,7 +53,7 @@ def spelling_groups(
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` that connect the ``node`` of any two distinct ``form`` texts one edit apart."""
+    """Edges ``(a, b)`` that connect the nodes of any two distinct forms one edit apart."""
     cores = forms.sparkSession.sparkContext.defaultParallelism
     # The wildcard either replaces a character (skip 1) or stands between two (skip 0).
     blocks = forms.repartition(cores, "node").selectExpr("*", "explode(array(0, 1)) AS skip")

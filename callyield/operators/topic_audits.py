@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callyield.functions.clock import micros
-from callyield.functions.json_members import member_types
+from callyield.functions.json_members import json_type, tagged_members, without_tag
 from callyield.operators.messages import message_text, type_status
-from callyield.operators.ordered import Running, with_running
+from callyield.operators.ordered import Preceding, Running, with_running
 from callyield.storage.scratch import materialize
 
 MESSAGE_ID = ("msg_partition", "msg_offset")
@@ -26,14 +26,15 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
             F.max("msg_offset").alias("highest"),
         )
     )
-    linked = with_running(words, ["base"], ["msg_partition"], before=Running(F.max, "highest", False))
+    linked = with_running(words, ["base"], ["msg_partition"], before=Preceding(F.max, "highest"))
     offsets = linked.where("present != -1 OR before + 1 < base").selectExpr(
         "msg_partition",
         "before",
         "transform(filter(sequence(0, 63), i -> getbit(present, i) = 1), i -> base + i) AS offsets",
     )
     neighbours = offsets.selectExpr(
-        "msg_partition", "inline(arrays_zip(array_prepend(offsets, before), offsets)) AS (low, high)"
+        "msg_partition",
+        "inline(arrays_zip(array_prepend(offsets, before), offsets)) AS (low, high)",
     )
     return neighbours.where("high > low AND high - low > 1").selectExpr(
         "msg_partition",
@@ -48,7 +49,7 @@ def lateness(messages: DataFrame, allowed: timedelta) -> DataFrame:
 
     ``n_too_late`` counts messages that a watermark of ``allowed`` could lose.
     """
-    times = materialize(messages.select(*MESSAGE_ID, F.unix_micros("msg_ts").alias("at")).distinct())
+    times = materialize(messages.selectExpr(*MESSAGE_ID, "unix_micros(msg_ts) AS at").distinct())
     lags = with_running(times, ["msg_offset"], ["msg_partition"], latest=Running(F.max, "at"))
     return lags.groupBy("msg_partition").agg(
         F.expr("count(*) AS n_messages"),
@@ -59,15 +60,13 @@ def lateness(messages: DataFrame, allowed: timedelta) -> DataFrame:
 
 
 def schema_drift(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Every top-level name and JSON type in use: how often, since when, and whether ``schema`` agrees."""
+    """Each top-level name and JSON type in use: how often, when, and whether ``schema`` agrees."""
     once = messages.select(*MESSAGE_ID, "append_ts", "value").distinct()
-    members = once.select("append_ts", F.inline(member_types(message_text())))
-    return (
-        members.groupBy("field", "json_type")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.min("append_ts").alias("first_seen"),
-            F.max("append_ts").alias("last_seen"),
-        )
-        .withColumn("status", type_status(F.col("field"), F.col("json_type"), schema))
+    members = once.select("append_ts", F.explode(tagged_members(message_text())))
+    usage = members.groupBy("key", json_type(F.col("value")).alias("json_type")).agg(
+        F.count("*").alias("n_messages"),
+        F.min("append_ts").alias("first_seen"),
+        F.max("append_ts").alias("last_seen"),
     )
+    named = usage.select(without_tag(F.col("key")).alias("field"), *usage.columns[1:])
+    return named.withColumn("status", type_status(F.col("field"), F.col("json_type"), schema))

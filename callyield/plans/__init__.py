@@ -1,7 +1,10 @@
 """Ready-made queries for the term-deposit campaign.
 
 Every public function here takes ``(spark, data_dir)``, where ``data_dir`` holds the
-Parquet tables listed in :mod:`callyield.sources.tables`, and returns a DataFrame.
-A constant ending in ``_SQL`` states the same result in DuckDB's dialect; the tests
-compare the two.
+Parquet tables listed in :mod:`callyield.sources.tables`, and returns a DataFrame. What a query
+writes on the way goes to scratch space; those that build a table worth having take a new
+folder for it as ``keep``.
+
+A constant ending in ``_SQL`` states the result of the query before it in DuckDB's dialect;
+the tests compare the two.
 """

@@ -28,7 +28,8 @@ def _column_profile_sql(field: StructField) -> str:
     top = f"""FROM bank_records WHERE {name} IS NOT NULL
         GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1"""
     return f"""
-    SELECT '{name}' AS field, count(*) - count({name}) AS n_null, count(DISTINCT {name}) AS n_distinct,
+    SELECT '{name}' AS field, count(*) - count({name}) AS n_null,
+        count(DISTINCT {name}) AS n_distinct,
         (SELECT CAST({name} AS VARCHAR) {top}) AS top_value,
         coalesce((SELECT count(*) {top}), 0) AS top_count,
         min({number}) AS min_value, max({number}) AS max_value, avg({number}) AS mean_value,
@@ -41,7 +42,8 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(map(_column_profile_sql, bank.STORED_REC
 
 def record_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored records whose values cannot be right, such as outcomes that reports silently miss."""
-    return record_quality.violations(tables.history(spark, data_dir), "record_id", bank.broken_rules())
+    records = tables.history(spark, data_dir)
+    return record_quality.violations(records, "record_id", bank.broken_rules())
 
 
 RECORD_RULE_VIOLATIONS_SQL = f"""
@@ -54,7 +56,8 @@ RECORD_RULE_VIOLATIONS_SQL = f"""
             IF(age < 18 OR age > 120, 'bad_age', NULL),
             IF(call_month NOT IN {bank.MONTHS}, 'bad_month', NULL),
             IF(call_day < 1 OR call_day > CASE WHEN call_month = 'feb' THEN 29
-                WHEN call_month IN ('apr', 'jun', 'sep', 'nov') THEN 30 ELSE 31 END, 'bad_day', NULL),
+                WHEN call_month IN ('apr', 'jun', 'sep', 'nov') THEN 30
+                ELSE 31 END, 'bad_day', NULL),
             IF(duration < 0 OR previous < 0 OR campaign < 1 OR pdays < -1, 'bad_count', NULL)
         ]) AS rule FROM bank_records)
     WHERE rule IS NOT NULL"""
@@ -62,7 +65,8 @@ RECORD_RULE_VIOLATIONS_SQL = f"""
 
 def reconcile_export_with_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exported file, the lines that reached the history, never did, or did too often."""
-    sent = restored(tables.archived_lines(spark, data_dir)).read(bank.STORED_RECORD, with_source=True)
+    export = restored(tables.archived_lines(spark, data_dir))
+    sent = export.read(bank.STORED_RECORD, with_source=True)
     report = record_quality.reconcile(sent, tables.history(spark, data_dir), SOURCE_FILE)
     return report.withColumnRenamed(SOURCE_FILE, "file_id")
 
@@ -74,7 +78,9 @@ RECONCILE_EXPORT_WITH_RECORDS_SQL = f"""
             row_number() OVER (PARTITION BY record ORDER BY file_id, line_no) AS copy,
             count(*) OVER (PARTITION BY record) AS copies
         FROM export),
-    stored AS (SELECT json_array({sql.STORED_COLUMNS}) AS record, count(*) AS n FROM bank_records GROUP BY 1)
+    stored AS (
+        SELECT json_array({sql.STORED_COLUMNS}) AS record, count(*) AS n
+        FROM bank_records GROUP BY record)
     SELECT file_id, count(*) AS n_lines, count(*) FILTER (copy <= n) AS n_stored,
         n_lines - n_stored AS n_missing,
         CAST(sum(IF(copy = 1 AND n > copies, n - copies, 0)) AS BIGINT) AS n_surplus
@@ -120,9 +126,8 @@ def log_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = log_audits.batch_figures([(logs[metric], named) for metric, named in figures.items()])
     positives = ["job_yes", "marital_yes", "education_yes", "contact_yes", "housing_yes"]
     agree = (F.least(*positives) == F.greatest(*positives)) & F.expr("contact_rows = housing_rows")
-    return batches.select(
-        "batch_id", "n_repeats", *positives, "contact_rows", "housing_rows", agree.alias("is_consistent")
-    )
+    columns = ["batch_id", "n_repeats", *positives, "contact_rows", "housing_rows"]
+    return batches.select(*columns, agree.alias("is_consistent"))
 
 
 LOG_CONSISTENCY_AUDIT_SQL = f"""
@@ -194,7 +199,9 @@ OUT_OF_ORDER_AUDIT_SQL = """
     FROM (
         SELECT msg_partition,
             max(sent) OVER (PARTITION BY msg_partition ORDER BY msg_offset) - sent AS lag
-        FROM (SELECT DISTINCT msg_partition, msg_offset, epoch_us(msg_ts) AS sent FROM topic_messages))
+        FROM (
+            SELECT DISTINCT msg_partition, msg_offset, epoch_us(msg_ts) AS sent
+            FROM topic_messages))
     GROUP BY msg_partition"""
 
 

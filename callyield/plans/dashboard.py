@@ -11,7 +11,7 @@ from callyield.sources import tables
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All figures of the dashboard: volume, job ranking, two shares, channel rates and a cross-tab."""
+    """The whole dashboard: volume, job ranking, two shares, channel rates and a cross-tab."""
     return dashboard(tables.history(spark, data_dir), tables.logs(spark, data_dir))
 
 
@@ -87,7 +87,8 @@ def _merged(spark: SparkSession, data_dir: str, metric: Metric) -> DataFrame:
 
 
 def _merged_sql(field: str) -> str:
-    return f"SELECT {field}, CAST(sum(nb_depots) AS BIGINT) AS nb_depots FROM {field}_log GROUP BY 1"
+    return f"""
+    SELECT {field}, CAST(sum(nb_depots) AS BIGINT) AS nb_depots FROM {field}_log GROUP BY 1"""
 
 
 def merge_partials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +101,13 @@ MERGE_PARTIALS_SQL = """
 
 
 def merged_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's rate over all batches of the contact log: summed positives over summed records."""
+    """Each channel's rate over the whole contact log: summed positives over summed records."""
     return _merged(spark, data_dir, bank.BY_CONTACT)
 
 
 MERGED_RATE_SQL = """
-    SELECT contact, CAST(sum(total) AS BIGINT) AS total, CAST(sum(yes_count) AS BIGINT) AS yes_count,
+    SELECT contact, CAST(sum(total) AS BIGINT) AS total,
+        CAST(sum(yes_count) AS BIGINT) AS yes_count,
         sum(yes_count) / nullif(sum(total), 0) AS yes_rate
     FROM contact_log GROUP BY contact"""
 
@@ -116,7 +118,8 @@ def marital_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MARITAL_SHARE_SQL = f"""
-    SELECT *, nb_depots / nullif(sum(nb_depots) OVER (), 0) AS share FROM ({_merged_sql("marital")})"""
+    SELECT *, nb_depots / nullif(sum(nb_depots) OVER (), 0) AS share
+    FROM ({_merged_sql("marital")})"""
 
 
 def education_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,11 +153,12 @@ JOB_PARETO_SQL = f"""
         SELECT *, sum(nb_depots) OVER (ORDER BY sort_pos) AS so_far, sum(nb_depots) OVER () AS whole
         FROM ({JOB_RANKING_SQL})),
     marked AS (
-        SELECT *, sort_pos > (SELECT min(sort_pos) FROM ranked WHERE 5 * so_far >= 4 * whole) AS is_tail
+        SELECT *,
+            sort_pos > (SELECT min(sort_pos) FROM ranked WHERE 5 * so_far >= 4 * whole) AS is_tail
         FROM ranked),
     bars AS (
-        SELECT min(sort_pos) AS sort_pos, IF(is_tail, NULL, job) AS job, is_tail, count(*) AS n_jobs,
-            CAST(sum(nb_depots) AS BIGINT) AS nb_depots
+        SELECT min(sort_pos) AS sort_pos, IF(is_tail, NULL, job) AS job, is_tail,
+            count(*) AS n_jobs, CAST(sum(nb_depots) AS BIGINT) AS nb_depots
         FROM marked GROUP BY 2, 3)
     SELECT *, nb_depots / nullif(sum(nb_depots) OVER (), 0) AS share,
         sum(nb_depots) OVER (ORDER BY sort_pos) / nullif(sum(nb_depots) OVER (), 0) AS running_share

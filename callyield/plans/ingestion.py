@@ -10,8 +10,9 @@ from callyield.jobs.end_to_end import export_to_report, publish_and_ingest
 from callyield.jobs.report import stacked_logs, stored_logs
 from callyield.operators.chunking import with_row_id
 from callyield.operators.messages import decode
-from callyield.operators.metrics import Outcome, Outputs, Rate
+from callyield.operators.metrics import Outcome, Rate
 from callyield.operators.shapes import stack
+from callyield.outputs import Outputs
 from callyield.plans import sql_parts as sql
 from callyield.sources import tables
 from callyield.sources.backlog import Backlog
@@ -41,12 +42,14 @@ def _ingest_capture(spark: SparkSession, data_dir: str, outputs: Outputs, store:
 
 
 def ingest_and_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic with the types inferred from the export; the six tables, summed over batches."""
+    """Ingest the topic with the export's inferred types; the six tables, summed over batches."""
     export = restored(tables.archived_lines(spark, data_dir))
     outputs, store = bank.outputs(export.infer_schema(bank.RECORD.names)), _new_store(spark)
     _ingest_capture(spark, data_dir, outputs, store)
 
-    raw = store.read(outputs.raw).agg(F.lit(outputs.raw_name).alias("table_name"), F.count("*").alias("n"))
+    raw = store.read(outputs.raw).agg(
+        F.lit(outputs.raw_name).alias("table_name"), F.count("*").alias("n")
+    )
     totals = {metric: metric.merge(log) for metric, log in stored_logs(store, outputs).items()}
     return stack(
         [raw, stacked_logs(totals)],
@@ -61,16 +64,17 @@ INGEST_AND_AGGREGATE_STREAM_SQL = f"""
 
 
 def export_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole run: publish the export, ingest it as a stream and report from the written tables."""
+    """The whole run: publish the export, ingest it as a stream, report from the written tables."""
     return export_to_report(restored(tables.archived_lines(spark, data_dir)), _new_store(spark))
 
 
 EXPORT_TO_DASHBOARD_SQL = f"""
-    WITH {sql.EXPORT}, raw AS (FROM export), totals AS ({sql.metric_rows("export")}) {sql.FIGURES}"""
+    WITH {sql.EXPORT}, raw AS (FROM export), totals AS ({sql.metric_rows("export")})
+    {sql.FIGURES}"""
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after an ingest that stopped between waves, and last restarted with nothing new."""
+    """The raw table of an ingest that stopped between waves and last restarted with nothing new."""
     outputs, store = bank.outputs(), _new_store(spark)
     _ingest_capture(spark, data_dir, outputs, store).catch_up()
     return store.read(outputs.raw).drop(BATCH_ID)
@@ -148,7 +152,8 @@ WIDE_EXPORT_ROUNDTRIP_SQL = f"""
         CASE lower(cells[5]) WHEN 'true' THEN true WHEN 'false' THEN false END AS auto_renew,
         IF(cells[6] SIMILAR TO '....-..-..', TRY_CAST(cells[6] AS DATE), NULL) AS opened_on,
         make_timestamp(epoch_us(TRY_CAST(
-            cells[7] || IF(cells[7] SIMILAR TO '.*T.*[-+Z].*', '', 'Z') AS TIMESTAMPTZ))) AS signed_at,
+            cells[7] || IF(cells[7] SIMILAR TO '.*T.*[-+Z].*', '', 'Z') AS TIMESTAMPTZ
+        ))) AS signed_at,
         cells[8] AS remark
     FROM ({sql.csv_cells("deposit_csv_lines")}) WHERE NOT is_header"""
 
@@ -197,13 +202,16 @@ def declare_output_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-_RAW_COLUMNS = [f"{name} {'int' if name in sql.INT_FIELDS else 'string'}" for name in bank.RECORD.names]
+_RAW_COLUMNS = [
+    f"{name} {'int' if name in sql.INT_FIELDS else 'string'}" for name in bank.RECORD.names
+]
 DECLARE_OUTPUT_TABLES_SQL = f"""
     SELECT table_name, CAST(position AS INTEGER) AS position,
         split_part(definition, ' ', 1) AS column_name, split_part(definition, ' ', 2) AS data_type,
         IF(table_name = 'deposit_by_housing', (SELECT count(*) FROM housing_log), 0) AS n_rows
     FROM (
-        SELECT table_name, unnest(columns) AS definition, generate_subscripts(columns, 1) AS position
+        SELECT table_name, unnest(columns) AS definition,
+            generate_subscripts(columns, 1) AS position
         FROM (VALUES
             ('bank_data', {_RAW_COLUMNS}),
             ('deposit_by_job', ['job string', 'nb_depots bigint']),

@@ -1,12 +1,11 @@
-"""Live views of the topic. Each replays the capture through a streaming job and gives its result."""
+"""Live views of the topic. Each replays the capture through a streaming job."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callyield import bank
-from callyield.models import logistic
+from callyield.jobs.train import train_message_model
 from callyield.operators.topic_audits import MESSAGE_ID
 from callyield.plans import sql_parts as sql
 from callyield.sources import tables
@@ -14,7 +13,6 @@ from callyield.sources.backlog import Backlog
 from callyield.storage.scratch import scratch_path
 from callyield.streaming import bank_views
 from callyield.streaming.job import LiveView
-from callyield.streaming.resends import ResentMessages
 
 
 def _replay(
@@ -23,7 +21,7 @@ def _replay(
     view_of: Callable[[DataFrame, str], LiveView],
     envelope: Sequence[str] = (),
 ) -> DataFrame:
-    """Feed the values and ``envelope`` columns to a view, in arrival order if it takes ``append_ts``."""
+    """Feed values and ``envelope`` columns to a view; in arrival order if one is ``append_ts``."""
     messages = tables.capture(spark, data_dir).select(*envelope, "value")
     backlog = Backlog.of_rows(messages, "append_ts" if "append_ts" in envelope else None)
     view = view_of(backlog.stream, scratch_path(spark, "view"))
@@ -48,7 +46,8 @@ def stream_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_TOP_JOBS_SQL = f"""
     WITH {sql.MESSAGES}
-    SELECT education, CAST(row_number() OVER board AS INTEGER) AS sort_pos, job, count(*) AS nb_depots
+    SELECT education, CAST(row_number() OVER board AS INTEGER) AS sort_pos, job,
+        count(*) AS nb_depots
     FROM messages WHERE deposit = 'yes' GROUP BY education, job
     WINDOW board AS (PARTITION BY education ORDER BY count(*) DESC, job NULLS FIRST)
     QUALIFY sort_pos <= 5"""
@@ -86,7 +85,7 @@ STREAM_DEDUP_REDELIVERIES_SQL = f"""
 
 def stream_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that a sender published again under a new offset within ten minutes."""
-    return _replay(spark, data_dir, ResentMessages, [*MESSAGE_ID, "append_ts"])
+    return _replay(spark, data_dir, bank_views.resent_messages, [*MESSAGE_ID, "append_ts"])
 
 
 STREAM_RESENT_MESSAGES_SQL = """
@@ -106,7 +105,8 @@ def stream_publish_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_PUBLISH_BURSTS_SQL = f"""
     WITH {sql.MESSAGES},
     pauses AS (
-        SELECT *, append_ts - lag(append_ts) OVER (PARTITION BY msg_partition ORDER BY append_ts) AS pause
+        SELECT *,
+            append_ts - lag(append_ts) OVER (PARTITION BY msg_partition ORDER BY append_ts) AS pause
         FROM messages),
     numbered AS (
         SELECT *, sum(IF(pause > INTERVAL 30 SECOND, 1, 0))
@@ -155,12 +155,9 @@ def approx_frequent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_propensity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the history, save the model, and score each message as it arrives."""
-    history = bank.with_wire_names(tables.history(spark, data_dir))
-    fields = [bank.WIRE_NAMES.get(name, name) for name in bank.KNOWN_BEFORE_CALL]
-    model_path = scratch_path(spark, "model")
-    logistic.fit(history, fields, bank.SUBSCRIBED, bank.BANDS).save(spark, model_path)
-    view_of = partial(bank_views.message_scores, model_path=model_path)
-    return _replay(spark, data_dir, view_of, MESSAGE_ID)
+    model = scratch_path(spark, "model")
+    train_message_model(tables.history(spark, data_dir), model)
+    return _replay(spark, data_dir, partial(bank_views.message_scores, model=model), MESSAGE_ID)
 
 
 def online_propensity_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from callyield import bank
+from callyield.concurrency import concurrently
 from callyield.jobs.report import stacked_logs, stored_logs
 from callyield.jobs.upkeep import compact_logs, rebuild_logs
 from callyield.operators.record_quality import without_repeats
@@ -12,7 +13,7 @@ from callyield.plans import sql_parts as sql
 from callyield.sources import tables
 from callyield.sources.backlog import Backlog
 from callyield.storage.scratch import materialize, scratch_path
-from callyield.storage.stores import ParquetStore, concurrently
+from callyield.storage.stores import ParquetStore
 from callyield.streaming.totals import LogTotals
 
 
@@ -31,7 +32,7 @@ UPSERT_JOB_TOTALS_SQL = """
 
 
 def compact_partial_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored copies of the five logs after compaction: no repeats, and old batches folded into one."""
+    """Stored copies of the five logs after compaction: no repeats, old batches folded into one."""
     outputs, store = bank.outputs(), ParquetStore(spark, scratch_path(spark, "logs"))
     logs = tables.logs(spark, data_dir)
     concurrently(spark, [partial(store.replace, outputs.log(m), log) for m, log in logs.items()])
@@ -61,13 +62,14 @@ def rebuild_logs_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REBUILD_LOGS_FROM_RECORDS_SQL = f"""
     WITH batched AS (
-        SELECT *, (row_number() OVER (ORDER BY record_id) - 1) // 1000 AS batch_id FROM bank_records)
+        SELECT *, (row_number() OVER (ORDER BY record_id) - 1) // 1000 AS batch_id
+        FROM bank_records)
     {sql.metric_rows("batched", per="batch_id")}"""
 
 
-def dedupe_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history without repeated and empty records; say what each kept record stands for."""
-    repaired = materialize(without_repeats(tables.history(spark, data_dir), "record_id"))
+def dedupe_raw_records(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
+    """Write the history without repeated and empty records, and say what each one stands for."""
+    repaired = materialize(without_repeats(tables.history(spark, data_dir), "record_id"), keep)
     return repaired.select("record_id", "copies", "last_record_id")
 
 

@@ -26,6 +26,9 @@ logger = logging.getLogger(__name__)
 
 RAKING_FIELDS = ("marital", "education", "housing")
 
+# Values of the contact field that cannot be recommended.
+NO_REAL_CHANNEL = ("unknown",)
+
 
 def subscriber_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of traits that 2% of the subscribers share, with its rate and lift."""
@@ -98,7 +101,7 @@ def best_contact_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer, the channel most likely to win a subscription, and what a switch gains."""
     customers = tables.history(spark, data_dir).where(~all_null(bank.STORED_RECORD.names))
     return propensity.best_channel(
-        customers, "record_id", "contact", KNOWN_BEFORE_CALL, BANDS, SUBSCRIBED, unusable={"unknown"}
+        customers, "record_id", "contact", KNOWN_BEFORE_CALL, BANDS, SUBSCRIBED, NO_REAL_CHANNEL
     )
 
 
@@ -115,7 +118,8 @@ def smoothed_job_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The never-falling curve of the chance of subscribing against the length of the call."""
-    return response_curve(tables.history(spark, data_dir).where("duration >= 0"), "duration", SUBSCRIBED)
+    timed = tables.history(spark, data_dir).where("duration >= 0")
+    return response_curve(timed, "duration", SUBSCRIBED)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
             (source, position, name, field.dataType.simpleString().partition("(")[0])
             for position, (name, field) in enumerate(zip(header, fields, strict=True), start=1)
         ]
-    return small_table(spark, rows, "source string, position int, column_name string, data_type string")
+    schema = "source string, position int, column_name string, data_type string"
+    return small_table(spark, rows, schema)
 
 
 def _inferred_types_sql(table: str) -> str:
@@ -56,9 +57,11 @@ def _inferred_types_sql(table: str) -> str:
         WHEN {all_fit(sql.whole_number("cell") + " IS NOT NULL")} THEN 'int'
         WHEN {all_fit(sql.whole_number("cell", "BIGINT") + " IS NOT NULL")} THEN 'bigint'
         WHEN {all_fit("cell SIMILAR TO '[+-]?0*[0-9]{1,38}'")} THEN 'decimal'
-        WHEN {all_fit("cell SIMILAR TO '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'")} THEN 'double'
+        WHEN {all_fit("cell SIMILAR TO '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'")}
+            THEN 'double'
         WHEN {all_fit("lower(cell) IN ('true', 'false')")} THEN 'boolean'
-        WHEN {all_fit("cell SIMILAR TO '....-..-..' AND TRY_CAST(cell AS DATE) IS NOT NULL")} THEN 'date'
+        WHEN {all_fit("cell SIMILAR TO '....-..-..' AND TRY_CAST(cell AS DATE) IS NOT NULL")}
+            THEN 'date'
         WHEN {all_fit("cell SIMILAR TO '....-..-...*' AND TRY_CAST(cell AS TIMESTAMP) IS NOT NULL")}
             THEN 'timestamp'
         ELSE 'string' END AS data_type
@@ -128,7 +131,8 @@ JSON_ENCODE_SQL = f"""
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured message as typed columns; a malformed one stays, as nulls."""
-    return decode(tables.capture(spark, data_dir), bank.RECORD, keep=["msg_partition", "msg_offset"])
+    messages = tables.capture(spark, data_dir)
+    return decode(messages, bank.RECORD, keep=["msg_partition", "msg_offset"])
 
 
 JSON_DECODE_SQL = f"""
@@ -137,11 +141,13 @@ JSON_DECODE_SQL = f"""
 
 def chunk_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's dense position by ``record_id``, and its chunk of 1000."""
-    return with_chunk_id(with_row_id(tables.history(spark, data_dir).select("record_id"), ["record_id"]))
+    ids = tables.history(spark, data_dir).select("record_id")
+    return with_chunk_id(with_row_id(ids, ["record_id"]))
 
 
 CHUNK_ASSIGN_SQL = """
-    SELECT record_id, row_number() OVER (ORDER BY record_id) - 1 AS row_id, row_id // 1000 AS chunk_id
+    SELECT record_id, row_number() OVER (ORDER BY record_id) - 1 AS row_id,
+        row_id // 1000 AS chunk_id
     FROM bank_records"""
 
 
@@ -166,7 +172,7 @@ CHUNK_COUNT_SQL = """
 
 
 def publish_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every line of the export, with inferred types, and return the messages that arrived."""
+    """Publish every line of the export, with inferred types; gives the messages that arrived."""
     files = restored(tables.archived_lines(spark, data_dir))
     topic = MessageFolder(spark, scratch_path(spark, "topic"))
     receipt = publish(files.read_numbered(names=bank.RECORD.names), topic)
@@ -189,7 +195,7 @@ PUBLISH_CSV_EXPORT_SQL = f"""
 
 
 def publish_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored records in two sittings, and give control totals of each chunk that arrived.
+    """Publish the stored records in two sittings; gives control totals of each chunk that arrived.
 
     The first sitting stops halfway. The second sends the rest, and a third finds nothing to do.
     """

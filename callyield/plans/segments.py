@@ -26,7 +26,8 @@ PROFILE_FIELDS = ("age", "job", "marital", "education", "balance")
 
 def segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions, share, rate and lift for every value of every text field."""
-    return segments.lift_by_value(tables.history(spark, data_dir), bank.TEXT_FIELDS, bank.SUBSCRIBED)
+    records = tables.history(spark, data_dir)
+    return segments.lift_by_value(records, bank.TEXT_FIELDS, bank.SUBSCRIBED)
 
 
 SEGMENT_LIFT_SQL = f"""
@@ -39,7 +40,7 @@ SEGMENT_LIFT_SQL = f"""
 
 
 def outcome_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each text field is tied to subscribing, to choose the dimensions worth showing."""
+    """How strongly each text field is tied to subscribing, to choose dimensions worth showing."""
     return segments.association(tables.history(spark, data_dir), bank.TEXT_FIELDS, bank.SUBSCRIBED)
 
 
@@ -55,10 +56,10 @@ OUTCOME_ASSOCIATION_SQL = f"""
     GROUP BY field"""
 
 
-def conversion_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored cube of the five dashboard dimensions, to serve drill-downs without the raw table."""
+def conversion_cube(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
+    """A stored cube of the five dashboard dimensions, for drill-downs without the raw table."""
     records = tables.history(spark, data_dir)
-    return materialize(segments.rate_cube(records, DASHBOARD_DIMENSIONS, bank.SUBSCRIBED))
+    return materialize(segments.rate_cube(records, DASHBOARD_DIMENSIONS, bank.SUBSCRIBED), keep)
 
 
 _DIMENSIONS = ", ".join(DASHBOARD_DIMENSIONS)
@@ -132,8 +133,9 @@ RATE_BY_NUMERIC_DECILE_SQL = f"""
 
 
 def contact_attempt_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How subscriptions and calling effort add up with the calls per customer, to choose a limit."""
-    return segments.returns_on_attempts(tables.history(spark, data_dir), "campaign", bank.SUBSCRIBED)
+    """How subscriptions and effort add up with the calls per customer, to choose a call limit."""
+    records = tables.history(spark, data_dir)
+    return segments.returns_on_attempts(records, "campaign", bank.SUBSCRIBED)
 
 
 CONTACT_ATTEMPT_RETURNS_SQL = f"""
@@ -187,14 +189,15 @@ def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_quantiles(tables.history(spark, data_dir), by, "balance")
 
 
-def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The different customer profiles reached each day and so far, from one stored sketch per day."""
+def approx_daily_reach(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
+    """The different customer profiles reached each day and so far, from a stored sketch per day."""
     messages = tables.capture(spark, data_dir).withColumn("msg_date", utc_date("msg_ts"))
     profiles = decode(messages, bank.record_fields(*PROFILE_FIELDS), keep=["msg_date"])
-    return reach_to_date(materialize(daily_sketches(profiles, "msg_date", PROFILE_FIELDS)), "msg_date")
+    sketches = materialize(daily_sketches(profiles, "msg_date", PROFILE_FIELDS), keep)
+    return reach_to_date(sketches, "msg_date")
 
 
-def sampled_rate_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a weighted extract of 1000 records per channel, small enough for a dashboard to load."""
-    extract = materialize(stratified_sample(tables.history(spark, data_dir), "contact", "record_id"))
-    return extract.select("record_id", "contact", "job", "deposit", "weight")
+def sampled_rate_preview(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
+    """Write a weighted extract of 1000 records per channel, which a dashboard can load whole."""
+    drawn = stratified_sample(tables.history(spark, data_dir), "contact", "record_id")
+    return materialize(drawn, keep).select("record_id", "contact", "job", "deposit", "weight")

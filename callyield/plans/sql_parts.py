@@ -21,7 +21,7 @@ RATES = f"{COUNTS}, {YES} / count(*) AS yes_rate"
 
 
 def whole_number(text: str, sql_type: str = "INTEGER") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS {sql_type}) END"
+    return f"IF(regexp_full_match({text}, '[+-]?[0-9]+'), TRY_CAST({text} AS {sql_type}), NULL)"
 
 
 def by_field(table: str, fields: Iterable[str], keep: str = "deposit") -> str:

@@ -28,7 +28,7 @@ class Backlog:
 
     @classmethod
     def of_rows(cls, rows: DataFrame, order_by: str | None = None, waves: int = WAVES) -> Backlog:
-        """A table as a stream. With ``order_by``, waves follow that column and never split a tie."""
+        """A table as a stream. With ``order_by``, waves follow that column and split no tie."""
         spark = rows.sparkSession
         home = Folder(spark, scratch_path(spark, "backlog"))
         waiting, inbox = home / "waiting", (home / "inbox").create()

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callyield.operators.ordered import key_ranges
+from callyield.functions.literals import is_among, small_table
+from callyield.operators.ordered import KeyRanges, key_ranges
 from callyield.sources.csv_files import CsvFiles
 from callyield.storage.scratch import scratch_path
 
@@ -18,19 +19,10 @@ def restore_files(lines: DataFrame, path: str, folders: Mapping[str, Column] | N
     """
     folders = dict(folders or {})
     parts = key_ranges(lines, ["file_id", "line_no"])
-    text = lines.where("trim(line_text) != ''").withColumn("part", parts.number)
-
-    firsts = text.groupBy("file_id", "part").agg(F.min("line_no").alias("line_no"))
-    header_no = F.min("line_no").over(Window.partitionBy("file_id"))
-    continued = (
-        firsts.withColumn("header_no", header_no)
-        .where("line_no > header_no")
-        .selectExpr("file_id", "header_no AS line_no", "part")
-    )
-    repeated_headers = continued.join(lines, ["file_id", "line_no"])
-
+    text = lines.where("trim(line_text) != ''")
     (
-        text.unionByName(repeated_headers)
+        text.withColumn("part", parts.number)
+        .unionByName(_repeated_headers(text, parts))
         .repartitionById(parts.count, "part")
         .withColumns(folders)
         .sortWithinPartitions(*folders, "file_id", "line_no")
@@ -47,3 +39,17 @@ def restored(lines: DataFrame) -> CsvFiles:
     path = scratch_path(spark, "export")
     restore_files(lines, path)
     return CsvFiles(spark, path, file_column="file_id")
+
+
+def _repeated_headers(text: DataFrame, parts: KeyRanges) -> DataFrame:
+    """A copy of the file's header for each part that begins in the middle of a file."""
+    numbered = [(part, *cut) for part, cut in enumerate(parts.cuts, start=1)]
+    cuts = small_table(text.sparkSession, numbered, "part int, file_id bigint, cut_no bigint")
+    return (
+        text.where(is_among("file_id", {file_id for file_id, _ in parts.cuts}))
+        .groupBy("file_id")
+        .agg(F.expr("min(line_no) AS line_no"), F.expr("min_by(line_text, line_no) AS line_text"))
+        .join(F.broadcast(cuts), "file_id")
+        .where("line_no < cut_no")
+        .drop("cut_no")
+    )

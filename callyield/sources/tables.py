@@ -5,6 +5,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from callyield import bank
 from callyield.operators.metrics import Metric
+from callyield.sources.topics import Capture
 
 # The table that holds the earlier per-batch rows of each metric.
 LOG_TABLES = {
@@ -16,10 +17,6 @@ LOG_TABLES = {
 }
 
 HISTORY_SCHEMA = StructType([StructField("record_id", LongType()), *bank.STORED_RECORD])
-CAPTURE_SCHEMA = (
-    "msg_offset bigint, msg_partition bigint, msg_ts timestamp_ltz, append_ts timestamp_ltz,"
-    " msg_key binary, msg_value binary"
-)
 LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
 
@@ -34,8 +31,7 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """``topic_messages``: a capture of the topic, with the columns that a live topic has."""
-    messages = spark.read.schema(CAPTURE_SCHEMA).parquet(table_path(data_dir, "topic_messages"))
-    return messages.withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
+    return Capture(spark, table_path(data_dir, "topic_messages")).read()
 
 
 def archived_lines(spark: SparkSession, data_dir: str, name: str = "bank_csv_lines") -> DataFrame:

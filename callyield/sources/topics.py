@@ -1,4 +1,4 @@
-"""Message transports: a Kafka topic, or a folder of message files where there is no broker."""
+"""Where messages travel: a Kafka topic, a folder where there is no broker, or a stored capture."""
 
 import uuid
 from collections.abc import Mapping
@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from callyield.storage.folders import Folder
 
 FOLDER_SCHEMA = "chunk_id bigint, key string, value string"
+CAPTURE_SCHEMA = (
+    "msg_offset bigint, msg_partition bigint, msg_ts timestamp_ltz, append_ts timestamp_ltz,"
+    " msg_key binary, msg_value binary"
+)
+
+_PAYLOAD_NAMES = {"msg_key": "key", "msg_value": "value"}
 
 
 class Topic(Protocol):
@@ -51,10 +57,27 @@ class MessageFolder:
 
     def stream(self) -> DataFrame:
         Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.schema(FOLDER_SCHEMA)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return _file_stream(self.spark, self.path, FOLDER_SCHEMA, self.files_per_batch)
+
+
+@dataclass(frozen=True)
+class Capture:
+    """Parquet files of messages copied from a topic, read with the columns that the topic has.
+
+    ``msg_ts`` is when the sender made a message and ``append_ts`` when the broker took it.
+    """
+
+    spark: SparkSession
+    path: str
+    files_per_batch: int | None = None
+
+    def read(self) -> DataFrame:
+        messages = self.spark.read.schema(CAPTURE_SCHEMA).parquet(self.path)
+        return messages.withColumnsRenamed(_PAYLOAD_NAMES)
+
+    def stream(self) -> DataFrame:
+        messages = _file_stream(self.spark, self.path, CAPTURE_SCHEMA, self.files_per_batch)
+        return messages.withColumnsRenamed(_PAYLOAD_NAMES)
 
 
 @dataclass(frozen=True)
@@ -107,3 +130,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         "key",
         "value",
     )
+
+
+def _file_stream(spark: SparkSession, path: str, schema: str, limit: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if limit:
+        reader = reader.option("maxFilesPerTrigger", limit)
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from callyield.session import settings_under
 from callyield.storage.folders import Folder
-from callyield.storage.scratch import scratch_path
+from callyield.storage.scratch import materialize, scratch_path
 from callyield.storage.stores import BATCH_ID, Store, Table
 
 SETTINGS_PREFIX = "spark.callyield.jdbc."
+CONNECTIONS = 8
 WRITE_ATTEMPTS = 3
 DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
 
@@ -24,7 +25,7 @@ class Database:
     """A database that quotes names the standard way, such as PostgreSQL or Derby.
 
     ``options`` are Spark's JDBC options, among them ``user`` and ``password``.
-    ``connections`` bounds how many tasks read or write one table at a time.
+    ``readers`` and ``writers`` bound how many tasks connect to one table at a time.
     """
 
     def __init__(
@@ -32,12 +33,14 @@ class Database:
         spark: SparkSession,
         url: str,
         options: Mapping[str, str] | None = None,
-        connections: int = 8,
+        readers: int = CONNECTIONS,
+        writers: int = CONNECTIONS,
     ):
         self.spark = spark
         self.url = url
         self.options = {**DEFAULT_OPTIONS, **(options or {})}
-        self.connections = connections
+        self.readers = readers
+        self.writers = writers
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
@@ -46,8 +49,8 @@ class Database:
         configured = options.pop("url", None)
         if not (url or configured):
             return cls.embedded(spark)
-        connections = int(options.pop("connections", 8))
-        return cls(spark, url or configured, options, connections)
+        readers, writers = (int(options.pop(name, CONNECTIONS)) for name in ("readers", "writers"))
+        return cls(spark, url or configured, options, readers, writers)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -59,11 +62,13 @@ class Database:
         home = urlparse(Folder(spark, scratch_path(spark, "database")).create().path).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
         # Derby stores text as CLOB, which it cannot compare, so Spark must do the filtering.
-        return cls(spark, f"jdbc:derby:{home}/data;create=true", {"pushDownPredicate": "false"})
+        # Several writers to one table only wait for each other.
+        url = f"jdbc:derby:{home}/data;create=true"
+        return cls(spark, url, {"pushDownPredicate": "false"}, writers=1)
 
     def write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
         """Write in one of Spark's save modes, such as overwrite or append."""
-        options = {**self.options, "numPartitions": str(self.connections), **options}
+        options = {**self.options, "numPartitions": str(self.writers), **options}
         rows.write.jdbc(self.url, _identifier(table), mode, options)
 
     def read(self, table: str, slice_by: str | None = None) -> DataFrame:
@@ -78,7 +83,7 @@ class Database:
                     "column": slice_by,
                     "lowerBound": low,
                     "upperBound": min(high + 1, 2**63 - 1),
-                    "numPartitions": min(self.connections, high - low + 1),
+                    "numPartitions": min(self.readers, high - low + 1),
                 }
         return self.spark.read.jdbc(self.url, name, properties=self.options, **slices)
 
@@ -130,19 +135,20 @@ class DatabaseStore(Store):
     def read(self, table: Table) -> DataFrame:
         return self.database.read(table.name, slice_by=BATCH_ID)
 
-    def put_batch(self, table: Table, batch_id: int, rows: DataFrame) -> None:
-        """Delete the batch, append it, and check the count.
+    def put_batch(self, table: Table, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Stage the batch in scratch space, delete it in the database, append it and count it.
 
         A task that commits and then loses its executor runs again and inserts its rows
         twice. The count shows that, and the batch is then written afresh.
         """
         batch = f"FROM {_identifier(table.name)} WHERE {_identifier(BATCH_ID)} = {batch_id:d}"
-        expected = rows.count()
+        staged = materialize(table.conform(rows, batch_id))
+        expected = staged.count()
         for _ in range(WRITE_ATTEMPTS):
             self.database.execute(f"DELETE {batch}")
-            self.database.write(table.conform(rows, batch_id), table.name, "append")
+            self.database.write(staged, table.name, "append")
             if self.database.first_row(f"SELECT COUNT(*) {batch}") == (expected,):
-                return
+                return staged
         raise RuntimeError(f"{table.name}: batch {batch_id} does not hold its {expected} rows")
 
     def replace(self, table: Table, rows: DataFrame) -> None:

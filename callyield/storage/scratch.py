@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,7 @@ from callyield.storage.folders import OwnFolder
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,6 +30,34 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in this application's own scratch folder, which is removed when it ends."""
+    folder = _block_folder.get() or _application_folder(spark)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block writes, so that an endless job leaves none."""
+    folder = OwnFolder(spark, scratch_path(spark, "block"))
+    token = _block_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table, by default in scratch space, and read it.
+
+    Plans that use the result several times share the work, and a lost executor costs none of it.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
     with _lock:
         root = shared_root(spark).rstrip("/")
         key = (spark.sparkContext.applicationId, root)
@@ -33,12 +65,4 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
             folder = OwnFolder(spark, f"{root}/callyield-{uuid.uuid4().hex}")
             folder.remove_at_exit()
             _application_folders[key] = folder.path
-    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, for plans that read them several times."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        return _application_folders[key]

@@ -1,22 +1,20 @@
 """Named, typed output tables that take their rows one micro-batch at a time."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from callyield.concurrency import concurrently
 from callyield.functions.literals import small_table
 from callyield.functions.names import quoted
 from callyield.storage.versioned import VersionedTable
 
 BATCH_ID = "batch_id"
-CONCURRENT_WRITES = 8
 
 
 @dataclass(frozen=True)
@@ -58,8 +56,11 @@ class Store(ABC):
         """All rows, with their batch ids."""
 
     @abstractmethod
-    def put_batch(self, table: Table, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch to a declared table, in place of any earlier attempt at the same batch."""
+    def put_batch(self, table: Table, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Add a batch to a declared table, in place of any earlier attempt at the same batch.
+
+        Returns the batch's rows in a form that can be read again without computing them anew.
+        """
 
     @abstractmethod
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -101,9 +102,10 @@ class ParquetStore(Store):
         reader = self.spark.read.schema(table.schema)
         return reader.parquet(self._current(table), recursiveFileLookup=True)
 
-    def put_batch(self, table: Table, batch_id: int, rows: DataFrame) -> None:
+    def put_batch(self, table: Table, batch_id: int, rows: DataFrame) -> DataFrame:
         path = f"{self._current(table)}/load={batch_id}"
         table.conform(rows, batch_id).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path)
 
     def replace(self, table: Table, rows: DataFrame, retryable: Sequence[int] = ()) -> None:
         """Replace the table. Batches in ``retryable`` keep a folder that a retry can overwrite."""
@@ -124,11 +126,3 @@ class ParquetStore(Store):
         if latest is None:
             raise FileNotFoundError(f"there is no table {table.name} under {self.root}")
         return versions.path_of(latest)
-
-
-def concurrently(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> None:
-    """Submit independent writes together, wait for all of them, and raise the first failure."""
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for future in futures:
-        future.result()

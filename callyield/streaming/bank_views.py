@@ -17,66 +17,82 @@ from callyield.streaming.frequent import FrequentSegments
 from callyield.streaming.job import AppendedRows, LiveView
 from callyield.streaming.milestones import Milestones
 from callyield.streaming.online_bayes import OnlineBayes
+from callyield.streaming.resends import ResentMessages
 from callyield.streaming.totals import Leaderboard, RunningTotals, TrailingRate
 
 BAYES_FIELDS = ("job", "marital", "education", "housing", "contact", "poutcome")
 
 
 def channel_rates(messages: DataFrame, location: str) -> LiveView:
+    """The subscription rate of each contact channel so far."""
     return RunningTotals(_outcome_and(messages, "contact"), location, bank.BY_CONTACT)
 
 
 def top_jobs(messages: DataFrame, location: str) -> LiveView:
+    """The five jobs with the most subscriptions at each level of education."""
     count = Count("top_jobs", ("education", "job"), "nb_depots", only=bank.SUBSCRIBED)
     return Leaderboard(_outcome_and(messages, *count.keys), location, count)
 
 
 def closed_hours(messages: DataFrame, location: str) -> LiveView:
+    """Final counts per hour and channel, after waiting two hours for late messages."""
     records = _outcome_and(messages, "contact")
     hours = event_time.closed_hours(records, "msg_ts", ["contact"], bank.SUBSCRIBED)
     return AppendedRows(hours, location)
 
 
 def trailing_day_rate(messages: DataFrame, location: str) -> LiveView:
+    """The rate over 24 hours, moved on hourly and corrected for late messages."""
     return TrailingRate(_outcome_and(messages), location, "msg_ts", bank.SUBSCRIBED)
 
 
 def distinct_messages(messages: DataFrame, location: str) -> LiveView:
+    """A raw table that holds each message's record once, however often it is delivered."""
     once = event_time.first_deliveries(messages)
     return AppendedRows(decode(once, bank.RECORD, keep=[*MESSAGE_ID, "msg_ts"]), location)
 
 
+def resent_messages(messages: DataFrame, location: str) -> LiveView:
+    """Values that a sender published again, under a new offset, within ten minutes."""
+    return ResentMessages(messages, location)
+
+
 def publish_bursts(messages: DataFrame, location: str) -> LiveView:
+    """Each partition's runs of messages without a pause of more than 30 seconds."""
     return PublishBursts(_outcome_and(messages), location, bank.SUBSCRIBED)
 
 
 def job_milestones(messages: DataFrame, location: str) -> LiveView:
+    """An alert each time a job's subscriptions reach 10, 100, 1000 and so on."""
     subscribers = positives(_outcome_and(messages, "job"), bank.SUBSCRIBED)
     return Milestones(subscribers, location, "job", "append_ts")
 
 
 def frequent_segments(messages: DataFrame, location: str) -> LiveView:
+    """The segments with 0.5% of the subscriptions, from a summary of fixed size."""
     segment = ["job", "marital", "education"]
     subscribers = positives(_outcome_and(messages, *segment), bank.SUBSCRIBED)
     return FrequentSegments(subscribers, location, segment)
 
 
 def online_model(messages: DataFrame, location: str) -> LiveView:
+    """A model that learns from the stream, with its accuracy on each day before it saw that day."""
     records = _outcome_and(messages, *BAYES_FIELDS)
     return OnlineBayes(records, location, utc_date("append_ts"), BAYES_FIELDS, bank.SUBSCRIBED)
 
 
 def actual_versus_expected(messages: DataFrame, location: str, history: DataFrame) -> LiveView:
+    """Daily subscriptions against what the history predicts for the same jobs and channels."""
     strata = ["job", "contact"]
     records = _outcome_and(messages, *strata).withColumn("msg_date", utc_date("msg_ts"))
     return ActualVersusExpected(records, location, history, "msg_date", strata, bank.SUBSCRIBED)
 
 
-def message_scores(messages: DataFrame, location: str, model_path: str) -> LiveView:
-    """Scores from a saved model that uses wire names. A message without any field gets none."""
-    model = LogisticModel.load(messages.sparkSession, model_path)
+def message_scores(messages: DataFrame, location: str, model: str) -> LiveView:
+    """Each message's chance of a subscription under a saved model; none if it has no field."""
+    saved = LogisticModel.load(messages.sparkSession, model)
     records = decode(messages, bank.RECORD, keep=MESSAGE_ID)
-    score = F.when(~all_null(bank.RECORD.names), model.score())
+    score = F.when(~all_null(bank.RECORD.names), saved.score())
     return AppendedRows(records.select(*MESSAGE_ID, "deposit", score.alias("score")), location)
 
 
@@ -84,3 +100,19 @@ def _outcome_and(messages: DataFrame, *fields: str) -> DataFrame:
     """Decode only the outcome and ``fields``, beside the messages' own ids and times."""
     envelope = [name for name in messages.columns if name not in ("key", "value")]
     return decode(messages, bank.record_fields(*fields, bank.SUBSCRIBED.column), keep=envelope)
+
+
+VIEWS = {
+    "channel-rates": channel_rates,
+    "top-jobs": top_jobs,
+    "closed-hours": closed_hours,
+    "trailing-day-rate": trailing_day_rate,
+    "distinct-messages": distinct_messages,
+    "resent-messages": resent_messages,
+    "publish-bursts": publish_bursts,
+    "job-milestones": job_milestones,
+    "frequent-segments": frequent_segments,
+    "online-model": online_model,
+    "actual-vs-expected": actual_versus_expected,
+    "message-scores": message_scores,
+}

@@ -13,7 +13,8 @@ def closed_hours(
     records: DataFrame, time: str, by: Sequence[str], outcome: Outcome, wait: str = "2 hours"
 ) -> DataFrame:
     """Counts per UTC hour, emitted once when event time has passed the hour's end by ``wait``."""
-    counts = outcome_counts(records.withWatermark(time, wait), [F.window(time, "1 hour"), *by], outcome)
+    hour = F.window(time, "1 hour")
+    counts = outcome_counts(records.withWatermark(time, wait), [hour, *by], outcome)
     return counts.select(F.col("window.start").alias("hour_start"), *by, "total", "yes_count")
 
 

@@ -1,16 +1,28 @@
 """What all streaming jobs have in common: a checkpoint, and two ways to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from callyield.functions.literals import as_struct
+from callyield.storage.scratch import short_lived_scratch
 from callyield.storage.stores import BATCH_ID, ParquetStore, Table
 from callyield.storage.versioned import VersionedTable
 
 
+def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """``foreachBatch``, with scratch tables that last no longer than their micro-batch."""
+
+    def write_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            write(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(write_and_tidy_up)
+
+
 class StreamJob(ABC):
     """A job over ``stream`` that continues from ``checkpoint`` whenever it is started."""
 
@@ -32,7 +44,7 @@ class StreamJob(ABC):
         self._start(availableNow=True).awaitTermination()
 
     def _start(self, **trigger) -> StreamingQuery:
-        return self.writer().option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        return self.writer().trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
 class LiveView(StreamJob):
@@ -71,7 +83,7 @@ class FoldedView(LiveView):
         """The table after ``batch``, given the table before it."""
 
     def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+        return for_each_batch(self.stream, self.write_batch).outputMode(self.output_mode)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.state.write(self.fold(self.state.read(before=batch_id), batch), batch_id)
@@ -101,7 +113,7 @@ class Detector(LiveView):
 
     def writer(self) -> DataStreamWriter:
         self.store.declare(self.findings)
-        return self.stream.writeStream.foreachBatch(self.write_batch)
+        return for_each_batch(self.stream, self.write_batch)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         findings, state = self.step(self.state.read(before=batch_id), batch)

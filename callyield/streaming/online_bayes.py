@@ -27,7 +27,12 @@ class OnlineBayes(Detector):
     FINDINGS = "day date, total bigint, yes_count bigint, score_sum double, loss_sum double"
 
     def __init__(
-        self, records: DataFrame, location: str, day: Column, fields: Sequence[str], outcome: Outcome
+        self,
+        records: DataFrame,
+        location: str,
+        day: Column,
+        fields: Sequence[str],
+        outcome: Outcome,
     ):
         known = records.where(outcome.is_known).select(day.alias("day"), *fields, outcome.column)
         super().__init__(known, location, self.MODEL, self.FINDINGS)
@@ -76,7 +81,8 @@ class OnlineBayes(Detector):
         return values.join(F.broadcast(fields), ["field", "day"]).selectExpr(
             *_TRAIT_DAY,
             "total AS n_rows",
-            "ln((won + 1) / (all_won + k + 1)) - ln((seen - won + 1) / (all_seen - all_won + k + 1))"
+            "ln((won + 1) / (all_won + k + 1))"
+            " - ln((seen - won + 1) / (all_seen - all_won + k + 1))"
             f" + ln((all_won + 1) / (all_seen - all_won + 1)) / {len(self.fields)} AS evidence",
         )
 

@@ -1,4 +1,4 @@
-"""Finding values that a sender published again, under a new offset, shortly after the first time."""
+"""Finding values that a sender published again, under a new offset, soon after the first time."""
 
 from datetime import timedelta
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callyield.functions.clock import micros
-from callyield.operators.ordered import Running, with_running
+from callyield.functions.hashing import digest
+from callyield.operators.ordered import Preceding, with_running
 from callyield.storage.scratch import materialize
 from callyield.streaming.job import Detector
 
@@ -28,9 +29,9 @@ class ResentMessages(Detector):
     )
 
     def __init__(self, messages: DataFrame, location: str, within: timedelta = TEN_MINUTES):
-        sightings = messages.where("value IS NOT NULL").selectExpr(
-            "unhex(sha2(value, 256)) AS digest",
-            "unix_micros(append_ts) AS at",
+        sightings = messages.where("value IS NOT NULL").select(
+            digest(F.col("value")).alias("digest"),
+            F.unix_micros("append_ts").alias("at"),
             "msg_partition",
             "msg_offset",
         )
@@ -40,7 +41,7 @@ class ResentMessages(Detector):
     def step(self, state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         sightings = materialize(state.unionByName(batch).distinct())
         arrival = F.struct(*_ARRIVAL)
-        paired = with_running(sightings, _ARRIVAL, ["digest"], earlier=Running(F.max, arrival, False))
+        paired = with_running(sightings, _ARRIVAL, ["digest"], earlier=Preceding(F.max, arrival))
         resent = paired.where(f"at - earlier.at <= {self.within}").selectExpr(
             "msg_partition",
             "msg_offset",

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callyield.functions.clock import period_number, period_start
-from callyield.operators.metrics import Count, Metric, Outcome, add_counts, outcome_counts, summed, with_rate
+from callyield.operators.metrics import (
+    Count,
+    Metric,
+    Outcome,
+    add_counts,
+    outcome_counts,
+    summed,
+    with_rate,
+)
 from callyield.storage.stores import BATCH_ID
 from callyield.streaming.job import FoldedView
 

@@ -94,7 +94,8 @@ PAUSES = [
     timedelta(minutes=10) + MICROSECOND,
     timedelta(hours=1),
 ]
-DELAYS = [*[timedelta(0)] * 8, timedelta(hours=2), timedelta(hours=2) + MICROSECOND, timedelta(days=2)]
+TWO_HOURS = timedelta(hours=2)
+DELAYS = [*[timedelta(0)] * 8, TWO_HOURS, TWO_HOURS + MICROSECOND, timedelta(days=2)]
 
 
 def awkward_tables() -> dict[str, pa.Table]:

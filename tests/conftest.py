@@ -11,13 +11,13 @@ from tests.awkward_tables import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One session for all tests, in a time zone half an hour off the hour to expose any use of it."""
+    """One session for all tests. Its time zone is half an hour off, to expose any use of it."""
     home = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

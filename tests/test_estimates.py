@@ -54,7 +54,8 @@ def test_sample_stands_for_each_channel(spark, data_dir):
         assert {row.weight for row in sample} == {len(rows) / len(sample)}
         columns = itemgetter("record_id", "contact", "job", "deposit")
         assert set(map(columns, sample)) <= set(map(columns, rows))
-        assert yes_count(sample) / len(sample) == pytest.approx(yes_count(rows) / len(rows), abs=0.05)
+        true_rate = yes_count(rows) / len(rows)
+        assert yes_count(sample) / len(sample) == pytest.approx(true_rate, abs=0.05)
         place = {key: at / len(rows) for at, key in enumerate(sorted(r["record_id"] for r in rows))}
         for at, row in enumerate(sorted(sample)):
             assert place[row.record_id] == pytest.approx(at / len(sample), abs=0.06)
@@ -83,7 +84,8 @@ def test_a_full_summary_keeps_its_size_and_its_error_bound(spark, tmp_path):
     rng = random.Random(5)
     names = [None] * 100 + [rng.choice([f"rare {at}", f"some {at % 9}"]) for at in range(700)]
     names += ["near miss"] * 50 + ["late"] * 150
-    backlog = Backlog.of_rows(spark.createDataFrame(enumerate(names), "at int, job string"), "at", 4)
+    table = spark.createDataFrame(enumerate(names), "at int, job string")
+    backlog = Backlog.of_rows(table, "at", waves=4)
     view = FrequentSegments(backlog.stream, str(tmp_path), ["job"], Fraction(1, 10), counters=20)
     backlog.feed(view.catch_up)
 

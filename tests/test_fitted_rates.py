@@ -34,7 +34,8 @@ def brute_force_raking(sample, population, sweeps):
 def test_raking_equals_brute_force(spark, data_dir):
     cell = itemgetter(*modelling.RAKING_FIELDS)
     sample, population = list(map(cell, records(data_dir))), list(map(cell, messages(data_dir)))
-    assert_rows(modelling.raking_weights(spark, data_dir), brute_force_raking(sample, population, 20))
+    expected = brute_force_raking(sample, population, 20)
+    assert_rows(modelling.raking_weights(spark, data_dir), expected)
 
 
 def test_raking_a_large_cross_table_by_joins_gives_the_same(spark):
@@ -63,7 +64,8 @@ def test_prior_strength_maximises_the_likelihood(spark, data_dir):
     m = result.first().prior_strength
     rivals = [*np.geomspace(1, 10_000, 40), max(1, m * 0.999), min(10_000, m * 1.001)]
     assert all(likelihood(m) >= likelihood(rival) for rival in rivals)
-    assert_rows(result, [(job, n, won, m, (won + m * p) / (n + m)) for job, (n, won) in jobs.items()])
+    expected = [(job, n, won, m, (won + m * p) / (n + m)) for job, (n, won) in jobs.items()]
+    assert_rows(result, expected)
 
 
 @pytest.mark.parametrize(
@@ -83,7 +85,8 @@ def test_prior_strength_at_its_limits(spark, rows, strength):
 
 def min_max_curve(rows):
     """The closed form of isotonic regression: a maximum of minima of pooled rates."""
-    levels = sorted((at, len(group), yes_count(group)) for at, group in grouped(rows, "duration").items())
+    durations = grouped(rows, "duration")
+    levels = sorted((at, len(group), yes_count(group)) for at, group in durations.items())
     sizes, wins = (np.array([level[column] for level in levels]) for column in (1, 2))
     fitted = np.zeros(len(levels))
     for start in range(len(levels)):
@@ -93,7 +96,8 @@ def min_max_curve(rows):
 
 
 def test_response_curve_equals_the_closed_form(spark, data_dir):
-    rows = [r for r in labelled(records(data_dir)) if r["duration"] is not None and r["duration"] >= 0]
+    timed = (row for row in labelled(records(data_dir)) if row["duration"] is not None)
+    rows = [row for row in timed if row["duration"] >= 0]
     assert_rows(modelling.duration_response_curve(spark, data_dir), min_max_curve(rows))
 
 
@@ -128,6 +132,7 @@ def test_clusters_are_tight_and_their_rates_true(spark, data_dir):
 
 
 def test_equal_points_form_one_cluster(spark):
-    table = spark.createDataFrame([(1, 0.1, "yes"), (2, 0.1, None)], "id int, x double, deposit string")
+    rows = [(1, 0.1, "yes"), (2, 0.1, None)]
+    table = spark.createDataFrame(rows, "id int, x double, deposit string")
     clusters = cluster_records(table, "id", {"x": F.col("x")}, SUBSCRIBED)
     assert_rows(clusters, [(1, 0, 0.5), (2, 0, 0.5)])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callyield import bank
 from callyield.bank import BANDS, KNOWN_BEFORE_CALL, SEGMENT_FIELDS, SUBSCRIBED
-from callyield.models import logistic, propensity
+from callyield.models import logistic, newton, propensity
 from callyield.plans import live, modelling
 from callyield.sources import tables
 from tests.comparison import assert_rows
@@ -24,7 +24,8 @@ def design_matrix(rows, fields):
     """The common traits with their counts, and a 0/1 column for each."""
     counts = Counter((field, row[field]) for row in rows for field in fields)
     traits = {t: n for t, n in counts.items() if t[1] is not None and 100 * n >= len(rows)}
-    return traits, np.array([[row[field] == label for field, label in traits] for row in rows], float)
+    features = [[row[field] == label for field, label in traits] for row in rows]
+    return traits, np.array(features, float)
 
 
 def dense_fit(features, rows):
@@ -52,7 +53,7 @@ def test_coefficients_are_the_exact_optimum(spark, data_dir):
 def test_fit_agrees_with_spark_ml_also_when_sums_are_merged_in_two_stages(
     spark, awkward_dir, monkeypatch
 ):
-    monkeypatch.setattr(logistic, "MAX_PARTIAL_SUMS", 2)
+    monkeypatch.setattr(newton, "MAX_PARTIAL_SUMS", 2)
     monkeypatch.setattr("callyield.models.traits.materialize", lambda rows: rows.repartition(5))
     rows = labelled(records(awkward_dir))
     traits, features = design_matrix(rows, ["job", "poutcome"])
@@ -88,7 +89,8 @@ def test_a_rare_trait_that_decides_the_outcome_still_converges(spark):
 
 
 def test_one_outcome_gives_no_effects_but_still_scores(spark):
-    table = spark.createDataFrame([("p", "no"), ("q", "no"), ("q", "YES")], "a string, deposit string")
+    rows = [("p", "no"), ("q", "no"), ("q", "YES")]
+    table = spark.createDataFrame(rows, "a string, deposit string")
     assert propensity.odds_ratios(table, ["a"], SUBSCRIBED).collect() == []
     assert propensity.field_importance(table, ["a"], SUBSCRIBED).collect() == []
     assert_rows(table.select(logistic.fit(table, ["a"], SUBSCRIBED).score()), [(1 / 6,)] * 3)
@@ -108,12 +110,15 @@ def test_cross_validation_is_accurate_and_calibrated(spark, sample_dir):
     expected = [(row["record_id"], row["record_id"] % 5, row["deposit"] == "yes") for row in rows]
     assert sorted(row[:3] for row in scored) == sorted(expected)
     assert roc_area((row.score for row in scored), (row.subscribed for row in scored)) > 0.7
-    assert fmean(row.score for row in scored) == pytest.approx(yes_count(rows) / len(rows), abs=0.01)
+    true_rate = yes_count(rows) / len(rows)
+    assert fmean(row.score for row in scored) == pytest.approx(true_rate, abs=0.01)
 
 
 def test_scores_depend_neither_on_their_own_fold_nor_on_call_length(spark, awkward_dir):
     def first_fold(table):
-        scores = propensity.out_of_fold_scores(table, "record_id", KNOWN_BEFORE_CALL, BANDS, SUBSCRIBED)
+        scores = propensity.out_of_fold_scores(
+            table, "record_id", KNOWN_BEFORE_CALL, BANDS, SUBSCRIBED
+        )
         return scores.where("fold = 0").select("record_id", "score")
 
     history = tables.history(spark, awkward_dir)
@@ -171,8 +176,12 @@ def test_best_channel_learns_whom_each_channel_suits(spark):
         job, contact = rng.choice(list(suits)), rng.choice(["cellular", "telephone", "unknown"])
         chance = 0.9 if contact == "unknown" else 0.6 if contact == suits[job] else 0.1
         rows.append((at, job, contact, "yes" if rng.random() < chance else "no"))
-    unseen = [(-1, "student", "telephone", None), (-2, "retired", None, None), (-3, "new", "fax", None)]
-    table = spark.createDataFrame(rows + unseen, "id bigint, job string, contact string, deposit string")
+    rows += [
+        (-1, "student", "telephone", None),
+        (-2, "retired", None, None),
+        (-3, "new", "fax", None),
+    ]
+    table = spark.createDataFrame(rows, "id bigint, job string, contact string, deposit string")
 
     advice = propensity.best_channel(table, "id", "contact", ["job"], {}, SUBSCRIBED, {"unknown"})
     student, retired, stranger = advice.where("id < 0").orderBy(F.desc("id")).collect()

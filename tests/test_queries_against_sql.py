@@ -28,4 +28,5 @@ def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
     lone_root = [(1, None, None, 0, 0, None)]
-    assert QUERIES[name](spark, empty_dir).collect() == (lone_root if name == "segment_tree" else [])
+    expected = lone_root if name == "segment_tree" else []
+    assert QUERIES[name](spark, empty_dir).collect() == expected

@@ -44,7 +44,8 @@ def brute_force_groups(rows):
 
 
 def test_job_groups_equal_brute_force(spark, data_dir):
-    assert_rows(segments.job_spelling_groups(spark, data_dir), brute_force_groups(records(data_dir)))
+    expected = brute_force_groups(records(data_dir))
+    assert_rows(segments.job_spelling_groups(spark, data_dir), expected)
 
 
 def test_one_edit_is_found_at_every_position_and_two_are_not(spark):
@@ -57,7 +58,8 @@ def test_one_edit_is_found_at_every_position_and_two_are_not(spark):
                 jobs += [text, text[:at] + inserted + text[at + removed :]]
     jobs += ["swapped", "swappde", "ÉCOLE", "éCOLE ", "ÉÉole", "\tbaker", "\t\tbaker"]
     rows = [{"job": job, "deposit": rng.choice(["yes", "no"])} for job in jobs]
-    assert_rows(spelling_groups(spark.createDataFrame(rows), "job", SUBSCRIBED), brute_force_groups(rows))
+    groups = spelling_groups(spark.createDataFrame(rows), "job", SUBSCRIBED)
+    assert_rows(groups, brute_force_groups(rows))
 
 
 @pytest.mark.parametrize("local_edges", [0, 40, 10_000])
@@ -68,4 +70,5 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, local_edges):
     labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), local_edges)
     found = grouped(labels.collect(), "component").values()
     expected = merged({node for edge in edges for node in edge}, edges)
-    assert sorted(sorted(row.node for row in rows) for rows in found) == sorted(map(sorted, expected))
+    members = sorted(sorted(row.node for row in rows) for rows in found)
+    assert members == sorted(map(sorted, expected))

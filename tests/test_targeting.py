@@ -20,7 +20,8 @@ def brute_force_tree(rows, node=1):
     size, won = len(rows), yes_count(rows)
     tests = [
         (
-            impurity(yes_count(side), len(side)) + impurity(won - yes_count(side), size - len(side)),
+            impurity(yes_count(side), len(side))
+            + impurity(won - yes_count(side), size - len(side)),
             position,
             label,
         )
@@ -90,7 +91,8 @@ def test_odd_combinations_are_flagged_and_rare_values_are_not(spark):
     rare_value, missing, odd = ("astronaut", 70), (None, None), ("retired", 19)
     rows = [(at, *row, "no") for at, row in enumerate([odd, rare_value, missing, *usual])]
     table = spark.createDataFrame(rows, "id bigint, job string, age int, deposit string")
-    [flagged] = odd_combinations(table, "id", ["job", "age"], {"age": (25, 60)}, SUBSCRIBED).collect()
+    bands = {"age": (25, 60)}
+    [flagged] = odd_combinations(table, "id", ["job", "age"], bands, SUBSCRIBED).collect()
     assert flagged[:6] == (0, "job", "retired", "age", "below 25", 1)
     assert round(flagged.n_expected, 6) == round(301 * 301 / 603, 6)
 
@@ -104,5 +106,6 @@ def test_unusual_records_are_few_and_their_counts_are_true(spark, sample_dir):
         row["record_id"] for row in rows if (row["job"], row["marital"]) == ("student", "married")
     }
     assert married_students <= {row.record_id for row in flagged}
-    counts = {row.n_together for row in flagged if (row.label_1, row.label_2) == ("student", "married")}
+    explained = [row for row in flagged if (row.label_1, row.label_2) == ("student", "married")]
+    counts = {row.n_together for row in explained}
     assert counts == {len(married_students)}

@@ -22,6 +22,8 @@ def compact_logs(store: ParquetStore, outputs: Outputs, recent: int = RECENT_BAT
     Folded rows take the id of the newest batch they include, the same in every log. Each
     log is swapped as a whole, and compacting twice changes nothing.
     """
+    if recent < 1:
+        raise ValueError("the last batch must stay apart, because a restart may write it again")
     logs = stored_logs(store, outputs)
     batch_ids = reduce(DataFrame.union, (log.select(BATCH_ID) for log in logs.values())).distinct()
     newest = [row[0] for row in batch_ids.orderBy(F.desc(BATCH_ID)).limit(recent + 1).collect()]
@@ -39,7 +41,10 @@ def compact_logs(store: ParquetStore, outputs: Outputs, recent: int = RECENT_BAT
 def rebuild_logs(
     records: DataFrame, key: str, store: Store, outputs: Outputs, batch_size: int = CHUNK_SIZE
 ) -> None:
-    """Replace the logs with counts of ``records``, cut into batches along the unique ``key``."""
+    """Replace the logs with counts of ``records``, cut into batches along the unique ``key``.
+
+    These batch ids belong to no checkpoint, so no ingest job should add to the rebuilt logs.
+    """
     used = outputs.counted_fields
     chunked = with_chunk_id(with_row_id(records.select(key, *used), [key]), batch_size)
     batched = materialize(chunked.select(F.col("chunk_id").alias(BATCH_ID), *used))

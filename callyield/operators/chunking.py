@@ -5,17 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callyield.operators.lookup import Lookup
 from callyield.operators.metrics import volume
 from callyield.operators.ordered import key_ranges, with_row_number
+from callyield.storage.scratch import materialize
 
 CHUNK_SIZE = 1000
 
+# Enough to broadcast the row counts of three million input splits.
+SPLIT_TABLE_BYTES = 256 * 1024 * 1024
+
 
 def with_row_id(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Add ``row_id``, the number of rows with a smaller value of the unique key ``order_by``."""
     return with_row_number(rows, order_by, "row_id", start=0)
 
 
+def with_scan_row_id(rows: DataFrame, split: Sequence[str] = ()) -> DataFrame:
+    """Add a dense ``row_id`` to rows without a key, in the order in which they are read.
+
+    No row is shuffled. Each task numbers and stores its own rows, and a table with one row per
+    input split says how to shift those numbers. The columns ``split``, if given, name the
+    splits and put them in order.
+    """
+    serials = {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    stored = materialize(rows.withColumns(serials))
+    splits = stored.groupBy(*split, "_task").agg(
+        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
+    )
+    # This window sees one row per split: under a million for 100 TB.
+    before = F.sum("_rows").over(Window.orderBy(*split, "_task")) - F.col("_rows")
+    shifts = splits.select("_task", "_first", "_rows", before.alias("_before"))
+    return (
+        Lookup(shifts, ["_task"], "_rows", SPLIT_TABLE_BYTES)
+        .join(stored)
+        .where("_serial >= _first AND _serial < _first + _rows")
+        .withColumn("row_id", F.expr("_before + _serial - _first"))
+        .drop("_serial", *shifts.columns)
+    )
+
+
 def with_chunk_id(numbered: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
     """Add ``chunk_id``, from 0, to rows that have a ``row_id``."""
     return numbered.withColumn("chunk_id", F.expr(f"row_id div {_checked(size)}"))

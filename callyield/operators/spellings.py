@@ -11,6 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callyield.functions.hashing import digest
 from callyield.operators.components import connected_components
 from callyield.operators.metrics import Outcome, outcome_counts
 from callyield.storage.scratch import materialize
@@ -18,7 +19,8 @@ from callyield.storage.scratch import materialize
 MIN_TYPO_LENGTH = 5
 
 # Patterns are hashed block by block, so a long text is not read whole for every position.
-_BLOCK = 32
+# Blocks grow with the square root of the pattern's length.
+_MIN_BLOCK = 32
 
 
 def plain_form(text: Column | str) -> Column:
@@ -56,14 +58,18 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect the nodes of any two distinct forms one edit apart."""
     cores = forms.sparkSession.sparkContext.defaultParallelism
     # The wildcard either replaces a character (skip 1) or stands between two (skip 0).
-    blocks = forms.repartition(cores, "node").selectExpr("*", "explode(array(0, 1)) AS skip")
-    blocks = blocks.selectExpr("*", f"explode(sequence(0, length(form) - skip, {_BLOCK})) AS start")
-    in_context = blocks.selectExpr(
+    blocks = (
+        forms.repartition(cores, "node")
+        .selectExpr("*", "explode(array(0, 1)) AS skip")
+        .selectExpr("*", f"greatest({_MIN_BLOCK}, int(sqrt(length(form) - skip))) AS width")
+        .selectExpr("*", "explode(sequence(0, length(form) - skip, width)) AS start")
+    )
+    around = "concat(start, ':', left(form, start), substr(form, start + width + skip))"
+    in_context = blocks.select(
         "node",
         "skip",
-        f"substr(form, start + 1, {_BLOCK} - 1 + skip) AS block",
-        "unhex(sha2(concat(start, ':', left(form, start),"
-        f" substr(form, start + {_BLOCK} + skip)), 256)) AS context",
+        F.expr("substr(form, start + 1, width - 1 + skip) AS block"),
+        digest(F.expr(around)).alias("context"),
     )
     pattern = "context, at, left(block, at), substr(block, at + skip + 1)"
     patterns = in_context.selectExpr(

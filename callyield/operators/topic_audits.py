@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,19 +13,28 @@ from callyield.operators.ordered import Preceding, Running, with_running
 from callyield.storage.scratch import materialize
 
 MESSAGE_ID = ("msg_partition", "msg_offset")
+OFFSET_WORD = ("msg_partition", "base")
+
+
+def with_offset_bit(messages: DataFrame) -> DataFrame:
+    """Add the offset as the one bit ``present`` in a word of the 64 offsets from ``base`` on."""
+    return messages.selectExpr(
+        "*", "msg_offset & -64 AS base", "shiftleft(1L, int(msg_offset & 63)) AS present"
+    )
+
+
+def offset_words(bits: DataFrame, *more: Column) -> DataFrame:
+    """Merge bits or whole words into one row per word, with any ``more`` aggregates."""
+    return bits.groupBy(*OFFSET_WORD).agg(F.bit_or("present").alias("present"), *more)
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Each run of offsets that is absent between two messages of a partition.
 
-    Offsets are packed into 64-bit words before the shuffle, which also absorbs redeliveries.
+    Offsets are packed into words before the shuffle, which also absorbs redeliveries.
     """
-    words = materialize(
-        messages.groupBy("msg_partition", F.expr("msg_offset & -64 AS base")).agg(
-            F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS present"),
-            F.max("msg_offset").alias("highest"),
-        )
-    )
+    highest = F.max("msg_offset").alias("highest")
+    words = materialize(offset_words(with_offset_bit(messages), highest))
     linked = with_running(words, ["base"], ["msg_partition"], before=Preceding(F.max, "highest"))
     offsets = linked.where("present != -1 OR before + 1 < base").selectExpr(
         "msg_partition",

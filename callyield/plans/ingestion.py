@@ -8,7 +8,7 @@ from callyield import bank
 from callyield.functions.literals import small_table
 from callyield.jobs.end_to_end import export_to_report, publish_and_ingest
 from callyield.jobs.report import stacked_logs, stored_logs
-from callyield.operators.chunking import with_row_id
+from callyield.operators.chunking import with_scan_row_id
 from callyield.operators.messages import decode
 from callyield.operators.metrics import Outcome, Rate
 from callyield.operators.shapes import stack
@@ -18,7 +18,7 @@ from callyield.sources import tables
 from callyield.sources.backlog import Backlog
 from callyield.sources.line_archive import restored
 from callyield.storage.database import Database, DatabaseStore
-from callyield.storage.scratch import materialize, scratch_path
+from callyield.storage.scratch import scratch_path
 from callyield.storage.stores import BATCH_ID, ParquetStore, Store
 from callyield.streaming.ingest import Ingest, StrictIngest
 
@@ -163,9 +163,7 @@ def event_conversion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     events = tables.events(spark, data_dir)
     rate = Rate("purchase_rate_by_user", ("user_id",), Outcome("event_type", "purchase"))
     outputs, store = Outputs("events", events.schema, (rate,)), _new_store(spark)
-    # Event ids repeat, so a serial number, fixed by storing it, orders the chunks.
-    serials = materialize(events.withColumn("serial", F.monotonically_increasing_id()))
-    publish_and_ingest(with_row_id(serials, ["serial"]).drop("serial"), outputs, store)
+    publish_and_ingest(with_scan_row_id(events), outputs, store)
 
     rates = rate.merge(store.read(outputs.log(rate)))
     last_seen = store.read(outputs.raw).groupBy(F.col("user_id").alias("user"))

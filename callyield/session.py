@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-# RocksDB keeps the keys that de-duplicating streams remember off the executors' heaps.
+# RocksDB keeps the state of streaming aggregates, a row per job title, off the executors' heaps.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

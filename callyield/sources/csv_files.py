@@ -10,19 +10,15 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
 
 from callyield.functions.cells import cell_as, digit_count, fitting_types, narrowest_type
-from callyield.operators.lookup import Lookup
-from callyield.storage.scratch import materialize
+from callyield.operators.chunking import with_scan_row_id
 
 SOURCE_FILE = "source_file"
 
-# Enough to broadcast the line counts of three million input splits.
-SPLIT_TABLE_BYTES = 256 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -71,34 +67,17 @@ class CsvFiles:
     ) -> DataFrame:
         """The records with a dense ``row_id`` in file and line order, inferring a missing schema.
 
-        The files are parsed once, and no record is shuffled: each task numbers the lines that it
-        reads, and a table with one row per input split says how to shift those numbers.
+        The files are parsed once, for both purposes.
         """
         names = self._names(names) if schema is None else schema.names
-        cells = materialize(
-            self._cells(len(names)).select(
-                self._source_file(),
-                "_metadata.file_name",
-                "_metadata.file_block_start",
-                F.spark_partition_id().alias("task"),
-                F.monotonically_increasing_id().alias("serial"),
-                *_cell_names(len(names)),
-            )
-        )
-        split = [SOURCE_FILE, "file_name", "file_block_start"]
-        splits = cells.groupBy(*split, "task").agg(
-            F.count("*").alias("lines"), F.min("serial").alias("first_serial")
-        )
-        # There are as many rows as the scan had splits: under a million for 100 TB.
-        lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
-        shifts = splits.select("task", "first_serial", "lines", lines_before.alias("lines_before"))
-        row_id = F.expr("lines_before + serial - first_serial AS row_id")
-        return (
-            Lookup(shifts, ["task"], "lines", SPLIT_TABLE_BYTES)
-            .join(cells)
-            .where("serial >= first_serial AND serial < first_serial + lines")
-            .select(row_id, *_typed(schema or _infer(cells, names)))
+        cells = self._cells(len(names)).select(
+            self._source_file(),
+            "_metadata.file_name",
+            "_metadata.file_block_start",
+            *_cell_names(len(names)),
         )
+        numbered = with_scan_row_id(cells, [SOURCE_FILE, "file_name", "file_block_start"])
+        return numbered.select("row_id", *_typed(schema or _infer(numbered, names)))
 
     def checked_lines(self, schema: StructType) -> DataFrame:
         """Every data line as ``source_file``, ``line_text``, typed ``record`` and ``reason``.

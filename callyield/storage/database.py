@@ -133,6 +133,8 @@ class DatabaseStore(Store):
         return self.database.read(table.name).schema
 
     def read(self, table: Table) -> DataFrame:
+        if not self.exists(table):
+            raise FileNotFoundError(f"there is no table {table.name} in the database")
         return self.database.read(table.name, slice_by=BATCH_ID)
 
     def put_batch(self, table: Table, batch_id: int, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Named, typed output tables that take their rows one micro-batch at a time."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,10 +13,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from callyield.concurrency import concurrently
 from callyield.functions.literals import small_table
 from callyield.functions.names import quoted
+from callyield.storage.folders import Folder
 from callyield.storage.versioned import VersionedTable
 
 BATCH_ID = "batch_id"
 
+_LOAD_NAME = re.compile(r"load=(\d+)")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -102,6 +106,16 @@ class ParquetStore(Store):
         reader = self.spark.read.schema(table.schema)
         return reader.parquet(self._current(table), recursiveFileLookup=True)
 
+    def batches_before(self, table: Table, end: int) -> DataFrame:
+        """The batches put under ids below ``end``, safe to read while later ones are rewritten."""
+        if not self.exists(table):
+            return self._no_rows(table)
+        folder = Folder(self.spark, self._current(table))
+        loads = filter(None, map(_LOAD_NAME.fullmatch, folder.names()))
+        paths = [f"{folder.path}/{load[0]}" for load in loads if int(load[1]) < end]
+        reader = self.spark.read.schema(table.schema)
+        return reader.parquet(*paths) if paths else self._no_rows(table)
+
     def put_batch(self, table: Table, batch_id: int, rows: DataFrame) -> DataFrame:
         path = f"{self._current(table)}/load={batch_id}"
         table.conform(rows, batch_id).write.mode("overwrite").parquet(path)

@@ -17,6 +17,7 @@ from callyield.streaming.frequent import FrequentSegments
 from callyield.streaming.job import AppendedRows, LiveView
 from callyield.streaming.milestones import Milestones
 from callyield.streaming.online_bayes import OnlineBayes
+from callyield.streaming.redeliveries import FirstDeliveries
 from callyield.streaming.resends import ResentMessages
 from callyield.streaming.totals import Leaderboard, RunningTotals, TrailingRate
 
@@ -48,8 +49,7 @@ def trailing_day_rate(messages: DataFrame, location: str) -> LiveView:
 
 def distinct_messages(messages: DataFrame, location: str) -> LiveView:
     """A raw table that holds each message's record once, however often it is delivered."""
-    once = event_time.first_deliveries(messages)
-    return AppendedRows(decode(once, bank.RECORD, keep=[*MESSAGE_ID, "msg_ts"]), location)
+    return FirstDeliveries(messages, location, bank.RECORD)
 
 
 def resent_messages(messages: DataFrame, location: str) -> LiveView:

@@ -1,4 +1,4 @@
-"""Streams that Spark's own state store turns into append-only results."""
+"""Counts per window of event time, made final by a watermark."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callyield.operators.metrics import Outcome, outcome_counts
-from callyield.operators.topic_audits import MESSAGE_ID
 
 
 def closed_hours(
@@ -16,8 +15,3 @@ def closed_hours(
     hour = F.window(time, "1 hour")
     counts = outcome_counts(records.withWatermark(time, wait), [hour, *by], outcome)
     return counts.select(F.col("window.start").alias("hour_start"), *by, "total", "yes_count")
-
-
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. Redeliveries can come days later, so its id is never forgotten."""
-    return messages.dropDuplicates(list(MESSAGE_ID))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from callyield.functions.literals import as_struct
+from callyield.functions.literals import as_struct, small_table
+from callyield.storage.folders import Folder
 from callyield.storage.scratch import short_lived_scratch
 from callyield.storage.stores import BATCH_ID, ParquetStore, Table
 from callyield.storage.versioned import VersionedTable
@@ -66,7 +67,10 @@ class AppendedRows(LiveView):
         return self.stream.writeStream.format("parquet").option("path", f"{self.location}/rows")
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.stream.schema).parquet(f"{self.location}/rows")
+        rows = Folder(self.spark, f"{self.location}/rows")
+        if not rows.exists():
+            return small_table(self.spark, [], self.stream.schema)
+        return self.spark.read.schema(self.stream.schema).parquet(rows.path)
 
 
 class FoldedView(LiveView):
@@ -124,7 +128,7 @@ class Detector(LiveView):
         """The findings and the state as of one and the same batch, even while the job runs."""
         latest = self.state.latest()
         end = 0 if latest is None else latest + 1
-        findings = self.store.read(self.findings).where(f"{BATCH_ID} < {end}").drop(BATCH_ID)
+        findings = self.store.batches_before(self.findings, end).drop(BATCH_ID)
         return findings, self.state.read(before=end)
 
     def result(self) -> DataFrame:

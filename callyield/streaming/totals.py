@@ -15,7 +15,7 @@ from callyield.operators.metrics import (
     summed,
     with_rate,
 )
-from callyield.storage.stores import BATCH_ID
+from callyield.storage.stores import BATCH_ID, ParquetStore, Table
 from callyield.streaming.job import FoldedView
 
 HOUR = timedelta(hours=1)
@@ -61,11 +61,12 @@ class Leaderboard(FoldedView):
 class LogTotals(FoldedView):
     """One row per group from a stream of log rows, with its batches counted and the last named.
 
-    Rows that repeat a batch and group count once, however much later they arrive.
+    Copies of a row count once, however much later they arrive: a ledger lists the rows merged
+    so far. Only the range of it that a micro-batch touches is read.
     """
 
     def __init__(self, log: DataFrame, location: str, count: Count):
-        increments = log.dropDuplicates([BATCH_ID, *count.keys]).select(
+        increments = log.select(
             *count.keys,
             count.measure,
             F.expr("1L AS n_batches"),
@@ -73,6 +74,19 @@ class LogTotals(FoldedView):
         )
         super().__init__(increments, location, increments.schema)
         self.count = count
+        self.store = ParquetStore(self.spark, location)
+        self.ledger = Table("ledger", increments.schema)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.declare(self.ledger)
+        low, high = batch.selectExpr("min(last_batch_id)", "max(last_batch_id)").collect()[0]
+        merged = self.store.batches_before(self.ledger, batch_id)
+        sightings = self.ledger.conform(batch, batch_id).unionByName(
+            merged.where(F.col("last_batch_id").between(low, high))
+        )
+        firsts = sightings.groupBy(*batch.columns).agg(F.min(BATCH_ID).alias(BATCH_ID))
+        new = self.store.put_batch(self.ledger, batch_id, firsts.where(F.col(BATCH_ID) == batch_id))
+        super().write_batch(new.drop(BATCH_ID), batch_id)
 
     def fold(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         groups = stored.unionByName(batch).groupBy(*self.count.keys)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from callyield.operators import ordered
+from callyield.storage.database import Database, DatabaseStore
+from callyield.storage.stores import ParquetStore, Store
 from tests.awkward_tables import awkward_tables
 
 
@@ -58,6 +60,28 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["files", "database"])
+def store(request, spark, tmp_path) -> Store:
+    if request.param == "database":
+        return DatabaseStore(Database.embedded(spark))
+    return ParquetStore(spark, str(tmp_path / "tables"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that gives the session further settings until the test ends."""
+    added = set()
+
+    def add(values: dict) -> None:
+        added.update(values)
+        for key, value in values.items():
+            spark.conf.set(key, value)
+
+    yield add
+    for key in added:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(autouse=True)
 def many_key_ranges(monkeypatch):
     """Cut even small tables into many ranges, so that every test crosses their borders."""

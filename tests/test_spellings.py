@@ -51,8 +51,8 @@ def test_job_groups_equal_brute_force(spark, data_dir):
 def test_one_edit_is_found_at_every_position_and_two_are_not(spark):
     rng = random.Random(3)
     jobs = []
-    for length in (4, 5, 31, 32, 33, 64, 65):
-        for at in range(length + 1):
+    for length in (4, 5, 31, 32, 33, 64, 65, 1088, 1089, 1090):
+        for at in range(length + 1) if length < 100 else (0, 31, 32, 33, 1056, length - 1, length):
             for inserted, removed in (("é", 0), ("😀", 1), ("", 1), ("xy", 2)):
                 text = "".join(rng.choices("abcdefg🌾", k=length))
                 jobs += [text, text[:at] + inserted + text[at + removed :]]

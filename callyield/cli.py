@@ -15,6 +15,7 @@ from callyield.jobs.publish import Outbox, publish
 from callyield.jobs.report import stored_dashboard
 from callyield.jobs.train import train_message_model
 from callyield.jobs.upkeep import RECENT_BATCHES, compact_logs, rebuild_logs
+from callyield.jobs.verify import miscounts
 from callyield.operators.chunking import CHUNK_SIZE
 from callyield.operators.messages import decode
 from callyield.plans.catalog import QUERIES
@@ -22,6 +23,7 @@ from callyield.session import open_session, settings_under
 from callyield.sources.csv_files import CsvFiles
 from callyield.sources.topics import Capture, KafkaTopic, MessageFolder, Topic
 from callyield.storage.database import Database, DatabaseStore
+from callyield.storage.scratch import materialize
 from callyield.storage.stores import ParquetStore, Store
 from callyield.streaming.bank_views import VIEWS
 from callyield.streaming.ingest import Ingest, OutputsInUse, StrictIngest
@@ -120,6 +122,14 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(load_summary(*map(store.read, written), bank.SUBSCRIBED), args)
 
 
+def verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recount the raw table, list where the logs disagree with it, and fail if they do."""
+    found = materialize(miscounts(_store(spark, args), bank.outputs()))
+    _deliver(found, args)
+    if not found.isEmpty():
+        raise SystemExit("callyield: the logs disagree with the raw table")
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the old batches of the five Parquet logs. Stop the ingest job first."""
     compact_logs(ParquetStore(spark, args.folder), bank.outputs(), args.recent)
@@ -185,6 +195,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "infer-schema": (infer_schema, _CSV),
     "declare": (declare, ("tables", "--schema")),
     "load": (load, (*_CSV, "tables", "--schema", *_RESULT)),
+    "verify": (verify, ("tables", *_RESULT)),
     "compact": (compact, ("folder", "--recent")),
     "backfill": (backfill, ("history", "tables", "--chunk-size")),
     "query": (query, ("name", "data_dir", "--keep", *_RESULT)),

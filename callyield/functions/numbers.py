@@ -49,7 +49,7 @@ def log_gamma(value: Column) -> Column:
     s = 1 / (x * x)
     series = (1 / 12 - s * (1 / 360 - s * (1 / 1260 - s * (1 / 1680 - s / 1188)))) / x
     shifted = (x - 0.5) * F.log(x) - x + math.log(math.tau) / 2 + series
-    return F.aggregate(_shifts(), shifted, lambda total, step: total - F.log(value + step))
+    return shifted - F.log(math.prod(value + step for step in range(_SHIFT)))
 
 
 def digamma(value: Column) -> Column:
@@ -58,8 +58,4 @@ def digamma(value: Column) -> Column:
     s = 1 / (x * x)
     series = s * (1 / 12 - s * (1 / 120 - s * (1 / 252 - s * (1 / 240 - s / 132))))
     shifted = F.log(x) - 0.5 / x - series
-    return F.aggregate(_shifts(), shifted, lambda total, step: total - 1 / (value + step))
-
-
-def _shifts() -> Column:
-    return F.sequence(F.lit(0), F.lit(_SHIFT - 1))
+    return shifted - sum(1 / (value + step) for step in range(_SHIFT))

@@ -17,6 +17,7 @@ from callyield.storage.stores import Store
 from callyield.streaming.ingest import Ingest
 
 MICRO_BATCHES = 3
+MIN_MESSAGES_PER_CORE = 10_000
 
 
 def publish_and_ingest(
@@ -28,13 +29,15 @@ def publish_and_ingest(
 ) -> None:
     """Send records through a new message folder into ``store``, replacing what it held.
 
-    The stream takes the messages in about ``batches`` micro-batches.
+    The stream takes the messages in about ``batches`` micro-batches, from files that are small
+    enough to give every core a share of each.
     """
     spark = numbered.sparkSession
     home = scratch_path(spark, "run")
     topic = MessageFolder(spark, f"{home}/topic")
     per_batch = numbered.count() // batches + 1
-    topic = replace(topic, messages_per_file=min(per_batch, topic.messages_per_file))
+    per_core = max(per_batch // spark.sparkContext.defaultParallelism, MIN_MESSAGES_PER_CORE)
+    topic = replace(topic, messages_per_file=min(per_batch, per_core, topic.messages_per_file))
     publish(numbered, topic, chunk_size)
 
     files = len(topic.read().inputFiles())

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callyield.functions.literals import small_table
@@ -11,6 +11,7 @@ from callyield.models.logistic import Cohort, LogisticModel, fit, fit_cohorts, s
 from callyield.models.traits import Bands, common_traits, least_count
 from callyield.operators.metrics import Outcome
 from callyield.operators.ordered import Running, with_row_number, with_running
+from callyield.operators.segments import rate_by_decile
 from callyield.storage.scratch import materialize
 
 _OFFERS = "array<struct<score:double,channel:string>>"
@@ -76,6 +77,26 @@ def roc_area(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def gains_by_decile(scored: DataFrame) -> DataFrame:
+    """What calling the best-scored records first would win. Decile 10 has the highest scores.
+
+    ``called_share`` and ``won_share`` are the shares of all records and of all ``won`` ones that
+    lie in a decile or above it.
+    """
+    deciles = rate_by_decile(scored, ["score"], Outcome("won", "true"))
+    best_first = Window.partitionBy("field").orderBy(F.desc("decile"))
+
+    def share(measure: str) -> Column:
+        whole = F.sum(measure).over(Window.partitionBy("field"))
+        return F.try_divide(F.sum(measure).over(best_first), whole)
+
+    return (
+        deciles.withColumns({"called_share": share("total"), "won_share": share("yes_count")})
+        .withColumnsRenamed({"min_value": "min_score", "max_value": "max_score"})
+        .drop("field")
+    )
+
+
 def call_list(candidates: DataFrame, key: str, model: LogisticModel) -> DataFrame:
     """``(key, score, call_pos)``, numbered from 1 by falling score and then by key."""
     scored = materialize(candidates.select(key, model.score().alias("score")))

@@ -56,15 +56,18 @@ def _likelihoods(groups: DataFrame, rate: float, low: float, high: float) -> lis
         " AS (n, part, sign)"
     )
     grid = constant(np.geomspace(low, high, _GRID_POINTS).tolist(), "array<double>")
-    points = (
+    cores = groups.sparkSession.sparkContext.defaultParallelism
+    arguments = (
         terms.groupBy("n", "part")
-        .agg(F.sum("sign").alias("times"))
+        .agg(F.sum("sign").alias("sign"))
+        .repartition(cores)
         .withColumn("strength", F.explode(grid))
-        .selectExpr("*", "strength * part AS prior", "prior + n AS posterior")
+        .selectExpr("*", "strength * part AS prior")
+        .selectExpr("*", "stack(2, prior + n, sign, prior, -sign) AS (x, times)")
     )
-    times, part, prior, posterior = map(F.col, ("times", "part", "prior", "posterior"))
-    per_strength = points.groupBy("strength").agg(
-        F.sum(times * (log_gamma(posterior) - log_gamma(prior))).alias("likelihood"),
-        F.sum(times * part * (digamma(posterior) - digamma(prior))).alias("slope"),
+    x, times = F.col("x"), F.col("times")
+    per_strength = arguments.groupBy("strength").agg(
+        F.sum(times * log_gamma(x)).alias("likelihood"),
+        F.sum(times * F.col("part") * digamma(x)).alias("slope"),
     )
     return sorted(per_strength.collect())

@@ -95,6 +95,10 @@ class Count:
     def inputs(self) -> tuple[str, ...]:
         return self.keys if self.only is None else (*self.keys, self.only.column)
 
+    @property
+    def counts(self) -> tuple[str, ...]:
+        return (self.measure,)
+
     @property
     def value_fields(self) -> list[StructField]:
         return [StructField(self.measure, LongType())]
@@ -119,6 +123,7 @@ class Rate:
     outcome: Outcome
 
     measure = "total"
+    counts = ("total", "yes_count")
     value_fields = (
         StructField("total", LongType()),
         StructField("yes_count", LongType()),

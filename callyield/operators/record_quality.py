@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from callyield.functions.hashing import digest
 from callyield.operators.metrics import summed
 from callyield.operators.ordered import Overall, Running, with_running
-from callyield.operators.shapes import all_null, field_values, for_every_field
+from callyield.operators.shapes import all_null, for_every_field
 from callyield.storage.scratch import materialize
 
 
@@ -113,26 +113,3 @@ def reconcile(sent: DataFrame, stored: DataFrame, file: str) -> DataFrame:
         "IF(earlier_lines = 0, greatest(all_rows - all_lines, 0), 0) AS n_surplus",
     )
     return verdicts.groupBy(file).agg(*summed("n_lines", "n_stored", "n_missing", "n_surplus"))
-
-
-def population_stability(before: DataFrame, after: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per field, the population stability index between two tables and the values new in ``after``.
-
-    Half a record is added to every count, so that a value missing on one side has a finite term.
-    """
-    sides = before.select(*fields, F.lit(False).alias("is_after")).union(
-        after.select(*fields, F.lit(True))
-    )
-    counts = (
-        field_values(sides, fields, keep=["is_after"])
-        .groupBy("field", "label")
-        .agg(F.expr("count_if(NOT is_after) + 0.5D AS a"), F.expr("count_if(is_after) + 0.5D AS b"))
-    )
-    # Shares sum to 1 on both sides, so the sizes cancel inside the logarithm and need no join.
-    psi = "sum(a * ln(a / b)) / sum(a) - sum(b * ln(a / b)) / sum(b)"
-    per_field = counts.groupBy("field").agg(
-        F.expr("count(*) AS n_values"),
-        F.expr("count_if(a < 1) AS n_new"),
-        F.expr(f"greatest({psi}, 0D) AS psi"),
-    )
-    return for_every_field(per_field, fields, zero=["n_values", "n_new", "psi"])

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
 from callyield import bank
-from callyield.operators import log_audits, record_quality, topic_audits
+from callyield.operators import drift, log_audits, record_quality, topic_audits
 from callyield.operators.messages import decode
 from callyield.plans import sql_parts as sql
 from callyield.sources import tables
 from callyield.sources.csv_files import SOURCE_FILE
 from callyield.sources.line_archive import restored
 
-DRIFT_FIELDS = ("job", "marital", "education", "housing", "contact", "deposit")
+MIX_FIELDS = ("job", "marital", "education", "housing", "contact")
+DRIFT_FIELDS = (*MIX_FIELDS, "deposit")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ RECONCILE_EXPORT_WITH_RECORDS_SQL = f"""
 def population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the customer mix on the topic has moved from the stored history, field by field."""
     live = decode(tables.capture(spark, data_dir), bank.record_fields(*DRIFT_FIELDS))
-    return record_quality.population_stability(tables.history(spark, data_dir), live, DRIFT_FIELDS)
+    return drift.population_stability(tables.history(spark, data_dir), live, DRIFT_FIELDS)
 
 
 POPULATION_DRIFT_SQL = f"""
@@ -110,6 +111,34 @@ POPULATION_DRIFT_SQL = f"""
     GROUP BY field"""
 
 
+def rate_shift_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the topic's rate is not the history's: a new mix of customers, or new behaviour."""
+    live = decode(tables.capture(spark, data_dir), bank.record_fields(*DRIFT_FIELDS))
+    return drift.rate_shift(tables.history(spark, data_dir), live, MIX_FIELDS, bank.SUBSCRIBED)
+
+
+def _shares_and_rates_sql(table: str) -> str:
+    return f"""
+    SELECT field, label, count(*) / sum(count(*)) OVER (PARTITION BY field) AS share,
+        {sql.YES} / count(*) AS rate
+    FROM ({sql.by_field(table, MIX_FIELDS)}) WHERE deposit IN ('yes', 'no') GROUP BY field, label"""
+
+
+RATE_SHIFT_BY_FIELD_SQL = f"""
+    WITH {sql.MESSAGES},
+    effects AS (
+        SELECT coalesce(a.field, b.field) AS field,
+            fsum(a.share * a.rate) AS rate_before, fsum(b.share * b.rate) AS rate_after,
+            coalesce(fsum((b.rate - a.rate) * (a.share + b.share) / 2), 0) AS own_rates
+        FROM ({_shares_and_rates_sql("bank_records")}) AS a
+        FULL JOIN ({_shares_and_rates_sql("messages")}) AS b
+            ON a.field = b.field AND a.label IS NOT DISTINCT FROM b.label
+        GROUP BY 1)
+    SELECT field, rate_before, rate_after, rate_after - rate_before - own_rates AS mix_effect,
+        IF(mix_effect IS NULL, NULL, own_rates) AS rate_effect
+    FROM effects"""
+
+
 def log_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, whether the five logs agree, which shows batches written in part or twice."""
     figures = {

@@ -171,22 +171,30 @@ ONLINE_PROPENSITY_UPDATES_SQL = f"""
     known AS MATERIALIZED (
         SELECT *, row_number() OVER () AS id, CAST(append_ts AS DATE) AS append_date
         FROM messages WHERE deposit IN ('yes', 'no')),
-    factors AS (
-        SELECT id, append_date, deposit,
-            count(*) FILTER (deposit = 'yes') OVER all_values AS won,
-            count(*) FILTER (deposit = 'no') OVER all_values AS lost,
-            count(DISTINCT coalesce('=' || label, 'null')) OVER all_values AS k,
-            (count(*) FILTER (deposit = 'yes') OVER this_value + 1) / (won + k + 1) AS for_yes,
-            (count(*) FILTER (deposit = 'no') OVER this_value + 1) / (lost + k + 1) AS for_no
-        FROM ({sql.by_field("known", bank_views.BAYES_FIELDS, "id, append_date, deposit")})
-        WINDOW all_values AS (PARTITION BY field ORDER BY append_date
-                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
-            this_value AS (PARTITION BY field, label ORDER BY append_date
-                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)),
+    traits AS (
+        SELECT * REPLACE (coalesce('=' || label, 'null') AS label)
+        FROM ({sql.by_field("known", bank_views.BAYES_FIELDS, "id, append_date, deposit")})),
+    per_value AS (
+        SELECT *, sum(yes_count) OVER so_far - yes_count AS value_won,
+            sum(total) OVER so_far - total - value_won AS value_lost
+        FROM (SELECT field, label, append_date, {sql.COUNTS} FROM traits GROUP BY ALL)
+        WINDOW so_far AS (PARTITION BY field, label ORDER BY append_date)),
+    per_field AS (
+        SELECT field, append_date, sum(yes_count) OVER so_far - yes_count AS won,
+            sum(total) OVER so_far - total - won AS lost, sum(debuts) OVER so_far - debuts AS k
+        FROM (
+            SELECT field, append_date, sum(total) AS total, sum(yes_count) AS yes_count,
+                count(*) FILTER (value_won + value_lost = 0) AS debuts
+            FROM per_value GROUP BY ALL)
+        WINDOW so_far AS (PARTITION BY field ORDER BY append_date)),
     scored AS (
-        SELECT append_date, deposit, (won + 1) * product(for_yes) AS yes_weight,
-            yes_weight / (yes_weight + (lost + 1) * product(for_no)) AS score
-        FROM factors GROUP BY id, append_date, deposit, won, lost)
+        SELECT append_date, deposit,
+            (won + 1) * product((value_won + 1) / (won + k + 1)) AS yes_weight,
+            (lost + 1) * product((value_lost + 1) / (lost + k + 1)) AS no_weight,
+            yes_weight / (yes_weight + no_weight) AS score
+        FROM traits JOIN per_value USING (field, label, append_date)
+            JOIN per_field USING (field, append_date)
+        GROUP BY id, append_date, deposit, won, lost)
     SELECT append_date, {sql.COUNTS}, avg(score) AS mean_score,
         -avg(ln(IF(deposit = 'yes', score, 1 - score))) AS log_loss
     FROM scored GROUP BY append_date"""

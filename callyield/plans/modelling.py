@@ -89,6 +89,11 @@ def propensity_fold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.roc_area(_out_of_fold_scores(spark, data_dir), ["fold"])
 
 
+def propensity_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the subscriptions won by calling only the best-scored tenth, fifth and so on."""
+    return propensity.gains_by_decile(_out_of_fold_scores(spark, data_dir))
+
+
 def pending_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose outcome is still open, ranked by their chance of subscribing."""
     records = tables.history(spark, data_dir)

@@ -25,7 +25,8 @@ class Database:
     """A database that quotes names the standard way, such as PostgreSQL or Derby.
 
     ``options`` are Spark's JDBC options, among them ``user`` and ``password``.
-    ``readers`` and ``writers`` bound how many tasks connect to one table at a time.
+    ``readers`` and ``writers`` bound how many tasks connect to one table at a time. ``indexed``
+    output tables find a batch without a scan, which pays off in a long run but slows inserts.
     """
 
     def __init__(
@@ -35,12 +36,14 @@ class Database:
         options: Mapping[str, str] | None = None,
         readers: int = CONNECTIONS,
         writers: int = CONNECTIONS,
+        indexed: bool = True,
     ):
         self.spark = spark
         self.url = url
         self.options = {**DEFAULT_OPTIONS, **(options or {})}
         self.readers = readers
         self.writers = writers
+        self.indexed = indexed
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
@@ -62,9 +65,8 @@ class Database:
         home = urlparse(Folder(spark, scratch_path(spark, "database")).create().path).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
         # Derby stores text as CLOB, which it cannot compare, so Spark must do the filtering.
-        # Several writers to one table only wait for each other.
         url = f"jdbc:derby:{home}/data;create=true"
-        return cls(spark, url, {"pushDownPredicate": "false"}, writers=1)
+        return cls(spark, url, {"pushDownPredicate": "false"}, writers=4, indexed=False)
 
     def write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
         """Write in one of Spark's save modes, such as overwrite or append."""
@@ -120,7 +122,7 @@ class Database:
 
 
 class DatabaseStore(Store):
-    """Output tables in a :class:`Database`, each indexed by batch id."""
+    """Output tables in a :class:`Database`."""
 
     def __init__(self, database: Database):
         self.spark = database.spark
@@ -166,7 +168,7 @@ class DatabaseStore(Store):
             wanted = table.schema.simpleString()
             keep = self.exists(table) and self.stored_schema(table).simpleString() == wanted
             self.database.write(self._no_rows(table), table.name, "overwrite", truncate=str(keep))
-            if not keep:
+            if self.database.indexed and not keep:
                 index, name = _identifier(f"{table.name}_by_batch"), _identifier(table.name)
                 self.database.execute(f"CREATE INDEX {index} ON {name} ({_identifier(BATCH_ID)})")
 

@@ -63,7 +63,8 @@ def data_dir(request) -> str:
 @pytest.fixture(params=["files", "database"])
 def store(request, spark, tmp_path) -> Store:
     if request.param == "database":
-        return DatabaseStore(Database.embedded(spark))
+        embedded = Database.embedded(spark)
+        return DatabaseStore(Database(spark, embedded.url, embedded.options, indexed=True))
     return ParquetStore(spark, str(tmp_path / "tables"))
 
 

@@ -65,6 +65,7 @@ def test_publish_ingest_compact_and_report_as_separate_jobs(callyield, written):
     assert "balance BIGINT" in schema
     callyield("ingest {home}/topic {home}/tables {home}/checkpoint --strict --schema", schema)
     callyield("compact {home}/tables")
+    callyield("verify {home}/tables")
     callyield("report {home}/tables --output {home}/report")
     assert_rows(written("report"), DASHBOARD)
 
@@ -90,6 +91,10 @@ def test_backfill_accounts_for_every_record(spark, callyield, awkward_dir, tmp_p
     log = ParquetStore(spark, str(tmp_path / "tables")).read(bank.outputs().log(bank.BY_HOUSING))
     assert_rows(log.groupBy("batch_id").sum("nb"), [(0, 600), (1, len(records(awkward_dir)) - 600)])
 
+    callyield("declare {home}/tables")
+    with pytest.raises(SystemExit, match="logs disagree with the raw table"):
+        callyield("verify {home}/tables")
+
 
 def test_views_watch_a_folder_of_captured_messages(callyield, written, awkward_dir, tmp_path):
     (tmp_path / "capture").mkdir()

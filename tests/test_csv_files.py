@@ -1,5 +1,6 @@
 """Reading CSV files. The damaged cells and lines here are made up for the tests."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -63,6 +64,24 @@ def test_a_whole_number_is_a_sign_and_digits_and_nothing_else(files):
     assert_rows(export.read(StructType.fromDDL("n int, at int")), expected)
 
 
+def test_random_cells_come_back_as_they_were_written(files):
+    rng, lines, expected = random.Random(4), ["a,b,c"], []
+    for _ in range(3000):
+        cells = [
+            "".join(rng.choices('abé#;\' ,"', k=rng.randrange(4))) for _ in range(rng.randint(2, 4))
+        ]
+        quote = [bool({",", '"'} & set(cell)) or rng.random() < 0.3 for cell in cells]
+        escaped = (cell.replace('"', '\\"') for cell in cells)
+        lines.append(",".join(f'"{c}"' if q else c for c, q in zip(escaped, quote, strict=True)))
+        record = [cell or None for cell in [*cells, ""][:3]]
+        expected.append((*record, lines[-1], None if len(cells) == 3 else "wrong_width"))
+
+    export, schema = files("\n".join(lines)), StructType.fromDDL("a string, b string, c string")
+    assert_rows(export.read(schema), [row[:3] for row in expected])
+    assert_rows(export.read(schema).select("c"), [row[2:3] for row in expected])
+    assert_rows(export.checked_lines(schema).select("record.*", "line_text", "reason"), expected)
+
+
 def test_wider_types_keep_their_values(files):
     export = files(f"a;b;c;d\r\n{10**20 + 1};True;0001-01-01;2025-03-09T02:30\r\n", separator=";")
     expected = [(0, Decimal(10**20 + 1), True, date(1, 1, 1), datetime(2025, 3, 9, 2, 30))]

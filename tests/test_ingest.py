@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from callyield import bank
 from callyield.jobs.report import stacked_logs, stored_logs
 from callyield.jobs.upkeep import compact_logs
+from callyield.jobs.verify import miscounts
 from callyield.operators.messages import decode, encode
 from callyield.sources.topics import FOLDER_SCHEMA, MessageFolder
 from callyield.storage.stores import ParquetStore, Store
@@ -96,6 +97,9 @@ def test_a_crash_between_the_writes_of_a_batch_changes_nothing(campaign, monkeyp
         patch.setattr(campaign.store, "put_batch", put_some)
         campaign.ingest(SECOND)
     assert campaign.store.read(OUTPUTS.raw).count() == len(FIRST + SECOND)
+    found = miscounts(campaign.store, OUTPUTS).collect()
+    assert {row.table_name for row in found} == {metric.name for metric in bank.METRICS[1:]}
+    assert ("yes_rate_by_contact", '{"contact":"cellular"}', "yes_count", 1, 3) in found
 
     campaign.ingest(NO_POSITIVES)
     campaign.assert_holds({0: FIRST, 1: SECOND, 2: NO_POSITIVES})

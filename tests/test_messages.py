@@ -1,9 +1,13 @@
 """Encoding, decoding and screening. The malformed messages here are made up for the tests."""
 
+import json
+import random
+from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -11,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from callyield.bank import SUBSCRIBED
 from callyield.operators.messages import decode, encode, screen
+from callyield.operators.topic_audits import schema_drift
 from tests.comparison import assert_rows, rows_of
 
 SCHEMA = "n int, s string, deposit string"
@@ -51,6 +56,50 @@ WIDE_VALUES = {
     "wall_clock timestamp_ntz": st.datetimes(),
 }
 
+JSON_TYPES = {
+    str: "string",
+    int: "integer",
+    float: "fraction",
+    bool: "boolean",
+    type(None): "null",
+    list: "array",
+    dict: "object",
+}
+
+
+@pytest.fixture(scope="module")
+def mutants() -> dict[str, dict | None]:
+    """Randomly damaged messages, each with the object that Python reads from it, if any."""
+    rng, found = random.Random(11), {}
+    seeds = ['{"n":10,"s":"a\\"b","deposit":"yes"}', '{"x":[1,{"y":null}],"s":true,"n":-2.5}']
+    for _ in range(20_000):
+        text = rng.choice(seeds)
+        for _ in range(rng.randint(1, 2)):
+            at, inserted = rng.randrange(len(text)), rng.choice(["", *'{}[]",:\\ 0-+.e\n'])
+            text = text[:at] + inserted + text[at + rng.randrange(3) :]
+        try:
+            value, end = json.JSONDecoder().raw_decode(text.lstrip())
+        except ValueError:
+            value = None
+        # Text after a whole object may be read either way.
+        if not isinstance(value, dict):
+            found[text] = None
+        elif end == len(text.strip()):
+            found[text] = value
+    return found
+
+
+def verdict_by_hand(members: dict | None) -> tuple:
+    if members is None:
+        return None, "unreadable", None
+    n = members.get("n") if type(members.get("n")) is int else None
+    for name, wanted in {"n": int, "s": str, "deposit": str}.items():
+        if type(members.get(name)) not in (wanted, type(None)):
+            return n, "wrong_type", name
+    if members.get("deposit") not in ("yes", "no", None):
+        return n, "bad_outcome", "deposit"
+    return n, None, None
+
 
 def messages_of_cases(spark):
     return spark.createDataFrame([case[:1] for case in CASES], "value binary")
@@ -66,6 +115,25 @@ def test_screening_names_the_first_fault_and_keeps_the_bytes(spark):
     assert_rows(screened.select("value", "record.n", "record.s", "reason", "field"), CASES)
 
 
+def test_damaged_messages_are_judged_as_another_parser_judges_them(spark, mutants):
+    messages = spark.createDataFrame(pa.table({"value": list(mutants)}))
+    screened = screen(messages, StructType.fromDDL(SCHEMA), SUBSCRIBED)
+    expected = [(text, *verdict_by_hand(members)) for text, members in mutants.items()]
+    assert_rows(screened.select("value", "record.n", "reason", "field"), expected)
+
+
+def test_only_readable_messages_show_up_as_drift(spark, mutants):
+    numbered = pa.table({"msg_offset": range(len(mutants)), "value": list(mutants)})
+    messages = spark.createDataFrame(numbered).selectExpr("*", "0 msg_partition", "0 append_ts")
+    expected = Counter(
+        (name, JSON_TYPES[type(value)])
+        for members in filter(None, mutants.values())
+        for name, value in members.items()
+    )
+    drift = schema_drift(messages, StructType.fromDDL(SCHEMA))
+    assert_rows(drift.select(drift.columns[:3]), [(*key, n) for key, n in expected.items()])
+
+
 def test_messages_are_compact_and_escape_only_what_they_must(spark):
     records = spark.createDataFrame([(1, 'é/"\\\n\x1f\x7f', ""), (None, None, None)], SCHEMA)
     escaped = '{"n":1,"s":"é/\\"\\\\\\n\\u001F\x7f","deposit":""}'

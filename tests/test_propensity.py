@@ -16,6 +16,7 @@ from callyield.bank import BANDS, KNOWN_BEFORE_CALL, SEGMENT_FIELDS, SUBSCRIBED
 from callyield.models import logistic, newton, propensity
 from callyield.plans import live, modelling
 from callyield.sources import tables
+from callyield.streaming.bank_views import BAYES_FIELDS
 from tests.comparison import assert_rows
 from tests.plain_data import grouped, labelled, messages, records, roc_area, yes_count
 
@@ -137,6 +138,20 @@ def test_fold_accuracy_is_the_roc_area_of_the_scores(spark, awkward_dir):
     assert_rows(modelling.propensity_fold_accuracy(spark, awkward_dir), expected)
 
 
+def test_gains_count_the_subscriptions_among_the_best_scores(spark, awkward_dir):
+    scored = modelling.propensity_cross_validation(spark, awkward_dir).collect()
+    size, won = len(scored), sum(row.subscribed for row in scored)
+    deciles = grouped(scored, lambda row: 1 + 10 * sum(r.score < row.score for r in scored) // size)
+    expected, called, gained = [], 0, 0
+    for decile in sorted(deciles, reverse=True):
+        scores = [row.score for row in deciles[decile]]
+        wins = sum(row.subscribed for row in deciles[decile])
+        called, gained = called + len(scores), gained + wins
+        own = (decile, min(scores), max(scores), len(scores), wins, wins / len(scores))
+        expected.append((*own, called / size, gained / won))
+    assert_rows(modelling.propensity_gains(spark, awkward_dir), expected)
+
+
 def test_call_list_ranks_every_open_record(spark, data_dir):
     ranked = modelling.pending_call_list(spark, data_dir).collect()
     pending = {
@@ -168,6 +183,31 @@ def test_stream_scores_are_accurate(spark, sample_dir):
     assert roc_area((row.score for row in known), (row.deposit == "yes" for row in known)) > 0.68
 
 
+def test_the_online_model_equals_naive_bayes_learned_day_by_day(spark, sample_dir):
+    days = grouped(labelled(messages(sample_dir)), lambda row: row["append_ts"].date())
+    outcomes, counts, seen = Counter(), Counter(), {field: set() for field in BAYES_FIELDS}
+
+    def weight(row, outcome):
+        return (outcomes[outcome] + 1) * math.prod(
+            (counts[outcome, field, row[field]] + 1) / (outcomes[outcome] + len(values) + 1)
+            for field, values in seen.items()
+        )
+
+    def chance(row, outcome):
+        return weight(row, outcome) / (weight(row, "yes") + weight(row, "no"))
+
+    expected = []
+    for day, rows in sorted(days.items()):
+        score = fmean(chance(row, "yes") for row in rows)
+        loss = fmean(-math.log(chance(row, row["deposit"])) for row in rows)
+        expected.append((day, len(rows), yes_count(rows), score, loss))
+        outcomes.update(row["deposit"] for row in rows)
+        for field, values in seen.items():
+            counts.update((row["deposit"], field, row[field]) for row in rows)
+            values.update(row[field] for row in rows)
+    assert_rows(live.online_propensity_updates(spark, sample_dir), expected)
+
+
 def test_best_channel_learns_whom_each_channel_suits(spark):
     rng = random.Random(1)
     suits = {"student": "cellular", "retired": "telephone"}

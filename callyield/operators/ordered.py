@@ -77,13 +77,15 @@ def key_ranges(
     if count is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = max(2 * cores, total // MAX_RANGE_ROWS)
-        count = max(2, min(wanted, total // MIN_RANGE_ROWS, MAX_RANGES))
+        count = min(wanted, total // MIN_RANGE_ROWS, MAX_RANGES)
+    if count < 2 or total == 0:
+        return KeyRanges([], F.lit(0))
 
     key = F.struct(*(_column(part).alias(f"k{at}") for at, part in enumerate(order_by)))
-    fraction = min(1.0, SAMPLES_PER_RANGE * count / max(total, 1))
-    sample = rows.select(key.alias("key")).sample(fraction, seed=0)
+    fraction = min(1.0, SAMPLES_PER_RANGE * count / total)
+    sample = rows.select(key.alias("key")).sample(fraction=fraction, seed=0)
     evenly_spaced = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(
-        f"array_compact(transform(sequence(1L, {count}),"
+        f"array_compact(transform(sequence(1L, {count - 1}),"
         f" cut -> get(keys, int(cut * size(keys) div {count})))) AS cuts"
     )
     as_text = evenly_spaced.select(F.to_json("cuts", {"ignoreNullFields": "false"})).collect()[0][0]
@@ -93,7 +95,7 @@ def key_ranges(
         further = passed + stride
         return F.when(F.try_element_at(cuts, further) <= key, further).otherwise(passed)
 
-    strides = [1 << power for power in reversed(range(max(count - 1, 1).bit_length()))]
+    strides = [1 << power for power in reversed(range((count - 1).bit_length()))]
     binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
     return KeyRanges([tuple(cut.values()) for cut in json.loads(as_text)], binary_search)
 
@@ -107,16 +109,20 @@ def with_running(
     """Add aggregates in ascending ``order_by``, which must be unique in each group.
 
     The rows are shuffled once. The carried rows number a few per range, however many groups
-    there are.
+    there are. A table too small to be cut gets a plain window.
     """
     group = [hash_of(partition_by)] if partition_by else []
     ranges = key_ranges(rows, [*group, *order_by])
     values = {name: _column(running.value) for name, running in columns.items()}
     ranged = rows.withColumns({_RANGE: ranges.number, _SIDE: F.lit(_OWN), **values})
 
-    divided = ranged
-    if partition_by:
-        divided = ranged.where(hash_is_among(partition_by, {cut[0] for cut in ranges.cuts}))
+    if ranges.cuts:
+        divided = ranged
+        if partition_by:
+            divided = ranged.where(hash_is_among(partition_by, {cut[0] for cut in ranges.cuts}))
+        carried = _carried(divided, partition_by, columns)
+        ranged = ranged.unionByName(carried, allowMissingColumns=True)
+        ranged = ranged.repartitionById(ranges.count, _RANGE)
 
     in_range = Window.partitionBy(_RANGE, *partition_by).orderBy(_SIDE, *order_by)
     results = {
@@ -125,13 +131,7 @@ def with_running(
         )
         for name, running in columns.items()
     }
-    return (
-        ranged.unionByName(_carried(divided, partition_by, columns), allowMissingColumns=True)
-        .repartitionById(ranges.count, _RANGE)
-        .withColumns(results)
-        .where(F.col(_SIDE) == _OWN)
-        .drop(_RANGE, _SIDE)
-    )
+    return ranged.withColumns(results).where(F.col(_SIDE) == _OWN).drop(_RANGE, _SIDE)
 
 
 def with_row_number(

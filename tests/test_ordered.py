@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callyield.bank import SUBSCRIBED
-from callyield.operators import lookup
+from callyield.operators import lookup, ordered
 from callyield.operators.chunking import chunk_sizes, one_chunk, with_chunk_id, with_row_id
 from callyield.operators.lookup import Lookup
 from callyield.operators.ordered import Overall, Preceding, Running, key_ranges, with_running
@@ -25,7 +25,9 @@ def largest_task(rows) -> int:
     return max(size for _, size in sizes.collect())
 
 
-def test_running_aggregates_equal_a_plain_loop(spark):
+@pytest.mark.parametrize("range_rows", [3, 1000], ids=["many ranges", "one range"])
+def test_running_aggregates_equal_a_plain_loop(spark, monkeypatch, range_rows):
+    monkeypatch.setattr(ordered, "MIN_RANGE_ROWS", range_rows)
     rng = random.Random(2)
     # Spark hashes the first two groups alike, and they must still be kept apart.
     groups = [("x", None)] * 3 + [(None, "x"), (None, None), *(("rare", str(n)) for n in range(4))]
@@ -47,7 +49,7 @@ def test_running_aggregates_equal_a_plain_loop(spark):
 
 
 def test_a_group_with_half_of_the_rows_is_shared_among_tasks(spark, monkeypatch):
-    monkeypatch.setattr("callyield.operators.ordered.MAX_RANGE_ROWS", 1_000)
+    monkeypatch.setattr(ordered, "MAX_RANGE_ROWS", 1_000)
     rows = spark.range(30_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
     numbered = with_running(rows, ["id"], ["key"], place=Running(F.sum, F.lit(1)))
     assert largest_task(numbered) < 3_000
@@ -63,6 +65,11 @@ def test_ranges_rise_with_the_key_and_keep_equal_keys_together(spark):
     assert numbers == sorted(numbers) and (numbers[0], numbers[-1]) == (0, 6)
 
 
+def test_the_same_table_is_cut_in_the_same_places_every_time(spark):
+    first, second = (key_ranges(spark.range(100_000), ["id"]).cuts for _ in range(2))
+    assert first == second
+
+
 @pytest.mark.parametrize(
     "sizes",
     [(0, "0", 0, 0), (1, "1", 1, 1), (1000, "1,000", 1, 1000), (14845, "14,845", 15, 845)],

@@ -64,7 +64,9 @@ TEXT_FIELDS = tuple(
 )
 SEGMENT_FIELDS = tuple(name for name in TEXT_FIELDS if name != "in_default")
 
+# The numbers that can be right: ages within this range, and counts from these values up.
 AGE_RANGE = (18, 120)
+LOWEST_COUNTS = {"duration": 0, "campaign": 1, "pdays": -1, "previous": 0}
 
 # Models see a numeric field as the band it falls into; these are the bands' lower edges.
 BANDS = {
@@ -114,5 +116,12 @@ def broken_rules() -> dict[str, Column]:
         "bad_age": ~F.col("age").between(*AGE_RANGE),
         "bad_month": ~F.col("call_month").isin(*MONTHS),
         "bad_day": ~F.col("call_day").between(1, F.coalesce(month_length, F.lit(31))),
-        "bad_count": F.expr("duration < 0 OR previous < 0 OR campaign < 1 OR pdays < -1"),
+        "bad_count": F.expr(" OR ".join(f"{name} < {low}" for name, low in LOWEST_COUNTS.items())),
     }
+
+
+def without_impossible_numbers(records: DataFrame) -> DataFrame:
+    """The records with null in place of each age and count that cannot be right."""
+    possible = {name: F.col(name) >= low for name, low in LOWEST_COUNTS.items()}
+    possible["age"] = F.col("age").between(*AGE_RANGE)
+    return records.withColumns({name: F.when(ok, F.col(name)) for name, ok in possible.items()})

@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callyield.operators.lookup import Lookup
+from callyield.operators.lookup import Lookup, row_bytes
 from callyield.operators.shapes import field_values
 from callyield.storage.scratch import materialize
 
 # A cross-table up to this size is adjusted in memory, where a sweep costs no Spark jobs.
-LOCAL_CELLS = 20_000
+LOCAL_BYTES = 16 * 1024 * 1024
 
 
 def rake(
@@ -20,7 +20,7 @@ def rake(
     population: DataFrame,
     fields: Sequence[str],
     sweeps: int = 20,
-    local_cells: int = LOCAL_CELLS,
+    local_bytes: int = LOCAL_BYTES,
 ) -> DataFrame:
     """Each combination of ``fields`` in ``records``, with ``n_records`` and its ``weight``.
 
@@ -30,8 +30,8 @@ def rake(
     """
     fields = list(fields)
     cells = materialize(_cells_with_shares(records, population, fields))
-    size, n_records = cells.selectExpr("count(*)", "nvl(sum(n_records), 0)").collect()[0]
-    adjust = _adjust_in_memory if size <= local_cells else _adjust_by_joins
+    size, n_records = cells.agg(F.sum(row_bytes(cells)), F.sum("n_records")).fillna(0).collect()[0]
+    adjust = _adjust_in_memory if size <= local_bytes else _adjust_by_joins
     return adjust(cells, fields, n_records, sweeps).select(*fields, "n_records", "weight")
 
 

@@ -27,7 +27,7 @@ class Lookup:
         self.keys = list(keys)
         self.table = materialize(table)
         limit = broadcast_bytes or BROADCAST_BYTES
-        size = _row_bytes(self.table)
+        size = row_bytes(self.table)
         total, widest = self.table.agg(F.sum(size), F.max(size)).collect()[0]
         self.is_small = total is None or total <= limit
         self._hot_hashes: list[int] = []
@@ -49,7 +49,7 @@ class Lookup:
         return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def row_bytes(table: DataFrame) -> Column:
     """An upper bound on the size of a row in memory."""
     text = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     return F.octet_length(F.concat_ws("", *text)).cast("bigint") + 16 * (len(table.columns) + 1)

@@ -112,7 +112,7 @@ def best_contact_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records to review because two of their values, each common, hardly ever go together."""
-    records = tables.history(spark, data_dir)
+    records = bank.without_impossible_numbers(tables.history(spark, data_dir))
     return odd_combinations(records, "record_id", KNOWN_BEFORE_CALL, BANDS, SUBSCRIBED)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from callyield.operators.ordered import key_ranges
 from callyield.sources.csv_files import CsvFiles
+from callyield.sources.file_stream import watching
 from callyield.sources.line_archive import restore_files
 from callyield.storage.folders import Folder
 from callyield.storage.scratch import scratch_path
@@ -37,8 +38,7 @@ class Backlog:
         else:
             wave = key_ranges(rows, [order_by], waves).number
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting.path)
-        reader = spark.readStream.schema(rows.schema)
-        return cls(waiting, inbox, reader.parquet(inbox.path, recursiveFileLookup=True))
+        return cls(waiting, inbox, watching(spark, rows.schema).parquet(inbox.path))
 
     @classmethod
     def of_csv_lines(cls, lines: DataFrame, schema: StructType, waves: int = WAVES) -> Backlog:

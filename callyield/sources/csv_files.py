@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType, NumericType, StringType, StructField, St
 
 from callyield.functions.cells import cell_as, digit_count, fitting_types, narrowest_type
 from callyield.operators.chunking import with_scan_row_id
+from callyield.sources.file_stream import watching
 
 SOURCE_FILE = "source_file"
 
@@ -40,11 +41,8 @@ class CsvFiles:
 
     def stream(self, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
         """Like :meth:`read`, for the files as they land anywhere below ``path``."""
-        reader = self.spark.readStream.schema(_cell_schema(len(schema)))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        cells = reader.csv(self.path, header=True, sep=self.separator, recursiveFileLookup=True)
-        return cells.select(*_typed(schema))
+        reader = watching(self.spark, _cell_schema(len(schema)), files_per_batch)
+        return reader.csv(self.path, header=True, sep=self.separator).select(*_typed(schema))
 
     def header(self) -> list[str]:
         """The header cells of the first file that has any line."""

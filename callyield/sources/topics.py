@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callyield.sources.file_stream import watching
 from callyield.storage.folders import Folder
 
 FOLDER_SCHEMA = "chunk_id bigint, key string, value string"
@@ -57,7 +58,7 @@ class MessageFolder:
 
     def stream(self) -> DataFrame:
         Folder(self.spark, self.path).create()
-        return _file_stream(self.spark, self.path, FOLDER_SCHEMA, self.files_per_batch)
+        return watching(self.spark, FOLDER_SCHEMA, self.files_per_batch).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class Capture:
         return messages.withColumnsRenamed(_PAYLOAD_NAMES)
 
     def stream(self) -> DataFrame:
-        messages = _file_stream(self.spark, self.path, CAPTURE_SCHEMA, self.files_per_batch)
+        messages = watching(self.spark, CAPTURE_SCHEMA, self.files_per_batch).parquet(self.path)
         return messages.withColumnsRenamed(_PAYLOAD_NAMES)
 
 
@@ -130,10 +131,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         "key",
         "value",
     )
-
-
-def _file_stream(spark: SparkSession, path: str, schema: str, limit: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if limit:
-        reader = reader.option("maxFilesPerTrigger", limit)
-    return reader.parquet(path, recursiveFileLookup=True)

@@ -1,5 +1,6 @@
 """Reading CSV files. The damaged cells and lines here are made up for the tests."""
 
+import os
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,6 +12,7 @@ from callyield.bank import SUBSCRIBED
 from callyield.jobs.load import load_checked, load_summary
 from callyield.sources.csv_files import SOURCE_FILE, CsvFiles
 from callyield.storage.stores import ParquetStore
+from callyield.streaming.job import AppendedRows
 from tests.comparison import assert_rows
 
 CELLS_AND_TYPE = [
@@ -106,6 +108,17 @@ def test_lines_are_numbered_in_order_across_files_and_splits(files, settings):
     assert_rows(export.read_numbered(), [(at, at) for at in range(2500)])
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_streamed(files, tmp_path):
+    export = files("n\n1")
+    copy = AppendedRows(export.stream(StructType.fromDDL("n int")), str(tmp_path / "copy"))
+    copy.catch_up()
+    from_the_archive = tmp_path / "export" / "old.csv"
+    from_the_archive.write_text("n\n2")
+    os.utime(from_the_archive, (86_400, 86_400))
+    copy.catch_up()
+    assert_rows(copy.result(), [(1,), (2,)])
+
+
 def test_loading_twice_leaves_the_table_and_the_quarantine_the_same(spark, files, tmp_path):
     faults = {"1,,yes,": "wrong_width", "x": "wrong_width", "1.5,,no": "bad_number"}
     faults["1,soon,no"] = "bad_value"

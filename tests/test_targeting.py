@@ -102,6 +102,9 @@ def test_unusual_records_are_few_and_their_counts_are_true(spark, sample_dir):
     flagged = modelling.unusual_records(spark, sample_dir).collect()
     assert 0 < len(flagged) < len(rows) / 50
     assert len({row.record_id for row in flagged}) == len(flagged)
+    ages = {row["record_id"]: row["age"] for row in rows}
+    odd_ages = {ages[row.record_id] for row in flagged if "age" in (row.field_1, row.field_2)}
+    assert min(odd_ages) >= 18 and max(odd_ages) <= 120
     married_students = {
         row["record_id"] for row in rows if (row["job"], row["marital"]) == ("student", "married")
     }

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,10 +35,6 @@ KAFKA_SCHEME = "kafka://"
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
-class UsageError(ValueError):
-    """The options do not suit the chosen query or view."""
-
-
 def infer_schema(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the schema of CSV files, in the form that --schema takes."""
     print(_csv(spark, args).infer_schema().toDDL())
@@ -52,7 +49,7 @@ def publish_csv(spark: SparkSession, args: argparse.Namespace) -> None:
         receipt = outbox.fill(lambda: files.read_numbered(schema), args.chunk_size)
         sent = outbox.send(args.chunks_per_shipment)
     elif args.chunks_per_shipment:
-        raise UsageError("--chunks-per-shipment needs --progress")
+        raise ValueError("--chunks-per-shipment needs --progress")
     else:
         receipt = publish(files.read_numbered(schema), topic, args.chunk_size)
         sent = receipt.chunks
@@ -224,7 +221,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, _ = COMMANDS[args.command]
     try:
         command(open_session(f"callyield {args.command}"), args)
-    except (OutputsInUse, FileNotFoundError, UsageError) as error:
+    except (AnalysisException, FileNotFoundError, OutputsInUse, ValueError) as error:
         parser.exit(1, f"callyield: {error}\n")
 
 
@@ -238,7 +235,7 @@ def _call[T](function: Callable[..., T], *arguments, **options) -> T:
     try:
         inspect.signature(function).bind(*arguments, **given)
     except TypeError as error:
-        raise UsageError(f"{function.__name__}: {error}") from None
+        raise ValueError(f"{function.__name__}: {error}") from None
     return function(*arguments, **given)
 
 
@@ -274,8 +271,8 @@ def _run(job: StreamJob, args: argparse.Namespace) -> None:
 
 
 def _in_reading_order(figures: DataFrame) -> DataFrame:
-    """The short figures first and the long job ranking last."""
-    return figures.orderBy("sort_pos", "figure", "label", "deposit")
+    """The volume first and the long job ranking last; within a figure, the largest group first."""
+    return figures.orderBy(figures.figure != "volume", "sort_pos", "figure", figures.n.desc())
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

@@ -58,7 +58,7 @@ def fitting_types(cell: Column) -> Column:
 
 def digit_count(cell: Column) -> Column:
     """Digits without sign and leading zeros, of cells that are long enough to exceed a bigint."""
-    return F.when(F.octet_length(cell) > 18, F.length(F.ltrim(cell, F.lit("+-0"))))
+    return F.when(F.octet_length(cell) > 18, F.length(F.regexp_replace(cell, "^[+-]?0*", "")))
 
 
 def narrowest_type(fitting: int, digits: int) -> T.DataType:

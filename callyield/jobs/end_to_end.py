@@ -1,5 +1,6 @@
 """Publishing and ingest in one run, over a topic and a checkpoint that start out empty."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -46,12 +47,15 @@ def publish_and_ingest(
     Ingest(records, outputs, store, f"{home}/checkpoint", replace=True).catch_up()
 
 
-def export_to_report(export: CsvFiles, store: Store, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def export_to_report(
+    export: CsvFiles, store: Store, chunk_size: int = CHUNK_SIZE, names: Sequence[str] | None = None
+) -> DataFrame:
     """From a CSV export of call records to the dashboard. Running it again gives the same.
 
-    The field types are inferred once and serve both the sender and the receiver.
+    The field types are inferred once and serve both the sender and the receiver. The fields
+    are found by the names in the header, unless ``names`` gives them by position.
     """
-    numbered = export.read_numbered(names=bank.RECORD.names)
+    numbered = export.read_numbered(names=names)
     outputs = bank.outputs(numbered.drop("row_id").schema)
     publish_and_ingest(numbered, outputs, store, chunk_size)
     return stored_dashboard(store, outputs)

@@ -65,7 +65,8 @@ INGEST_AND_AGGREGATE_STREAM_SQL = f"""
 
 def export_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: publish the export, ingest it as a stream, report from the written tables."""
-    return export_to_report(restored(tables.archived_lines(spark, data_dir)), _new_store(spark))
+    export = restored(tables.archived_lines(spark, data_dir))
+    return export_to_report(export, _new_store(spark), names=bank.RECORD.names)
 
 
 EXPORT_TO_DASHBOARD_SQL = f"""

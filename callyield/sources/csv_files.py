@@ -2,7 +2,8 @@
 
 Blank lines are skipped and the first remaining line of each file is its header. Cells are
 taken by position and never trimmed; empty and missing ones are null and extra ones are
-dropped. Quoted cells may hold separators, and ``\\"`` for a quote.
+dropped. Quoted cells may hold separators, and ``\\"`` for a quote. Spark logs a warning for
+each file whose header differs from the expected names.
 """
 
 import csv
@@ -12,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, NumericType, StringType, StructField, StructType
 
 from callyield.functions.cells import cell_as, digit_count, fitting_types, narrowest_type
+from callyield.functions.names import quoted
 from callyield.operators.chunking import with_scan_row_id
 from callyield.sources.file_stream import watching
 
@@ -34,15 +36,21 @@ class CsvFiles:
     separator: str = ","
     file_column: str | None = None
 
-    def read(self, schema: StructType, with_source: bool = False) -> DataFrame:
-        """One record per data line. A cell that does not fit its type is null; its line stays."""
+    def read(self, schema: StructType | None = None, with_source: bool = False) -> DataFrame:
+        """One record per data line. A cell that does not fit its type is null; its line stays.
+
+        Without a schema, one is inferred in a pass of its own.
+        """
+        schema = schema or self.infer_schema()
         source = [self._source_file()] if with_source else []
-        return self._cells(len(schema)).select(*source, *_typed(schema))
+        cells = self._cells(schema.names, *source)
+        return cells.select(*cells.columns[: len(source)], *_typed(schema))
 
     def stream(self, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
         """Like :meth:`read`, for the files as they land anywhere below ``path``."""
-        reader = watching(self.spark, _cell_schema(len(schema)), files_per_batch)
-        return reader.csv(self.path, header=True, sep=self.separator).select(*_typed(schema))
+        reader = watching(self.spark, _as_text(schema.names), files_per_batch)
+        lines = reader.csv(self.path, header=True, sep=self.separator)
+        return lines.selectExpr(*_by_position(schema.names)).select(*_typed(schema))
 
     def header(self) -> list[str]:
         """The header cells of the first file that has any line."""
@@ -58,7 +66,7 @@ class CsvFiles:
     def infer_schema(self, names: Sequence[str] | None = None) -> StructType:
         """The narrowest type that fits each column in all files; ``names`` replace the header."""
         names = self._names(names)
-        return _infer(self._cells(len(names)), names)
+        return _infer(self._cells(names), names)
 
     def read_numbered(
         self, schema: StructType | None = None, names: Sequence[str] | None = None
@@ -68,11 +76,10 @@ class CsvFiles:
         The files are parsed once, for both purposes.
         """
         names = self._names(names) if schema is None else schema.names
-        cells = self._cells(len(names)).select(
-            self._source_file(),
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            *_cell_names(len(names)),
+        if "row_id" in map(str.lower, names):
+            raise ValueError("the column name row_id is reserved; give a schema that renames it")
+        cells = self._cells(
+            names, self._source_file(), "_metadata.file_name", "_metadata.file_block_start"
         )
         numbered = with_scan_row_id(cells, [SOURCE_FILE, "file_name", "file_block_start"])
         return numbered.select("row_id", *_typed(schema or _infer(numbered, names)))
@@ -84,14 +91,14 @@ class CsvFiles:
         or null for a line that fits the schema.
         """
         # With a separator that no line can hold, Spark still drops headers and blank lines.
-        reader = self.spark.read.schema(self._with_file_column("line_text string"))
-        lines = reader.csv(self.path, header=True, sep="\n", quote="")
+        header = self.separator.join(schema.names)
+        lines = self._cells([header], self._source_file(), sep="\n", quote="")
         parsed = F.from_csv(
             "line_text",
-            f"{_cell_schema(len(schema))}, misfit string",
+            _as_text([*_cell_names(len(schema)), "misfit"]).simpleString(),
             {"sep": self.separator, "columnNameOfCorruptRecord": "misfit"},
         )
-        cells = lines.select(self._source_file(), "line_text", F.inline(F.array(parsed)))
+        cells = lines.toDF(SOURCE_FILE, "line_text").select("*", F.inline(F.array(parsed)))
 
         reason = F.when(F.col("misfit").isNotNull(), "wrong_width")
         for cell, field in zip(_cell_names(len(schema)), schema, strict=True):
@@ -102,34 +109,40 @@ class CsvFiles:
         records = cells.withColumn("record", F.struct(*_typed(schema)))
         return records.select(SOURCE_FILE, "line_text", "record", reason.alias("reason"))
 
-    def _cells(self, width: int) -> DataFrame:
-        reader = self.spark.read.schema(self._with_file_column(_cell_schema(width)))
-        return reader.csv(self.path, header=True, sep=self.separator)
-
-    def _with_file_column(self, schema: str) -> str:
-        return f"{schema}, {self.file_column} bigint" if self.file_column else schema
+    def _cells(self, names: Sequence[str], *about_file: str, **options: str) -> DataFrame:
+        """The expressions ``about_file``, then each cell's text under its position's name."""
+        schema = _as_text(names)
+        if self.file_column:
+            schema.add(self.file_column, LongType())
+        reader = self.spark.read.schema(schema).options(header=True, sep=self.separator)
+        return reader.csv(self.path, **options).selectExpr(*about_file, *_by_position(names))
 
-    def _source_file(self) -> Column:
-        return F.col(self.file_column or "_metadata.file_path").alias(SOURCE_FILE)
+    def _source_file(self) -> str:
+        return f"{self.file_column or '_metadata.file_path'} AS {SOURCE_FILE}"
 
     def _names(self, names: Sequence[str] | None) -> list[str]:
         """Usable column names: empty and repeated ones get their position appended."""
         names = self.header() if names is None else names
         if not names:
             raise ValueError(f"no CSV header found at {self.path}")
-        uses = Counter(name.lower() for name in names)
+        uses = Counter(name.lower() for name in [*names, self.file_column or ""])
         return [
             name if name and uses[name.lower()] == 1 else f"{name or '_c'}{position}"
             for position, name in enumerate(names)
         ]
 
 
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _cell_names(width: int) -> list[str]:
     return [f"cell_{position}" for position in range(width)]
 
 
-def _cell_schema(width: int) -> str:
-    return ", ".join(f"{name} string" for name in _cell_names(width))
+def _by_position(names: Sequence[str]) -> list[str]:
+    cells = zip(names, _cell_names(len(names)), strict=True)
+    return [f"{quoted(name)} AS {cell}" for name, cell in cells]
 
 
 def _typed(schema: StructType) -> list[Column]:

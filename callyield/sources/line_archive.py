@@ -42,7 +42,10 @@ def restored(lines: DataFrame) -> CsvFiles:
 
 
 def _repeated_headers(text: DataFrame, parts: KeyRanges) -> DataFrame:
-    """A copy of the file's header for each part that begins in the middle of a file."""
+    """A copy of the file's header for each part that begins in the middle of a file.
+
+    The cuts are broadcast; :func:`key_ranges` bounds their number.
+    """
     numbered = [(part, *cut) for part, cut in enumerate(parts.cuts, start=1)]
     cuts = small_table(text.sparkSession, numbered, "part int, file_id bigint, cut_no bigint")
     return (

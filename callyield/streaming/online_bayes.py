@@ -78,6 +78,7 @@ class OnlineBayes(Detector):
         fields = days.withColumns(
             _earlier(["field"], all_seen="total", all_won="yes_count", k="new_values")
         ).drop("total", "yes_count")
+        # One row per field and calendar day of the batch.
         return values.join(F.broadcast(fields), ["field", "day"]).selectExpr(
             *_TRAIT_DAY,
             "total AS n_rows",

@@ -51,9 +51,15 @@ def written(spark, tmp_path):
     return lambda name: spark.read.parquet(str(tmp_path / name))
 
 
-def test_a_second_run_gives_the_same_report(callyield, written):
-    assert "telephone" in callyield("run {home}/export {home}/tables")
-    callyield("run {home}/export {home}/tables --output {home}/report")
+def test_a_second_run_gives_the_same_report_whatever_the_column_order(callyield, written, tmp_path):
+    callyield("run {home}/export {home}/tables --output {home}/first")
+    assert_rows(written("first"), DASHBOARD)
+    assert "telephone" in callyield("report {home}/tables")
+
+    calls = tmp_path / "export" / "calls.csv"
+    mirrored = (";".join(reversed(line.split(","))) for line in calls.read_text().splitlines())
+    calls.write_text("\n".join(mirrored))
+    callyield("run {home}/export {home}/tables --separator ; --output {home}/report")
     assert_rows(written("report"), DASHBOARD)
 
 

@@ -94,6 +94,14 @@ def test_header_names_are_made_usable(files):
     export = files("", "\n  \n", '\n"a, b",x,,X,y.z\n1,2,3,4,5\n')
     assert export.header() == ["a, b", "x", "", "X", "y.z"]
     assert export.infer_schema().names == ["a, b", "x1", "_c2", "X3", "y.z"]
+    assert_rows(export.read(), [(1, 2, 3, 4, 5)])
+
+
+def test_headers_may_use_the_names_of_bookkeeping_columns(files):
+    export = files("file_name,source_file,cell_0\na,b,c")
+    assert_rows(export.read_numbered(), [(0, "a", "b", "c")])
+    with pytest.raises(ValueError, match="row_id is reserved"):
+        export.read_numbered(names=["Row_Id"])
 
 
 def test_files_without_a_header_are_refused(files):

@@ -1,6 +1,8 @@
 """Every ready-made query that SQL can state gives what DuckDB computes from that SQL."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +16,9 @@ SQL = {
 WITH_SQL = [name for name in QUERIES if SQL[name]]
 WITHOUT_SQL = [name for name in QUERIES if not SQL[name]]
 
+GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` .* \| ([^|]+) \|$", GUIDE, re.MULTILINE))
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, data_dir, name):
@@ -22,11 +27,14 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), SQL[name], empty_dir)
+    result = QUERIES[name](spark, empty_dir)
+    assert_matches_sql(result, SQL[name], empty_dir)
+    assert ", ".join(result.columns) == DOCUMENTED_COLUMNS[name]
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
     lone_root = [(1, None, None, 0, 0, None)]
-    expected = lone_root if name == "segment_tree" else []
-    assert QUERIES[name](spark, empty_dir).collect() == expected
+    result = QUERIES[name](spark, empty_dir)
+    assert result.collect() == (lone_root if name == "segment_tree" else [])
+    assert ", ".join(result.columns) == DOCUMENTED_COLUMNS[name]

@@ -102,6 +102,7 @@ def record_fields(*names: str) -> StructType:
 
 
 def with_wire_names(stored: DataFrame) -> DataFrame:
+    """Stored records under the field names that files and messages use."""
     return stored.withColumnsRenamed(WIRE_NAMES)
 
 

@@ -27,8 +27,8 @@ from callyield.storage.database import Database, DatabaseStore
 from callyield.storage.scratch import materialize
 from callyield.storage.stores import ParquetStore, Store
 from callyield.streaming.bank_views import VIEWS
-from callyield.streaming.ingest import Ingest, OutputsInUse, StrictIngest
-from callyield.streaming.job import StreamJob
+from callyield.streaming.ingest import Ingest, StrictIngest
+from callyield.streaming.job import OutputsInUse, StreamJob
 
 KAFKA_SCHEME = "kafka://"
 
@@ -201,6 +201,7 @@ MENUS = {"query": QUERIES, "watch": VIEWS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Problems with the arguments or the tables end in a message and status 1."""
     parser = argparse.ArgumentParser(prog="callyield", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (command, arguments) in COMMANDS.items():
@@ -251,6 +252,8 @@ def _topic(spark: SparkSession, address: str, batch_limit: int | None = None) ->
     if not address.startswith(KAFKA_SCHEME):
         return MessageFolder(spark, address, files_per_batch=batch_limit)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
+    if not (servers and name):
+        raise ValueError(f"{address} is not of the form {KAFKA_SCHEME}HOST:PORT/TOPIC")
     options = settings_under(spark, "spark.callyield.topic.")
     if batch_limit:
         options["maxOffsetsPerTrigger"] = str(batch_limit)

@@ -50,6 +50,7 @@ def dashboard(raw: DataFrame, logs: Mapping[Metric, DataFrame]) -> DataFrame:
 
 
 def stored_logs(store: Store, outputs: Outputs) -> dict[Metric, DataFrame]:
+    """Each metric's log, with a row per batch and group."""
     return {metric: store.read(outputs.log(metric)) for metric in outputs.metrics}
 
 

@@ -10,7 +10,7 @@ from callyield.jobs.report import stored_logs
 from callyield.operators.chunking import CHUNK_SIZE, with_chunk_id, with_row_id
 from callyield.operators.metrics import Metric
 from callyield.outputs import Outputs
-from callyield.storage.scratch import materialize
+from callyield.storage.scratch import materialize, short_lived_scratch
 from callyield.storage.stores import BATCH_ID, ParquetStore, Store
 
 RECENT_BATCHES = 10
@@ -47,9 +47,10 @@ def rebuild_logs(
     """
     used = outputs.counted_fields
     chunked = with_chunk_id(with_row_id(records.select(key, *used), [key]), batch_size)
-    batched = materialize(chunked.select(F.col("chunk_id").alias(BATCH_ID), *used))
-    writes = [
-        partial(store.replace, outputs.log(metric), metric.of(batched, per=[BATCH_ID]))
-        for metric in outputs.metrics
-    ]
-    concurrently(store.spark, writes)
+    with short_lived_scratch(store.spark):
+        batched = materialize(chunked.select(F.col("chunk_id").alias(BATCH_ID), *used))
+        writes = [
+            partial(store.replace, outputs.log(metric), metric.of(batched, per=[BATCH_ID]))
+            for metric in outputs.metrics
+        ]
+        concurrently(store.spark, writes)

@@ -33,6 +33,8 @@ SAVED_SCHEMA = (
 
 @dataclass(frozen=True)
 class Term:
+    """What a trait adds to the log-odds, and how many records that was learned from."""
+
     n_records: int
     coefficient: float
 

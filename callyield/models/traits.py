@@ -28,6 +28,8 @@ Bands = Mapping[str, Sequence[int]]
 
 
 class Trait(NamedTuple):
+    """One value of one field, such as the job ``clerk``."""
+
     field: str
     label: str
 
@@ -48,6 +50,7 @@ def banded(name: str, bands: Bands) -> Column:
 
 
 def with_bands(records: DataFrame, bands: Bands) -> DataFrame:
+    """The records with the names of their bands in place of the numbers."""
     return records.withColumns({name: banded(name, bands) for name in bands})
 
 

@@ -22,6 +22,8 @@ class Counts(NamedTuple):
 
 
 class Split(NamedTuple):
+    """A test of the field at ``position`` against ``label``, and the records that pass it."""
+
     position: int
     label: str
     matching: Counts

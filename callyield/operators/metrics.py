@@ -48,6 +48,7 @@ class Outcome:
 
 
 def positives(records: DataFrame, outcome: Outcome) -> DataFrame:
+    """The records that ended in success. The filter reaches the scan."""
     return records.where(outcome.is_positive)
 
 
@@ -74,6 +75,7 @@ def summed(*measures: str) -> list[Column]:
 
 
 def with_rate(counts: DataFrame) -> DataFrame:
+    """Add ``yes_rate``, unrounded; null where ``total`` is 0."""
     return counts.withColumn("yes_rate", F.try_divide("yes_count", "total"))
 
 

@@ -26,6 +26,7 @@ DEPOSIT_EXPORT_SCHEMA = (
     "deposit_no bigint, account_ref decimal(22,0), term_months int, amount double,"
     " auto_renew boolean, opened_on date, signed_at timestamp_ltz, remark string"
 )
+PURCHASED = Outcome("event_type", positive="purchase")
 
 
 def _new_store(spark: SparkSession) -> ParquetStore:
@@ -159,18 +160,19 @@ WIDE_EXPORT_ROUNDTRIP_SQL = f"""
     FROM ({sql.csv_cells("deposit_csv_lines")}) WHERE NOT is_header"""
 
 
-def event_conversion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_conversion_stream(
+    spark: SparkSession, data_dir: str, dimension: str = "user_id", outcome: Outcome = PURCHASED
+) -> DataFrame:
     """The same jobs on web events: each user's purchase rate, and when the user was last seen."""
     events = tables.events(spark, data_dir)
-    rate = Rate("purchase_rate_by_user", ("user_id",), Outcome("event_type", "purchase"))
+    rate = Rate(f"rate_by_{dimension}", (dimension,), outcome)
     outputs, store = Outputs("events", events.schema, (rate,)), _new_store(spark)
     publish_and_ingest(with_scan_row_id(events), outputs, store)
 
     rates = rate.merge(store.read(outputs.log(rate)))
-    last_seen = store.read(outputs.raw).groupBy(F.col("user_id").alias("user"))
-    return rates.join(
-        last_seen.agg(F.max("ts").alias("last_ts")), F.equal_null("user_id", "user")
-    ).drop("user")
+    groups = store.read(outputs.raw).groupBy(F.col(dimension).alias("seen"))
+    last_seen = groups.agg(F.max("ts").alias("last_ts"))
+    return rates.join(last_seen, F.equal_null(dimension, "seen")).drop("seen")
 
 
 EVENT_CONVERSION_STREAM_SQL = """

@@ -21,6 +21,7 @@ RATES = f"{COUNTS}, {YES} / count(*) AS yes_rate"
 
 
 def whole_number(text: str, sql_type: str = "INTEGER") -> str:
+    """The text as a number if it is a sign and digits within the type's range, or else null."""
     return f"IF(regexp_full_match({text}, '[+-]?[0-9]+'), TRY_CAST({text} AS {sql_type}), NULL)"
 
 

@@ -14,6 +14,10 @@ from callyield.storage.stores import BATCH_ID, ParquetStore, Table
 from callyield.storage.versioned import VersionedTable
 
 
+class OutputsInUse(RuntimeError):
+    """A new checkpoint met rows of an earlier run, which it would count on top of."""
+
+
 def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """``foreachBatch``, with scratch tables that last no longer than their micro-batch."""
 
@@ -59,6 +63,15 @@ class LiveView(StreamJob):
     def result(self) -> DataFrame:
         """The result as of the last finished micro-batch."""
 
+    def _start(self, **trigger) -> StreamingQuery:
+        checkpoint = Folder(self.spark, self.checkpoint)
+        if not checkpoint.exists():
+            # Batches are numbered from 0 again, and would be taken for repeats of earlier ones.
+            if Folder(self.spark, self.location).names():
+                raise OutputsInUse(f"{self.location} has no checkpoint but is not empty")
+            checkpoint.create()
+        return super()._start(**trigger)
+
 
 class AppendedRows(LiveView):
     """Appends the rows of any append-mode stream to a Parquet table, each exactly once."""

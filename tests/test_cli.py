@@ -8,6 +8,7 @@ from callyield import bank
 from callyield.cli import main
 from callyield.plans.live import STREAM_ACTUAL_VS_EXPECTED_SQL
 from callyield.plans.maintenance import DEDUPE_RAW_RECORDS_SQL
+from callyield.sources.topics import KafkaTopic, MessageFolder
 from callyield.storage.stores import ParquetStore
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.plain_data import messages, records
@@ -87,6 +88,25 @@ def test_a_drop_folder_is_not_ingested_on_top_of_an_earlier_run(callyield, writt
     assert_rows(written("report"), DASHBOARD)
 
 
+def test_a_kafka_address_and_its_settings_reach_the_connector(
+    spark, callyield, settings, monkeypatch, tmp_path
+):
+    asked = {}
+
+    def stream_without_a_broker(topic: KafkaTopic):
+        asked.update(topic.read_options)
+        return MessageFolder(spark, str(tmp_path / "topic")).stream()
+
+    monkeypatch.setattr(KafkaTopic, "stream", stream_without_a_broker)
+    settings({"spark.callyield.topic.failOnDataLoss": "true"})
+    callyield("ingest kafka://a.example:1,b.example:2/calls {home}/out {home}/at --batch-limit 9")
+    assert asked["kafka.bootstrap.servers"] == "a.example:1,b.example:2"
+    assert (asked["subscribe"], asked["maxOffsetsPerTrigger"]) == ("calls", "9")
+    assert asked["failOnDataLoss"] == "true"
+    with pytest.raises(SystemExit, match="1"):
+        callyield("ingest kafka://a.example:1 {home}/tables {home}/at")
+
+
 def test_load_counts_the_lines_that_do_not_fit(callyield, written):
     callyield("load {home}/export/calls.csv {home}/tables --output {home}/summary")
     assert_rows(written("summary").select("n_bad_number", "n_loaded"), [(1, 2)])

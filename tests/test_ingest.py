@@ -15,7 +15,8 @@ from callyield.jobs.verify import miscounts
 from callyield.operators.messages import decode, encode
 from callyield.sources.topics import FOLDER_SCHEMA, MessageFolder
 from callyield.storage.stores import ParquetStore, Store
-from callyield.streaming.ingest import Ingest, OutputsInUse, StrictIngest
+from callyield.streaming.ingest import Ingest, StrictIngest
+from callyield.streaming.job import OutputsInUse
 from tests.comparison import assert_rows
 from tests.crashes import files_under, forget_last_commit
 

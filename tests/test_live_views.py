@@ -9,6 +9,7 @@ from callyield.jobs.train import train_message_model
 from callyield.sources import tables
 from callyield.sources.backlog import Backlog
 from callyield.streaming.bank_views import VIEWS
+from callyield.streaming.job import OutputsInUse
 from callyield.streaming.totals import LogTotals
 from tests.comparison import assert_rows, rows_of
 from tests.crashes import forget_last_commit
@@ -46,6 +47,13 @@ def test_a_view_that_has_not_run_yet_is_empty(spark, awkward_dir, tmp_path, view
     assert view_of(backlog.stream, str(tmp_path / "view")).result().collect() == []
 
 
+def test_a_view_refuses_tables_whose_checkpoint_is_gone(spark, awkward_dir, tmp_path):
+    (tmp_path / "current" / "v0").mkdir(parents=True)
+    backlog = Backlog.of_rows(tables.capture(spark, awkward_dir))
+    with pytest.raises(OutputsInUse, match="no checkpoint"):
+        VIEWS["channel-rates"](backlog.stream, str(tmp_path)).catch_up()
+
+
 def test_log_rows_fed_again_after_a_restart_count_once(spark, tmp_path):
     schema, inbox = "batch_id bigint, job string, nb_depots bigint", str(tmp_path / "inbox")
     early = [(7, "clerk", 2), (7, None, 1), (7, None, 1)]

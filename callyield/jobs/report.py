@@ -1,16 +1,18 @@
 """The report job: the figures of the dashboard, from the raw table and the five logs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callyield import bank
+from callyield.concurrency import concurrently
+from callyield.functions.literals import constant
 from callyield.operators.metrics import Metric, volume
 from callyield.operators.reports import long_crosstab, ranking, with_share
 from callyield.operators.shapes import stack
 from callyield.outputs import Outputs
-from callyield.storage.stores import Store
+from callyield.storage.stores import BATCH_ID, Store, Table
 
 REPORT_SCHEMA = (
     "figure string, label string, deposit string, n bigint, ratio double, sort_pos bigint"
@@ -37,13 +39,21 @@ def dashboard(raw: DataFrame, logs: Mapping[Metric, DataFrame]) -> DataFrame:
     def shares(metric: Metric) -> DataFrame:
         return with_share(merged(metric), "n").withColumnRenamed("share", "ratio")
 
+    # These two measure their input before they settle on a plan.
+    ranked, crossed = concurrently(
+        raw.sparkSession,
+        [
+            lambda: ranking(merged(bank.BY_JOB), "label", "n"),
+            lambda: long_crosstab(merged(bank.BY_HOUSING), "label", "deposit", "n"),
+        ],
+    )
     figures = {
         "volume": volume(raw).selectExpr("total_label AS label", "total_rows AS n"),
-        "job": ranking(merged(bank.BY_JOB), "label", "n"),
+        "job": ranked,
         "marital": shares(bank.BY_MARITAL),
         "education": shares(bank.BY_EDUCATION),
         "contact": merged(bank.BY_CONTACT),
-        "housing": long_crosstab(merged(bank.BY_HOUSING), "label", "deposit", "n"),
+        "housing": crossed,
     }
     named = (rows.withColumn("figure", F.lit(figure)) for figure, rows in figures.items())
     return stack(named, REPORT_SCHEMA)
@@ -70,6 +80,23 @@ def stored_dashboard(store: Store, outputs: Outputs) -> DataFrame:
     return dashboard(store.read(outputs.raw), stored_logs(store, outputs))
 
 
+def describe_tables(store: Store, tables: Sequence[Table]) -> DataFrame:
+    """Each table's columns as its storage reports them, without the batch id, and its row count."""
+
+    def describe(table: Table) -> DataFrame:
+        fields = (field for field in store.stored_schema(table) if field.name != BATCH_ID)
+        columns = [[field.name, field.dataType.simpleString()] for field in fields]
+        return (
+            store.read(table)
+            .agg(F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows"))
+            .select("*", F.posexplode(constant(columns, "array<array<string>>")))
+            .selectExpr("*", "pos + 1 AS position", "col[0] AS column_name", "col[1] AS data_type")
+        )
+
+    schema = "table_name string, position int, column_name string, data_type string, n_rows bigint"
+    return stack(map(describe, tables), schema)
+
+
 def control_totals(store: Store, outputs: Outputs) -> DataFrame:
     """Per output table, the records ``n`` that it accounts for and its distinct groups."""
     raw = store.read(outputs.raw).agg(F.count("*").alias("n"))

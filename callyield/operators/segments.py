@@ -143,11 +143,15 @@ def mix_adjusted_rate(
 
     ``expected_yes`` is what the group would have won at the rates of its records' strata.
     """
-    cells = outcome_counts(records, [*strata, by], outcome)
-    stratum = Window.partitionBy(*strata)
-    stratum_rate = F.sum("yes_count").over(stratum) / F.sum("total").over(stratum)
+    cells = with_running(
+        materialize(outcome_counts(records, [*strata, by], outcome)),
+        [by],
+        strata,
+        stratum_total=Overall(F.sum, "total"),
+        stratum_yes=Overall(F.sum, "yes_count"),
+    )
     groups = (
-        cells.withColumn("expected_yes", F.col("total") * stratum_rate)
+        cells.withColumn("expected_yes", F.expr("total * (stratum_yes / stratum_total)"))
         .groupBy(by)
         .agg(*summed("total", "yes_count", "expected_yes"))
     )

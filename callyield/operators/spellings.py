@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from callyield.functions.hashing import digest
 from callyield.operators.components import connected_components
+from callyield.operators.lookup import Lookup
 from callyield.operators.metrics import Outcome, outcome_counts
 from callyield.storage.scratch import materialize
 
@@ -46,12 +47,13 @@ def spelling_groups(
     groups = forms.join(components, "node", "left").selectExpr(
         "form", "coalesce(component, node) AS component"
     )
-    grouped = values.join(groups, "form")
+    members = materialize(values.join(groups, "form").drop("form"))
     commonest = F.min(F.struct(-F.col("total"), field))[field]
-    mains = grouped.groupBy("component").agg(
-        commonest.alias("main"), F.sum("yes_count").alias("group_yes")
+    mains = members.groupBy("component").agg(
+        commonest.alias("main"), F.sum("yes_count").alias("group_yes"), F.count("*").alias("size")
     )
-    return grouped.join(mains, "component").select(field, "total", "main", "group_yes")
+    labelled = Lookup(mains, ["component"], "size").join(members)
+    return labelled.select(field, "total", "main", "group_yes")
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callyield import bank
-from callyield.functions.literals import small_table
 from callyield.jobs.end_to_end import export_to_report, publish_and_ingest
-from callyield.jobs.report import stacked_logs, stored_logs
+from callyield.jobs.report import describe_tables, stacked_logs, stored_logs
 from callyield.operators.chunking import with_scan_row_id
 from callyield.operators.messages import decode
 from callyield.operators.metrics import Outcome, Rate
@@ -190,17 +189,7 @@ def declare_output_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     store.declare(*outputs.tables)
     store.put_batch(outputs.log(bank.BY_HOUSING), 0, tables.log(spark, data_dir, bank.BY_HOUSING))
     store.declare(*outputs.tables)
-
-    rows = []
-    for table in outputs.tables:
-        n_rows = store.read(table).count()
-        columns = [field for field in store.stored_schema(table) if field.name != BATCH_ID]
-        rows += [
-            (table.name, position, field.name, field.dataType.simpleString(), n_rows)
-            for position, field in enumerate(columns, start=1)
-        ]
-    schema = "table_name string, position int, column_name string, data_type string, n_rows bigint"
-    return small_table(spark, rows, schema)
+    return describe_tables(store, outputs.tables)
 
 
 _RAW_COLUMNS = [

@@ -1,11 +1,14 @@
 """From CSV files and stored records to messages: reading, typing, chunking and publishing."""
 
 import logging
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callyield import bank
+from callyield.concurrency import concurrently
 from callyield.functions.literals import small_table
 from callyield.jobs.load import load_checked, load_summary
 from callyield.jobs.publish import Outbox, publish
@@ -34,15 +37,17 @@ CSV_SCAN_SQL = f"WITH {sql.EXPORT} SELECT {sql.WIRE_COLUMNS} FROM export"
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of both exports, each with the narrowest type that fits all its cells."""
-    rows = []
-    for source in EXPORTS:
+
+    def columns_of(source: str) -> list[tuple]:
         files = restored(tables.archived_lines(spark, data_dir, source))
         header = files.header()
         fields = files.infer_schema(header) if header else []
-        rows += [
+        return [
             (source, position, name, field.dataType.simpleString().partition("(")[0])
             for position, (name, field) in enumerate(zip(header, fields, strict=True), start=1)
         ]
+
+    rows = chain(*concurrently(spark, [partial(columns_of, source) for source in EXPORTS]))
     schema = "source string, position int, column_name string, data_type string"
     return small_table(spark, rows, schema)
 

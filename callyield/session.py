@@ -1,7 +1,13 @@
 """The command line's Spark session, and the library's settings within any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS = "spark.callyield.statePartitions"
+
 # RocksDB keeps the state of streaming aggregates, a row per job title, off the executors' heaps.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +30,23 @@ def open_session(app_name: str) -> SparkSession:
     return spark
 
 
+@contextmanager
+def sized_for_state(spark: SparkSession) -> Iterator[None]:
+    """Give a streaming aggregate that starts in this block at most one state store per core.
+
+    Spark would open one per shuffle partition and commit each after every micro-batch, although
+    that number suits the records and the state has only a row per group. A stream copies its
+    settings when it starts, so the session gets its own back at once.
+    """
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    default = min(int(usual), spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.conf.get(STATE_PARTITIONS, str(default)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings that start with ``prefix``, by the rest of their names."""
     settings = spark.conf.getAll.items()

@@ -1,4 +1,4 @@
-"""Handing stored data to a streaming job in waves, to backfill it in batches of limited size."""
+"""Handing stored data to a streaming job in waves, to replay what the job would have seen."""
 
 from __future__ import annotations
 

@@ -10,8 +10,8 @@ from callyield.operators.messages import decode
 from callyield.operators.metrics import Count, positives
 from callyield.operators.shapes import all_null
 from callyield.operators.topic_audits import MESSAGE_ID
-from callyield.streaming import event_time
 from callyield.streaming.bursts import PublishBursts
+from callyield.streaming.event_time import ClosedHours
 from callyield.streaming.expectations import ActualVersusExpected
 from callyield.streaming.frequent import FrequentSegments
 from callyield.streaming.job import AppendedRows, LiveView
@@ -38,8 +38,7 @@ def top_jobs(messages: DataFrame, location: str) -> LiveView:
 def closed_hours(messages: DataFrame, location: str) -> LiveView:
     """Final counts per hour and channel, after waiting two hours for late messages."""
     records = _outcome_and(messages, "contact")
-    hours = event_time.closed_hours(records, "msg_ts", ["contact"], bank.SUBSCRIBED)
-    return AppendedRows(hours, location)
+    return ClosedHours(records, location, "msg_ts", ["contact"], bank.SUBSCRIBED)
 
 
 def trailing_day_rate(messages: DataFrame, location: str) -> LiveView:

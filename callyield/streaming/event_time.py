@@ -6,12 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callyield.operators.metrics import Outcome, outcome_counts
+from callyield.streaming.job import AppendedRows
 
 
-def closed_hours(
-    records: DataFrame, time: str, by: Sequence[str], outcome: Outcome, wait: str = "2 hours"
-) -> DataFrame:
-    """Counts per UTC hour, emitted once when event time has passed the hour's end by ``wait``."""
-    hour = F.window(time, "1 hour")
-    counts = outcome_counts(records.withWatermark(time, wait), [hour, *by], outcome)
-    return counts.select(F.col("window.start").alias("hour_start"), *by, "total", "yes_count")
+class ClosedHours(AppendedRows):
+    """Counts per UTC hour, appended once when event time has passed the hour's end by ``wait``."""
+
+    uses_state_store = True
+
+    def __init__(
+        self,
+        records: DataFrame,
+        location: str,
+        time: str,
+        by: Sequence[str],
+        outcome: Outcome,
+        wait: str = "2 hours",
+    ):
+        hour = F.window(time, "1 hour")
+        counts = outcome_counts(records.withWatermark(time, wait), [hour, *by], outcome)
+        hour_start = F.col("window.start").alias("hour_start")
+        super().__init__(counts.select(hour_start, *by, "total", "yes_count"), location)

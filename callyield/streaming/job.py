@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from callyield.functions.literals import as_struct, small_table
+from callyield.session import sized_for_state
 from callyield.storage.folders import Folder
 from callyield.storage.scratch import short_lived_scratch
 from callyield.storage.stores import BATCH_ID, ParquetStore, Table
@@ -31,6 +33,8 @@ def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None]) -
 class StreamJob(ABC):
     """A job over ``stream`` that continues from ``checkpoint`` whenever it is started."""
 
+    uses_state_store = False
+
     def __init__(self, stream: DataFrame, checkpoint: str):
         self.spark = stream.sparkSession
         self.stream = stream
@@ -49,7 +53,9 @@ class StreamJob(ABC):
         self._start(availableNow=True).awaitTermination()
 
     def _start(self, **trigger) -> StreamingQuery:
-        return self.writer().trigger(**trigger).start(checkpointLocation=self.checkpoint)
+        writer = self.writer().trigger(**trigger)
+        with sized_for_state(self.spark) if self.uses_state_store else nullcontext():
+            return writer.start(checkpointLocation=self.checkpoint)
 
 
 class LiveView(StreamJob):

@@ -25,6 +25,7 @@ class RunningTotals(FoldedView):
     """Any metric over the whole stream. Spark keeps a row of state per group and emits them all."""
 
     output_mode = "complete"
+    uses_state_store = True
 
     def __init__(self, records: DataFrame, location: str, metric: Metric):
         totals = metric.of(records)
@@ -42,6 +43,7 @@ class Leaderboard(FoldedView):
     """
 
     output_mode = "update"
+    uses_state_store = True
 
     def __init__(self, records: DataFrame, location: str, count: Count, top: int = 5):
         changed = count.of(records)

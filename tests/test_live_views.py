@@ -6,12 +6,14 @@ import pytest
 
 from callyield.bank import BY_JOB
 from callyield.jobs.train import train_message_model
+from callyield.plans.live import STREAM_RUNNING_TOTALS_SQL
+from callyield.session import SHUFFLE_PARTITIONS, STATE_PARTITIONS, STREAM_DEFAULTS
 from callyield.sources import tables
 from callyield.sources.backlog import Backlog
 from callyield.streaming.bank_views import VIEWS
 from callyield.streaming.job import OutputsInUse
 from callyield.streaming.totals import LogTotals
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.crashes import forget_last_commit
 
 
@@ -54,6 +56,17 @@ def test_a_view_refuses_tables_whose_checkpoint_is_gone(spark, awkward_dir, tmp_
         VIEWS["channel-rates"](backlog.stream, str(tmp_path)).catch_up()
 
 
+def test_state_stores_are_sized_apart_from_the_session(spark, awkward_dir, tmp_path, settings):
+    settings({**STREAM_DEFAULTS, STATE_PARTITIONS: 2})
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    backlog = Backlog.of_rows(tables.capture(spark, awkward_dir), waves=2)
+    view = VIEWS["channel-rates"](backlog.stream, str(tmp_path))
+    backlog.feed(view.catch_up)
+    assert_matches_sql(view.result(), STREAM_RUNNING_TOTALS_SQL, awkward_dir)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == usual
+
+
 def test_log_rows_fed_again_after_a_restart_count_once(spark, tmp_path):
     schema, inbox = "batch_id bigint, job string, nb_depots bigint", str(tmp_path / "inbox")
     early = [(7, "clerk", 2), (7, None, 1), (7, None, 1)]

@@ -1,5 +1,8 @@
 """The searches for segments, against versions that look at every record."""
 
+import math
+import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from operator import itemgetter
@@ -97,6 +100,31 @@ def test_odd_combinations_are_flagged_and_rare_values_are_not(spark):
     assert round(flagged.n_expected, 6) == round(301 * 301 / 603, 6)
 
 
+def test_odd_combinations_equal_brute_force(spark):
+    rng, fields, size = random.Random(6), ["b", "a", "c"], 2000
+    rows = [
+        [rng.choices([kind, rng.choice("xyz"), None, str(at)], [92, 5, 2, 1])[0] for _ in fields]
+        for at, kind in enumerate(rng.choices("xyz", [6, 3, 1], k=size))
+    ]
+    held = Counter(trait for row in rows for trait in zip(fields, row, strict=True))
+    common = {trait for trait, n in held.items() if trait[1] and 100 * n >= size}
+    pairs = [list(combinations(zip(fields, row, strict=True), 2)) for row in rows]
+    together = Counter(pair for own in pairs for pair in own if common.issuperset(pair))
+
+    odd = {}
+    for (one, other), n in together.items():
+        by_chance = held[one] * held[other] / size
+        if by_chance >= 5 * n and by_chance - n >= 4 * math.sqrt(by_chance):
+            odd[one, other] = (*one, *other, n, by_chance, math.log(by_chance / n))
+    found = ([odd[pair] for pair in own if pair in odd] for own in pairs)
+    expected = [(at, *max(f, key=itemgetter(-1)), len(f)) for at, f in enumerate(found) if f]
+    assert {row[-1] for row in expected} >= {1, 2}
+
+    numbered = [(at, *row, "no") for at, row in enumerate(rows)]
+    table = spark.createDataFrame(numbered, "id int, b string, a string, c string, deposit string")
+    assert_rows(odd_combinations(table, "id", fields, {}, SUBSCRIBED), expected)
+
+
 def test_unusual_records_are_few_and_their_counts_are_true(spark, sample_dir):
     rows = records(sample_dir)
     flagged = modelling.unusual_records(spark, sample_dir).collect()

@@ -79,11 +79,9 @@ def one_chunk(rows: DataFrame, key: str, chunk_id: int, size: int = CHUNK_SIZE)
     )
     if skipped is None:
         return rows.limit(0)
-    nearby = rows.where(F.col(key).between(low, high))
-    wanted = with_row_id(nearby.select(key), [key]).where(
-        f"row_id >= {first - skipped} AND row_id < {end - skipped}"
-    )
-    return nearby.join(wanted, key, "left_semi").select(rows.columns)
+    nearby = rows.select(key).where(F.col(key).between(low, high))
+    wanted = with_row_id(nearby, [key]).where(f"row_id + {skipped} BETWEEN {first} AND {end - 1}")
+    return rows.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).collect()[0]))
 
 
 def _checked(size: int) -> int:

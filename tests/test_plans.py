@@ -54,6 +54,11 @@ def test_numbering_shuffles_the_rows_once_and_sorts_them_in_ranges(plan_of):
     assert range_totals == ["SinglePartition", "hashpartitioning"]
 
 
+def test_one_chunk_is_fetched_by_a_range_that_reaches_the_scan(plan_of):
+    plan = plan_of("chunk_slice")
+    assert "GreaterThanOrEqual(record_id" in plan and not shuffles(plan)
+
+
 def test_numbering_the_lines_of_files_shuffles_none_of_them(spark, awkward_dir, plan_of):
     export = restored(tables.archived_lines(spark, awkward_dir))
     assert not shuffles(plan_of(export.read_numbered(bank.RECORD)))

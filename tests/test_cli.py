@@ -9,6 +9,7 @@ from callyield.cli import main
 from callyield.plans.live import STREAM_ACTUAL_VS_EXPECTED_SQL
 from callyield.plans.maintenance import DEDUPE_RAW_RECORDS_SQL
 from callyield.sources.topics import KafkaTopic, MessageFolder
+from callyield.storage.database import Database
 from callyield.storage.stores import ParquetStore
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.plain_data import messages, records
@@ -88,6 +89,16 @@ def test_a_drop_folder_is_not_ingested_on_top_of_an_earlier_run(callyield, writt
     assert_rows(written("report"), DASHBOARD)
 
 
+def test_the_six_tables_may_lie_in_a_database(spark, callyield, written, settings):
+    url = Database.embedded(spark).url
+    settings({"spark.callyield.jdbc.pushDownPredicate": "false"})
+    callyield("publish {home}/export {home}/topic")
+    callyield("ingest {home}/topic " + url + " {home}/checkpoint --infer-from {home}/export")
+    callyield("verify", url)
+    callyield("report --output {home}/report", url)
+    assert_rows(written("report"), DASHBOARD)
+
+
 def test_a_kafka_address_and_its_settings_reach_the_connector(
     spark, callyield, settings, monkeypatch, tmp_path
 ):

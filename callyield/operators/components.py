@@ -1,41 +1,38 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callyield.operators.lookup import Lookup
 from callyield.storage.scratch import materialize
 
-# A remainder of this many edges takes under 2 MB, and is cheaper to finish than to shuffle again.
-LOCAL_EDGES = 100_000
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected bigint ``edges`` ``(a, b)``.
 
     In each pass every node merges into its neighbour, or itself, with the lowest random rank.
     That removes a constant share of the nodes whatever the graph's shape, so even long chains
-    take a logarithmic number of passes, each on a smaller graph.
+    take a logarithmic number of passes, each on a smaller graph and with fewer tasks.
     """
-    edges = materialize(edges.where("a != b").select("a", "b").distinct())
-    merges: list[DataFrame] = []
-    while edges.count() > local_edges:
-        merge = Lookup(_lowest_ranked_neighbours(edges, seed=len(merges)), ["node"], "degree")
-        merges.append(merge.table.drop("degree"))
-        edges = materialize(_contracted(edges, merge))
-
-    labels = _union_find(edges.collect())
-    columns = {"node": list(labels), "component": list(labels.values())}
-    components = edges.sparkSession.createDataFrame(
-        pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-    )
-    for merge in reversed(merges):
-        merged = merge.join(components.withColumnRenamed("node", "target"), "target", "left")
-        components = materialize(merged.selectExpr("node", "nvl(component, target) AS component"))
-    return components
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    edges = materialize(_simple(edges))
+    merges: list[Lookup] = []
+    while remaining := edges.count():
+        tasks = max(cores, remaining // EDGES_PER_TASK)
+        targets = _lowest_ranked_neighbours(edges, seed=len(merges))
+        merges.append(Lookup(targets.coalesce(tasks), ["node"], "degree"))
+        edges = materialize(_contracted(edges, merges[-1]).coalesce(tasks))
+    if not merges:
+        return edges.toDF("node", "component")
+
+    members = merges[0].table.selectExpr("node AS member", "target AS node")
+    for merge in merges[1:]:
+        members = merge.join(members, "left").selectExpr("member", "nvl(target, node) AS node")
+        if not merge.is_small:
+            members = materialize(members)
+    return members.toDF("node", "component")
 
 
 def _lowest_ranked_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -51,18 +48,8 @@ def _contracted(edges: DataFrame, merge: Lookup) -> DataFrame:
     for end in ("a", "b"):
         moved = merge.join(edges.withColumnRenamed(end, "node"))
         edges = moved.drop("node", "degree").withColumnRenamed("target", end)
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return _simple(edges)
 
 
-def _union_find(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in edges:
-        parent[root(a)] = root(b)
-    return {node: root(node) for node in parent}
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

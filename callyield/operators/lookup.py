@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from callyield.functions.hashing import hash_is_among, hash_of
+from callyield.functions.names import quoted
 from callyield.storage.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -14,7 +15,7 @@ HOT_KEYS = 1_000
 
 
 class Lookup:
-    """A stored table of numbers and text, with one or a few rows per key, measured for joining.
+    """A stored table with one or a few rows per key, measured for joining.
 
     If it is within ``broadcast_bytes`` it is broadcast whole. Otherwise only its heaviest keys
     by ``weight`` are: their rows stay where they lie, and the shuffle that joins the rest has
@@ -50,6 +51,16 @@ class Lookup:
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """An upper bound on the size of a row in memory."""
-    text = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    return F.octet_length(F.concat_ws("", *text)).cast("bigint") + 16 * (len(table.columns) + 1)
+    """An upper bound on the size in memory of a row of numbers, text, bytes and arrays.
+
+    An array may hold numbers, or structs of numbers and short labels.
+    """
+    size = F.lit(16 * (len(table.columns) + 1)).cast("bigint")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(quoted(field.name)))
+        elif isinstance(field.dataType, ArrayType):
+            element = field.dataType.elementType
+            width = 16 * (len(element) + 1) if isinstance(element, StructType) else 9
+            size += 16 + width * F.zeroifnull(F.array_size(quoted(field.name))).cast("bigint")
+    return size

@@ -8,6 +8,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from callyield.bank import SUBSCRIBED
+from callyield.operators import lookup
 from callyield.operators.components import connected_components
 from callyield.operators.spellings import spelling_groups
 from callyield.plans import segments
@@ -62,12 +63,13 @@ def test_one_edit_is_found_at_every_position_and_two_are_not(spark):
     assert_rows(groups, brute_force_groups(rows))
 
 
-@pytest.mark.parametrize("local_edges", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, local_edges):
+@pytest.mark.parametrize("broadcast_bytes", [4_000, lookup.BROADCAST_BYTES])
+def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     chain = list(pairwise(range(200)))
     star = [(-1, leaf) for leaf in range(1000, 1150)]
     edges = [*chain, *star, (2**63 - 1, -(2**63)), (5000, 5001), (5001, 5000), (5000, 5000)]
-    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), local_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     found = grouped(labels.collect(), "component").values()
     expected = merged({node for edge in edges for node in edge}, edges)
     members = sorted(sorted(row.node for row in rows) for rows in found)

@@ -13,15 +13,17 @@ EPSILON = 1e-9
 LANDING_ATTEMPTS = 64
 
 
-def fly(sizes: Sequence[int], chances: Sequence[float], random: Random) -> list[float]:
-    """Drive all chances but two to 0 or 1, keeping both totals and each unit's expectation.
+def fly(
+    sizes: Sequence[int], chances: Sequence[float], random: Random, leave: int = 2
+) -> list[float]:
+    """Drive all chances but ``leave`` to 0 or 1, keeping both totals and each unit's expectation.
 
     Each step moves three units along the null space of the two constraints until one is decided.
     Taking the two largest and the smallest decides large units early, and leaves small ones over.
     """
     chances = [_snapped(chance) for chance in chances]
     undecided = deque(unit for unit, chance in enumerate(chances) if 0 < chance < 1)
-    while len(undecided) > 2:
+    while len(undecided) > leave:
         trio = first, second, last = undecided.popleft(), undecided.popleft(), undecided.pop()
         a, b, c = sizes[first], sizes[second], sizes[last]
         direction = (b - c, c - a, a - b) if a != c else (1, -1, 0)

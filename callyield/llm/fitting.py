@@ -44,8 +44,10 @@ class BoostedTrees:
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, trees=60, depth=5, rate=0.3):
-        edges = np.quantile(features, np.arange(1, BINS + 1) / BINS, axis=0, method="lower").T
+    def fit(cls, features: np.ndarray, labels: np.ndarray, trees=40, depth=5, rate=0.5):
+        # Bins divide a feature's different values evenly, so that a rare one can be split off.
+        shares = np.arange(BINS) / (BINS - 1)
+        edges = np.array([np.quantile(np.unique(x), shares, method="lower") for x in features.T])
         bins = np.column_stack([np.searchsorted(own, x) for own, x in zip(edges, features.T)])
         edges[:, -1] = np.inf
         shape = (trees, 1 << depth)

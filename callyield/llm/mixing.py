@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil
+from math import ceil, isqrt
 from random import Random
 
 import numpy as np
@@ -86,17 +86,18 @@ def plan_mix(docs: DataFrame, recipe: Recipe, block_docs: int = BLOCK_DOCS) -> D
         }
     )
 
-    pooled = block_docs // 2
+    # This many blocks are pooled, and each leaves as many documents for the landing to work with.
+    pooled = isqrt(block_docs)
     most_blocks = sources.agg(F.max(blocks)).first()[0] or 1
     decided = []
     while most_blocks > 1:
-        flown = materialize(_flown(pending, recipe.seed))
+        flown = materialize(_flown(pending, recipe.seed, pooled))
         decided.append(flown.where("copies = floor(copies)"))
         pending = flown.where("copies != floor(copies)").withColumns(
             {"blocks": F.ceil(F.col("blocks") / pooled), "block": F.floor(F.col("block") / pooled)}
         )
         most_blocks = ceil(most_blocks / pooled)
-    drawn = reduce(DataFrame.union, decided, _flown(pending, recipe.seed))
+    drawn = reduce(DataFrame.union, decided, _flown(pending, recipe.seed, pooled))
     return drawn.selectExpr(*units.columns, "source_size", "target", "bigint(copies) AS copies")
 
 
@@ -129,7 +130,7 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return weighted.select("source", "source_size", "docs", target)
 
 
-def _flown(pending: DataFrame, seed: int) -> DataFrame:
+def _flown(pending: DataFrame, seed: int, leave: int) -> DataFrame:
     """Fly the fractions of ``copies`` in each block, and land where a source has only one."""
 
     def fly(block: pa.Table) -> pa.Table:
@@ -141,7 +142,7 @@ def _flown(pending: DataFrame, seed: int) -> DataFrame:
         if head["blocks"] == 1:
             drawn = cube.draw(*units, random, TOLERANCE * head["target"])
         else:
-            drawn = cube.fly(*units, random)
+            drawn = cube.fly(*units, random, leave)
         return block.set_column(block.column_names.index("copies"), "copies", [certain + drawn])
 
     return pending.groupBy("source", "block").applyInArrow(fly, pending.schema)

@@ -12,7 +12,7 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from callyield.llm.pii_candidates import KINDS, digits_of, mod_97, passes_luhn
+from callyield.llm.pii_candidates import KINDS, base_spans, digits_of, mod_97, passes_luhn
 from callyield.llm.spans import ARROW_SPANS, SPANS
 
 # In a format, # is a digit, % a digit from 2, & a hex digit and ~ a word.
@@ -67,6 +67,8 @@ def _example(random: Random) -> tuple[str, list[tuple]]:
     family = random.choice((TELLING, AMBIGUOUS, None))
     kind = family and random.choice(list(family))
     value = _fill(random.choice(family[kind] if family else HARMLESS), random)
+    if any(base_spans(value)):
+        return _example(random)
     announced = bool(family) and random.random() < 0.45
     if family is TELLING:
         value = _with_check_digits(value, kind)

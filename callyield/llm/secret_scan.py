@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +22,16 @@ from callyield.storage.scratch import materialize
 class Rule:
     """The leftmost matches of ``pattern`` whose ``group`` has at least ``min_length`` characters.
 
-    A match that is too short is dropped, and the search goes on behind it.
+    A match that is too short is dropped, and the search goes on behind it. Texts are first sifted
+    by Arrow's faster RE2 engine. If that cannot run the pattern, give a ``hint``: a pattern that it
+    can run, and that every text with a match holds.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    hint: str = ""
 
     @property
     def version(self) -> int:
@@ -35,9 +39,13 @@ class Rule:
         content = hashlib.sha256(repr(astuple(self)).encode()).digest()
         return int.from_bytes(content[:8], signed=True)
 
-    def find(self, text: str) -> Iterator[tuple[int, int]]:
-        matches = re.finditer(self.pattern, text, re.ASCII)
-        return (match.span() for match in matches if len(match[self.group]) >= self.min_length)
+    def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
+        """The row, start and end of each match."""
+        sifted = pc.match_substring_regex(texts, self.hint or self.pattern)
+        for row in pc.indices_nonzero(sifted).to_pylist():
+            for match in re.finditer(self.pattern, texts[row].as_py(), re.ASCII):
+                if len(match[self.group]) >= self.min_length:
+                    yield row, *match.span()
 
 
 # Assignments to a credential's name, cloud access keys, and long runs of hex digits.
@@ -56,9 +64,10 @@ FORMAT_RULES = (
     Rule(
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+(?:-----END [A-Z ]+-----)?",
+        hint="PRIVATE KEY",
     ),
-    Rule("jwt", r"eyJ(?<![\w-]...)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("url_login", r"://[^\s/:@]++:[^\s/@]{3,}+@"),
+    Rule("jwt", r"eyJ(?<![\w-]...)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", hint="eyJ"),
+    Rule("url_login", r"://[^\s/:@]++:[^\s/@]{3,}+@", hint="://"),
     Rule("bearer", r"Bearer [\w.~+/-]{24,}=*"),
     Rule("api_token", r"gh[opsur]_[A-Za-z0-9]{36,}|xox[abprs]-[\w-]{20,}|sk_live_\w{16,}"),
 )
@@ -135,11 +144,13 @@ class BlobLedger:
 def _scanned(due: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     by_version = {rule.version: rule for rule in rules}
 
-    def findings(text: str, versions: list[int]) -> list[tuple[int, int, int]]:
-        return [(version, *span) for version in versions for span in by_version[version].find(text)]
-
     def scan(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        found = [findings(text.as_py(), own) for text, own in zip(texts, wanted.to_pylist())]
+        found = [[] for _ in range(len(texts))]
+        for version, rule in by_version.items():
+            rows = wanted.value_parent_indices().filter(pc.equal(wanted.flatten(), version))
+            own = texts if len(rows) == len(texts) else texts.take(rows)
+            for at, start, end in rule.find(own):
+                found[rows[at].as_py()].append((version, start, end))
         return pa.array(found, _ARROW_FINDINGS)
 
     found = F.arrow_udf(scan, _FINDINGS)("text", "rules")

@@ -19,13 +19,11 @@ from callyield.storage.scratch import materialize, short_lived_scratch
 THRESHOLD = 0.7
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 5_000
-MAX_SIGHTINGS = 1_000_000
 MAX_HARMLESS = 50_000
 MAX_TERM_LENGTH = 40
 FOLDS = 4
 MIN_TOXIC_DOCS = 2
 MIN_LOG_RATIO = 6.0
-MIN_CREDIT = 0.02
 TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
 # Without examples, one hit makes a sentence toxic, and a page needs several.
 PRIOR_WEIGHTS = np.array([-4.0, 2.0, 2.0])
@@ -101,31 +99,30 @@ def _features(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _lexicons(examples: DataFrame) -> list[Lexicon]:
-    """A lexicon without each fold, and last the one from all examples."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    sightings = examples.select(
-        F.xxhash64("text").alias("example"), "fold", "toxic", F.explode(words).alias("word")
-    ).where(F.length("word") <= MAX_TERM_LENGTH)
+    """A lexicon for each view of the examples: without each fold in turn, and last with all."""
+    views = range(FOLDS + 1)
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    examples = examples.withColumn("words", words)
     tallies = [
-        F.array(*(F.count_if(side & (F.col("fold") != view)) for view in range(FOLDS + 1))).alias(name)
+        F.array(*(F.count_if(side & (F.col("fold") != view)) for view in views)).alias(name)
         for name, side in (("bad", F.col("toxic")), ("good", ~F.col("toxic")))
     ]
     totals = examples.agg(*tallies).first()
+    sightings = examples.select("fold", "toxic", F.explode_outer(F.array_distinct("words")))
+    sightings = sightings.toDF("fold", "toxic", "word").where(F.length("word") <= MAX_TERM_LENGTH)
     counts = materialize(sightings.groupBy("word").agg(*tallies))
 
-    telling = [_is_telling(view, totals.bad[view], totals.good[view]) for view in range(FOLDS + 1)]
-    candidates = materialize(
-        counts.withColumn("views", F.array(*telling))
+    telling = [_is_telling(view, totals.bad[view], totals.good[view]) for view in views]
+    candidates = (
+        counts.select("word", F.col("bad")[FOLDS].alias("docs"), F.array(*telling).alias("views"))
         .where(F.array_contains("views", True))
-        .orderBy(F.desc(F.col("bad")[FOLDS]), "word")
+        .orderBy(F.desc("docs"), "word")
         .limit(MAX_TERMS)
     )
-    in_toxic = sightings.where("toxic").join(F.broadcast(candidates.select("word")), "word")
-    credited = _credited(in_toxic.orderBy("example", "word").limit(MAX_SIGHTINGS).toArrow())
-    rows = [row for row in candidates.collect() if row.word in credited]
-    terms = [frozenset(row.word for row in rows if row.views[view]) for view in range(FOLDS + 1)]
+    rows = _in_varied_company(candidates, examples.where("toxic")).collect()
+    terms = [frozenset(row.word for row in rows if row.views[view]) for view in views]
 
-    alike = _resembling(counts.where(F.col("good")[FOLDS] > 0), credited)
+    alike = _resembling(counts.where(F.col("good")[FOLDS] > 0), frozenset().union(*terms))
     alike = alike.orderBy(F.desc(F.col("good")[FOLDS]), "word").limit(MAX_HARMLESS).collect()
     return [
         Lexicon(own, frozenset(row.word for row in alike if row.good[view] > row.bad[view]) - own)
@@ -142,18 +139,21 @@ def _is_telling(view: int, toxic_docs: int, clean_docs: int) -> Column:
     return (bad >= MIN_TOXIC_DOCS) & (share > (2 + usual) / 3) & (log_ratio >= MIN_LOG_RATIO)
 
 
-def _credited(sightings: pa.Table) -> frozenset[str]:
-    """The words that explain their toxic examples, as opposed to those that only accompany them.
+def _in_varied_company(candidates: DataFrame, examples: DataFrame) -> DataFrame:
+    """The candidates that have many different neighbours for the number of their ``docs``.
 
-    Each example shares one vote among its words, in proportion to the votes that they got before.
-    The rare words of a much-copied toxic text thus lose theirs to its insults.
+    The rare words of a toxic text with many near copies look telling, but always stand between
+    the same two words. There are at most ``MAX_TERMS`` candidates to broadcast.
     """
-    words, word = np.unique(sightings["word"].to_numpy(), return_inverse=True)
-    _, example = np.unique(sightings["example"].to_numpy(), return_inverse=True)
-    votes = seen = np.bincount(word)
-    for _ in range(8):
-        votes = np.bincount(word, votes[word] / np.bincount(example, votes[word])[example])
-    return frozenset(words[votes >= MIN_CREDIT * seen])
+    trios = "arrays_zip(array_prepend(words, ''), words, slice(words, 2, size(words)))"
+    variety = "least(count(DISTINCT before), count(DISTINCT nvl(after, ''))) AS variety"
+    return (
+        examples.selectExpr(f"inline({trios}) AS (before, word, after)")
+        .join(F.broadcast(candidates), "word")
+        .groupBy(candidates.columns)
+        .agg(F.expr(variety))
+        .where("variety * variety >= docs")
+    )
 
 
 def _resembling(counts: DataFrame, terms: frozenset[str]) -> DataFrame:

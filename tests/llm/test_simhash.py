@@ -86,7 +86,7 @@ def test_thresholds_are_the_cheapest_that_satisfy_the_pigeonhole_principle():
 
 
 def test_a_part_in_which_all_codes_agree_is_passed_over(spark):
-    codes = np.random.default_rng(1).integers(0, 2**31, 3_000) << 32
+    codes = np.random.default_rng(1).integers(0, 2**31, 30_000) << 32
     table = spark.createDataFrame(zip(codes.tolist()), "code bigint")
     estimator = hamming.CandidateEstimator.fit(table, len(codes), [range(32), range(32, 64)], 2)
     assert set(map(tuple, hamming.allocate(estimator.costs(codes)).T)) == {(-1, 2)}

@@ -28,6 +28,18 @@ def wilson_floor(positives: Column, total: Column, z: float = 1.96) -> Column:
     return (p + z**2 / (2 * total) - margin) / (1 + z**2 / total)
 
 
+def two_sided_p(z: Column) -> Column:
+    """The chance that a standard normal variable is at least as far from zero as ``z``.
+
+    A power series serves near zero, and Laplace's continued fraction further out.
+    """
+    z, steps = F.abs(z), F.sequence(F.lit(80), F.lit(1))
+    series = F.aggregate(steps, F.lit(1.0), lambda rest, k: 1 + rest * z * z / (2 * k + 1))
+    fraction = F.aggregate(steps, z, lambda rest, k: z + k / rest)
+    twice_density = 2 * F.exp(-z * z / 2) / math.sqrt(math.tau)
+    return F.when(z < 2.5, 1 - twice_density * z * series).otherwise(twice_density / fraction)
+
+
 def signed_log(value: Column) -> Column:
     """``sign(x) * ln(1 + |x|)``: tames heavy tails on both sides of zero."""
     value = value.cast("double")

@@ -1,26 +1,13 @@
-"""Records whose values are each common, yet hardly ever occur together."""
+"""Records whose values are each plausible, yet hardly ever occur together."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callyield.functions.literals import constant, small_table
-from callyield.models.traits import (
-    ONE_PERCENT,
-    Bands,
-    Vocabulary,
-    common_traits,
-    least_count,
-    pair_counts,
-    with_bands,
-)
-from callyield.operators.metrics import Outcome
-
-_ODD_PAIR = (
-    "first int, second int, field_1 string, label_1 string, field_2 string, label_2 string,"
-    " n_together bigint, n_expected double, surprise double"
-)
+from callyield.models.traits import Bands, banded
+from callyield.operators.lookup import Lookup
+from callyield.operators.shapes import field_values
 
 
 def odd_combinations(
@@ -28,47 +15,52 @@ def odd_combinations(
     key: str,
     fields: Sequence[str],
     bands: Bands,
-    outcome: Outcome,
     times_rarer: float = 5.0,
     sigmas: float = 4.0,
 ) -> DataFrame:
-    """The records that hold an odd pair of traits, each with its oddest pair as the explanation.
+    """The records that hold an odd pair of values, each with its oddest pair as the explanation.
 
-    Two traits, each held by 1% of the records, are an odd pair if they meet ``times_rarer``
-    than independence predicts, and fall short by ``sigmas`` standard deviations, so that
-    chance does not explain it. ``surprise`` is the natural logarithm of expected over observed.
+    Two non-null values, however common, are an odd pair if they meet ``times_rarer`` than
+    independence predicts, and fall short by ``sigmas`` standard deviations, so that chance does
+    not explain it. ``surprise`` is the natural logarithm of expected over observed.
     """
-    labelled = with_bands(records, bands)
-    size = records.count()
-    [held] = common_traits(labelled, fields, [(F.lit(True), least_count(size, ONE_PERCENT))])
-    vocabulary = Vocabulary.of(fields, held)
-    traits = vocabulary.traits
+    labelled = records.select(key, *(banded(f, bands).cast("string").alias(f) for f in fields))
+    # A pair is expected no more often than either value occurs, so rarer ones cannot be odd.
+    values = (
+        field_values(labelled, fields)
+        .groupBy("field", "label")
+        .agg(F.count("*").alias("held"))
+        .where(f"label IS NOT NULL AND held >= {sigmas**2}")
+    )
+    values = Lookup(values.withColumn("code", F.xxhash64("field", "label")), ["code"], "held")
 
-    shares = constant([held[trait] / size for trait in traits.values()], "array<double>")
-    expected = F.element_at(shares, F.col("first")) * F.element_at(shares, F.col("second")) * size
+    # A record is repeated once per two of its fields, a number that does not grow with the data.
+    codes = F.array(*(F.xxhash64(F.lit(name), name) for name in fields))
+    pairs = (
+        labelled.select(key, codes.alias("codes"))
+        .selectExpr("*", "posexplode_outer(codes) AS (at, code_1)")
+        .selectExpr(key, "code_1", "explode_outer(slice(codes, at + 2, size(codes))) AS code_2")
+    )
+    odd = pairs.groupBy("code_1", "code_2").agg(F.count("*").alias("n_together"))
+    for side in (1, 2):
+        named = values.join(odd.withColumnRenamed(f"code_{side}", "code"))
+        odd = named.withColumnsRenamed({name: f"{name}_{side}" for name in values.table.columns})
     odd = (
-        pair_counts(vocabulary.patterns(labelled, outcome), fields)
-        .withColumn("expected", expected)
-        .where(f"expected >= {times_rarer} * total")
-        .where(f"expected - total >= {sigmas} * sqrt(expected)")
-        .selectExpr("first", "second", "total", "expected", "ln(expected / total)")
-        .collect()
+        odd.withColumn("n_expected", F.expr(f"double(held_1) * held_2 / {records.count()}"))
+        .where(f"n_expected >= {times_rarer} * n_together")
+        .where(f"n_expected - n_together >= {sigmas} * sqrt(n_expected)")
+        .withColumn("surprise", F.expr("ln(n_expected / n_together)"))
     )
-    explained = [(a, b, *traits[a], *traits[b], *figures) for a, b, *figures in odd]
-    # A field has at most a hundred traits, which bounds the number of pairs.
-    pairs = F.broadcast(small_table(records.sparkSession, explained, _ODD_PAIR))
 
-    hits = (
-        labelled.select(key, F.array(*map(vocabulary.encoded, fields)).alias("codes"))
-        .withColumn("first", F.explode_outer("codes"))
-        .join(pairs, "first")
-        .where("array_contains(codes, second)")
+    explanation = F.struct(
+        "field_1", "label_1", "field_2", "label_2", "n_together", "n_expected", "surprise"
     )
-    explanation = F.struct(*pairs.columns[2:])
     return (
-        hits.groupBy(key)
+        Lookup(odd, ["code_1", "code_2"], "n_together")
+        .join(pairs)
+        .groupBy(key)
         .agg(
-            F.max_by(explanation, F.struct("surprise", "first", "second")).alias("oddest"),
+            F.max_by(explanation, F.struct("surprise", "field_1", "field_2")).alias("oddest"),
             F.count("*").alias("n_odd_pairs"),
         )
         .select(key, "oddest.*", "n_odd_pairs")

@@ -1,21 +1,18 @@
-"""What a campaign asks of a propensity model: effects, honest accuracy, and whom to call how."""
+"""What a campaign asks of a propensity model: effects, honest accuracy, and whom to call."""
 
-from collections.abc import Collection, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callyield.functions.literals import small_table
 from callyield.models.logistic import Cohort, LogisticModel, fit, fit_cohorts, score_under
-from callyield.models.traits import Bands, common_traits, least_count
+from callyield.models.traits import Bands
 from callyield.operators.metrics import Outcome
 from callyield.operators.ordered import Running, with_row_number, with_running
 from callyield.operators.segments import rate_by_decile
 from callyield.storage.scratch import materialize
 
-_OFFERS = "array<struct<score:double,channel:string>>"
-
 
 def odds_ratios(records: DataFrame, fields: Sequence[str], outcome: Outcome) -> DataFrame:
     """The factor by which each common trait changes the odds, and a row for the ``intercept``.
@@ -101,42 +98,3 @@ def call_list(candidates: DataFrame, key: str, model: LogisticModel) -> DataFram
     """``(key, score, call_pos)``, numbered from 1 by falling score and then by key."""
     scored = materialize(candidates.select(key, model.score().alias("score")))
     return with_row_number(scored, [-F.col("score"), key], "call_pos")
-
-
-def best_channel(
-    records: DataFrame,
-    key: str,
-    channel: str,
-    fields: Sequence[str],
-    bands: Bands,
-    outcome: Outcome,
-    unusable: Collection[str] = (),
-    min_share: Fraction = Fraction(1, 20),
-) -> DataFrame:
-    """For each record, the channel under whose own model its chance is highest.
-
-    One model is fitted per channel that reached ``min_share`` of the known outcomes.
-    ``current_score`` is the chance under the channel really used, and ``gain`` what a switch
-    would add; both are null if that channel has no model. The comparison holds ``fields``
-    equal, but cannot correct for anything else that decided who was reached how.
-    """
-    known = records.where(outcome.is_known)
-    least = least_count(known.count(), min_share)
-    [common] = common_traits(known, [channel], [(F.lit(True), least)])
-    channels = [trait.label for trait in common if trait.label not in unusable]
-    cohorts = [Cohort(F.col(channel) == name) for name in channels]
-    others = [name for name in fields if name != channel]
-    models = fit_cohorts(records, others, outcome, cohorts, bands) if channels else []
-
-    def offer(name: str, model: LogisticModel) -> Column:
-        return F.struct(model.score().alias("score"), F.lit(name).alias("channel"))
-
-    offers = F.array(*map(offer, channels, models)).cast(_OFFERS)
-    return records.select(key, channel, offers.alias("offers")).selectExpr(
-        key,
-        channel,
-        f"array_max(offers).channel AS best_{channel}",
-        "array_max(offers.score) AS best_score",
-        f"get(offers.score, int(array_position(offers.channel, {channel})) - 1) AS current_score",
-        "best_score - current_score AS gain",
-    )

@@ -2,37 +2,34 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callyield.operators.lookup import Lookup, row_bytes
 from callyield.operators.shapes import field_values
 from callyield.storage.scratch import materialize
 
-# A cross-table up to this size is adjusted in memory, where a sweep costs no Spark jobs.
-LOCAL_BYTES = 16 * 1024 * 1024
-
 
 def rake(
-    records: DataFrame,
-    population: DataFrame,
-    fields: Sequence[str],
-    sweeps: int = 20,
-    local_bytes: int = LOCAL_BYTES,
+    records: DataFrame, population: DataFrame, fields: Sequence[str], sweeps: int = 20
 ) -> DataFrame:
     """Each combination of ``fields`` in ``records``, with ``n_records`` and its ``weight``.
 
     A sweep scales the weights field by field, until that field's weighted shares equal those
     in ``population``. Rows with a null in any of the fields are left out on both sides, and a
-    value that the population lacks ends with weight 0.
+    value that the population lacks ends with weight 0. The records are counted once; the sweeps
+    shuffle only the combinations, and each ends in a written table.
     """
     fields = list(fields)
     cells = materialize(_cells_with_shares(records, population, fields))
-    size, n_records = cells.agg(F.sum(row_bytes(cells)), F.sum("n_records")).fillna(0).collect()[0]
-    adjust = _adjust_in_memory if size <= local_bytes else _adjust_by_joins
-    return adjust(cells, fields, n_records, sweeps).select(*fields, "n_records", "weight")
+    n_records = cells.agg(F.sum("n_records")).first()[0] or 0
+    cells = cells.withColumn("weight", F.lit(1.0))
+    for _ in range(sweeps):
+        for name in fields:
+            current = F.sum(F.expr("n_records * weight")).over(Window.partitionBy(name))
+            factor = F.try_divide(F.col(f"{name}_share") * n_records, current)
+            cells = cells.withColumn("weight", F.col("weight") * F.coalesce(factor, F.lit(1.0)))
+        cells = materialize(cells)
+    return cells.select(*fields, "n_records", "weight")
 
 
 def _cells_with_shares(records: DataFrame, population: DataFrame, fields: list[str]) -> DataFrame:
@@ -46,31 +43,3 @@ def _cells_with_shares(records: DataFrame, population: DataFrame, fields: list[s
             wanted.select(F.col("label").alias(name), share.alias(f"{name}_share")), name, "left"
         )
     return cells.fillna(0.0, [f"{name}_share" for name in fields])
-
-
-def _adjust_in_memory(
-    cells: DataFrame, fields: list[str], n_records: int, sweeps: int
-) -> DataFrame:
-    table = cells.toArrow()
-    sizes = table["n_records"].to_numpy()
-    groups = {name: np.unique(table[name].to_numpy(), return_inverse=True)[1] for name in fields}
-    weight = np.ones(len(table))
-    for name in fields * sweeps:
-        current = np.bincount(groups[name], sizes * weight)[groups[name]]
-        target = table[f"{name}_share"].to_numpy() * n_records
-        weight *= np.divide(target, current, out=np.ones_like(weight), where=current != 0)
-    return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weight)))
-
-
-def _adjust_by_joins(cells: DataFrame, fields: list[str], n_records: int, sweeps: int) -> DataFrame:
-    cells = cells.withColumn("weight", F.lit(1.0))
-    for _ in range(sweeps):
-        for name in fields:
-            factor = f"try_divide(max({name}_share) * {n_records}, sum(n_records * weight))"
-            factors = cells.groupBy(name).agg(
-                F.expr(f"nvl({factor}, 1D) AS factor"), F.count("*").alias("n_cells")
-            )
-            scaled = Lookup(factors, [name], "n_cells").join(cells)
-            cells = scaled.withColumn("weight", F.expr("weight * factor")).drop("factor", "n_cells")
-        cells = materialize(cells)
-    return cells

@@ -1,10 +1,12 @@
 """Small weighted extracts of a large table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callyield.operators.lookup import Lookup
 
+_PARTIAL_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def stratified_sample(
     records: DataFrame, stratum: str, key: str, size: int = 1000, seed: int = 0
@@ -12,16 +14,17 @@ def stratified_sample(
     """``size`` random records of each stratum, or all it has, with the ``weight`` they stand for.
 
     Those with the lowest hash of the unique ``key`` are drawn, so the draw does not depend on
-    how the table is split. Only the low end of the hashes is shuffled: twice as many as are
-    needed and a hundred more, which falls short with a probability below 1e-40.
+    how the table is split. Each task passes on only its own lowest, so no stratum is a hot key.
+    Spark arranges that by itself up to a ``size`` of 1000; above it, it takes a further shuffle.
     """
+
+    def lowest(tickets: DataFrame, *group: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("_ticket", key))
+        return tickets.withColumn("_place", place).where(F.col("_place") <= size)
+
+    tickets = records.withColumn("_ticket", F.xxhash64(F.lit(seed), key))
+    if size > int(records.sparkSession.conf.get(_PARTIAL_LIMIT)):
+        tickets = lowest(tickets.withColumn("_task", F.spark_partition_id()), stratum, "_task")
     sizes = Lookup(records.groupBy(stratum).agg(F.count("*").alias("_rows")), [stratum], "_rows")
-    tickets = sizes.join(records).withColumn("_ticket", F.xxhash64(F.lit(seed), key))
-    uniform = F.col("_ticket") / 2.0**64 + 0.5
-    place = F.row_number().over(Window.partitionBy(stratum).orderBy("_ticket", key))
-    return (
-        tickets.where(uniform * F.col("_rows") <= 2 * size + 100)
-        .withColumn("_place", place)
-        .where(F.col("_place") <= size)
-        .select(*records.columns, F.expr(f"_rows / least(_rows, {size}) AS weight"))
-    )
+    weight = F.expr(f"_rows / least(_rows, {size}) AS weight")
+    return sizes.join(lowest(tickets, stratum)).select(*records.columns, weight)

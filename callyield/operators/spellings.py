@@ -18,6 +18,7 @@ from callyield.operators.metrics import Outcome, outcome_counts
 from callyield.storage.scratch import materialize
 
 MIN_TYPO_LENGTH = 5
+CHARS_PER_TASK = 2_000_000
 
 # Patterns are hashed block by block, so a long text is not read whole for every position.
 # Blocks grow with the square root of the pattern's length.
@@ -58,10 +59,11 @@ def spelling_groups(
 
 def one_edit_links(forms: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect the nodes of any two distinct forms one edit apart."""
-    cores = forms.sparkSession.sparkContext.defaultParallelism
+    characters = forms.agg(F.sum(F.length("form"))).first()[0] or 0
+    tasks = max(forms.sparkSession.sparkContext.defaultParallelism, characters // CHARS_PER_TASK)
     # The wildcard either replaces a character (skip 1) or stands between two (skip 0).
     blocks = (
-        forms.repartition(cores, "node")
+        forms.repartition(tasks, "node")
         .selectExpr("*", "explode(array(0, 1)) AS skip")
         .selectExpr("*", f"greatest({_MIN_BLOCK}, int(sqrt(length(form) - skip))) AS width")
         .selectExpr("*", "explode(sequence(0, length(form) - skip, width)) AS start")

@@ -9,6 +9,7 @@ from callyield import bank
 from callyield.bank import BANDS, KNOWN_BEFORE_CALL, SEGMENT_FIELDS, SUBSCRIBED
 from callyield.functions.numbers import signed_log
 from callyield.models import logistic, propensity
+from callyield.models.channels import best_channel
 from callyield.models.clusters import cluster_records
 from callyield.models.oddities import odd_combinations
 from callyield.models.raking import rake
@@ -16,6 +17,7 @@ from callyield.models.response import response_curve
 from callyield.models.shrinkage import smoothed_rates
 from callyield.models.targeting import frequent_patterns, target_plan
 from callyield.models.tree import grow_tree
+from callyield.models.trials import trial_effects
 from callyield.operators.messages import decode
 from callyield.operators.shapes import all_null
 from callyield.plans import sql_parts as sql
@@ -27,7 +29,10 @@ logger = logging.getLogger(__name__)
 RAKING_FIELDS = ("marital", "education", "housing")
 
 # Values of the contact field that cannot be recommended.
-NO_REAL_CHANNEL = ("unknown",)
+NO_REAL_CHANNEL = ("unknown", "null", "")
+
+# The lower edges of the bands of a call's seconds. A call of none was never answered.
+DURATION_BANDS = (1, 60, 180, 600)
 
 
 def subscriber_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,15 +110,22 @@ def pending_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_contact_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer, the channel most likely to win a subscription, and what a switch gains."""
     customers = tables.history(spark, data_dir).where(~all_null(bank.STORED_RECORD.names))
-    return propensity.best_channel(
+    return best_channel(
         customers, "record_id", "contact", KNOWN_BEFORE_CALL, BANDS, SUBSCRIBED, NO_REAL_CHANNEL
     )
 
 
 def unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records to review because two of their values, each common, hardly ever go together."""
+    """Records to review: two of their values, each plausible, hardly ever go together."""
     records = bank.without_impossible_numbers(tables.history(spark, data_dir))
-    return odd_combinations(records, "record_id", KNOWN_BEFORE_CALL, BANDS, SUBSCRIBED)
+    bands = {**BANDS, "duration": DURATION_BANDS}
+    return odd_combinations(records, "record_id", bank.STORED_RECORD.names, bands)
+
+
+def channel_trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each channel of the randomised trial does to the rate, overall and per segment."""
+    segments = ("job", "marital", "education", "housing")
+    return trial_effects(tables.trial(spark, data_dir), "contact", "cellular", segments, SUBSCRIBED)
 
 
 def smoothed_job_rates(spark: SparkSession, data_dir: str) -> DataFrame:

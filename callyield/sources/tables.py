@@ -16,6 +16,8 @@ LOG_TABLES = {
     bank.BY_HOUSING: "housing_log",
 }
 
+EXPORTS = ("bank_csv_lines", "deposit_csv_lines")
+
 HISTORY_SCHEMA = StructType([StructField("record_id", LongType()), *bank.STORED_RECORD])
 LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
@@ -29,6 +31,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(table_path(data_dir, "bank_records"))
 
 
+def trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``trial_records``: call records like the history's, but with the channel drawn by lot."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(table_path(data_dir, "trial_records"))
+
+
 def capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """``topic_messages``: a capture of the topic, with the columns that a live topic has."""
     return Capture(spark, table_path(data_dir, "topic_messages")).read()

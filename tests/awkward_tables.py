@@ -108,6 +108,7 @@ def awkward_tables() -> dict[str, pa.Table]:
         "deposit_csv_lines": _lines({3: DEPOSIT_LINES}),
         "events": _events(rng),
         **{name: _log(rng, metric) for metric, name in LOG_TABLES.items()},
+        "trial_records": _history(rng, records),
     }
 
 

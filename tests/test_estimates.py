@@ -117,3 +117,11 @@ def test_closed_hours_count_every_message_that_was_on_time(spark, data_dir):
     for key, (total, won) in counts.items():
         assert len(least.get(key, [])) <= total <= len(most[key])
         assert yes_count(least.get(key, [])) <= won <= yes_count(most[key])
+
+
+@pytest.mark.parametrize("size", [1_000, 1_500])
+def test_a_sample_is_full_even_if_every_key_has_a_high_hash(spark, size):
+    rows = spark.range(100_000).where("xxhash64(0, id) > 7.4e18").selectExpr("id", "id % 2 AS kind")
+    drawn = stratified_sample(rows, "kind", "id", size)
+    assert_rows(drawn.groupBy("kind").count(), [(0, size), (1, size)])
+    assert drawn.groupBy().sum("weight").first()[0] == pytest.approx(rows.count())

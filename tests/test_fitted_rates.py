@@ -38,11 +38,11 @@ def test_raking_equals_brute_force(spark, data_dir):
     assert_rows(modelling.raking_weights(spark, data_dir), expected)
 
 
-def test_raking_a_large_cross_table_by_joins_gives_the_same(spark):
+def test_raking_values_that_only_one_side_has(spark):
     sample = [("a", "x")] * 5 + [("a", "y"), ("b", "x"), ("b", "y"), ("gone", "z"), (None, "x")]
     population = [("a", "y"), ("b", "x"), ("b", "y"), ("new", "z"), ("a", None)]
     tables = (spark.createDataFrame(rows, "p string, q string") for rows in (sample, population))
-    weights = rake(*tables, ["p", "q"], sweeps=2, local_bytes=0)
+    weights = rake(*tables, ["p", "q"], sweeps=2)
     assert_rows(weights, brute_force_raking(sample, population, 2))
 
 

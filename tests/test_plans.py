@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from callyield import bank
 from callyield.operators.messages import decode
+from callyield.operators.sampling import stratified_sample
 from callyield.plans.catalog import QUERIES
 from callyield.sources import tables
 from callyield.sources.line_archive import restored
@@ -72,3 +73,8 @@ def test_filters_on_decoded_fields_do_not_parse_a_message_again(spark, awkward_d
 def test_the_best_segments_are_found_without_a_full_sort(plan_of):
     plan = plan_of("top_segments")
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_a_sample_is_cut_down_before_its_shuffle(spark, awkward_dir, plan_of):
+    plan = plan_of(stratified_sample(tables.history(spark, awkward_dir), "contact", "record_id"))
+    assert re.search(r"WindowGroupLimit .* 1000, Partial", plan.partition("Exchange hash")[2])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from callyield import bank
 from callyield.bank import BANDS, KNOWN_BEFORE_CALL, SEGMENT_FIELDS, SUBSCRIBED
 from callyield.models import logistic, newton, propensity
+from callyield.models.channels import best_channel
 from callyield.plans import live, modelling
 from callyield.sources import tables
 from callyield.streaming.bank_views import BAYES_FIELDS
@@ -223,13 +224,25 @@ def test_best_channel_learns_whom_each_channel_suits(spark):
     ]
     table = spark.createDataFrame(rows, "id bigint, job string, contact string, deposit string")
 
-    advice = propensity.best_channel(table, "id", "contact", ["job"], {}, SUBSCRIBED, {"unknown"})
+    advice = best_channel(table, "id", "contact", ["job"], {}, SUBSCRIBED, {"unknown"})
     student, retired, stranger = advice.where("id < 0").orderBy(F.desc("id")).collect()
     assert (student.best_contact, retired.best_contact) == ("cellular", "telephone")
     assert student.gain == pytest.approx(0.5, abs=0.12)
     assert stranger.best_score is not None and stranger.current_score is None
 
 
+def test_a_small_channel_wins_on_evidence_but_not_on_luck(spark):
+    table = spark.range(20_000).selectExpr(
+        "id",
+        "string(id % 7) AS job",
+        "CASE WHEN id < 3 THEN 'kiosk' WHEN id < 803 THEN 'visit' ELSE 'cellular' END AS contact",
+        "IF(id < 3 OR pmod(hash(id), 10) < IF(contact = 'visit', 4, 1), 'yes', 'no') AS deposit",
+    )
+    for customers, best in ((table, "visit"), (table.where("contact != 'visit'"), "cellular")):
+        advice = best_channel(customers, "id", "contact", ["job"], {}, SUBSCRIBED)
+        assert_rows(advice.select("best_contact").distinct(), [(best,)])
+
+
 def test_every_customer_gets_a_usable_channel(spark, sample_dir):
     advice = modelling.best_contact_channel(spark, sample_dir).collect()
     customers = [r for r in records(sample_dir) if sum(v is not None for v in r.values()) > 1]

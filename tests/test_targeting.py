@@ -7,11 +7,14 @@ from fractions import Fraction
 from itertools import combinations
 from operator import itemgetter
 
+from pyspark.sql import functions as F
+
 from callyield.bank import SEGMENT_FIELDS, SUBSCRIBED
 from callyield.models.oddities import odd_combinations
 from callyield.models.targeting import frequent_patterns, target_plan
 from callyield.models.tree import grow_tree
 from callyield.plans import modelling
+from callyield.sources import tables
 from tests.comparison import assert_rows
 from tests.plain_data import grouped, records, yes_count
 
@@ -95,7 +98,7 @@ def test_odd_combinations_are_flagged_and_rare_values_are_not(spark):
     rows = [(at, *row, "no") for at, row in enumerate([odd, rare_value, missing, *usual])]
     table = spark.createDataFrame(rows, "id bigint, job string, age int, deposit string")
     bands = {"age": (25, 60)}
-    [flagged] = odd_combinations(table, "id", ["job", "age"], bands, SUBSCRIBED).collect()
+    [flagged] = odd_combinations(table, "id", ["job", "age"], bands).collect()
     assert flagged[:6] == (0, "job", "retired", "age", "below 25", 1)
     assert round(flagged.n_expected, 6) == round(301 * 301 / 603, 6)
 
@@ -107,9 +110,9 @@ def test_odd_combinations_equal_brute_force(spark):
         for at, kind in enumerate(rng.choices("xyz", [6, 3, 1], k=size))
     ]
     held = Counter(trait for row in rows for trait in zip(fields, row, strict=True))
-    common = {trait for trait, n in held.items() if trait[1] and 100 * n >= size}
+    filled = {trait for trait in held if trait[1]}
     pairs = [list(combinations(zip(fields, row, strict=True), 2)) for row in rows]
-    together = Counter(pair for own in pairs for pair in own if common.issuperset(pair))
+    together = Counter(pair for own in pairs for pair in own if filled.issuperset(pair))
 
     odd = {}
     for (one, other), n in together.items():
@@ -122,7 +125,7 @@ def test_odd_combinations_equal_brute_force(spark):
 
     numbered = [(at, *row, "no") for at, row in enumerate(rows)]
     table = spark.createDataFrame(numbered, "id int, b string, a string, c string, deposit string")
-    assert_rows(odd_combinations(table, "id", fields, {}, SUBSCRIBED), expected)
+    assert_rows(odd_combinations(table, "id", fields, {}), expected)
 
 
 def test_unusual_records_are_few_and_their_counts_are_true(spark, sample_dir):
@@ -140,3 +143,18 @@ def test_unusual_records_are_few_and_their_counts_are_true(spark, sample_dir):
     explained = [row for row in flagged if (row.label_1, row.label_2) == ("student", "married")]
     counts = {row.n_together for row in explained}
     assert counts == {len(married_students)}
+
+
+def test_a_value_far_below_one_percent_can_be_odd(spark):
+    jobs = "IF(id < 60, 'pilot', 'clerk') AS job", "IF(id < 59 OR id % 2 = 0, 'a', 'b') AS town"
+    flagged = odd_combinations(spark.range(50_000).selectExpr("id", *jobs), "id", ["job", "town"], {})
+    assert [row.id for row in flagged.collect()] == [59]
+
+
+def test_subscriptions_without_a_call_and_days_that_do_not_exist_are_flagged(spark, tables_root):
+    data_dir = str(tables_root / "sf0.1")
+    impossible = "duration = 0 AND deposit = 'yes' OR call_month = 'feb' AND call_day IN (30, 31)"
+    wanted = tables.history(spark, data_dir).where(impossible).collect()
+    assert {row.duration == 0 for row in wanted} == {True, False}
+    flagged = modelling.unusual_records(spark, data_dir).agg(F.collect_set("record_id")).first()[0]
+    assert {row.record_id for row in wanted} <= set(flagged)

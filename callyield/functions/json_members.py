@@ -5,8 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TAG = "s"
+NUMBER_TAG = "n"
+# Spark refuses a number of more than 1000 characters, and one has at most three runs of digits.
+LONGEST_DIGITS = 300
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING_LITERAL = f'"({_IN_STRING})"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_IN_STRING}")*+)({_NUMBER})'
+_SHORT_DIGITS = f"[0-9]{{1,{LONGEST_DIGITS}}}+(?![0-9])"
+_NEXT_LONG_DIGITS = (
+    rf'\G((?:[^"0-9]++|"{_IN_STRING}"|{_SHORT_DIGITS})*+[0-9]{{{LONGEST_DIGITS}}})[0-9]++'
+)
+
+
+def with_short_numbers(text: Column) -> Column:
+    """JSON text with endless runs of digits cut short, so that Spark can read all the rest."""
+    shortened = F.regexp_replace(text, _NEXT_LONG_DIGITS, "$1")
+    return F.when(F.octet_length(text) > 3 * LONGEST_DIGITS, shortened).otherwise(text)
 
 
 def is_json_object(text: Column) -> Column:
@@ -25,7 +41,30 @@ def with_tagged_strings(text: Column) -> Column:
 def tagged_members(text: Column) -> Column:
     """The top-level members of an object as a map of tagged text; null for anything else."""
     options = {"allowSingleQuotes": "false"}
-    return F.from_json(with_tagged_strings(text), "map<string,string>", options)
+    return F.from_json(with_tagged_strings(with_short_numbers(text)), "map<string,string>", options)
+
+
+def members_as_written(text: Column) -> Column:
+    """Like :func:`tagged_members`, but each number keeps its own text, behind :data:`NUMBER_TAG`.
+
+    Spark would pass it through a double, which turns 31.10 into 31.1 and loses digits.
+    """
+    tagged = F.regexp_replace(with_tagged_strings(text), _NEXT_NUMBER, f'$1"{NUMBER_TAG}$2"')
+    return F.from_json(tagged, "map<string,string>", {"allowSingleQuotes": "false"})
+
+
+def written_text(member: Column) -> Column:
+    """The compact JSON text of one of :func:`members_as_written`; null for a string."""
+    untagged = F.regexp_replace(member, f'"{NUMBER_TAG}([^"]*+)"|("){TAG}({_IN_STRING}")', "$1$2$3")
+    number = F.when(member.startswith(NUMBER_TAG), without_tag(member))
+    return number.when(~member.startswith(TAG), untagged)
+
+
+def written_json(member: Column) -> Column:
+    """Like :func:`written_text`, and a string in its quotes."""
+    in_brackets = F.to_json(F.array(without_tag(member)))
+    as_string = F.when(member.startswith(TAG), F.btrim(in_brackets, F.lit("[]")))
+    return as_string.otherwise(written_text(member))
 
 
 def without_tag(tagged: Column) -> Column:

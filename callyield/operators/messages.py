@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from callyield.functions.json_members import (
+    LONGEST_DIGITS,
     TAG,
     accepted_json_types,
     is_json_object,
+    members_as_written,
+    with_short_numbers,
     with_tagged_strings,
+    written_text,
 )
 from callyield.functions.literals import constant
 from callyield.functions.names import quoted
@@ -40,7 +44,8 @@ def decode(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) ->
     """One record per message, read from its text or binary ``value``.
 
     A value that is not one JSON object gives a record of nulls. A field of the wrong type
-    is null on its own, except that a text field takes any value as its JSON text.
+    is null on its own, except that a text field takes any value as its JSON text, with
+    numbers as they were written.
     """
     return _with_record(messages, schema, keep).select(*keep, "_record.*").drop(_FLAWED)
 
@@ -69,7 +74,8 @@ def screen(messages: DataFrame, schema: StructType, outcome: Outcome) -> DataFra
     Only messages whose record leaves a doubt about their types are parsed a second time.
     """
     as_written = StructType([StructField(TAG + name, StringType()) for name in schema.names])
-    second_look = F.when(_types_in_doubt(schema), with_tagged_strings(message_text()))
+    tagged = with_tagged_strings(with_short_numbers(message_text()))
+    second_look = F.when(_types_in_doubt(schema), tagged)
 
     def mistyped(field: StructField) -> str:
         written = f"_written.{quoted(TAG + field.name)}"
@@ -115,9 +121,32 @@ def _with_record(messages: DataFrame, schema: StructType, keep: Sequence[str]) -
     """The ``keep`` columns and ``_record``, which is null unless the value is one JSON object."""
     # The parser salvages fields from some broken objects, so flawed text gets a second look.
     flawed = F.col(f"_record.{_FLAWED}")
-    readable = F.when(flawed.isNull() | is_json_object(flawed), F.col("_record"))
-    parsed = messages.select(*keep, _parsed_once(message_text(), schema).alias("_record"))
-    return parsed.select(*keep, readable.alias("_record"))
+    readable = F.when(flawed.isNull() | is_json_object(flawed), _with_own_numbers(schema))
+    return (
+        messages.select(*keep, message_text().alias("_text"))
+        .withColumn("_record", _parsed_once(with_short_numbers(F.col("_text")), schema))
+        .select(*keep, readable.alias("_record"))
+    )
+
+
+def _with_own_numbers(schema: StructType) -> Column:
+    """``_record``, read a second time if a text field may hold a number that Spark rewrote."""
+    record = F.col("_record")
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    rewritten = rf'\A(?:[\[{{"]|0\z|-?[0-9]++\.|-?[0-9]{{{LONGEST_DIGITS}}})'
+    doubts = (
+        f"contains('-0123456789[{{\"', left({text}, 1)) AND {text} RLIKE r'{rewritten}'"
+        for text in (f"_record.{quoted(name)}" for name in texts)
+    )
+
+    def restored(written: Column) -> Column:
+        own = {name: F.coalesce(written[TAG + name], record[name]) for name in texts}
+        names = [*schema.names, _FLAWED]
+        return F.struct(*(own.get(name, record[name]).alias(name) for name in names))
+
+    members = F.transform_values(members_as_written(F.col("_text")), lambda _, own: written_text(own))
+    second_look = F.transform(F.array(members), restored)[0]
+    return F.when(F.expr(" OR ".join(doubts) or "false"), second_look).otherwise(record)
 
 
 def _parsed_once(text: Column, schema: StructType) -> Column:

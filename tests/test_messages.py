@@ -38,6 +38,15 @@ CASES = [
     (b'{"n":1,"s":-5}', 1, "-5", "wrong_type", "s"),
     (b'{"s":false,"deposit":"YES"}', None, "false", "wrong_type", "s"),
     (b'{"s":[1, {"a": "b"}]}', None, '[1,{"a":"b"}]', "wrong_type", "s"),
+    *(
+        (b'{"x":[1.0,"2"],"s":%s,"n":1}' % text.encode(), 1, text, "wrong_type", "s")
+        for text in (
+            *("12345678.9", "12345678901234567890.123", "1e999", '{"code":31.10}', "-0", "1E2"),
+            *("9" * 1_001, "0." + "1" * 2_000, r'["n1","s",{"\"n":-1.50e+3,"":null},true]'),
+        )
+    ),
+    (b'{"s":"1.50","x":%s,"n":1}' % (b"9" * 1_001), 1, "1.50", None, None),
+    (b'{"s":"%s","n":%s}' % (b"7" * 1_001, b"9" * 1_001), None, "7" * 1_001, "wrong_type", "n"),
     (b'{"n":1,"deposit":"yes "}', 1, None, "bad_outcome", "deposit"),
     *(
         (value, None, None, "unreadable", None)
@@ -134,6 +143,13 @@ def test_only_readable_messages_show_up_as_drift(spark, mutants):
     assert_rows(drift.select(drift.columns[:3]), [(*key, n) for key, n in expected.items()])
 
 
+def test_an_integer_of_any_size_shows_up_as_drift(spark):
+    rows = [(0, 0, 0, '{"n":-%s,"s":%s.5}' % ("9" * 1_001, "9" * 5_000))]
+    messages = spark.createDataFrame(rows, ["msg_partition", "msg_offset", "append_ts", "value"])
+    drift = schema_drift(messages, StructType.fromDDL(SCHEMA))
+    assert_rows(drift.select("field", "json_type"), [("n", "integer"), ("s", "fraction")])
+
+
 def test_messages_are_compact_and_escape_only_what_they_must(spark):
     records = spark.createDataFrame([(1, 'é/"\\\n\x1f\x7f', ""), (None, None, None)], SCHEMA)
     escaped = '{"n":1,"s":"é/\\"\\\\\\n\\u001F\x7f","deposit":""}'

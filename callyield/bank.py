@@ -32,6 +32,9 @@ RECORD = StructType(
     ]
 )
 
+# The fields that hold yes or no.
+FLAGS = ("default", "housing", "loan", "deposit")
+
 # The stored history renames the fields whose wire names are SQL keywords.
 STORED_NAMES = {"default": "in_default", "day": "call_day", "month": "call_month"}
 WIRE_NAMES = {stored: wire for wire, stored in STORED_NAMES.items()}
@@ -109,7 +112,8 @@ def with_wire_names(stored: DataFrame) -> DataFrame:
 def broken_rules() -> dict[str, Column]:
     """The ways in which a stored record can be wrong. Apart from ``empty``, nulls are allowed."""
     month_length = F.try_element_at(constant(MONTH_LENGTHS, "map<string,int>"), F.col("call_month"))
-    bad_flags = (f"{flag} NOT IN ('yes', 'no')" for flag in ("in_default", "housing", "loan"))
+    flags = (STORED_NAMES.get(flag, flag) for flag in FLAGS if flag != SUBSCRIBED.column)
+    bad_flags = (f"{flag} NOT IN ('yes', 'no')" for flag in flags)
     return {
         "empty": all_null(STORED_RECORD.names),
         "bad_outcome": SUBSCRIBED.is_invalid,

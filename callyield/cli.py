@@ -12,20 +12,24 @@ from pyspark.sql.types import StructType
 from callyield import bank
 from callyield.jobs.end_to_end import export_to_report
 from callyield.jobs.load import load_checked, load_summary
-from callyield.jobs.publish import Outbox, publish
+from callyield.jobs.publish import Outbox, publish, publish_unordered
+from callyield.jobs.replay import replay
 from callyield.jobs.report import stored_dashboard
 from callyield.jobs.train import train_message_model
-from callyield.jobs.upkeep import RECENT_BATCHES, compact_logs, rebuild_logs
+from callyield.jobs.upkeep import RAW_FILE_BYTES, RECENT_BATCHES, compact_logs, rebuild_logs
 from callyield.jobs.verify import miscounts
 from callyield.operators.chunking import CHUNK_SIZE
 from callyield.operators.messages import decode
+from callyield.outputs import Outputs
 from callyield.plans.catalog import QUERIES
 from callyield.session import open_session, settings_under
 from callyield.sources.csv_files import CsvFiles
-from callyield.sources.topics import Capture, KafkaTopic, MessageFolder, Topic
+from callyield.sources.topics import Capture, KafkaTopic, MessageFolder, Topic, UnknownRecord
 from callyield.storage.database import Database, DatabaseStore
+from callyield.storage.folders import Folder
 from callyield.storage.scratch import materialize
-from callyield.storage.stores import ParquetStore, Store
+from callyield.storage.stores import BATCH_ID, ParquetStore, Store
+from callyield.storage.versioned import superseded_versions
 from callyield.streaming.bank_views import VIEWS
 from callyield.streaming.ingest import Ingest, StrictIngest
 from callyield.streaming.job import OutputsInUse, StreamJob
@@ -41,9 +45,14 @@ def infer_schema(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def publish_csv(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish every row of CSV files as a JSON message, in chunks."""
+    """Publish every row of CSV files as a JSON message, chunk after chunk."""
     files, topic = _csv(spark, args), _topic(spark, args.topic)
     schema = StructType.fromDDL(args.schema) if args.schema else None
+    if args.unordered:
+        if args.progress or args.chunks_per_shipment:
+            raise ValueError("--unordered sends no chunks, so it cannot keep their progress")
+        publish_unordered(files.read(schema), topic)
+        return
     if args.progress:
         outbox = Outbox(spark, args.progress, topic)
         receipt = outbox.fill(lambda: files.read_numbered(schema), args.chunk_size)
@@ -58,11 +67,8 @@ def publish_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a topic's records, and their counts per micro-batch, to the six tables."""
-    if args.infer_from:
-        record = CsvFiles(spark, args.infer_from, args.separator).infer_schema()
-    else:
-        record = _declared_record(args)
-    messages = _topic(spark, args.topic, args.batch_limit).stream()
+    topic = _topic(spark, args.topic, args.batch_limit)
+    record, messages = _sent_record(spark, args, topic), topic.stream()
     outputs, target = bank.outputs(record), (_store(spark, args), args.checkpoint, args.replace)
     if args.strict:
         _run(StrictIngest(messages, outputs, bank.SUBSCRIBED, *target), args)
@@ -80,7 +86,8 @@ def ingest_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the dashboard's figures from the six tables."""
-    _deliver(_in_reading_order(stored_dashboard(_store(spark, args), bank.outputs())), args)
+    store = _store(spark, args)
+    _deliver(_in_reading_order(stored_dashboard(store, _stored_outputs(store))), args)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,21 +122,39 @@ def declare(spark: SparkSession, args: argparse.Namespace) -> None:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into a typed table, setting aside the lines that do not fit."""
     store = _store(spark, args)
-    written = load_checked(_csv(spark, args), _declared_record(args), store)
+    written = load_checked(_csv(spark, args), _declared_record(args), store, slice_by=args.slice_by)
     _deliver(load_summary(*map(store.read, written), bank.SUBSCRIBED), args)
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recount the raw table, list where the logs disagree with it, and fail if they do."""
-    found = materialize(miscounts(_store(spark, args), bank.outputs()))
+    store = _store(spark, args)
+    found = materialize(miscounts(store, _stored_outputs(store)))
     _deliver(found, args)
     if not found.isEmpty():
         raise SystemExit("callyield: the logs disagree with the raw table")
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold the old batches of the five Parquet logs. Stop the ingest job first."""
-    compact_logs(ParquetStore(spark, args.folder), bank.outputs(), args.recent)
+    """Fold the old batches of the Parquet logs and raw table. Stop the ingest job first."""
+    store = ParquetStore(spark, args.folder)
+    outputs = _stored_outputs(store)
+    compact_logs(store, outputs, args.recent)
+    if args.raw:
+        files = store.compact(outputs.raw, args.file_bytes)
+        print(f"{outputs.raw_name}: {files.files_before:,} files before, {files.files_after:,} after")
+
+
+def replay_rejected(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend quarantined messages and add them to the Parquet tables. Stop the ingest job first."""
+    store = ParquetStore(spark, args.folder)
+    _deliver(replay(store, _stored_outputs(store), bank.FLAGS, bank.SUBSCRIBED), args)
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the old versions below a folder of tables or a view, which are safe to delete."""
+    for path in superseded_versions(Folder(spark, args.folder)):
+        print(path)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,6 +187,10 @@ ARGUMENTS = {
     "--chunk-size": {"type": int, "default": CHUNK_SIZE, "help": "rows per chunk"},
     "--progress": {"metavar": "FOLDER", "help": "keep progress here, so that a restart goes on"},
     "--chunks-per-shipment": {"type": int, "help": "with --progress: chunks sent at a time"},
+    "--unordered": {"action": "store_true", "help": "send from all tasks at once, without chunks"},
+    "--slice-by": {"default": BATCH_ID, "help": "a whole-number field to read a database by"},
+    "--raw": {"action": "store_true", "help": "also rewrite the raw table into large files"},
+    "--file-bytes": {"type": int, "default": RAW_FILE_BYTES, "help": "with --raw: their size"},
     "--batch-limit": {"type": int, "help": "the most files, or Kafka messages, per micro-batch"},
     "--replace": {"action": "store_true", "help": "let a new checkpoint clear earlier outputs"},
     "--strict": {"action": "store_true", "help": "quarantine faulty messages"},
@@ -175,15 +204,13 @@ ARGUMENTS = {
     "--show": {"type": int, "default": 100, "help": "rows to print when there is no --output"},
 }
 _CSV = ("csv", "--separator")
+_CHUNKS = ("--chunk-size", "--progress", "--chunks-per-shipment", "--unordered")
 _PACE = ("--batch-limit", "--follow", "--every")
 _INGEST = ("tables", "checkpoint", "--schema", "--replace", *_PACE)
 _RESULT = ("--output", "--show")
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "run": (run, (*_CSV, "tables", "--chunk-size", *_RESULT)),
-    "publish": (
-        publish_csv,
-        (*_CSV, "topic", "--schema", "--chunk-size", "--progress", "--chunks-per-shipment"),
-    ),
+    "publish": (publish_csv, (*_CSV, "topic", "--schema", *_CHUNKS)),
     "ingest": (ingest, ("topic", *_INGEST, "--infer-from", "--separator", "--strict")),
     "ingest-csv": (ingest_csv, (*_CSV, *_INGEST)),
     "report": (report, ("tables", *_RESULT)),
@@ -191,9 +218,11 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "train": (train, ("history", "model")),
     "infer-schema": (infer_schema, _CSV),
     "declare": (declare, ("tables", "--schema")),
-    "load": (load, (*_CSV, "tables", "--schema", *_RESULT)),
+    "load": (load, (*_CSV, "tables", "--schema", "--slice-by", *_RESULT)),
     "verify": (verify, ("tables", *_RESULT)),
-    "compact": (compact, ("folder", "--recent")),
+    "compact": (compact, ("folder", "--recent", "--raw", "--file-bytes")),
+    "replay": (replay_rejected, ("folder", *_RESULT)),
+    "superseded": (superseded, ("folder",)),
     "backfill": (backfill, ("history", "tables", "--chunk-size")),
     "query": (query, ("name", "data_dir", "--keep", *_RESULT)),
 }
@@ -248,6 +277,21 @@ def _declared_record(args: argparse.Namespace) -> StructType:
     return StructType.fromDDL(args.schema) if args.schema else bank.RECORD
 
 
+def _sent_record(spark: SparkSession, args: argparse.Namespace, topic: Topic) -> StructType:
+    if args.infer_from:
+        return CsvFiles(spark, args.infer_from, args.separator).infer_schema()
+    try:
+        return StructType.fromDDL(args.schema) if args.schema else topic.record()
+    except UnknownRecord as error:
+        raise ValueError(f"{error}; give --schema or --infer-from") from None
+
+
+def _stored_outputs(store: Store) -> Outputs:
+    """The six tables with the field types that they were written with, or else the declared ones."""
+    raw = bank.outputs().raw
+    return bank.outputs(store.table(raw.name).columns if store.exists(raw) else raw.columns)
+
+
 def _topic(spark: SparkSession, address: str, batch_limit: int | None = None) -> Topic:
     if not address.startswith(KAFKA_SCHEME):
         return MessageFolder(spark, address, files_per_batch=batch_limit)

@@ -3,48 +3,46 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from callyield import bank
-from callyield.jobs.publish import publish
+from callyield.jobs.publish import publish, publish_unordered
 from callyield.jobs.report import stored_dashboard
 from callyield.operators.chunking import CHUNK_SIZE
 from callyield.operators.messages import decode
 from callyield.outputs import Outputs
 from callyield.sources.csv_files import CsvFiles
 from callyield.sources.topics import MessageFolder
+from callyield.storage.folders import Folder
 from callyield.storage.scratch import scratch_path
 from callyield.storage.stores import Store
 from callyield.streaming.ingest import Ingest
 
-MICRO_BATCHES = 3
-MIN_MESSAGES_PER_CORE = 10_000
+MAX_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
-def publish_and_ingest(
-    numbered: DataFrame,
-    outputs: Outputs,
-    store: Store,
-    chunk_size: int = CHUNK_SIZE,
-    batches: int = MICRO_BATCHES,
-) -> None:
-    """Send records through a new message folder into ``store``, replacing what it held.
+def new_topic(spark: SparkSession) -> MessageFolder:
+    return MessageFolder(spark, scratch_path(spark, "topic"))
 
-    The stream takes the messages in about ``batches`` micro-batches, from files that are small
-    enough to give every core a share of each.
+
+def ingest_published(topic: MessageFolder, outputs: Outputs, store: Store) -> None:
+    """Take a finished topic into ``store``, replacing what it held.
+
+    A micro-batch holds at most three fifths of the topic and a fixed amount per core, which
+    bounds what a retry has to repeat.
     """
-    spark = numbered.sparkSession
-    home = scratch_path(spark, "run")
-    topic = MessageFolder(spark, f"{home}/topic")
-    per_batch = numbered.count() // batches + 1
-    per_core = max(per_batch // spark.sparkContext.defaultParallelism, MIN_MESSAGES_PER_CORE)
-    topic = replace(topic, messages_per_file=min(per_batch, per_core, topic.messages_per_file))
-    publish(numbered, topic, chunk_size)
+    spark = topic.spark
+    most = MAX_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    per_batch = min(Folder(spark, topic.path).size() * 3 // 5, most)
+    records = decode(replace(topic, bytes_per_batch=per_batch).stream(), outputs.record)
+    Ingest(records, outputs, store, scratch_path(spark, "checkpoint"), replace=True).catch_up()
+
 
-    files = len(topic.read().inputFiles())
-    messages = replace(topic, files_per_batch=-(-files // batches)).stream()
-    records = decode(messages, outputs.record)
-    Ingest(records, outputs, store, f"{home}/checkpoint", replace=True).catch_up()
+def publish_and_ingest(records: DataFrame, outputs: Outputs, store: Store) -> None:
+    """Send records, in any order, through a new message folder into ``store``."""
+    topic = new_topic(records.sparkSession)
+    publish_unordered(records, topic)
+    ingest_published(topic, outputs, store)
 
 
 def export_to_report(
@@ -55,7 +53,8 @@ def export_to_report(
     The field types are inferred once and serve both the sender and the receiver. The fields
     are found by the names in the header, unless ``names`` gives them by position.
     """
-    numbered = export.read_numbered(names=names)
-    outputs = bank.outputs(numbered.drop("row_id").schema)
-    publish_and_ingest(numbered, outputs, store, chunk_size)
+    topic = new_topic(export.spark)
+    publish(export.read_numbered(names=names), topic, chunk_size)
+    outputs = bank.outputs(topic.record())
+    ingest_published(topic, outputs, store)
     return stored_dashboard(store, outputs)

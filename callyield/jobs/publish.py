@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from callyield.operators.chunking import CHUNK_SIZE, with_chunk_id
 from callyield.operators.messages import encode
 from callyield.sources.topics import FOLDER_SCHEMA, Topic
 from callyield.storage.folders import Folder
+from callyield.storage.scratch import scratch_path
 from callyield.storage.versioned import VersionedTable
 
 _NOTE = re.compile(r"(?P<shipment>chunks-(?P<first>\d+)-(?P<end>\d+)-\w+)\.(?P<state>begun|sent)")
@@ -24,18 +26,32 @@ class Receipt:
     chunks: int
 
 
-def chunked_messages(numbered: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """``(chunk_id, key, value)`` for records that carry a dense ``row_id``."""
-    return encode(with_chunk_id(numbered, chunk_size).drop("row_id"), keep=["chunk_id"])
+def chunked_messages(numbered: DataFrame, topic: Topic, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Announce records that carry a dense ``row_id``, and give their messages in the topic."""
+    first = topic.announce(numbered.drop("row_id").schema)
+    messages = with_chunk_id(encode(numbered, keep=["row_id"]), chunk_size)
+    return messages.selectExpr("chunk_id", "key", "value", f"row_id + {first} AS msg_offset")
 
 
 def publish(numbered: DataFrame, topic: Topic, chunk_size: int = CHUNK_SIZE) -> Receipt:
-    """Send all chunks at once, in parallel. Use an :class:`Outbox` for order or for restarts."""
-    messages = chunked_messages(numbered, chunk_size)
-    rows = numbered.count()
-    chunks = -(-rows // chunk_size)
-    topic.send(messages, _new_shipment(0, chunks))
-    return Receipt(rows, chunks)
+    """Send all chunks, so that none stands before an earlier one. An :class:`Outbox` can resume."""
+    spark = numbered.sparkSession
+    if topic.chunks_per_shipment:
+        outbox = Outbox(spark, scratch_path(spark, "outbox"), topic)
+        receipt = outbox.fill(lambda: numbered, chunk_size)
+        outbox.send()
+        return receipt
+    sent = Observation()
+    messages = chunked_messages(numbered, topic, chunk_size)
+    topic.send(messages.observe(sent, F.count("*").alias("rows")), f"all-{uuid.uuid4().hex}")
+    rows = sent.get.get("rows", 0)
+    return Receipt(rows, -(-rows // chunk_size))
+
+
+def publish_unordered(records: DataFrame, topic: Topic) -> None:
+    """Send records from all tasks at once. They need no numbering, and get no chunks or order."""
+    topic.announce(records.schema)
+    topic.send(encode(records), f"all-{uuid.uuid4().hex}")
 
 
 class Outbox:
@@ -48,14 +64,15 @@ class Outbox:
     """
 
     def __init__(self, spark: SparkSession, path: str, topic: Topic):
-        self._messages = VersionedTable(spark, f"{path}/messages", FOLDER_SCHEMA)
+        schema = f"{FOLDER_SCHEMA}, msg_offset bigint"
+        self._messages = VersionedTable(spark, f"{path}/messages", schema)
         self._notes = Folder(spark, f"{path}/progress")
         self._topic = topic
 
     def fill(self, numbered: Callable[[], DataFrame], chunk_size: int = CHUNK_SIZE) -> Receipt:
         """Store the messages to send. ``numbered`` is called only if no earlier run has done so."""
         if self._messages.latest() is None:
-            self._messages.write(chunked_messages(numbered(), chunk_size))
+            self._messages.write(chunked_messages(numbered(), self._topic, chunk_size))
         return _measure(self._messages.read())
 
     def send(self, chunks_per_shipment: int | None = None, stop_at: int | None = None) -> int:
@@ -79,8 +96,9 @@ class Outbox:
 
         chunks = _measure(messages).chunks
         last = chunks if stop_at is None else min(stop_at, chunks)
+        at_once = chunks_per_shipment or self._topic.chunks_per_shipment or last
         while position < last:
-            end = min(last, position + (chunks_per_shipment or last))
+            end = min(last, position + at_once)
             position = ship(_new_shipment(position, end), position, end)
         return position - start
 

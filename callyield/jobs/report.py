@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from callyield import bank
 from callyield.concurrency import concurrently
-from callyield.functions.literals import constant
+from callyield.functions.literals import constant, small_table
 from callyield.operators.metrics import Metric, volume
 from callyield.operators.reports import long_crosstab, ranking, with_share
 from callyield.operators.shapes import stack
 from callyield.outputs import Outputs
 from callyield.storage.stores import BATCH_ID, Store, Table
 
+_COLUMN_SCHEMA = "position int, column_name string, data_type string"
+CENSUS_SCHEMA = f"{_COLUMN_SCHEMA}, n_rows bigint, n_filled bigint, n_distinct bigint"
 REPORT_SCHEMA = (
     "figure string, label string, deposit string, n bigint, ratio double, sort_pos bigint"
 )
@@ -107,3 +109,24 @@ def control_totals(store: Store, outputs: Outputs) -> DataFrame:
         )
     named = (rows.withColumn("table_name", F.lit(name)) for name, rows in totals.items())
     return stack(named, "table_name string, n bigint, n_groups bigint")
+
+
+def column_census(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each column's type and its numbers of rows, values and different values, under ``names``."""
+    cells = rows.toDF(*(f"cell_{at}" for at in range(len(names))))
+    # An instant is compared as a number, because the hour of a clock change reads the same twice.
+    forms = {"timestamp": "unix_micros({})", "double": "{} + 0D"}
+    texts = (f"string({forms.get(kind, '{}').format(cell)})" for cell, kind in cells.dtypes)
+    counts = (
+        cells.selectExpr(f"posexplode(array({', '.join(texts)})) AS (at, value)")
+        .groupBy(F.expr("at + 1 AS position"))
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(value) AS n_filled"),
+            F.expr("count(DISTINCT value) AS n_distinct"),
+        )
+    )
+    kinds = (kind.partition("(")[0] for _, kind in cells.dtypes)
+    declared = zip(range(1, len(names) + 1), names, kinds, strict=True)
+    columns = small_table(rows.sparkSession, declared, _COLUMN_SCHEMA)
+    return columns.join(counts, "position", "left").fillna(0)

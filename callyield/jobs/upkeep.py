@@ -14,6 +14,7 @@ from callyield.storage.scratch import materialize, short_lived_scratch
 from callyield.storage.stores import BATCH_ID, ParquetStore, Store
 
 RECENT_BATCHES = 10
+RAW_FILE_BYTES = 256 * 1024 * 1024
 
 
 def compact_logs(store: ParquetStore, outputs: Outputs, recent: int = RECENT_BATCHES) -> None:
@@ -43,12 +44,13 @@ def rebuild_logs(
 ) -> None:
     """Replace the logs with counts of ``records``, cut into batches along the unique ``key``.
 
-    These batch ids belong to no checkpoint, so no ingest job should add to the rebuilt logs.
+    These batch ids belong to no checkpoint, so the ingest job that owned the logs is shut out.
     """
     used = outputs.counted_fields
     chunked = with_chunk_id(with_row_id(records.select(key, *used), [key]), batch_size)
     with short_lived_scratch(store.spark):
         batched = materialize(chunked.select(F.col("chunk_id").alias(BATCH_ID), *used))
+        store.set_owner(outputs.raw, "backfill")
         writes = [
             partial(store.replace, outputs.log(metric), metric.of(batched, per=[BATCH_ID]))
             for metric in outputs.metrics

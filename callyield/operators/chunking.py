@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callyield.functions.hashing import hash_of
 from callyield.operators.lookup import Lookup
 from callyield.operators.metrics import volume
 from callyield.operators.ordered import key_ranges, with_row_number
@@ -12,7 +13,7 @@ from callyield.storage.scratch import materialize
 
 CHUNK_SIZE = 1000
 
-# Enough to broadcast the row counts of three million input splits.
+# Enough to broadcast the row counts of over two million input splits.
 SPLIT_TABLE_BYTES = 256 * 1024 * 1024
 
 
@@ -29,15 +30,16 @@ def with_scan_row_id(rows: DataFrame, split: Sequence[str] = ()) -> DataFrame:
     splits and put them in order.
     """
     serials = {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    serials["_split"] = hash_of(split) if split else F.lit(0)
     stored = materialize(rows.withColumns(serials))
-    splits = stored.groupBy(*split, "_task").agg(
+    splits = stored.groupBy(*split, "_task", "_split").agg(
         F.count("*").alias("_rows"), F.min("_serial").alias("_first")
     )
     # This window sees one row per split: under a million for 100 TB.
     before = F.sum("_rows").over(Window.orderBy(*split, "_task")) - F.col("_rows")
-    shifts = splits.select("_task", "_first", "_rows", before.alias("_before"))
+    shifts = splits.select("_task", "_split", "_first", "_rows", before.alias("_before"))
     return (
-        Lookup(shifts, ["_task"], "_rows", SPLIT_TABLE_BYTES)
+        Lookup(shifts, ["_task", "_split"], "_rows", SPLIT_TABLE_BYTES)
         .join(stored)
         .where("_serial >= _first AND _serial < _first + _rows")
         .withColumn("row_id", F.expr("_before + _serial - _first"))

@@ -1,15 +1,32 @@
 """The ingest job on each of its sources and stores, and what it leaves in the output tables."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callyield import bank
-from callyield.jobs.end_to_end import export_to_report, publish_and_ingest
-from callyield.jobs.report import describe_tables, stacked_logs, stored_logs
-from callyield.operators.chunking import with_scan_row_id
+from callyield.concurrency import concurrently
+from callyield.functions.literals import small_table
+from callyield.jobs.end_to_end import (
+    export_to_report,
+    ingest_published,
+    new_topic,
+    publish_and_ingest,
+)
+from callyield.jobs.publish import Outbox, publish_unordered
+from callyield.jobs.replay import replay
+from callyield.jobs.report import (
+    CENSUS_SCHEMA,
+    column_census,
+    describe_tables,
+    stacked_logs,
+    stored_logs,
+)
+from callyield.operators.chunking import CHUNK_SIZE
 from callyield.operators.messages import decode
-from callyield.operators.metrics import Outcome, Rate
+from callyield.operators.metrics import Outcome, Rate, outcome_counts
 from callyield.operators.shapes import stack
 from callyield.outputs import Outputs
 from callyield.plans import sql_parts as sql
@@ -84,14 +101,25 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_RESUME_AFTER_STOP_SQL = f"WITH {sql.MESSAGES} SELECT {sql.WIRE_COLUMNS} FROM messages"
 
 
-def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest strictly, and list each rejected message with its fault and how often it came."""
+def _ingest_strictly(spark: SparkSession, data_dir: str) -> StrictIngest:
     backlog, store = Backlog.of_rows(tables.capture(spark, data_dir)), _new_store(spark)
     checkpoint = scratch_path(spark, "checkpoint")
     job = StrictIngest(backlog.stream, bank.outputs(), bank.SUBSCRIBED, store, checkpoint)
     backlog.feed(job.catch_up)
-    rejected = store.read(job.quarantine).groupBy("msg_partition", "msg_offset", "reason", "field")
-    return rejected.agg(F.count("*").alias("deliveries"))
+    return job
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the rejected messages whose meaning is plain, and add each to the six tables once."""
+    job = _ingest_strictly(spark, data_dir)
+    return replay(job.store, job.outputs, bank.FLAGS, bank.SUBSCRIBED)
+
+
+def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest strictly, and list each rejected message with its fault and how often it came."""
+    job = _ingest_strictly(spark, data_dir)
+    faults = job.store.read(job.quarantine).groupBy("msg_partition", "msg_offset", "reason", "field")
+    return faults.agg(F.count("*").alias("deliveries"))
 
 
 INGEST_WITH_QUARANTINE_SQL = f"""
@@ -141,7 +169,7 @@ def wide_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs("deposits", StructType.fromDDL(DEPOSIT_EXPORT_SCHEMA))
     files = restored(tables.archived_lines(spark, data_dir, "deposit_csv_lines"))
     store = _new_store(spark)
-    publish_and_ingest(files.read_numbered(outputs.record), outputs, store)
+    publish_and_ingest(files.read(outputs.record), outputs, store)
     return store.read(outputs.raw).drop(BATCH_ID)
 
 
@@ -159,6 +187,46 @@ WIDE_EXPORT_ROUNDTRIP_SQL = f"""
     FROM ({sql.csv_cells("deposit_csv_lines")}) WHERE NOT is_header"""
 
 
+def ingest_by_published_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that a receiver stores for each export when it is told nothing but the topic."""
+
+    def carried(source: str) -> DataFrame:
+        files = restored(tables.archived_lines(spark, data_dir, source))
+        if not (header := files.header()):
+            return small_table(spark, [], f"source string, {CENSUS_SCHEMA}")
+        topic, store = new_topic(spark), _new_store(spark)
+        publish_unordered(files.read(files.infer_schema(header)), topic)
+        ingest_published(topic, Outputs("received", topic.record()), store)
+        census = column_census(store.read(store.table("received")).drop(BATCH_ID), header)
+        return census.select(F.lit(source).alias("source"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(carried, e) for e in tables.EXPORTS]))
+
+
+def publish_ordered_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per 1000 messages in topic order, as a receiver that joined part-way stored them."""
+    files, topic = restored(tables.archived_lines(spark, data_dir)), new_topic(spark)
+    outbox = Outbox(spark, scratch_path(spark, "outbox"), topic)
+    receipt = outbox.fill(lambda: files.read_numbered(names=bank.RECORD.names))
+
+    records = decode(topic.stream(), topic.record(), keep=["msg_offset"])
+    outputs, store = Outputs("feed", records.schema), _new_store(spark)
+    receiver = Ingest(records, outputs, store, scratch_path(spark, "checkpoint"))
+    for sent in (receipt.chunks // 2, receipt.chunks):
+        outbox.send(stop_at=sent)
+        receiver.catch_up()
+    block = F.expr(f"msg_offset div {CHUNK_SIZE} AS block_no")
+    return outcome_counts(store.read(outputs.raw), [block, "contact"], bank.SUBSCRIBED)
+
+
+PUBLISH_ORDERED_FEED_SQL = f"""
+    WITH {sql.EXPORT}
+    SELECT block_no, contact, {sql.COUNTS} FROM (
+        SELECT *, (row_number() OVER (ORDER BY file_id, line_no) - 1) // 1000 AS block_no
+        FROM export)
+    GROUP BY block_no, contact"""
+
+
 def event_conversion_stream(
     spark: SparkSession, data_dir: str, dimension: str = "user_id", outcome: Outcome = PURCHASED
 ) -> DataFrame:
@@ -166,7 +234,7 @@ def event_conversion_stream(
     events = tables.events(spark, data_dir)
     rate = Rate(f"rate_by_{dimension}", (dimension,), outcome)
     outputs, store = Outputs("events", events.schema, (rate,)), _new_store(spark)
-    publish_and_ingest(with_scan_row_id(events), outputs, store)
+    publish_and_ingest(events, outputs, store)
 
     rates = rate.merge(store.read(outputs.log(rate)))
     groups = store.read(outputs.raw).groupBy(F.col(dimension).alias("seen"))

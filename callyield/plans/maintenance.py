@@ -1,21 +1,26 @@
 """Keeping the raw table and the logs small and right."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callyield import bank
 from callyield.concurrency import concurrently
 from callyield.jobs.report import stacked_logs, stored_logs
-from callyield.jobs.upkeep import compact_logs, rebuild_logs
+from callyield.jobs.upkeep import RAW_FILE_BYTES, compact_logs, rebuild_logs
+from callyield.operators.chunking import with_row_id
 from callyield.operators.record_quality import without_repeats
 from callyield.plans import sql_parts as sql
 from callyield.sources import tables
 from callyield.sources.backlog import Backlog
 from callyield.storage.scratch import materialize, scratch_path
-from callyield.storage.stores import ParquetStore
+from callyield.storage.stores import BATCH_ID, ParquetStore
 from callyield.streaming.totals import LogTotals
 
+logger = logging.getLogger(__name__)
+
 
 def upsert_job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current total per job, merged batch by batch from the job log; retries count once."""
@@ -53,6 +58,32 @@ COMPACT_PARTIAL_LOGS_SQL = f"""
         FROM (SELECT DISTINCT * FROM log_rows) GROUP BY 1, 2, 3, 4)"""
 
 
+def compact_raw_table(
+    spark: SparkSession, data_dir: str, batches: int = 50, file_bytes: int = RAW_FILE_BYTES
+) -> DataFrame:
+    """The history, stored in batches, after a compaction, a retry of the last batch and another."""
+    records = bank.with_wire_names(tables.history(spark, data_dir))
+    table, store = bank.outputs(records.schema).raw, ParquetStore(spark, scratch_path(spark, "raw"))
+    total = max(records.count(), 1)
+    batch_id = F.expr(f"{batches} * row_id div {total}")
+    batched = with_row_id(records, ["record_id"]).withColumn(BATCH_ID, batch_id)
+    store.replace(table, batched, retryable=range(batches))
+
+    latest = batches * (total - 1) // total
+    retried = store.read(table).where(F.col(BATCH_ID) == latest)
+    logger.info("%s", store.compact(table, file_bytes))
+    store.put_batch(table, latest, retried)
+    logger.info("%s", store.compact(table, file_bytes))
+    return store.read(table).select("record_id", BATCH_ID, *bank.RECORD.names)
+
+
+COMPACT_RAW_TABLE_SQL = f"""
+    SELECT record_id,
+        50 * (row_number() OVER (ORDER BY record_id) - 1) // count(*) OVER () AS batch_id,
+        {sql.STORED_AS_WIRE}
+    FROM bank_records"""
+
+
 def rebuild_logs_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five logs backfilled from the stored records, one batch per 1000 of them."""
     outputs, store = bank.outputs(), ParquetStore(spark, scratch_path(spark, "logs"))

@@ -24,8 +24,6 @@ from callyield.storage.stores import ParquetStore
 
 logger = logging.getLogger(__name__)
 
-EXPORTS = ("bank_csv_lines", "deposit_csv_lines")
-
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export as typed records. Damaged lines stay, with nulls for what does not fit."""
@@ -47,7 +45,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
             for position, (name, field) in enumerate(zip(header, fields, strict=True), start=1)
         ]
 
-    rows = chain(*concurrently(spark, [partial(columns_of, source) for source in EXPORTS]))
+    rows = chain(*concurrently(spark, [partial(columns_of, name) for name in tables.EXPORTS]))
     schema = "source string, position int, column_name string, data_type string"
     return small_table(spark, rows, schema)
 
@@ -84,7 +82,7 @@ INFER_CSV_SCHEMA_SQL = " UNION ALL ".join(
         SELECT unnest(cells) AS column_name, generate_subscripts(cells, 1) AS position
         FROM ({sql.csv_cells(table)} ORDER BY file_id, line_no LIMIT 1))
     LEFT JOIN ({_inferred_types_sql(table)}) USING (position)"""
-    for table in EXPORTS
+    for table in tables.EXPORTS
 )
 
 

@@ -9,8 +9,12 @@ ANY_AGE = "36500d"
 
 
 def watching(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataStreamReader:
     """A reader that takes every file below a folder exactly once, however old the file is."""
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    return reader.options(**{name: limit for name, limit in limits.items() if limit})

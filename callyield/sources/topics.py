@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from callyield.sources.file_stream import watching
 from callyield.storage.folders import Folder
@@ -17,10 +18,27 @@ CAPTURE_SCHEMA = (
 )
 
 _PAYLOAD_NAMES = {"msg_key": "key", "msg_value": "value"}
+_RECORD_NOTE = "_record.ddl"
+
+
+class UnknownRecord(ValueError):
+    """The topic does not say which fields its messages have, and a guess could lose values."""
 
 
 class Topic(Protocol):
-    """Takes ``(chunk_id, key, value)`` rows and gives back a stream with ``key`` and ``value``."""
+    """Takes ``(chunk_id, key, value)`` rows and gives back a stream with ``key`` and ``value``.
+
+    Messages that also have a ``msg_offset`` stand in the topic in that order, if each shipment
+    holds at most ``chunks_per_shipment`` chunks and is sent after the one before it.
+    """
+
+    chunks_per_shipment: int | None
+
+    def announce(self, record: StructType) -> int:
+        """Say which fields the coming messages have, and learn the offset of the first."""
+
+    def record(self) -> StructType:
+        """The fields that were announced. Raises :class:`UnknownRecord` if they are not kept."""
 
     def send(self, messages: DataFrame, shipment: str) -> None:
         """Publish the messages as one Spark job. ``shipment`` is the same when it is retried."""
@@ -31,24 +49,38 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class MessageFolder:
-    """Parquet files of messages, one folder per shipment.
+    """A topic of one partition, for one sender at a time: Parquet files, a folder per shipment.
 
-    A shipment is written out of sight and then renamed into place. It therefore appears
-    whole and exactly once, on file systems whose renames are atomic.
+    A shipment is written out of sight, by any number of tasks, and then renamed into place. It
+    therefore appears whole and exactly once, on file systems whose renames are atomic.
     """
 
     spark: SparkSession
     path: str
     messages_per_file: int = 1_000_000
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
+    chunks_per_shipment: int | None = None
+
+    def announce(self, record: StructType) -> int:
+        topic, fields = Folder(self.spark, self.path), record.toNullable().toDDL()
+        earlier = self.read().count() if topic.names() else 0
+        if earlier and (stored := topic.note(_RECORD_NOTE)) != fields:
+            raise ValueError(f"{self.path} holds messages with other fields: {stored or 'unknown'}")
+        topic.write_note(_RECORD_NOTE, fields)
+        return earlier
+
+    def record(self) -> StructType:
+        if not (fields := Folder(self.spark, self.path).note(_RECORD_NOTE)):
+            raise UnknownRecord(f"no sender has stored a schema in {self.path}")
+        return StructType.fromDDL(fields)
 
     def send(self, messages: DataFrame, shipment: str) -> None:
         topic = Folder(self.spark, self.path)
         if (topic / shipment).exists():
             return
         hidden = topic / f"_sending-{uuid.uuid4().hex}"
-        writer = messages.select("chunk_id", "key", "value").write
-        writer.option("maxRecordsPerFile", self.messages_per_file).parquet(hidden.path)
+        messages.write.option("maxRecordsPerFile", self.messages_per_file).parquet(hidden.path)
         hidden.move_to(topic / shipment)
 
     def read(self) -> DataFrame:
@@ -58,7 +90,9 @@ class MessageFolder:
 
     def stream(self) -> DataFrame:
         Folder(self.spark, self.path).create()
-        return watching(self.spark, FOLDER_SCHEMA, self.files_per_batch).parquet(self.path)
+        limits = self.files_per_batch, self.bytes_per_batch
+        reader = watching(self.spark, "msg_offset bigint, key string, value string", *limits)
+        return reader.parquet(self.path).selectExpr("0L AS msg_partition", "*")
 
 
 @dataclass(frozen=True)
@@ -89,6 +123,9 @@ class KafkaTopic:
     again. Reading passes over offsets that the broker no longer has, unless
     ``fail_on_data_loss`` is set. ``options`` go to the connector unchanged, for instance
     ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
+
+    Kafka keeps the order only of what one producer sends to one partition. So ordered messages
+    leave in shipments of bounded size, each through a single task.
     """
 
     spark: SparkSession
@@ -96,8 +133,17 @@ class KafkaTopic:
     name: str
     fail_on_data_loss: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
+    chunks_per_shipment: int = 1_000
+
+    def announce(self, record: StructType) -> int:
+        return 0
+
+    def record(self) -> StructType:
+        raise UnknownRecord(f"Kafka stores no schema with {self.name}")
 
     def send(self, messages: DataFrame, shipment: str) -> None:
+        if "msg_offset" in messages.columns:
+            messages = messages.repartition(1).sortWithinPartitions("msg_offset")
         messages.select("key", "value").write.format("kafka").options(**self.write_options).save()
 
     def stream(self) -> DataFrame:

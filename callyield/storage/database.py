@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from itertools import pairwise
+from math import ceil
 from typing import Any
 from urllib.parse import urlparse
 
@@ -18,6 +20,7 @@ from callyield.storage.stores import BATCH_ID, Store, Table
 SETTINGS_PREFIX = "spark.callyield.jdbc."
 CONNECTIONS = 8
 WRITE_ATTEMPTS = 3
+OWNERS = "callyield_owners"
 DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
 
 
@@ -74,20 +77,21 @@ class Database:
         rows.write.jdbc(self.url, _identifier(table), mode, options)
 
     def read(self, table: str, slice_by: str | None = None) -> DataFrame:
-        """Read a table, in parallel ranges of the whole-number column ``slice_by`` if given."""
+        """Read a table, in parallel ranges of the whole-number column ``slice_by`` if given.
+
+        The ranges hold similar numbers of rows, however sparse the column's values are.
+        """
         name = _identifier(table)
-        slices = {}
-        if slice_by is not None:
-            column = _identifier(slice_by)
-            low, high = self.first_row(f"SELECT MIN({column}), MAX({column}) FROM {name}")
-            if low != high:
-                slices = {
-                    "column": slice_by,
-                    "lowerBound": low,
-                    "upperBound": min(high + 1, 2**63 - 1),
-                    "numPartitions": min(self.readers, high - low + 1),
-                }
-        return self.spark.read.jdbc(self.url, name, properties=self.options, **slices)
+        cuts = [] if slice_by is None else self._balanced_cuts(name, _identifier(slice_by))
+        if not cuts:
+            return self.spark.read.jdbc(self.url, name, properties=self.options)
+        column = _identifier(slice_by)
+        slices = [
+            f"{column} < {cuts[0]} OR {column} IS NULL",
+            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
+            f"{column} >= {cuts[-1]}",
+        ]
+        return self.spark.read.jdbc(self.url, name, predicates=slices, properties=self.options)
 
     def exists(self, table: str) -> bool:
         with self._connection() as connection:
@@ -102,12 +106,21 @@ class Database:
         with self._connection() as connection, closing(connection.createStatement()) as statement:
             statement.executeUpdate(sql)
 
-    def first_row(self, sql: str) -> tuple:
+    def rows(self, sql: str) -> list[tuple]:
+        """The result of a query that gives a few rows."""
         with self._connection() as connection, closing(connection.createStatement()) as statement:
             result = statement.executeQuery(sql)
-            result.next()
-            width = result.getMetaData().getColumnCount()
-            return tuple(result.getObject(position + 1) for position in range(width))
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            return [tuple(map(result.getObject, columns)) for _ in iter(result.next, False)]
+
+    def _balanced_cuts(self, name: str, column: str) -> list[int]:
+        """The values at which slices begin, but for the first. The database sorts just the column."""
+        [(total,)] = self.rows(f"SELECT COUNT({column}) FROM {name}")
+        in_order = f"SELECT {column} AS v FROM {name} WHERE {column} IS NOT NULL ORDER BY {column}"
+        numbered = f"SELECT v, ROW_NUMBER() OVER () AS n FROM ({in_order}) sorted"
+        per_slice = max(1, ceil(total / self.readers))
+        starts = self.rows(f"SELECT v FROM ({numbered}) numbered WHERE MOD(n - 1, {per_slice}) = 0")
+        return sorted({value for (value,) in starts})[1:]
 
     @contextmanager
     def _connection(self) -> Iterator[Any]:
@@ -137,7 +150,7 @@ class DatabaseStore(Store):
     def read(self, table: Table) -> DataFrame:
         if not self.exists(table):
             raise FileNotFoundError(f"there is no table {table.name} in the database")
-        return self.database.read(table.name, slice_by=BATCH_ID)
+        return self.database.read(table.name, table.slice_by)
 
     def put_batch(self, table: Table, batch_id: int, rows: DataFrame) -> DataFrame:
         """Stage the batch in scratch space, delete it in the database, append it and count it.
@@ -151,7 +164,7 @@ class DatabaseStore(Store):
         for _ in range(WRITE_ATTEMPTS):
             self.database.execute(f"DELETE {batch}")
             self.database.write(staged, table.name, "append")
-            if self.database.first_row(f"SELECT COUNT(*) {batch}") == (expected,):
+            if self.database.rows(f"SELECT COUNT(*) {batch}") == [(expected,)]:
                 return staged
         raise RuntimeError(f"{table.name}: batch {batch_id} does not hold its {expected} rows")
 
@@ -159,6 +172,22 @@ class DatabaseStore(Store):
         self.clear(table)
         self.database.write(table.conform(rows), table.name, "append")
 
+    def owner(self, table: Table) -> str | None:
+        if not self.database.exists(OWNERS):
+            return None
+        own = f"SELECT run_id FROM {_identifier(OWNERS)} WHERE table_name = {_text(table.name)}"
+        return next((run_id for (run_id,) in self.database.rows(own)), None)
+
+    def set_owner(self, table: Table, run_id: str) -> None:
+        owners, name, run = _identifier(OWNERS), _text(table.name), _text(run_id)
+        if not self.database.exists(OWNERS):
+            columns = "table_name VARCHAR(255) PRIMARY KEY, run_id VARCHAR(255) NOT NULL"
+            self.database.execute(f"CREATE TABLE {owners} ({columns})")
+        if self.owner(table) is None:
+            self.database.execute(f"INSERT INTO {owners} VALUES ({name}, {run})")
+        else:
+            self.database.execute(f"UPDATE {owners} SET run_id = {run} WHERE table_name = {name}")
+
     def clear(self, *tables: Table) -> None:
         """Truncate, keeping indexes and grants, or create anew where the columns differ.
 
@@ -175,3 +204,7 @@ class DatabaseStore(Store):
 
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +28,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the direct children; none if the folder is absent."""
         if not self.exists():
@@ -39,6 +45,33 @@ class Folder:
         """Leave an empty file, whose presence records that a step has been taken."""
         self._fs.create((self / name)._path, True).close()
 
+    def note(self, name: str) -> str | None:
+        """The text of a small file in the folder, if it is there."""
+        file = self / name
+        if not file.exists():
+            return None
+        with closing(self._fs.open(file._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Put a small file in place by renaming it, so that nobody reads half of it."""
+        draft = self / f"_{name}-{uuid.uuid4().hex}"
+        with closing(self._fs.create(draft._path)) as stream:
+            stream.write(text.encode())
+        # Only some file systems rename over a file that exists; the others get it rewritten.
+        if not self._fs.rename(draft._path, (self / name)._path):
+            self._fs.delete(draft._path, False)
+            with closing(self._fs.create((self / name)._path, True)) as stream:
+                stream.write(text.encode())
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def count(self, pattern: str) -> int:
+        """How many paths below the folder match a glob pattern."""
+        return len(self._fs.globStatus((self / pattern)._path) or ())
+
     def move_to(self, target: Folder) -> None:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")

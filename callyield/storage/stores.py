@@ -1,6 +1,5 @@
 """Named, typed output tables that take their rows one micro-batch at a time."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,15 +17,20 @@ from callyield.storage.versioned import VersionedTable
 
 BATCH_ID = "batch_id"
 
-_LOAD_NAME = re.compile(r"load=(\d+)")
+_FOLDED = "folded"
+_OWNER = "owner"
 
 
 @dataclass(frozen=True)
 class Table:
-    """An output table: its own columns, stored behind the id of the batch that wrote the row."""
+    """An output table: its own columns, stored behind the id of the batch that wrote the row.
+
+    A database reads it in parallel ranges of the whole-number column ``slice_by``.
+    """
 
     name: str
     columns: StructType
+    slice_by: str = BATCH_ID
 
     def __post_init__(self):
         if BATCH_ID in map(str.lower, self.columns.names):
@@ -42,6 +46,14 @@ class Table:
         return rows.select(stamp.cast("bigint").alias(BATCH_ID), *map(quoted, self.columns.names))
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """How many data files a table had and has."""
+
+    files_before: int
+    files_after: int
+
+
 class Store(ABC):
     """A place for output tables."""
 
@@ -70,6 +82,19 @@ class Store(ABC):
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which carry their own batch ids, the whole content of the table."""
 
+    @abstractmethod
+    def owner(self, table: Table) -> str | None:
+        """The run that alone may add batches to the table and to its logs, if one was named."""
+
+    @abstractmethod
+    def set_owner(self, table: Table, run_id: str) -> None:
+        """Name that run, and so shut out the one before it."""
+
+    def table(self, name: str) -> Table:
+        """An existing table, with the columns that it is stored with."""
+        stored = self.stored_schema(Table(name, StructType()))
+        return Table(name, StructType([field for field in stored if field.name != BATCH_ID]))
+
     def has_rows(self, table: Table) -> bool:
         return self.exists(table) and not self.read(table).isEmpty()
 
@@ -107,14 +132,11 @@ class ParquetStore(Store):
         return reader.parquet(self._current(table), recursiveFileLookup=True)
 
     def batches_before(self, table: Table, end: int) -> DataFrame:
-        """The batches put under ids below ``end``, safe to read while later ones are rewritten."""
-        if not self.exists(table):
+        """The batches from 0 to before ``end``, safe to read while later ones are rewritten."""
+        if not end:
             return self._no_rows(table)
-        folder = Folder(self.spark, self._current(table))
-        loads = filter(None, map(_LOAD_NAME.fullmatch, folder.names()))
-        paths = [f"{folder.path}/{load[0]}" for load in loads if int(load[1]) < end]
-        reader = self.spark.read.schema(table.schema)
-        return reader.parquet(*paths) if paths else self._no_rows(table)
+        loads = f"{self._current(table)}/load={_numbers_below(end)}"
+        return self.spark.read.schema(table.schema).parquet(loads)
 
     def put_batch(self, table: Table, batch_id: int, rows: DataFrame) -> DataFrame:
         path = f"{self._current(table)}/load={batch_id}"
@@ -128,9 +150,38 @@ class ParquetStore(Store):
             self._versions(table).write(rows)
             return
         batch_id = F.col(BATCH_ID)
-        load = F.when(batch_id.isin(*retryable), batch_id.cast("string")).otherwise("folded")
+        load = F.when(batch_id.isin(*retryable), batch_id.cast("string")).otherwise(_FOLDED)
         self._versions(table).write(rows.withColumn("load", load), partition_by=["load"])
 
+    def compact(self, table: Table, file_bytes: int) -> Compaction:
+        """Rewrite all batches but the latest into files of about ``file_bytes``.
+
+        No row or batch id changes, and the latest batch can still be retried. Nothing is
+        rewritten if no batch has come since the last compaction.
+        """
+        if file_bytes < 1:
+            raise ValueError("a file holds at least one byte")
+        folder, rows = Folder(self.spark, self._current(table)), self.read(table)
+        before = self._file_count(table)
+        latest = rows.agg(F.max(BATCH_ID)).first()[0]
+        apart = ~F.col("_metadata.file_path").contains(f"/load={_FOLDED}/")
+        older = rows.where(F.col(BATCH_ID) < latest)
+        if older.where(apart).isEmpty():
+            return Compaction(before, before)
+        files = (folder.size() - (folder / f"load={latest}").size()) // file_bytes + 1
+        merged = older.coalesce if files <= older.rdd.getNumPartitions() else older.repartition
+        self.replace(table, merged(files).union(rows.where(F.col(BATCH_ID) == latest)), [latest])
+        return Compaction(before, self._file_count(table))
+
+    def owner(self, table: Table) -> str | None:
+        return Folder(self.spark, f"{self.root}/{table.name}").note(_OWNER)
+
+    def set_owner(self, table: Table, run_id: str) -> None:
+        Folder(self.spark, f"{self.root}/{table.name}").write_note(_OWNER, run_id)
+
+    def _file_count(self, table: Table) -> int:
+        return Folder(self.spark, self._current(table)).count("{*.parquet,load=*/*.parquet}")
+
     def _versions(self, table: Table) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{table.name}", table.schema)
 
@@ -140,3 +191,15 @@ class ParquetStore(Store):
         if latest is None:
             raise FileNotFoundError(f"there is no table {table.name} under {self.root}")
         return versions.path_of(latest)
+
+
+def _numbers_below(end: int) -> str:
+    """A glob pattern for the whole numbers below ``end``, which stays short however many they are."""
+    digits = str(end)
+    shorter = ["[0-9]" * length for length in range(1, len(digits))]
+    as_long = [
+        f"{digits[:at]}[0-{int(digit) - 1}]" + "[0-9]" * (len(digits) - at - 1)
+        for at, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return "{" + ",".join(shorter + as_long) + "}"

@@ -2,7 +2,7 @@
 
 import re
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 from callyield.functions.literals import small_table
 from callyield.storage.folders import Folder, OwnFolder
 
+RETENTION = "spark.callyield.versionsKept"
 VERSIONS_KEPT = 5
 
 _VERSION_NAME = re.compile(r"v(\d+)")
+_ANY_VERSION_NAME = re.compile(r"(v|batch=)(\d+)")
 
 
 class VersionedTable:
@@ -20,7 +22,8 @@ class VersionedTable:
 
     A streaming job numbers versions by micro-batch and derives each from the one before,
     so a retried batch cannot be counted twice. Of the versions that this object writes it
-    keeps the last few. It leaves those of earlier runs alone.
+    keeps the last few, which ``spark.callyield.versionsKept`` can raise for slow readers. It
+    leaves those of earlier runs alone; :func:`superseded_versions` lists them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -68,5 +71,23 @@ class VersionedTable:
             self._written.append(OwnFolder(self.spark, path))
         writer = rows.write.mode("overwrite").partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        while len(self._written) > VERSIONS_KEPT:
+        kept = max(2, int(self.spark.conf.get(RETENTION, str(VERSIONS_KEPT))))
+        while len(self._written) > kept:
             self._written.popleft().remove()
+
+
+def superseded_versions(folder: Folder) -> Iterator[str]:
+    """The versions of the tables below ``folder`` that no job will read again.
+
+    That is all but the last two complete ones, since a retried batch starts from the one before.
+    """
+    names = folder.names()
+    versions = sorted(filter(None, map(_ANY_VERSION_NAME.fullmatch, names)), key=lambda v: int(v[2]))
+    if not versions:
+        for name in names:
+            if name != "checkpoint" and (folder / name).is_folder():
+                yield from superseded_versions(folder / name)
+        return
+    complete = [own for own in versions if own[1] != "v" or (folder / f"{own[0]}/_SUCCESS").exists()]
+    needed = versions.index(complete[-2]) if len(complete) > 1 else 0
+    yield from (f"{folder.path}/{version[0]}" for version in versions[:needed])

@@ -46,6 +46,10 @@ class PublishBursts(Detector):
         bursts = materialize(_joined(numbered, F.col("burst")).withColumn("is_last", is_last))
         return bursts.where("NOT is_last"), bursts.where("is_last").drop("is_last")
 
+    def too_late(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+        last_bursts = state.select("msg_partition", F.col("first_ts").alias("open_since"))
+        return batch.join(last_bursts, "msg_partition").where("first_ts < open_since")
+
     def result(self) -> DataFrame:
         """All finished bursts, and the last one of each partition as it stands."""
         findings, state = self.snapshot()

@@ -17,7 +17,11 @@ from callyield.storage.versioned import VersionedTable
 
 
 class OutputsInUse(RuntimeError):
-    """A new checkpoint met rows of an earlier run, which it would count on top of."""
+    """A checkpoint met the rows of another run, which it would count on top of or overwrite."""
+
+
+class OutOfOrder(RuntimeError):
+    """A micro-batch goes back in time, to where a view has already drawn its conclusions."""
 
 
 def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -119,7 +123,8 @@ class Detector(LiveView):
     """Appends findings that depend on earlier batches, which it remembers in a stored table.
 
     Unlike per-key state, which hands all rows of a key to one task, the table is combined with
-    each batch by ordinary aggregates, so one busy key is shared among many tasks.
+    each batch by ordinary aggregates, so one busy key is shared among many tasks. Batches must
+    follow each other in time; one that does not stops the job with :class:`OutOfOrder`.
     """
 
     def __init__(
@@ -134,12 +139,22 @@ class Detector(LiveView):
     def step(self, state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """What ``batch`` reveals, and the state after it."""
 
+    @abstractmethod
+    def too_late(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+        """Some rows if part of ``batch`` should have come before what ``state`` sums up."""
+
     def writer(self) -> DataStreamWriter:
         self.store.declare(self.findings)
         return for_each_batch(self.stream, self.write_batch)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        findings, state = self.step(self.state.read(before=batch_id), batch)
+        state = self.state.read(before=batch_id)
+        if batch_id and self.too_late(state, batch).count():
+            raise OutOfOrder(
+                f"batch {batch_id} goes back in time, so nothing of it was stored."
+                " Start this view in a new folder, with batches that follow each other in time."
+            )
+        findings, state = self.step(state, batch)
         self.store.put_batch(self.findings, batch_id, findings)
         self.state.write(state, batch_id)
 

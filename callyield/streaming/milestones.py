@@ -17,7 +17,7 @@ POWERS_OF_TEN = tuple(10**power for power in range(1, 19))
 class Milestones(Detector):
     """One alert per group and milestone, with the ``time`` of the row that reached it.
 
-    Rows must arrive in ``time`` order. The state is one count per group.
+    Rows must arrive in ``time`` order. The state is one count and latest time per group.
     """
 
     def __init__(
@@ -30,18 +30,24 @@ class Milestones(Detector):
     ):
         ones = rows.select(by, F.col(time).alias("reached_at"), F.expr("1L AS n"))
         alerts = ones.select(by, F.col("n").alias("milestone"), "reached_at")
-        super().__init__(ones, location, ones.drop("reached_at").schema, alerts.schema)
+        state = ones.withColumnRenamed("reached_at", "latest")
+        super().__init__(ones, location, state.schema, alerts.schema)
         self.by = by
         self.milestones = list(milestones)
 
     def step(self, state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         # Earlier totals have no time, and so sort before the batch's rows.
         both = state.unionByName(batch, allowMissingColumns=True)
-        moments = materialize(both.groupBy(self.by, "reached_at").agg(*summed("n")))
+        latest = F.max(F.coalesce("reached_at", "latest")).alias("latest")
+        moments = materialize(both.groupBy(self.by, "reached_at").agg(*summed("n"), latest))
         counted = with_running(moments, ["reached_at"], [self.by], so_far=Running(F.sum, "n"))
         passed = F.filter(
             constant(self.milestones, "array<bigint>"),
             lambda milestone: milestone.between(F.expr("so_far - n + 1"), F.col("so_far")),
         )
         alerts = counted.where("reached_at IS NOT NULL").withColumn("milestone", F.explode(passed))
-        return alerts, moments.groupBy(self.by).agg(*summed("n"))
+        return alerts, moments.groupBy(self.by).agg(*summed("n"), latest)
+
+    def too_late(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+        both = state.unionByName(batch, allowMissingColumns=True).groupBy(self.by)
+        return both.agg((F.min("reached_at") < F.max("latest")).alias("late")).where("late")

@@ -57,6 +57,9 @@ class OnlineBayes(Detector):
         open_day = F.when(F.col("day") == counts.agg(F.max("day")).scalar(), F.col("day"))
         return verdict, add_counts(counts.withColumn("day", open_day), _TRAIT_DAY)
 
+    def too_late(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+        return batch.where(F.col("day") < state.agg(F.max("day")).scalar())
+
     def result(self) -> DataFrame:
         return (
             super()

@@ -1,32 +1,61 @@
 """Storing each message once, although the transport delivers some of them again."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from callyield.operators.messages import decode
 from callyield.operators.topic_audits import MESSAGE_ID, OFFSET_WORD, offset_words, with_offset_bit
-from callyield.streaming.job import Detector
+from callyield.storage.bucketed_state import BucketedState
+from callyield.storage.folders import Folder
+from callyield.storage.stores import BATCH_ID, ParquetStore, Table
+from callyield.streaming.job import LiveView, for_each_batch
+
+# A bucket of the state covers 2^24 offsets of one partition, which take at most 2 MB of bits.
+BUCKET_BITS = 24
 
 _KEPT = (*MESSAGE_ID, "msg_ts")
+_FINISHED = "batches-finished"
 
 
-class FirstDeliveries(Detector):
+class FirstDeliveries(LiveView):
     """Appends the record of every message that no earlier delivery has brought.
 
     A redelivery can come days later, so no offset is ever forgotten; the state spends one bit
-    on each. ``dropDuplicates`` on the stream would keep a row for each, and would send all
-    copies of a message to one task, whereas here they collapse before the shuffle.
+    on each, and a batch reads and writes only the ranges that its own offsets fall into.
+    ``dropDuplicates`` on the stream would keep a row for each, and would send all copies of a
+    message to one task, whereas here they collapse before the shuffle.
     """
 
     def __init__(self, messages: DataFrame, location: str, record: StructType):
-        deliveries = messages.select(*_KEPT, "value")
-        state = "msg_partition bigint, base bigint, present bigint"
-        super().__init__(deliveries, location, state, decode(deliveries, record, _KEPT).schema)
+        super().__init__(messages.select(*_KEPT, "value"), location)
         self.record = record
-
-    def step(self, state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        seen = state.withColumnRenamed("present", "seen")
-        compared = with_offset_bit(batch.distinct()).join(seen, list(OFFSET_WORD), "left")
+        self.store = ParquetStore(self.spark, location)
+        self.records = Table("records", decode(self.stream, record, _KEPT).schema)
+        self.seen = BucketedState(
+            self.spark,
+            f"{location}/offsets",
+            "msg_partition bigint, base bigint, present bigint",
+            F.concat_ws("_", "msg_partition", F.shiftright("base", BUCKET_BITS)),
+        )
+
+    def writer(self) -> DataStreamWriter:
+        self.store.declare(self.records)
+        return for_each_batch(self.stream, self.write_batch)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        delivered = with_offset_bit(batch)
+        buckets = self.seen.touched_by(delivered)
+        words = self.seen.read(buckets, before=batch_id)
+        seen = words.withColumnRenamed("present", "seen")
+        compared = delivered.distinct().join(seen, list(OFFSET_WORD), "left")
         new = compared.where("present & nvl(seen, 0) = 0")
-        delivered = with_offset_bit(batch).select(state.columns)
-        return decode(new, self.record, _KEPT), offset_words(state.union(delivered))
+        self.store.put_batch(self.records, batch_id, decode(new, self.record, _KEPT))
+        words = offset_words(words.union(delivered.select(words.columns)))
+        self.seen.write(words, buckets, batch_id)
+        Folder(self.spark, self.location).write_note(_FINISHED, str(batch_id + 1))
+
+    def result(self) -> DataFrame:
+        finished = int(Folder(self.spark, self.location).note(_FINISHED) or 0)
+        return self.store.batches_before(self.records, finished).drop(BATCH_ID)

@@ -52,3 +52,9 @@ class ResentMessages(Detector):
         recent = sightings.where(F.col("at") >= sightings.agg(F.max("at")).scalar() - self.within)
         latest = recent.groupBy("digest").agg(F.max(arrival).alias("latest"))
         return resent, latest.select("digest", "latest.*")
+
+    def too_late(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+        newest = state.agg(F.max("at")).scalar()
+        known = state.select("digest", F.struct(*_ARRIVAL).alias("known"))
+        not_newer = batch.where(F.col("at") <= newest).join(known, "digest", "left")
+        return not_newer.where((F.col("at") < newest) | (F.struct(*_ARRIVAL) < F.col("known")))

@@ -15,11 +15,16 @@ from callyield.operators.metrics import (
     summed,
     with_rate,
 )
-from callyield.storage.stores import BATCH_ID, ParquetStore, Table
+from callyield.storage.bucketed_state import BucketedState
+from callyield.storage.scratch import materialize
+from callyield.storage.stores import BATCH_ID
 from callyield.streaming.job import FoldedView
 
 HOUR = timedelta(hours=1)
 
+# A bucket of the ledger covers 2^10 batch ids of the log.
+LEDGER_BUCKET_BITS = 10
+
 
 class RunningTotals(FoldedView):
     """Any metric over the whole stream. Spark keeps a row of state per group and emits them all."""
@@ -64,7 +69,7 @@ class LogTotals(FoldedView):
     """One row per group from a stream of log rows, with its batches counted and the last named.
 
     Copies of a row count once, however much later they arrive: a ledger lists the rows merged
-    so far. Only the range of it that a micro-batch touches is read.
+    so far. A micro-batch reads and writes only the ranges of batch ids that it touches.
     """
 
     def __init__(self, log: DataFrame, location: str, count: Count):
@@ -76,19 +81,18 @@ class LogTotals(FoldedView):
         )
         super().__init__(increments, location, increments.schema)
         self.count = count
-        self.store = ParquetStore(self.spark, location)
-        self.ledger = Table("ledger", increments.schema)
+        bucket = F.shiftright("last_batch_id", LEDGER_BUCKET_BITS)
+        self.ledger = BucketedState(self.spark, f"{location}/merged", increments.schema, bucket)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.declare(self.ledger)
-        low, high = batch.selectExpr("min(last_batch_id)", "max(last_batch_id)").collect()[0]
-        merged = self.store.batches_before(self.ledger, batch_id)
-        sightings = self.ledger.conform(batch, batch_id).unionByName(
-            merged.where(F.col("last_batch_id").between(low, high))
+        buckets = self.ledger.touched_by(batch)
+        merged = self.ledger.read(buckets, before=batch_id)
+        sightings = merged.withColumn("is_new", F.lit(False)).unionByName(
+            batch.withColumn("is_new", F.lit(True))
         )
-        firsts = sightings.groupBy(*batch.columns).agg(F.min(BATCH_ID).alias(BATCH_ID))
-        new = self.store.put_batch(self.ledger, batch_id, firsts.where(F.col(BATCH_ID) == batch_id))
-        super().write_batch(new.drop(BATCH_ID), batch_id)
+        rows = materialize(sightings.groupBy(*batch.columns).agg(F.min("is_new").alias("is_new")))
+        self.ledger.write(rows.drop("is_new"), buckets, batch_id)
+        super().write_batch(rows.where("is_new").drop("is_new"), batch_id)
 
     def fold(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         groups = stored.unionByName(batch).groupBy(*self.count.keys)

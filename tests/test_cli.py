@@ -78,6 +78,35 @@ def test_publish_ingest_compact_and_report_as_separate_jobs(callyield, written):
     assert_rows(written("report"), DASHBOARD)
 
 
+def test_the_receiver_takes_the_senders_schema_by_default(spark, callyield, written, tmp_path):
+    calls = tmp_path / "export" / "calls.csv"
+    calls.write_text(calls.read_text().replace("4294967296", "n/a"))
+    callyield("publish {home}/export {home}/topic")
+    callyield("ingest {home}/topic {home}/tables {home}/checkpoint")
+    callyield("verify {home}/tables")
+    store = ParquetStore(spark, str(tmp_path / "tables"))
+    assert_rows(store.read(store.table("bank_data")).select("balance"), zip(["12", "0", "n/a"]))
+
+
+@pytest.mark.parametrize("topic", ["{home}/topic", "kafka://a.example:1/calls"])
+def test_a_topic_without_a_schema_is_refused(callyield, capsys, topic):
+    with pytest.raises(SystemExit, match="1"):
+        callyield("ingest " + topic + " {home}/tables {home}/checkpoint")
+    assert "give --schema or --infer-from" in capsys.readouterr().err
+
+
+def test_a_misspelt_outcome_reaches_the_report_after_a_replay(callyield, written, tmp_path):
+    calls = tmp_path / "export" / "calls.csv"
+    calls.write_text(calls.read_text().replace("unknown,yes", "unknown,YES", 1))
+    callyield("publish {home}/export {home}/topic")
+    callyield("ingest {home}/topic {home}/tables {home}/checkpoint --strict")
+    assert "bad_outcome" in callyield("replay {home}/tables")
+    assert "files before, 2 after" in callyield("compact {home}/tables --raw")
+    callyield("report {home}/tables --output {home}/report")
+    assert_rows(written("report"), DASHBOARD)
+    assert callyield("superseded {home}/tables") == ""
+
+
 def test_a_drop_folder_is_not_ingested_on_top_of_an_earlier_run(callyield, written, capsys):
     callyield("declare {home}/tables")
     callyield("ingest-csv {home}/export {home}/tables {home}/first")
@@ -92,7 +121,7 @@ def test_a_drop_folder_is_not_ingested_on_top_of_an_earlier_run(callyield, writt
 def test_the_six_tables_may_lie_in_a_database(spark, callyield, written, settings):
     url = Database.embedded(spark).url
     settings({"spark.callyield.jdbc.pushDownPredicate": "false"})
-    callyield("publish {home}/export {home}/topic")
+    callyield("publish {home}/export {home}/topic --unordered")
     callyield("ingest {home}/topic " + url + " {home}/checkpoint --infer-from {home}/export")
     callyield("verify", url)
     callyield("report --output {home}/report", url)
@@ -110,7 +139,8 @@ def test_a_kafka_address_and_its_settings_reach_the_connector(
 
     monkeypatch.setattr(KafkaTopic, "stream", stream_without_a_broker)
     settings({"spark.callyield.topic.failOnDataLoss": "true"})
-    callyield("ingest kafka://a.example:1,b.example:2/calls {home}/out {home}/at --batch-limit 9")
+    ingest = "ingest kafka://a.example:1,b.example:2/calls {home}/out {home}/at --batch-limit 9"
+    callyield(ingest + " --infer-from {home}/export")
     assert asked["kafka.bootstrap.servers"] == "a.example:1,b.example:2"
     assert (asked["subscribe"], asked["maxOffsetsPerTrigger"]) == ("calls", "9")
     assert asked["failOnDataLoss"] == "true"

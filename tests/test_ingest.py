@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from callyield import bank
 from callyield.jobs.report import stacked_logs, stored_logs
-from callyield.jobs.upkeep import compact_logs
+from callyield.jobs.upkeep import compact_logs, rebuild_logs
 from callyield.jobs.verify import miscounts
 from callyield.operators.messages import decode, encode
 from callyield.sources.topics import FOLDER_SCHEMA, MessageFolder
@@ -118,6 +118,41 @@ def test_a_new_checkpoint_replaces_earlier_rows_only_if_asked_and_only_once(camp
     campaign.assert_holds({0: NO_POSITIVES, 1: SECOND})
 
 
+@pytest.mark.parametrize("successor", ["run", "backfill"])
+def test_a_replaced_run_cannot_write_again(spark, campaign, successor):
+    campaign.ingest(FIRST)
+    if successor == "run":
+        campaign.ingest(SECOND, checkpoint="next", replace=True)
+    else:
+        history = spark.createDataFrame(FIRST, RECORD).selectExpr("length(contact) AS id", "*")
+        rebuild_logs(history, "id", campaign.store, OUTPUTS)
+    with pytest.raises(OutputsInUse, match="no longer belong"):
+        campaign.ingest(NO_POSITIVES, replace=True)
+    campaign.assert_holds({0: FIRST + SECOND if successor == "run" else FIRST})
+
+
+def test_a_running_job_stops_once_it_is_replaced(in_files):
+    query = in_files.job().start()
+    try:
+        in_files.job(checkpoint="next", replace=True).catch_up()
+        in_files.send(FIRST)
+        with pytest.raises(StreamingQueryException, match="no longer belong"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    in_files.assert_holds({})
+
+
+def test_ingest_retries_and_goes_on_after_the_raw_table_was_compacted(in_files):
+    for batch in (FIRST, SECOND, FIRST):
+        in_files.ingest(batch)
+    forget_last_commit(in_files.home / "checkpoint")
+    assert in_files.store.compact(OUTPUTS.raw, 10**6).files_after == 2
+    in_files.job().catch_up()
+    in_files.ingest(SECOND)
+    in_files.assert_holds({0: FIRST, 1: SECOND, 2: FIRST, 3: SECOND})
+
+
 def test_an_idle_restart_writes_nothing(in_files):
     in_files.ingest(FIRST)
     before = files_under(in_files.store.root)

@@ -1,5 +1,6 @@
 """Publishing sends every chunk exactly once, also when it is interrupted."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
@@ -16,6 +17,7 @@ class FlakyTopic:
 
     def __init__(self, topic: MessageFolder, delivers: bool):
         self.topic = topic
+        self.announce = topic.announce
         self.delivers = delivers
         self.shipments = 0
 
@@ -42,6 +44,34 @@ def test_publishing_reports_its_rows_and_chunks(numbered, topic):
     assert_rows(topic.read(), EXPECTED)
 
 
+@pytest.mark.parametrize("chunks_per_shipment", [None, 2])
+def test_the_topic_keeps_the_order_of_rows_and_of_runs(numbered, topic, chunks_per_shipment):
+    topic = replace(topic, chunks_per_shipment=chunks_per_shipment)
+    assert publish(numbered.limit(0), topic) == Receipt(0, 0)
+    for first in (0, 45):
+        shuffled = numbered.withColumn("n", numbered.n + first).repartition(4)
+        assert publish(shuffled, topic, chunk_size=10) == Receipt(45, 5)
+    stored = topic.spark.read.parquet(topic.path, recursiveFileLookup=True)
+    assert_rows(stored.select("msg_offset", "value"), [(at, f'{{"n":{at}}}') for at in range(90)])
+
+
+def test_a_topic_keeps_its_schema_and_refuses_another(numbered, topic):
+    publish(numbered, topic)
+    assert topic.record().simpleString() == "struct<n:bigint>"
+    with pytest.raises(ValueError, match="other fields"):
+        publish(numbered.withColumn("n", numbered.n.cast("string")), topic)
+
+
+def test_kafka_gets_its_chunks_in_order_from_one_task_at_a_time(spark, numbered, monkeypatch):
+    tasks = []
+    save = lambda writer: tasks.append(writer._df.rdd.glom().collect())
+    monkeypatch.setattr(type(numbered.write), "save", save)
+    kafka = KafkaTopic(spark, "broker.example:9092", "calls", chunks_per_shipment=2)
+    publish(numbered.repartition(4), kafka, chunk_size=10)
+    assert [len(task) for [task] in tasks] == [20, 20, 5]
+    assert [row for [task] in tasks for row in task] == [message[1:] for message in EXPECTED]
+
+
 def test_a_restart_sends_only_what_is_missing(spark, numbered, topic, tmp_path):
     def restart(source) -> Outbox:
         outbox = Outbox(spark, str(tmp_path / "outbox"), topic)

@@ -10,9 +10,9 @@ from callyield.concurrency import concurrently
 from callyield.jobs.load import load_database
 from callyield.storage import versioned
 from callyield.storage.database import Database, DatabaseStore
-from callyield.storage.folders import OwnFolder
+from callyield.storage.folders import Folder, OwnFolder
 from callyield.storage.scratch import materialize, scratch_path, shared_root, short_lived_scratch
-from callyield.storage.stores import Table
+from callyield.storage.stores import Compaction, ParquetStore, Table
 from callyield.storage.versioned import VersionedTable
 from tests.comparison import assert_rows
 from tests.crashes import files_under
@@ -86,10 +86,39 @@ def test_rows_that_a_retried_task_inserted_twice_are_noticed(spark, table, notes
 def test_a_loaded_table_is_read_back_in_slices(spark):
     store = DatabaseStore(Database.embedded(spark))
     loaded = store.read(load_database(spark.range(-50, 50), store, "numbers", "id", loads=4))
-    assert loaded.rdd.getNumPartitions() == 4
+    assert loaded.rdd.getNumPartitions() == store.database.readers
     assert_rows(loaded.select("id"), zip(range(-50, 50)))
 
 
+def test_one_load_of_sparse_ids_comes_back_in_slices_of_similar_size(spark):
+    ids = [None, -(2**63), *range(78), *(3**power for power in range(5, 21)), 2**63 - 1]
+    store = DatabaseStore(Database.embedded(spark))
+    rows = spark.createDataFrame(zip(ids), "id bigint")
+    loaded = store.read(load_database(rows, store, "numbers", "id", loads=1)).select("id")
+    assert loaded.rdd.glom().map(len).collect() == [13] + [12] * 7
+    assert_rows(loaded, zip(ids))
+
+
+def test_compacted_files_follow_the_bytes_and_are_not_rewritten(spark, tmp_path):
+    rows = spark.range(6_000, numPartitions=1).selectExpr("id % 30 batch_id", "sha1(string(id)) s")
+    table, store = Table("wide", rows.select("s").schema), ParquetStore(spark, str(tmp_path))
+    store.replace(table, rows, retryable=range(30))
+    assert store.compact(table, file_bytes=100_000) == Compaction(30, 4)
+    before = files_under(tmp_path)
+    assert store.compact(table, file_bytes=100_000) == Compaction(4, 4)
+    assert files_under(tmp_path) == before
+    assert_rows(store.read(table), rows.collect())
+
+
+@pytest.mark.parametrize("end", [0, 1, 10, 23, 100, 105])
+def test_only_the_batches_before_a_given_one_are_opened(spark, tmp_path, end):
+    rows = spark.range(0, 110, numPartitions=1).selectExpr("id AS batch_id", "id")
+    table, store = Table("ids", rows.select("id").schema), ParquetStore(spark, str(tmp_path))
+    near = [0, *range(max(1, end - 2), end + 2)]
+    store.replace(table, rows.where(rows.id.isin(near)), retryable=near)
+    assert_rows(store.batches_before(table, end), [(at, at) for at in near if at < end])
+
+
 def test_the_database_is_named_by_settings(spark, settings):
     # The address and the credentials are made up for the test.
     given = {"url": "jdbc:postgresql://db.example/calls", "user": "ann", "password": "made-up"}
@@ -110,13 +139,14 @@ def test_a_failed_write_leaves_the_last_whole_version(spark, tmp_path):
     assert_rows(numbers.read(), [(0,)])
 
 
-def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "VERSIONS_KEPT", 2)
+def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path, settings):
+    settings({versioned.RETENTION: 2})
     VersionedTable(spark, str(tmp_path), "id bigint").write(spark.range(1))
     later_run = VersionedTable(spark, str(tmp_path), "id bigint")
     for _ in range(4):
         later_run.write(spark.range(1))
     assert sorted(path.name for path in tmp_path.iterdir()) == ["v0", "v3", "v4"]
+    assert list(versioned.superseded_versions(Folder(spark, str(tmp_path)))) == [f"{tmp_path}/v0"]
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
 

@@ -162,7 +162,8 @@ def _partners(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame
         F.min_by("embedding", "node").alias("anchor"), F.count("*").alias("size")
     )
     anchored = corpus.lookup(anchors, ["component"], "size").join(members).drop("size")
-    members = materialize(anchored.mapInArrow(in_core, members.withColumn("core", F.lit(True)).schema))
+    schema = members.withColumn("core", F.lit(True)).schema
+    members = materialize(anchored.mapInArrow(in_core, schema))
     layouts = members.groupBy("component").agg(
         F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if("core") / tile_rows).alias("core_slots"),
@@ -170,11 +171,13 @@ def _partners(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame
         F.count("*").alias("size"),
     )
     members = corpus.lookup(layouts, ["component"], "size").join(members)
+    # Members are dealt into slots of about tile_rows, the rim's first. A tile is two slots.
     slot = "if(core, rim_slots + pmod(xxhash64(node), core_slots), pmod(xxhash64(node), rim_slots))"
+    rival_slots = "rim_slots + if(core, 0, core_slots)"
     tiles = (
         members.where("rim_slots > 0")
         .withColumn("slot", F.expr(slot))
-        .withColumn("other", F.expr("explode(sequence(0, rim_slots + if(core, 0, core_slots) - 1))"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.expr(f"{rival_slots} - 1"))))
         .withColumns({"low": F.least("slot", "other"), "high": F.greatest("slot", "other")})
         .select("component", "low", "high", "slot", "node", "copies", "embedding")
         .groupBy("component", "low", "high")

@@ -177,7 +177,7 @@ class SnapshotIndex:
             known = F.get(F.filter("rivals", lambda old: old.text == F.col("text")), 0).text_id
 
         first_run = F.min("run").over(Window.partitionBy("digest", "text"))
-        texts = texts.select("digest", "run", "text", known.alias("known"), first_run.alias("first"))
+        texts = texts.withColumn("known", known).drop("rivals").withColumn("first", first_run)
         return texts.selectExpr(
             "digest",
             "run",

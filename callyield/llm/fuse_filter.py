@@ -50,7 +50,8 @@ class FuseFilter:
         first = _mix(keys.astype(np.uint64) + _mix(np.array([self.seed], np.uint64)))
         second = _mix(first)
         start = first % (len(self.cells) // self.segment - 2)
-        places = [(start + at) * self.segment + (second >> 18 * at) % self.segment for at in range(3)]
+        offsets = [(second >> 18 * at) % self.segment for at in range(3)]
+        places = [(start + at) * self.segment + offset for at, offset in enumerate(offsets)]
         return np.column_stack(places).astype(np.int64), (first >> 48).astype(np.uint16)
 
     def _solve(self, keys: np.ndarray) -> bool:

@@ -140,7 +140,8 @@ class CandidateEstimator:
         ]
 
         def tally(own: np.ndarray) -> np.ndarray:
-            return np.array([np.bincount(_gather(own, bits), minlength=cells) for _, bits in pieces])
+            values = (_gather(own, bits) for _, bits in pieces)
+            return np.array([np.bincount(each, minlength=cells) for each in values])
 
         histograms = [[] for _ in parts]
         for (part, bits), counts in zip(pieces, _summed(codes, tally, (len(pieces), cells))):

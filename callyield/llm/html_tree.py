@@ -33,6 +33,8 @@ IMPLIED_ENDS = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Classes such as has-sidebar or tag-cookies say what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<![A-Za-z])(?:category|has|no|show|tag|with|without)[-_A-Z]\S*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -86,8 +88,11 @@ class Page(HTMLParser):
         element = Element(tag, self._stack[-1], unseen=tag in UNSEEN or self._is_unseen())
         if attrs:
             given = {name: value or "" for name, value in attrs}
-            names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-            element.names = frozenset(map(str.lower, _NAME_PARTS.findall(names)))
+            # Headings are named after their words, and pieces of code after their syntax.
+            if tag not in HEADINGS and not self._innermost(("code", "pre")):
+                names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
+                words = _NAME_PARTS.findall(_MODIFIER.sub("", names))
+                element.names = frozenset(map(str.lower, words))
             hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", "").lower())
             element.unseen |= bool(hidden)
         self._stack.append(len(self.elements))

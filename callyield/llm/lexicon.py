@@ -79,6 +79,7 @@ class Matcher:
 
         if len(self._states) >= MAX_STATES:
             self._forget_states()
-        nearest = min((edits for node, edits in reach.items() if edits <= node.allowed), default=None)
-        state.moves[letter] = self._states.setdefault(frozenset(reach.items()), State(reach, nearest))
+        matches = (edits for node, edits in reach.items() if edits <= node.allowed)
+        reached = State(reach, min(matches, default=None))
+        state.moves[letter] = self._states.setdefault(frozenset(reach.items()), reached)
         return state.moves[letter]

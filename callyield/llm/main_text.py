@@ -17,13 +17,14 @@ from callyield.llm import corpus
 from callyield.llm.html_tree import BLOCKS, Element, Page
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies copyright footer masthead menu modal nav"
     " navbar navigation newsletter notice pager pagination popup promo related replies reply share"
     " sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+ARTICLES = frozenset("article main".split())
 LINK_HOLDERS = frozenset("div dl ol section table ul".split())
 PARAGRAPHS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 CONTAINERS = frozenset("article body center div form main section td".split())
@@ -110,16 +111,19 @@ def measure(page: Page, furniture: list[bool]) -> list[Measures]:
     return measures
 
 
-def _selection(elements: list[Element], measures: list[Measures], furniture: list[bool]):
+def _selection(
+    elements: list[Element], measures: list[Measures], furniture: list[bool]
+) -> list[bool]:
     """Which elements are content: the subtree with the highest sum, and any that rival it.
 
     The threshold is the lowest density on the path from the body to that subtree. Rivals must lie
     on paths that never fall below it, and lists of links below it are cut out of the content.
     """
-    best = max(range(len(elements)), key=lambda at: measures[at].density_sum)
+    scope = _titled_article(elements, measures)
+    best = max(range(scope, elements[scope].end), key=lambda at: measures[at].density_sum)
     path = _ancestry(elements, best)
     threshold = min(measures[at].density for at in path)
-    article = next((at for at in path if elements[at].tag in ("article", "main")), None)
+    article = scope or next((at for at in path if elements[at].tag in ARTICLES), None)
     root = article or _with_its_paragraphs(elements, measures, path)
 
     dense, kept = [True] * len(elements), [False] * len(elements)
@@ -134,6 +138,14 @@ def _selection(elements: list[Element], measures: list[Measures], furniture: lis
     return kept
 
 
+def _titled_article(elements: list[Element], measures: list[Measures]) -> int:
+    """The article around the page's only headline, which no denser text outside can outweigh."""
+    titles = [at for at, element in enumerate(elements) if element.tag == "h1"]
+    titles = [at for at in titles if measures[at].density]
+    path = _ancestry(elements, titles[0]) if len(titles) == 1 else []
+    return next((at for at in path if elements[at].tag in ARTICLES), 0)
+
+
 def _with_its_paragraphs(elements: list[Element], measures: list[Measures], path: list[int]) -> int:
     """Widen the best subtree to the container in which it stands among headings or paragraphs."""
     for at, parent in zip(path, path[1:]):
@@ -154,12 +166,11 @@ def _furniture(page: Page) -> list[bool]:
 
     furniture, in_article = [False] * len(elements), [False] * len(elements)
     for at, element in enumerate(elements):
-        in_article[at] = element.tag in ("article", "main") or in_article[element.parent]
+        in_article[at] = element.tag in ARTICLES or in_article[element.parent]
         page_header = not in_article[at] and (element.tag == "header" or "header" in element.names)
-        suspect = page_header or element.tag == "form" or bool(element.names & FURNITURE_NAMES)
+        named = element.tag in FURNITURE_TAGS or bool(element.names & FURNITURE_NAMES)
         wrapper = element.tag == "main" or has_title[at] and 2 * chars[at] > chars[0]
-        marked = element.tag in FURNITURE_TAGS or suspect and not wrapper
-        furniture[at] = marked or furniture[element.parent]
+        furniture[at] = furniture[element.parent] or (named or page_header) and not wrapper
     return furniture
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from callyield.llm.pii_candidates import KINDS, base_spans, digits_of, mod_97, passes_luhn
 from callyield.llm.spans import ARROW_SPANS, SPANS
 
-# In a format, # is a digit, % a digit from 2, & a hex digit and ~ a word.
+# What the signs in a format stand for; ~ is a word.
+SIGNS = {"#": string.digits, "%": "23456789", "&": "0123456789abcdef"}
 # Formats that are personal wherever they stand:
 TELLING = {
     "email": ("~ [at] ~ [dot] com", "~(at)~.org", "~ at ~ dot net", "~.~ @ ~.de", "~é@~ü.fr"),
@@ -49,7 +50,7 @@ ANNOUNCEMENTS = {
     "national_id": ("SSN", "SSN:", "social security number", "tax id is", "passport no."),
     "iban": ("IBAN", "account:", "pay to"),
 }
-OTHER_ANNOUNCEMENTS = ("order", "invoice no.", "ISBN", "version", "total:", "ticket #", "serial", "$")
+OTHER_ANNOUNCEMENTS = ("order", "invoice", "ISBN", "version", "total:", "ticket #", "serial", "$")
 
 
 def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
@@ -92,7 +93,7 @@ def _fill(template: str, random: Random) -> str:
     def stand_in(sign: re.Match) -> str:
         if sign[0] == "~":
             return "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 9)))
-        return random.choice({"#": string.digits, "%": "23456789", "&": "0123456789abcdef"}[sign[0]])
+        return random.choice(SIGNS[sign[0]])
 
     return re.sub("[#%&~]", stand_in, template)
 

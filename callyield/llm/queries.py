@@ -3,8 +3,11 @@
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
 ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html). Where an operator
 returns texts or tokens, its query reports their digests, which are enough to compare two runs.
+
+A constant ending in ``_SQL`` states the result of the query before it in DuckDB's dialect.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +37,8 @@ SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
 RECIPE = Recipe(weights_in_turn((5, 2, 1)), volume=1.5, max_repeats=2)
 
+_A_TO_Z = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its near copies."""
@@ -56,6 +61,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+EXACT_DUPLICATES_SQL = f"""
+    SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+        doc_id = keep_id AS kept, sha256(lowered) AS text_sha256
+    FROM (SELECT doc_id, translate(coalesce(text, ''), {_A_TO_Z}) AS lowered FROM documents)
+    WINDOW equal AS (PARTITION BY lowered)"""
+
+
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector, its close neighbours with the same label and the group that they form."""
     return embedding_groups(table(spark, data_dir, "embeddings"), MIN_COSINE)
@@ -76,10 +88,23 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+SHARED_LINES_SQL = f"""
+    WITH lines AS (
+        SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+    judged AS (
+        SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped
+        FROM (SELECT *, translate(trim(line, '{string.whitespace}'), {_A_TO_Z}) AS key FROM lines))
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+            AS kept_sha256
+    FROM judged GROUP BY doc_id"""
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     articles = extract_main_text(corpus.spread(table(spark, data_dir, "pages")))
-    return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,10 +48,12 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the ``labels`` ``(doc_id, toxic)``, chosen by hash.
 
-    The weights are cross-fitted: each example is read with a lexicon learned from the other
-    folds, so they reflect how the lexicon does on texts that it has not seen. Labels without
-    a value or a document are passed over. Equal texts are one example, toxic if any label says
-    so. Without toxic examples nothing is toxic.
+    The lexicon holds at most ``MAX_TERMS`` terms and ``MAX_HARMLESS`` look-alikes, the commonest.
+    The weights are cross-fitted: each example is read with a lexicon learned from the other folds,
+    so they reflect how the lexicon does on texts that it has not seen.
+
+    Labels without a value or a document are passed over. Equal texts are one example, toxic if
+    any label says so. Without toxic examples nothing is toxic.
     """
     known = labels.select(corpus.long_id(), F.col("toxic").cast("boolean")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -64,7 +66,8 @@ def fit_toxicity_model(
         readings = _cross_readings(examples, without_fold).toArrow()
     readings = readings.sort_by([(name, "ascending") for name in readings.column_names])
     hits, words, toxic = (column.to_numpy() for column in readings.columns)
-    return ToxicityModel(lexicon, fit_logistic(_features(hits, words), toxic, PRIOR_WEIGHTS, pull=1.0))
+    weights = fit_logistic(_features(hits, words), toxic, PRIOR_WEIGHTS, pull=1.0)
+    return ToxicityModel(lexicon, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -25,7 +25,8 @@ def lowered(text: str | None) -> str:
 
 def prose(random: Random, words: int) -> str:
     syllables = "ba ke lo mi nu pra sté tö vu wen ya zor".split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    chosen = (random.choices(syllables, k=random.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, chosen))
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
@@ -40,8 +41,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (4, "one"),
         (5, "ONE"),
         (6, "two words"),
-        (7, "École İstanbul ΣΊΣΥΦΟΣ 😀 non breaking space \x00 nul"),
-        (8, "école İstanbul ΣΊΣΥΦΟΣ 😀 non breaking space \x00 nul"),
+        (7, "École İstanbul ΣΊΣΥΦΟΣ 😀 non\u00a0breaking\u2003space \x00 nul"),
+        (8, "école İstanbul ΣΊΣΥΦΟΣ 😀 non\u00a0breaking\u2003space \x00 nul"),
         (9, long_text),
         (10, f"{long_text}\n{shared}"),
         (11, f"{shared}\n{shared}\nshort"),

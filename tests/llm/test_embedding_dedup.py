@@ -37,7 +37,8 @@ def test_groups_far_larger_than_a_window_keep_every_link(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 100)
     random = np.random.default_rng(0)
     shapes = [(250, 0.13), (120, 0.01), (60, 0.07), *[(2, 0.13)] * 80, *[(1, 0)] * 200]
-    vectors = np.vstack([random.normal(random.normal(size=32), noise, (n, 32)) for n, noise in shapes])
+    clouds = [random.normal(random.normal(size=32), noise, (size, 32)) for size, noise in shapes]
+    vectors = np.vstack(clouds)
     ids = random.permutation(len(vectors)).tolist()
     rows = [(at, vector, int(at % 10 == 0)) for at, vector in zip(ids, vectors.tolist())]
     rows += [(1_000 + at, *rows[at % 2 * 300][1:]) for at in range(200)]

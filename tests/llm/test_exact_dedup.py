@@ -7,6 +7,7 @@ import pytest
 from callyield.llm import exact_dedup, queries
 from callyield.llm.exact_dedup import Snapshot, SnapshotIndex, exact_groups
 from callyield.llm.fuse_filter import FuseFilter
+from tests.comparison import assert_matches_sql
 from tests.llm.corpora import bag, documents, lowered, odd_rows
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept")
@@ -24,7 +25,9 @@ def brute_force(rows) -> list[tuple]:
 def test_query_equals_grouping_by_text(spark, sample_dir, sample_rows):
     digests = [hashlib.sha256(lowered(row[1]).encode()).hexdigest() for row in sample_rows]
     expected = [(*row, digest) for row, digest in zip(brute_force(sample_rows), digests)]
-    assert bag(queries.exact_duplicates(spark, sample_dir)) == Counter(expected)
+    found = queries.exact_duplicates(spark, sample_dir)
+    assert bag(found) == Counter(expected)
+    assert_matches_sql(found, queries.EXACT_DUPLICATES_SQL, sample_dir)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
@@ -32,7 +35,7 @@ def test_odd_rows_and_none(spark, rows):
     assert bag(exact_groups(documents(spark, rows)), *COLUMNS) == Counter(brute_force(rows))
 
 
-def test_bytes_decide_when_digests_collide_across_snapshots_of_any_size(spark, tmp_path, monkeypatch):
+def test_bytes_decide_when_digests_collide_in_snapshots_of_any_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "BUCKET_BYTES", 4_000)
     rows = [(at, "hot" if at % 3 == 0 else f"Text {at * 7 % 50}") for at in range(300)]
     for batch in (rows[100:105], rows[105:], rows[:100]):
@@ -40,7 +43,7 @@ def test_bytes_decide_when_digests_collide_across_snapshots_of_any_size(spark, t
         index.add(documents(spark, batch))
     assert len({snapshot.buckets for snapshot in index.snapshots()}) > 1
     assert bag(index.groups(), *COLUMNS) == Counter(brute_force(rows))
-    stored = [row.text for old in index.snapshots() for row in old.texts().where("stored").collect()]
+    stored = [row.text for old in index.snapshots() for row in old.texts().collect() if row.stored]
     assert sorted(stored) == sorted({lowered(text) for _, text in rows})
 
 
@@ -63,7 +66,8 @@ def test_an_interrupted_batch_leaves_no_trace_and_old_texts_stay_put(spark, tmp_
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 10, 100, 5_000, 200_000])
 def test_fuse_filter_holds_its_members_and_few_others(size):
-    keys, others = np.split(np.random.default_rng(size).integers(-(2**63), 2**63, size + 10**5), [size])
+    numbers = np.random.default_rng(size).integers(-(2**63), 2**63, size + 10**5)
+    keys, others = np.split(numbers, [size])
     members = FuseFilter.from_bytes(FuseFilter.build(np.tile(keys, 2)).to_bytes())
     assert members.may_contain(keys).all()
     assert members.may_contain(others).sum() <= 10

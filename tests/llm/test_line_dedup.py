@@ -8,6 +8,7 @@ import pytest
 from callyield.llm import corpus, line_dedup, queries
 from callyield.llm.bloom import seen_twice
 from callyield.llm.line_dedup import FILTER_BROADCAST_BYTES, drop_shared_lines, suspected_lines
+from tests.comparison import assert_matches_sql
 from tests.llm.corpora import bag, documents, lowered, odd_rows, prose, smallest
 
 BOTH_WAYS = pytest.mark.parametrize("broadcast_bytes", [FILTER_BROADCAST_BYTES, -1])
@@ -30,15 +31,17 @@ def brute_force(rows) -> list[tuple]:
 def test_query_equals_counting_all_lines(spark, sample_dir, sample_rows):
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
     expected = [(*counts, digest(text)) for *counts, text in brute_force(sample_rows)]
-    assert bag(queries.shared_lines(spark, sample_dir)) == Counter(expected)
+    found = queries.shared_lines(spark, sample_dir)
+    assert bag(found) == Counter(expected)
+    assert_matches_sql(found, queries.SHARED_LINES_SQL, sample_dir)
 
 
 @BOTH_WAYS
 def test_odd_rows_and_a_line_in_most_documents(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(line_dedup, "HASHES_PER_SHARD", 500)
-    edges = "😀12345678\n😀123456789\n\nÉlan vital ici\n padded with no-break\n"
-    rows = [*odd_rows(), (20, edges), (21, edges.lower().replace(" ", " "))]
-    rows += [(at, f"own line of {at}\nAccept all cookies\nown line of {at}") for at in range(30, 230)]
+    edges = "😀12345678\n😀123456789\n\nÉlan vital ici\n\u00a0padded with no-break\n"
+    rows = [*odd_rows(), (20, edges), (21, edges.lower().replace("\u00a0", " "))]
+    rows += [(at, f"own line {at}\nAccept all cookies\nown line {at}") for at in range(30, 230)]
     docs = documents(spark, rows)
     kept = drop_shared_lines(docs, broadcast_bytes=broadcast_bytes)
     assert sorted(kept.columns) == sorted(docs.columns)

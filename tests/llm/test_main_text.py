@@ -18,7 +18,8 @@ REMARK = "I have lived here all my life and I disagree with every word of this s
 PROSE = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 STORY = f"<h1>Ice</h1>{PROSE}"
 TEXT = f"Ice\n\n{FIRST}\n\nYes.\n\n{SECOND}"
-LINKS = "<ul>" + "".join(f"<li><a href=/{at}>Another story, number {at}</a>" for at in range(6)) + "</ul>"
+LINKS = "<ul>" + "<li><a href=/next>Another story to read</a>" * 6 + "</ul>"
+SCRAPS = "<p> </p> <div> </div> <a> <h1> <li> <td> <nav> <![ <!-- < & &#0; x".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
@@ -34,7 +35,10 @@ LAYOUTS = {
     "title_apart": f"<div>{LINKS}</div><div><h1>Ice</h1><div>{PROSE}</div></div><div>Imprint</div>",
     "split": f"<div>{LINKS}</div><div><h1>Ice</h1><p>{FIRST}</p><p>Yes.</p></div><div>{LINKS}</div>"
     f"<div><p>{SECOND}</p></div>",
-    "bare": f"<title>Site</title><script>var p='</p>'</script><style>p{{}}</style><!-- x -->{STORY}",
+    "bare": f"<title>Site</title><script>p='</p>'</script><style>p{{}}</style><!-- x -->{STORY}",
+    "outweighed": f"<article>{STORY}</article><div><p>{REMARK}</p><p>{REMARK}</p></div>",
+    "misleading": f"<div class='post tag-cookies'><h2 id=related>Ice</h2>{PROSE}</div>",
+    "swallowed": f"<nav>{LINKS}<article>{STORY}</article>",
     "unclosed": f"<nav>{LINKS}</nav><article><h1>Ice</h2><p><b>{FIRST}<br><p>Yes.<p>{SECOND}",
     "deep": "<div>" * 20_000 + STORY,
 }
@@ -46,7 +50,7 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_blocks_keep_their_inline_text_and_lose_extra_space():
-    page = "<p> caf&eacute; &amp;\n\t<i>b</i>ar&#33;<br>Next <a href=/>link</a>, &lt;p&gt; </p><p></p>"
+    page = "<p> caf&eacute; &amp;\n\t<i>b</i>ar&#33;<br>Next <a>link</a>, &lt;p&gt; </p><p></p>"
     assert main_text(f"<article>{page}<ul><li>one<li>two</ul>tail</article>") == (
         "café & bar! Next link, <p>\n\none\n\ntwo\n\ntail"
     )
@@ -59,16 +63,18 @@ def test_composite_density_of_a_hand_worked_node():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <td> <nav> <![ <!-- < & &#0; x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_gives_trimmed_blocks(parts):
-    assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
+    blocks = main_text("".join(parts)).split("\n\n")
+    assert all(block == " ".join(block.split()) for block in blocks)
 
 
 def test_odd_rows_and_none(spark):
     schema = "page_id bigint, url string, html string, text string"
     cases = [(1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}</nav>", ""), (None, "plain", "plain")]
     cases += [(5, STORY, TEXT)] * 2 + [(6, STORY * 5_000, "\n\n".join([TEXT] * 5_000))]
-    pages = with_clashes(spark.createDataFrame([(at, None, page, "old") for at, page, _ in cases], schema))
+    rows = [(at, None, page, "old") for at, page, _ in cases]
+    pages = with_clashes(spark.createDataFrame(rows, schema))
     expected = Counter((at, text) for at, _, text in cases)
     assert bag(extract_main_text(pages), "page_id", "text") == expected
     assert extract_main_text(pages.limit(0)).isEmpty()

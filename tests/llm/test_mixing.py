@@ -55,7 +55,7 @@ def test_query_meets_every_target(spark, sample_dir, sample_rows):
 
 def test_a_large_source_is_balanced_across_blocks_however_it_is_split(spark):
     random = Random(0)
-    source = lambda: random.choice(["B"] * 3 + ["a", "a", "é", "😀", "￿", None])
+    source = lambda: random.choice(["B"] * 3 + ["a", "a", "é", "😀", "\uffff", None])
     rows = [(at, "w " * int(random.lognormvariate(3, 1)), source()) for at in range(3_000)]
     docs = documents(spark, rows)
     plan, again = (plan_mix(docs.repartition(n), queries.RECIPE, 32).collect() for n in (2, 5))

@@ -71,7 +71,7 @@ def test_base_spans_equal_the_plain_patterns(parts):
     assert list(base_spans("".join(parts))) == plain_spans("".join(parts))
 
 
-def test_query_keeps_all_base_spans_and_leaves_clean_documents_alone(spark, sample_dir, sample_rows):
+def test_query_keeps_all_base_spans_and_leaves_clean_texts_alone(spark, sample_dir, sample_rows):
     found = {row.doc_id: row for row in queries.personal_data(spark, sample_dir).collect()}
     assert len(found) == len(sample_rows)
     for doc_id, text, _ in sample_rows:
@@ -100,7 +100,8 @@ def test_odd_rows_and_texts_that_make_plain_patterns_crawl(spark, model):
     rows = [(*row, "") for row in odd_rows()]
     for text in crawlers:
         quads = [(at, at + 7, "ip") for at in range(0, len(text), 8)] if text[:2] == "1." else []
-        rows.append((30, f"{text}; a@b.c", listed([*quads, (len(text) + 2, len(text) + 7, "email")])))
+        email = (len(text) + 2, len(text) + 7, "email")
+        rows.append((30, f"{text}; a@b.c", listed([*quads, email])))
     found = find_pii(documents(spark, [row[:2] for row in rows]), model)
     found = found.select("doc_id", spans.as_text(F.col("spans")))
     assert bag(found.toDF("doc_id", "spans")) == Counter((at, own) for at, _, own in rows)
@@ -116,4 +117,5 @@ def test_boosted_trees_learn_an_interaction():
 
 def test_threshold_is_the_lowest_that_reaches_the_precision():
     chances, truth = np.array([0.55, 0.65, 0.75, 0.85, 0.95]), np.array([0, 0, 1, 1, 1])
-    assert [lowest_threshold(chances, truth, share) for share in (0.6, 0.75, 1)] == [0.5, 0.56, 0.66]
+    thresholds = [lowest_threshold(chances, truth, precision) for precision in (0.6, 0.75, 1)]
+    assert thresholds == [0.5, 0.56, 0.66]

@@ -54,4 +54,5 @@ def test_each_stage_takes_odd_rows(spark, sample_dir, name, stage):
 
 
 def test_an_empty_table_stays_empty(spark, sample_dir):
-    assert all(rows.isEmpty() for rows in through_all_stages(spark, documents(spark, []), sample_dir))
+    results = through_all_stages(spark, documents(spark, []), sample_dir)
+    assert all(result.isEmpty() for result in results)

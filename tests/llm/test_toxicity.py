@@ -88,7 +88,8 @@ def test_learned_model_catches_misspellings_and_spares_quotations(spark):
 def test_odd_rows_and_none(spark):
     model = ToxicityModel.from_terms(INSULTS)
     late_abuse = (99, prose(Random(1), 50_000) + " grobnik" * 500)
-    scored = bag(score_toxicity(documents(spark, [*odd_rows(), late_abuse]), model), "doc_id", "score")
+    docs = documents(spark, [*odd_rows(), late_abuse])
+    scored = bag(score_toxicity(docs, model), "doc_id", "score")
     assert scored.total() == len(odd_rows()) + 1
     assert all((score >= 0.7) == (doc_id == 99) and 0 < score < 1 for doc_id, score in scored)
     assert score_toxicity(documents(spark, []), model).isEmpty()

@@ -142,7 +142,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_logs(store, outputs, args.recent)
     if args.raw:
         files = store.compact(outputs.raw, args.file_bytes)
-        print(f"{outputs.raw_name}: {files.files_before:,} files before, {files.files_after:,} after")
+        print(f"raw table: {files.files_before:,} files before, {files.files_after:,} after")
 
 
 def replay_rejected(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -287,7 +287,7 @@ def _sent_record(spark: SparkSession, args: argparse.Namespace, topic: Topic) ->
 
 
 def _stored_outputs(store: Store) -> Outputs:
-    """The six tables with the field types that they were written with, or else the declared ones."""
+    """The six tables with the field types that they were written with, or else as declared."""
     raw = bank.outputs().raw
     return bank.outputs(store.table(raw.name).columns if store.exists(raw) else raw.columns)
 

@@ -48,6 +48,5 @@ def replay(
     if not rejected.join(done, identity, "left_semi").isEmpty():
         latest = rejected.agg(F.max(BATCH_ID)).first()[0]
         store.replace(quarantine, rejected.join(done, identity, "left_anti"), retryable=[latest])
-    return verdicts.selectExpr(
-        *identity, "old_reason", "reason AS new_reason", "IF(reason IS NULL, record, NULL) AS record"
-    ).select(*identity, "old_reason", "new_reason", "record.*")
+    verdicts = verdicts.withColumn("record", F.when(F.isnull("reason"), F.col("record")))
+    return verdicts.selectExpr(*identity, "old_reason", "reason AS new_reason", "record.*")

@@ -84,7 +84,8 @@ def _effects(known: DataFrame, everybody: int, terms: int) -> DataFrame:
         effects = np.linalg.solve(together + prior * np.eye(everybody + 1), residuals.diagonal())
         size = int(together[everybody, everybody])
         effects[everybody] -= caution * np.sqrt(terms / (size + prior))
-        return pa.table({"channel": sums["_channel"][:1], "n_records": [size], "effects": [effects]})
+        channel = sums["_channel"][:1]
+        return pa.table({"channel": channel, "n_records": [size], "effects": [effects]})
 
     return (
         known.selectExpr("*", "posexplode_outer(_codes) AS (at, first)")

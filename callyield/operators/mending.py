@@ -37,12 +37,11 @@ def mend(
         if field.name in flags:
             mendings.append(F.when(written == "true", '"yes"').when(written == "false", '"no"'))
         if field.name == outcome.column:
-            written = F.when(written.startswith(TAG), F.concat(F.lit(TAG), plain_form(content)))
-            mendings.append(written_json(written))
-        unchanged = written_json(F.try_element_at("_members", F.lit(TAG + field.name)))
+            plain = written_json(F.concat(F.lit(TAG), plain_form(content)))
+            mendings.append(F.when(written.startswith(TAG), plain))
         name = written_json(F.lit(TAG + field.name))
-        return F.concat(name, F.lit(":"), F.coalesce(*mendings, unchanged))
+        return F.concat(name, F.lit(":"), F.coalesce(*mendings, written_json(written)))
 
     rebuilt = F.concat(F.lit("{"), F.concat_ws(",", *map(member, schema)), F.lit("}"))
-    with_members = messages.withColumn("_members", parsed)
-    return with_members.withColumn("value", F.when(F.isnotnull("_members"), rebuilt)).drop("_members")
+    value = F.when(F.isnotnull("_members"), rebuilt)
+    return messages.withColumn("_members", parsed).withColumn("value", value).drop("_members")

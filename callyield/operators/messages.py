@@ -144,7 +144,8 @@ def _with_own_numbers(schema: StructType) -> Column:
         names = [*schema.names, _FLAWED]
         return F.struct(*(own.get(name, record[name]).alias(name) for name in names))
 
-    members = F.transform_values(members_as_written(F.col("_text")), lambda _, own: written_text(own))
+    members = members_as_written(F.col("_text"))
+    members = F.transform_values(members, lambda _, member: written_text(member))
     second_look = F.transform(F.array(members), restored)[0]
     return F.when(F.expr(" OR ".join(doubts) or "false"), second_look).otherwise(record)
 

@@ -118,7 +118,8 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest strictly, and list each rejected message with its fault and how often it came."""
     job = _ingest_strictly(spark, data_dir)
-    faults = job.store.read(job.quarantine).groupBy("msg_partition", "msg_offset", "reason", "field")
+    rejected = job.store.read(job.quarantine)
+    faults = rejected.groupBy("msg_partition", "msg_offset", "reason", "field")
     return faults.agg(F.count("*").alias("deliveries"))
 
 
@@ -200,7 +201,8 @@ def ingest_by_published_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         census = column_census(store.read(store.table("received")).drop(BATCH_ID), header)
         return census.select(F.lit(source).alias("source"), "*")
 
-    return reduce(DataFrame.union, concurrently(spark, [partial(carried, e) for e in tables.EXPORTS]))
+    censuses = concurrently(spark, [partial(carried, source) for source in tables.EXPORTS])
+    return reduce(DataFrame.union, censuses)
 
 
 def publish_ordered_feed(spark: SparkSession, data_dir: str) -> DataFrame:

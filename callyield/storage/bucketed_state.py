@@ -33,6 +33,8 @@ class BucketedState:
 
     def read(self, buckets: Sequence[str], before: int) -> DataFrame:
         """The rows of ``buckets`` as they were before a batch."""
+        if before and not self._folder.exists():
+            raise FileNotFoundError(f"earlier batches left no state in {self._folder.path}")
 
         def latest(bucket: str) -> str | None:
             folder = self._folder / f"bucket={bucket}"

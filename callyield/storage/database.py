@@ -114,7 +114,7 @@ class Database:
             return [tuple(map(result.getObject, columns)) for _ in iter(result.next, False)]
 
     def _balanced_cuts(self, name: str, column: str) -> list[int]:
-        """The values at which slices begin, but for the first. The database sorts just the column."""
+        """Where the slices after the first begin. The database sorts just the one column."""
         [(total,)] = self.rows(f"SELECT COUNT({column}) FROM {name}")
         in_order = f"SELECT {column} AS v FROM {name} WHERE {column} IS NOT NULL ORDER BY {column}"
         numbered = f"SELECT v, ROW_NUMBER() OVER () AS n FROM ({in_order}) sorted"

@@ -194,7 +194,7 @@ class ParquetStore(Store):
 
 
 def _numbers_below(end: int) -> str:
-    """A glob pattern for the whole numbers below ``end``, which stays short however many they are."""
+    """A glob pattern for the whole numbers below ``end``, short however many they are."""
     digits = str(end)
     shorter = ["[0-9]" * length for length in range(1, len(digits))]
     as_long = [

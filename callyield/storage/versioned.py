@@ -82,12 +82,13 @@ def superseded_versions(folder: Folder) -> Iterator[str]:
     That is all but the last two complete ones, since a retried batch starts from the one before.
     """
     names = folder.names()
-    versions = sorted(filter(None, map(_ANY_VERSION_NAME.fullmatch, names)), key=lambda v: int(v[2]))
+    matches = filter(None, map(_ANY_VERSION_NAME.fullmatch, names))
+    versions = sorted(matches, key=lambda version: int(version[2]))
     if not versions:
         for name in names:
             if name != "checkpoint" and (folder / name).is_folder():
                 yield from superseded_versions(folder / name)
         return
-    complete = [own for own in versions if own[1] != "v" or (folder / f"{own[0]}/_SUCCESS").exists()]
+    complete = [v for v in versions if v[1] != "v" or (folder / f"{v[0]}/_SUCCESS").exists()]
     needed = versions.index(complete[-2]) if len(complete) > 1 else 0
     yield from (f"{folder.path}/{version[0]}" for version in versions[:needed])

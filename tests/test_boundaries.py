@@ -51,7 +51,7 @@ def spoil(folder) -> dict:
 
 @pytest.mark.parametrize(("second", "bars"), [(30, [50, 30, 20]), (29, [50, 29, 16, 5])])
 def test_pareto_stops_at_exactly_four_fifths(spark, second, bars):
-    counts = spark.createDataFrame(zip("abcd", [50, second, 45 - second, 5]), "job string, n bigint")
+    counts = spark.createDataFrame(zip("abcd", [50, second, 45 - second, 5]), "job string, n long")
     found = pareto(counts, "job", "n").orderBy("sort_pos").collect()
     assert [(row.n, row.is_tail) for row in found] == [(n, n == bars[-1]) for n in bars]
 
@@ -78,7 +78,8 @@ def test_later_copies_go_missing_and_the_first_bears_the_surplus(spark):
 def test_equal_values_share_the_decile_of_the_first(spark):
     ages = [20, 21, 22, 23, 23, 23, 24, *[30] * 12, 99, None]
     rows = [(age, "yes" if age == 23 else "no") for age in ages]
-    deciles = rate_by_decile(spark.createDataFrame(rows, "age int, deposit string"), ["age"], SUBSCRIBED)
+    records = spark.createDataFrame(rows, "age int, deposit string")
+    deciles = rate_by_decile(records, ["age"], SUBSCRIBED)
     expected = [(0, None, None, 1, 0), (1, 20, 21, 2, 0), (2, 22, 23, 4, 3), (4, 24, 30, 13, 0)]
     assert_rows(deciles.drop("field", "yes_rate"), [*expected, (10, 99, 99, 1, 0)])
 
@@ -95,7 +96,9 @@ def test_a_value_counts_as_resent_for_exactly_ten_minutes(deliver):
     assert_rows(view.result(), [(0, 3, 0, 0, 600_000_000), (0, 5, 0, 4, 999_999)])
 
 
-@pytest.mark.parametrize("name", ["publish-bursts", "job-milestones", "resent-messages", "online-model"])
+@pytest.mark.parametrize(
+    "name", ["publish-bursts", "job-milestones", "resent-messages", "online-model"]
+)
 def test_a_batch_that_goes_back_in_time_stops_the_view_and_changes_nothing(deliver, name):
     view = deliver(name, [(offset, 86_400, SUBSCRIBER) for offset in range(1, 11)])
     before = rows_of(view.result())

@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 
 from callyield.bank import SUBSCRIBED
 from callyield.jobs.load import load_checked, load_summary
+from callyield.plans import ingestion, publishing, sql_parts
 from callyield.sources.csv_files import SOURCE_FILE, CsvFiles
 from callyield.storage.stores import ParquetStore
 from callyield.streaming.job import AppendedRows
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, run_sql
+from tests.plain_data import grouped
 
 CELLS_AND_TYPE = [
     (["+7", "007", "-2147483648", "0000000000002147483647"], "int"),
@@ -139,3 +141,24 @@ def test_loading_twice_leaves_the_table_and_the_quarantine_the_same(spark, files
         assert_rows(quarantine.select("line_text", "reason"), faults.items())
     summary = load_summary(loaded, quarantine, SUBSCRIBED)
     assert_rows(summary.drop(SOURCE_FILE), [(6, 2, 1, 1, 2, 1)])
+
+
+def test_no_cell_is_lost_between_a_sender_and_a_receiver_of_its_schema(spark, data_dir):
+    census = ingestion.ingest_by_published_schema(spark, data_dir)
+    types = census.select("source", "position", "column_name", "data_type")
+    assert_matches_sql(types, publishing.INFER_CSV_SCHEMA_SQL, data_dir)
+
+    def instant(cell: str) -> datetime:
+        time = datetime.fromisoformat(cell)
+        return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+    value_of = dict.fromkeys(["int", "bigint", "decimal"], int)
+    value_of |= {"double": float, "boolean": str.lower, "timestamp": instant}
+    for source, columns in grouped(census.collect(), "source").items():
+        found = run_sql(f"FROM ({sql_parts.csv_cells(source)}) WHERE NOT is_header", data_dir)
+        lines = found["cells"].to_pylist()
+        for column in columns:
+            at = column.position
+            cells = [cell for line in lines for cell in line[at - 1 : at] if cell is not None]
+            values = set(map(value_of.get(column.data_type, str), cells))
+            assert column[-3:] == (len(lines), len(cells), len(values))

@@ -77,7 +77,8 @@ def test_a_repeated_or_interrupted_replay_doubles_nothing(spark, tmp_path, monke
     replace = store.replace
 
     def deliver_all(shipment: str) -> None:
-        topic.send(spark.createDataFrame(enumerate(values), "msg_offset long, value string"), shipment)
+        messages = spark.createDataFrame(enumerate(values), "msg_offset long, value string")
+        topic.send(messages, shipment)
         job.catch_up()
 
     def replace_all_but_the_ledger(table, rows, **options):

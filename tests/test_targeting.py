@@ -147,7 +147,8 @@ def test_unusual_records_are_few_and_their_counts_are_true(spark, sample_dir):
 
 def test_a_value_far_below_one_percent_can_be_odd(spark):
     jobs = "IF(id < 60, 'pilot', 'clerk') AS job", "IF(id < 59 OR id % 2 = 0, 'a', 'b') AS town"
-    flagged = odd_combinations(spark.range(50_000).selectExpr("id", *jobs), "id", ["job", "town"], {})
+    people = spark.range(50_000).selectExpr("id", *jobs)
+    flagged = odd_combinations(people, "id", ["job", "town"], {})
     assert [row.id for row in flagged.collect()] == [59]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callyield.llm import queries
+from callyield.llm.command_line import run_from_command_line
 from callyield.llm.line_dedup import drop_shared_lines
 from callyield.llm.mixing import mix
 from callyield.llm.packing import pack_documents
@@ -77,3 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_from_command_line({"sequences": run}, __doc__)

@@ -1,6 +1,7 @@
 """Joining rows to a table of facts about their keys, when some keys may be very common."""
 
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ class Lookup:
         self.table = materialize(table)
         limit = broadcast_bytes or BROADCAST_BYTES
         size = row_bytes(self.table)
-        total, widest = self.table.agg(F.sum(size), F.max(size)).collect()[0]
+        has_nulls = (F.bool_or(F.isnull(key)) for key in keys)
+        total, widest, *nulls = self.table.agg(F.sum(size), F.max(size), *has_nulls).collect()[0]
+        self._keys_with_nulls = set(compress(keys, nulls))
         self.is_small = total is None or total <= limit
         self._hot_hashes: list[int] = []
         if not self.is_small:
@@ -46,7 +49,11 @@ class Lookup:
 
     def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         theirs = {key: f"_lookup_{key}" for key in self.keys}
-        same_key = [F.equal_null(key, other) for key, other in theirs.items()]
+        # Plain equality, where it gives the same, lets Spark index whole numbers directly.
+        same_key = [
+            F.equal_null(key, other) if key in self._keys_with_nulls else F.col(key) == F.col(other)
+            for key, other in theirs.items()
+        ]
         return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 

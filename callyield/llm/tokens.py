@@ -1,26 +1,20 @@
 """Turning documents into pieces of token ids that each fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from callyield.llm import corpus
-from callyield.llm.batches import slices, text_slices
+from callyield.llm.batches import slices
+from callyield.llm.encoder import Encoder, merge_ranks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TEXT_BYTES_AT_ONCE = 16 * 1024 * 1024
-WORD_BYTES_AT_ONCE = 64 * 1024
 ID_BYTES = 4
 
-# The UTF-8 bytes with which a white-space character can begin.
-_MAY_BE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ARROW_PIECE = pa.struct(
     {
@@ -48,16 +42,13 @@ def token_pieces(
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text(encoding="utf-8")
-    by_word = splits_before_words(json.loads(definition))
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    shipped = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shipped.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = Encoder(*shipped.value)
         end = end_id.to_bytes(ID_BYTES, "little")
         for batch in slices(batches, limit=TEXT_BYTES_AT_ONCE):
-            encoded = encode(tokenizer, batch["text"], by_word)
+            encoded = encoder.encode(batch["text"])
             for part in slices([batch]):
                 pieces = [
                     (doc_id, *piece)
@@ -66,51 +57,8 @@ def token_pieces(
                 ]
                 yield pa.RecordBatch.from_struct_array(pa.array(pieces, _ARROW_PIECE))
 
-    return corpus.spread(docs.select(corpus.long_id(), corpus.whole_text())).mapInArrow(cut, _PIECES)
-
-
-def splits_before_words(definition: dict) -> bool:
-    """Whether the tokenizer always starts afresh at a space that stands before a word."""
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
-    return (
-        not definition.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(" " in each["content"] or each["lstrip"] or each["rstrip"] for each in added)
-    )
-
-
-def encode(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> Iterator[np.ndarray]:
-    """The ids of each text. With ``by_word``, each different word is encoded only once."""
-    words, borders = _words(texts) if by_word else (texts, range(len(texts) + 1))
-    coded = words.dictionary_encode()
-    ids, counts = [np.empty(0, "<u4")], [[0]]
-    for part in text_slices(coded.dictionary, WORD_BYTES_AT_ONCE):
-        distinct = part.to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(distinct, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<u4"))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
-    ids_of = pa.LargeListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(ids))
-    for start, end in zip(borders, borders[1:]):
-        yield ids_of.take(coded.indices[start:end]).values.to_numpy()
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut at each space before a word, and the number of each text's first word."""
-    texts = pa.concat_arrays([texts]).cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    data = np.frombuffer(content, np.uint8, starts[-1])
-    begins_word = np.isin(np.arange(256), _MAY_BE_SPACE, invert=True)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & begins_word[data[1:]]
-    is_cut[starts - 1] = False
-    is_cut[starts] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return words, np.searchsorted(cuts, starts)
+    texts = corpus.spread(docs.select(corpus.long_id(), corpus.whole_text()))
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def _pieces(ids: bytes, max_length: int) -> Iterator[tuple[int, int, int, bytes]]:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from callyield.llm import packing, queries, tokens
+from callyield.llm.encoder import Encoder, merge_ranks
 from callyield.llm.packing import BestFit, pack_documents, pack_pieces, sequences
 from tests.llm.corpora import bag, documents, odd_rows
 
@@ -25,13 +26,20 @@ def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file())
 
 
+@pytest.fixture(scope="module")
+def encoder() -> Encoder:
+    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
+    return Encoder(definition, merge_ranks(definition))
+
+
 def plain_pieces(tokenizer: Tokenizer, rows, capacity: int) -> list[tuple]:
     pieces = []
     for doc_id, text, *_ in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         for piece, end in enumerate(range(len(ids), 0, -capacity)[::-1]):
             own = ids[max(0, end - capacity) : end]
-            pieces.append((doc_id, piece, end - len(own), len(own), struct.pack(f"<{len(own)}I", *own)))
+            content = struct.pack(f"<{len(own)}I", *own)
+            pieces.append((doc_id, piece, end - len(own), len(own), content))
     return pieces
 
 
@@ -58,7 +66,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, name):
     rows = packed.collect()
     expected = plain_pieces(Tokenizer.from_file(tokenizer_file(name)), odd_rows(), 512)
     assert Counter(row[:5] for row in rows) == Counter(expected)
-    joined = {at: b"".join(row.ids for row in own) for at, own in checked_sequences(rows, 512).items()}
+    by_sequence = checked_sequences(rows, 512)
+    joined = {at: b"".join(row.ids for row in own) for at, own in by_sequence.items()}
     assert {row.sequence_id: row.ids for row in sequences(packed).collect()} == joined
 
 
@@ -75,14 +84,16 @@ def test_lanes_and_waves_do_not_depend_on_the_splits(spark, monkeypatch):
     assert len(checked_sequences(rows, 64)) <= 1.03 * sum(row.length for row in rows) / 64
 
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1f", "a", "the", "É"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1f", "a", "the", "É"]
 FRAGMENTS += ["'", "'s", "7", ".", "…", "あ", "😀", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
-def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
-    found = tokens.encode(tokenizer, pa.array(["skipped ", *texts])[1:], by_word=True)
+@given(st.lists(TEXTS, min_size=1))
+def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
+    assert encoder.by_word
+    found = encoder.encode(pa.array(["skipped ", *texts])[1:])
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids.tolist() for ids in found] == expected
 

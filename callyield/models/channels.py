@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from callyield.models.logistic import fit
 from callyield.models.traits import Bands, Vocabulary, with_bands
-from callyield.operators.lookup import Lookup
+from callyield.operators.lookup import BROADCAST_BYTES, row_bytes
 from callyield.operators.metrics import Outcome
 from callyield.operators.spellings import plain_form
+from callyield.storage.scratch import materialize
 
 # Each effect is pulled toward zero as if this many more records had shown none.
 PRIOR_RECORDS = 25
 # A one-sided 95% margin, for an outcome whose standard deviation is about 0.4.
 CAUTION = 1.645 * 0.4
+MENU_BYTES = BROADCAST_BYTES
+
+_OFFERS = "array<struct<score:double,channel:string>>"
 
 
 def best_channel(
@@ -51,27 +55,39 @@ def best_channel(
     residual = outcome.is_positive.cast("double") - F.col("_pooled")
     known = coded.where(informative).select("_channel", "_codes", residual.alias("residual"))
 
-    effects = Lookup(_effects(known, everybody, len(others) + 1), ["channel"], "n_records")
-    if not effects.is_small:
-        raise ValueError(f"{channel} has too many values to weigh each of them for every record")
-    menu = effects.table.agg(F.collect_list(F.struct("channel", "effects"))).scalar()
-    offer = "aggregate(_codes, _pooled, (score, code) -> score + own.effects[code])"
-    offers = f"transform(menu, own -> named_struct('score', {offer}, 'channel', own.channel))"
+    effects = materialize(_effects(known, everybody, len(others) + 1))
+    offered = _with_offers(coded.select(key, channel, "_channel", "_codes", "_pooled"), effects)
     current = "get(offers.score, int(array_position(offers.channel, _channel)) - 1)"
-    return (
-        coded.withColumn("menu", menu)
-        .selectExpr(key, channel, "_channel", f"{offers} AS offers")
-        .selectExpr(
-            key,
-            channel,
-            f"array_max(offers).channel AS best_{channel}",
-            f"{_as_chance('array_max(offers.score)')} AS best_score",
-            f"{_as_chance(current)} AS current_score",
-            "best_score - current_score AS gain",
-        )
+    return offered.selectExpr(
+        key,
+        channel,
+        f"array_max(offers).channel AS best_{channel}",
+        f"{_as_chance('array_max(offers.score)')} AS best_score",
+        f"{_as_chance(current)} AS current_score",
+        "best_score - current_score AS gain",
     )
 
 
+def _with_offers(coded: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add scored channels as ``offers``, among them each record's best and its own.
+
+    The effects reach the tasks in menus of about ``MENU_BYTES``, one pass over the records each.
+    """
+    menus = (effects.agg(F.sum(row_bytes(effects))).first()[0] or 0) // MENU_BYTES + 1
+    score = "aggregate(_codes, _pooled, (score, code) -> score + own.effects[code])"
+    scored = f"transform(menu, own -> named_struct('score', {score}, 'channel', own.channel))"
+    needed = "filter(sort_array(offers, false), (own, at) -> at = 0 OR own.channel = _channel)"
+    offered = coded.withColumn("offers", F.array().cast(_OFFERS))
+    for at in range(menus):
+        if at:
+            offered = materialize(offered.withColumn("offers", F.expr(needed)))
+        on_menu = effects.where(F.pmod(F.xxhash64("channel"), F.lit(menus)) == at)
+        menu = on_menu.agg(F.collect_list(F.struct("channel", "effects"))).scalar()
+        offers = F.expr(f"concat(offers, {scored})")
+        offered = offered.withColumn("menu", menu).withColumn("offers", offers).drop("menu")
+    return offered
+
+
 def _effects(known: DataFrame, everybody: int, terms: int) -> DataFrame:
     """A ridge regression of the residuals per channel, solved from the sums for each two codes."""
     prior, caution = PRIOR_RECORDS, CAUTION

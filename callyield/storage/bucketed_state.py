@@ -29,6 +29,7 @@ class BucketedState:
         self._written: dict[str, list[OwnFolder]] = defaultdict(list)
 
     def touched_by(self, rows: DataFrame) -> list[str]:
+        """The buckets of one micro-batch: a name per range of keys, however many rows it has."""
         return [row[0] for row in rows.select(self.bucket).distinct().collect()]
 
     def read(self, buckets: Sequence[str], before: int) -> DataFrame:

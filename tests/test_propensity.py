@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callyield import bank
 from callyield.bank import BANDS, KNOWN_BEFORE_CALL, SEGMENT_FIELDS, SUBSCRIBED
-from callyield.models import logistic, newton, propensity
+from callyield.models import channels, logistic, newton, propensity
 from callyield.models.channels import best_channel
 from callyield.plans import live, modelling
 from callyield.sources import tables
@@ -209,7 +209,9 @@ def test_the_online_model_equals_naive_bayes_learned_day_by_day(spark, sample_di
     assert_rows(live.online_propensity_updates(spark, sample_dir), expected)
 
 
-def test_best_channel_learns_whom_each_channel_suits(spark):
+@pytest.mark.parametrize("menu_bytes", [channels.MENU_BYTES, 100])
+def test_best_channel_learns_whom_each_channel_suits(spark, monkeypatch, menu_bytes):
+    monkeypatch.setattr(channels, "MENU_BYTES", menu_bytes)
     rng = random.Random(1)
     suits = {"student": "cellular", "retired": "telephone"}
     rows = []

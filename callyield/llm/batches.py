@@ -19,6 +19,8 @@ def slices(
         _, starts, counts = np.unique(part, return_index=True, return_counts=True)
         for start, count in zip(starts, counts):
             yield batch.slice(start, count)
+        # Spark keeps idle workers alive, and they would otherwise hold on to their peak.
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:

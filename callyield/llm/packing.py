@@ -7,7 +7,6 @@ First" (Algorithmica 2001).
 from collections.abc import Iterator
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from callyield.llm.tokens import token_pieces
 
 OPEN_BINS = 4_096
 DOCS_PER_LANE = 16_384
+MAX_TASKS = 100_000
 LANE_BITS = 36
 
 
@@ -88,17 +88,16 @@ def pack_pieces(
     lanes = max(1, ceil(documents / DOCS_PER_LANE))
     waves = max(1, ceil(documents / lanes / open_bins))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current = packer = None
-        for batch in batches:
-            places = np.empty((2, batch.num_rows), np.int64)
-            lengths = batch["row"].field("length").to_pylist()
-            for at, (lane, length) in enumerate(zip(batch["lane"].to_pylist(), lengths)):
+        for own_lanes, lengths in batches:
+            places = []
+            for lane, length in zip(own_lanes.to_pylist(), lengths.to_pylist()):
                 if lane != current:
                     current, packer = lane, BestFit(capacity, open_bins)
-                places[:, at] = packer.place(length)
-            sequences = (batch["lane"].to_numpy() << LANE_BITS) + places[0]
-            yield pa.record_batch({"row": batch["row"], "id": sequences, "offset": places[1]})
+                chosen, offset = packer.place(length)
+                places.append(((lane << LANE_BITS) + chosen, offset))
+            yield pa.array(places, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
 
     lot = F.xxhash64("doc_id", "piece")
     rows = pieces.drop("sequence_id", "offset").select(
@@ -106,11 +105,14 @@ def pack_pieces(
         F.pmod(F.xxhash64(lot), F.lit(waves)).alias("wave"),
         F.struct("*").alias("row"),
     )
-    queued = rows.repartition("lane").sortWithinPartitions(
+    queued = rows.repartitionById(min(lanes, MAX_TASKS), F.col("lane").cast("int"))
+    queued = queued.sortWithinPartitions(
         "lane", "wave", F.desc("row.length"), "row.doc_id", "row.piece"
     )
-    schema = rows.selectExpr("row", "0L AS id", "0L AS offset").schema
-    return queued.mapInArrow(pack, schema).selectExpr("row.*", "id AS sequence_id", "offset")
+    # Only the lengths reach Python. A place depends on the rows before it, so the optimiser must
+    # neither drop the sort nor move a filter below it.
+    packer = F.arrow_udf(pack, "sequence_id bigint, offset bigint").asNondeterministic()
+    return queued.withColumn("place", packer("lane", "row.length")).select("row.*", "place.*")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ MAX_TERM_LENGTH = 40
 FOLDS = 4
 MIN_TOXIC_DOCS = 2
 MIN_LOG_RATIO = 6.0
-TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
 # Without examples, one hit makes a sentence toxic, and a page needs several.
 PRIOR_WEIGHTS = np.array([-4.0, 2.0, 2.0])
 
@@ -81,7 +80,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         meter = AbuseMeter(model.lexicon)
         for texts in batches:
-            for part in text_slices(texts, TEXT_BYTES_AT_ONCE):
+            for part in text_slices(texts):
                 margins = (_features(*meter.read(part)) * model.weights).sum(axis=1)
                 yield pa.array(sigmoid(margins))
 
@@ -172,7 +171,7 @@ def _resembling(counts: DataFrame, terms: frozenset[str]) -> DataFrame:
 def _cross_readings(examples: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meters = list(map(AbuseMeter, lexicons))
-        for batch in slices(batches, limit=TEXT_BYTES_AT_ONCE):
+        for batch in slices(batches):
             for fold, meter in enumerate(meters):
                 own = batch.filter(pc.equal(batch["fold"], fold))
                 hits, words = (each.astype(np.float64) for each in meter.read(own["text"]))

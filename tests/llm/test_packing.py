@@ -81,6 +81,7 @@ def test_lanes_and_waves_do_not_depend_on_the_splits(spark, monkeypatch):
     first, second = (pack_pieces(pieces.repartition(n), 64, 4_000, open_bins=250) for n in (1, 7))
     assert bag(first) == bag(second)
     rows = first.collect()
+    assert bag(first.where("length < 9")) == Counter(row for row in rows if row.length < 9)
     assert len(checked_sequences(rows, 64)) <= 1.03 * sum(row.length for row in rows) / 64
 
 

@@ -30,8 +30,13 @@ def repeat_rows(docs: DataFrame, counts: DataFrame, own_variant: Column) -> Data
 
     Rows that agree in id and variant are one document, and their counts add up.
     """
-    wanted = counts.where("copies > 0").groupBy(F.struct("doc_id", "variant").alias("key"))
-    rows = docs.select(F.struct(long_id(), own_variant).alias("key"), F.struct("*").alias("row"))
+
+    def key(hashed: Column | str) -> Column:
+        # With one type on both sides the join needs no cast, and the window reuses its shuffle.
+        return F.struct(long_id(), hashed).cast("struct<id: bigint, variant: bigint>").alias("key")
+
+    wanted = counts.where("copies > 0").groupBy(key("variant"))
+    rows = docs.select(key(own_variant), F.struct("*").alias("row"))
     nth = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
     return (
         rows.join(wanted.agg(F.sum("copies").alias("copies")), "key")

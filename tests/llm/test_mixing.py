@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from callyield.llm import cube, queries
+from callyield.llm import corpus, cube, queries
 from callyield.llm.mixing import Recipe, mix, plan_mix, weights_by_name
 from tests.llm.corpora import bag, documents, odd_rows
 
@@ -95,3 +95,11 @@ def test_flight_keeps_both_totals_and_every_chance():
     assert flights.sum(axis=1) == pytest.approx(sum(chances))
     assert ((flights > 0) & (flights < 1)).sum(axis=1).max() <= 2
     assert flights.mean(axis=0) == pytest.approx(chances, abs=0.03)
+
+
+def test_emitting_the_mix_shuffles_the_texts_once(spark, sample_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = queries.table(spark, sample_dir, "documents")
+    counts = spark.createDataFrame([], "doc_id bigint, variant bigint, copies bigint")
+    corpus.repeat_rows(docs, counts, corpus.variant()).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callyield.operators.components import connected_components
 from callyield.operators.lookup import Lookup
 
 BROADCAST_BYTES = 8 * 1024 * 1024
+ARROW_BATCH_BYTES = 8 * 1024 * 1024
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -69,3 +72,12 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table that has fewer splits than there are cores, ahead of heavy work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on send Python small batches, unless the session has chosen a size of its own.
+
+    Several copies of a batch lie outside the executor's heap, which adds up with long texts.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from callyield.llm import queries
 from callyield.llm.command_line import run_from_command_line
+from callyield.llm.corpus import limit_arrow_batches
 from callyield.llm.line_dedup import drop_shared_lines
 from callyield.llm.mixing import mix
 from callyield.llm.packing import pack_documents
@@ -25,6 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Only the text counts: null and empty ones stay, and repeated rows stay or go together.
     """
+    limit_arrow_batches(spark)
     return drop_toxic(docs.select(*COLUMNS), queries.toxicity_model(spark, sf_dir))
 
 
@@ -34,6 +36,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Every row stays, even if nothing is left of it, and a null text becomes empty. Repeated rows
     take nothing from each other, and rows without an id come last.
     """
+    limit_arrow_batches(spark)
     kept = drop_shared_lines(docs.select(*COLUMNS), queries.MIN_LINE_LENGTH)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
@@ -43,6 +46,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Repeated rows are one group, and so are all null, empty and blank texts.
     """
+    limit_arrow_batches(spark)
     return drop_near_copies(docs.select(*COLUMNS), queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -59,6 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A row that comes twice is packed twice, and a null or empty text is its end token alone.
     """
+    limit_arrow_batches(spark)
     packed = pack_documents(docs, queries.SEQUENCE_LENGTH, queries.END_OF_DOCUMENT)
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -4,6 +4,9 @@ Each pass orders the vectors by a string of random-hyperplane bits and compares
 that follow it. The verified pairs of all passes are united into groups. A window cannot hold all
 partners of a vector in a large group, so the links inside each group are then counted exactly,
 tile by tile and without listing them.
+
+The passes carry sketches of one byte per component, not the vectors. A sketch knows its angle to
+its vector, so the triangle inequality settles most pairs, and only the rest fetch their vectors.
 """
 
 from collections.abc import Iterator
@@ -25,6 +28,8 @@ MISS_RATE = 1e-5
 MAX_PASSES = 256
 BLOCK_ROWS = 2_048
 TILE_ROWS = 512
+# Radians that cover the rounding errors of computing an angle.
+ANGLE_MARGIN = 1e-6
 
 
 def embedding_groups(
@@ -98,6 +103,33 @@ def pass_count(vectors: int, threshold: float, window: int, miss_rate: float) ->
 
 
 def _window_links(classes: DataFrame, threshold: float, window: int, passes: int) -> DataFrame:
+    """Edges ``(a, b)`` that join the same nodes as the close pairs of all windows do."""
+    limit = acos(threshold)
+
+    def compare(block: pa.Table) -> pa.Table:
+        parts = _by_length(block.sort_by("place"))
+        return pa.concat_tables(_window_pairs(*part, limit, window) for part in parts)
+
+    # The last rows of a block also open the next one, so that no window ends at a border.
+    blocks = f"explode(sequence(place div {BLOCK_ROWS}, (place + {window}) div {BLOCK_ROWS}))"
+    placed = _places(classes, passes).selectExpr("node", "place", f"{blocks} AS block")
+    by_block = placed.join(_sketches(classes), "node").groupBy("block")
+    pairs = by_block.applyInArrow(compare, "a bigint, b bigint, sure boolean")
+    pairs = materialize(pairs.groupBy("a", "b").agg(F.max("sure").alias("sure")))
+
+    # A node is in at most two windows' worth of doubtful pairs per pass, so no key is hot.
+    doubtful = (
+        pairs.where("NOT sure")
+        .join(classes.selectExpr("node AS a", "embedding"), "a")
+        .join(classes.selectExpr("node AS b", "embedding AS other"), "b")
+    )
+    verified = _with_cosine(doubtful).where(F.col("cosine") >= threshold)
+    return pairs.where("sure").select("a", "b").union(verified.select("a", "b"))
+
+
+def _places(classes: DataFrame, passes: int) -> DataFrame:
+    """Each node's ``place`` in the order of every pass, with the passes one after another."""
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, units in _by_length(pa.table(batch)):
@@ -107,30 +139,62 @@ def _window_links(classes: DataFrame, threshold: float, window: int, passes: int
                     keys = rows.select(["node", "shelf"]).append_column("bits", [bits])
                     yield from keys.append_column("pass", [np.full(len(bits), number)]).to_batches()
 
-    def compare(block: pa.Table) -> pa.Table:
-        pairs = [np.empty((2, 0), np.int64)]
-        for rows, units in _by_length(block.sort_by("place")):
-            nodes = rows["node"].to_numpy()
-            scopes = rows["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
-            chains = np.arange(len(nodes))
-            for lag in range(1, min(window + 1, len(nodes))):
-                cosines = np.einsum("ij,ij->i", units[:-lag], units[lag:])
-                close = (cosines >= threshold) & (scopes[:-lag] == scopes[lag:])
-                # A pair that a chain of adjacent pairs already joins adds nothing to the union.
-                new = np.flatnonzero(close & (chains[:-lag] != chains[lag:]))
-                pairs.append(nodes[np.array([new, new + lag])])
-                if lag == 1:
-                    chains = np.cumsum(np.append(True, ~close))
-        return pa.table(list(np.hstack(pairs)), names=["a", "b"])
-
     shelved = classes.select("node", F.xxhash64("scope").alias("shelf"), "embedding")
     keys = shelved.mapInArrow(sign, "node bigint, shelf bigint, bits bigint, pass bigint")
-    ordered = with_row_number(materialize(keys), ["pass", "shelf", "bits", "node"], "place")
-    # The last rows of a block also open the next one, so that no window ends at a border.
-    blocks = f"explode(sequence(place div {BLOCK_ROWS}, (place + {window}) div {BLOCK_ROWS}))"
-    placed = ordered.selectExpr("node", "place", f"{blocks} AS block")
-    placed = placed.join(classes.select("node", "scope", "embedding"), "node")
-    return placed.groupBy("block").applyInArrow(compare, "a bigint, b bigint")
+    return with_row_number(materialize(keys), ["pass", "shelf", "bits", "node"], "place")
+
+
+def _sketches(classes: DataFrame) -> DataFrame:
+    """Each ``embedding`` rounded to bytes, and a bound on the angle that this turned it by."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, units in _by_length(pa.table(batch)):
+                levels = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True))
+                starts = np.arange(0, units.size + 1, units.shape[1], dtype=np.int32)
+                rounded = pa.ListArray.from_arrays(starts, levels.astype(np.int8).ravel())
+                chords = np.linalg.norm(units - _units(rounded), axis=1)
+                slack = (2 * np.arcsin(chords / 2) + ANGLE_MARGIN).astype(np.float32)
+                sketches = rows.select(["node", "scope"]).append_column("embedding", rounded)
+                yield from sketches.append_column("slack", [slack]).to_batches()
+
+    schema = "node bigint, scope string, embedding array<tinyint>, slack float"
+    return classes.select("node", "scope", "embedding").mapInArrow(sketch, schema)
+
+
+def _window_pairs(rows: pa.Table, units: np.ndarray, limit: float, window: int) -> pa.Table:
+    """The pairs of one run of sketches that are, or may be, within the angle ``limit``.
+
+    Those that are ``sure`` are reduced to a star per group, and doubts within a group are left
+    out, so a crowd of near copies gives about one pair per row and not one per window place.
+    """
+    nodes, slack = rows["node"].to_numpy(), rows["slack"].to_numpy()
+    scopes = rows["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
+    sure, possible = [], []
+    for lag in range(1, window + 1):
+        angles = np.arccos(np.einsum("ij,ij->i", units[:-lag], units[lag:]).clip(-1, 1))
+        angles[scopes[:-lag] != scopes[lag:]] = np.inf
+        doubt = slack[:-lag] + slack[lag:]
+        sure.append(np.flatnonzero(angles + doubt <= limit) + [[0], [lag]])
+        possible.append(np.flatnonzero(angles - doubt <= limit) + [[0], [lag]])
+
+    roots = _roots(len(nodes), *np.hstack(sure))
+    led = np.flatnonzero(roots != np.arange(len(nodes)))
+    unsettled = np.hstack(possible)
+    unsettled = unsettled[:, roots[unsettled[0]] != roots[unsettled[1]]]
+    a, b = np.sort(nodes[np.hstack([[roots[led], led], unsettled])], axis=0)
+    return pa.table({"a": a, "b": b, "sure": np.arange(len(a)) < len(led)})
+
+
+def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows, the first row that the pairs connect it with."""
+    roots = np.arange(count)
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
 
 
 def _partners(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -140,13 +204,6 @@ def _partners(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame
     throughout. Only pairs with a member outside the core have to be compared.
     """
 
-    def in_core(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, units in _by_length(pa.table(batch)):
-                cosines = np.einsum("ij,ij->i", units, _units(rows["anchor"]))
-                core = cosines > cos(acos(threshold) / 2) + 1e-12
-                yield from rows.drop_columns("anchor").append_column("core", [core]).to_batches()
-
     def count(tile: pa.Table) -> pa.Table:
         units, copies = _units(tile["embedding"]), tile["copies"].to_numpy()
         low, high = (pc.equal(tile["slot"], tile[side]).to_numpy() for side in ("low", "high"))
@@ -159,11 +216,11 @@ def _partners(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame
 
     members = members.select("component", "node", "copies", "embedding")
     anchors = members.groupBy("component").agg(
-        F.min_by("embedding", "node").alias("anchor"), F.count("*").alias("size")
+        F.min_by("embedding", "node").alias("other"), F.count("*").alias("size")
     )
     anchored = corpus.lookup(anchors, ["component"], "size").join(members).drop("size")
-    schema = members.withColumn("core", F.lit(True)).schema
-    members = materialize(anchored.mapInArrow(in_core, schema))
+    core = F.col("cosine") > cos(acos(threshold) / 2) + 1e-12
+    members = materialize(_with_cosine(anchored).withColumn("core", core).drop("cosine"))
     layouts = members.groupBy("component").agg(
         F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if("core") / tile_rows).alias("core_slots"),
@@ -187,6 +244,19 @@ def _partners(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame
     return compared.union(certain).groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
+def _with_cosine(pairs: DataFrame) -> DataFrame:
+    """Replace the vector ``other`` by its ``cosine`` with ``embedding``, in double precision."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, units in _by_length(pa.table(batch)):
+                cosines = np.einsum("ij,ij->i", units, _units(rows["other"]))
+                measured = rows.drop_columns("other").append_column("cosine", [cosines])
+                yield from measured.to_batches()
+
+    return pairs.mapInArrow(measure, pairs.drop("other").withColumn("cosine", F.lit(0.0)).schema)
+
+
 def _by_length(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """The rows of each vector length in their order, with their vectors as a matrix."""
     lengths = pc.list_value_length(table["embedding"])
@@ -195,7 +265,7 @@ def _by_length(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
         yield rows, _units(rows["embedding"])
 
 
-def _units(vectors: pa.ChunkedArray) -> np.ndarray:
+def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     # Scaling first keeps the squares of extreme components finite.
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)

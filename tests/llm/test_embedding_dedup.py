@@ -1,5 +1,5 @@
 from collections import Counter
-from math import cos, inf, nan, sin
+from math import acos, cos, inf, nan, sin
 
 import numpy as np
 import pytest
@@ -46,6 +46,19 @@ def test_groups_far_larger_than_a_window_keep_every_link(spark, monkeypatch):
     assert bag(found) == brute_force(rows)
 
 
+def test_pairs_too_near_the_threshold_for_their_sketches_are_decided_exactly(spark):
+    random = np.random.default_rng(1)
+    rows = []
+    for pair in range(100):
+        along, across = np.linalg.qr(random.normal(size=(48, 2)))[0].T
+        angle = acos(0.98) + (-1) ** pair * 10.0 ** -(2 + pair // 2 % 8)
+        turned = cos(angle) * along + sin(angle) * across
+        rows += [(2 * pair, along.tolist(), 1), (2 * pair + 1, turned.tolist(), 1)]
+    found = bag(embedding_groups(spark.createDataFrame(rows, SCHEMA)))
+    assert found == brute_force(rows)
+    assert all(links == vec_id // 2 % 2 for vec_id, links, _, _ in found)
+
+
 def test_odd_rows(spark):
     arc = [(at, [cos(0.19 * at), sin(0.19 * at), 0.0], 1) for at in range(8)]
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [1.0, nan, 0.0], [inf, 0.0, 0.0]]

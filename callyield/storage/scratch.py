@@ -1,5 +1,7 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -17,14 +19,19 @@ _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a new folder for the life of the process.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="callyield-"))
+    made = tempfile.mkdtemp(prefix="callyield-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 

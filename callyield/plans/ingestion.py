@@ -49,20 +49,27 @@ def _new_store(spark: SparkSession) -> ParquetStore:
     return ParquetStore(spark, scratch_path(spark, "outputs"))
 
 
-def _ingest_capture(spark: SparkSession, data_dir: str, outputs: Outputs, store: Store) -> Ingest:
-    """Ingest the captured topic wave by wave, restarting from the checkpoint for each."""
-    backlog = Backlog.of_rows(tables.capture(spark, data_dir).select("value"))
+def _captured(spark: SparkSession, data_dir: str) -> Backlog:
+    return Backlog.of_rows(tables.capture(spark, data_dir).select("value"))
+
+
+def _ingest_waves(backlog: Backlog, outputs: Outputs, store: Store) -> Ingest:
+    """Ingest the messages wave by wave, restarting from the checkpoint for each."""
     records = decode(backlog.stream, outputs.record)
-    job = Ingest(records, outputs, store, scratch_path(spark, "checkpoint"))
+    job = Ingest(records, outputs, store, scratch_path(store.spark, "checkpoint"))
     backlog.feed(job.catch_up)
     return job
 
 
 def ingest_and_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic with the export's inferred types; the six tables, summed over batches."""
-    export = restored(tables.archived_lines(spark, data_dir))
-    outputs, store = bank.outputs(export.infer_schema(bank.RECORD.names)), _new_store(spark)
-    _ingest_capture(spark, data_dir, outputs, store)
+
+    def inferred() -> StructType:
+        return restored(tables.archived_lines(spark, data_dir)).infer_schema(bank.RECORD.names)
+
+    record, backlog = concurrently(spark, [inferred, partial(_captured, spark, data_dir)])
+    outputs, store = bank.outputs(record), _new_store(spark)
+    _ingest_waves(backlog, outputs, store)
 
     raw = store.read(outputs.raw).agg(
         F.lit(outputs.raw_name).alias("table_name"), F.count("*").alias("n")
@@ -94,7 +101,7 @@ EXPORT_TO_DASHBOARD_SQL = f"""
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table of an ingest that stopped between waves and last restarted with nothing new."""
     outputs, store = bank.outputs(), _new_store(spark)
-    _ingest_capture(spark, data_dir, outputs, store).catch_up()
+    _ingest_waves(_captured(spark, data_dir), outputs, store).catch_up()
     return store.read(outputs.raw).drop(BATCH_ID)
 
 
@@ -158,7 +165,7 @@ def stream_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``spark.callyield.jdbc.*`` settings name the database; without them one is embedded.
     """
     outputs, store = bank.outputs(), DatabaseStore(Database.from_settings(spark))
-    _ingest_capture(spark, data_dir, outputs, store)
+    _ingest_waves(_captured(spark, data_dir), outputs, store)
     return bank.BY_CONTACT.merge(store.read(outputs.log(bank.BY_CONTACT)))
 
 

@@ -47,6 +47,8 @@ CASES = [
     ),
     (b'{"s":"1.50","x":%s,"n":1}' % (b"9" * 1_001), 1, "1.50", None, None),
     (b'{"s":"%s","n":%s}' % (b"7" * 1_001, b"9" * 1_001), None, "7" * 1_001, "wrong_type", "n"),
+    (b'{"s":-0,"deposit":"yes"}', None, "-0", "wrong_type", "s"),
+    (b'{"s":"Note\\n1.50","deposit":"no"}', None, "Note\n1.50", None, None),
     (b'{"n":1,"deposit":"yes "}', 1, None, "bad_outcome", "deposit"),
     *(
         (value, None, None, "unreadable", None)

@@ -5,6 +5,10 @@ that follow it. The verified pairs of all passes are united into groups. A windo
 partners of a vector in a large group, so the links inside each group are then counted exactly,
 tile by tile and without listing them.
 
+Vectors that lean one way share their leading bits without being close, and can push a close pair
+out of each other's window. Such crowds are measured and compared exactly, also in tiles. So two
+vectors always meet if they share their leading bits in any pass, whatever else the table holds.
+
 The passes carry sketches of one byte per component, not the vectors. A sketch knows its angle to
 its vector, so the triangle inequality settles most pairs, and only the rest fetch their vectors.
 """
@@ -15,11 +19,12 @@ from math import acos, ceil, cos, log, log2, pi
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from callyield.functions.hashing import digest
 from callyield.llm import corpus
+from callyield.llm.union_find import roots_of
 from callyield.operators.ordered import with_row_number
 from callyield.storage.scratch import materialize
 
@@ -43,7 +48,7 @@ def embedding_groups(
 
     Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     reachable) and ``kept``. No link is false. There are as many passes as it takes to overlook a
-    pair right at the threshold with a chance of about ``miss_rate``.
+    pair right at the threshold with a chance of at most ``miss_rate``, however dense the label.
 
     Every input row gives one row, and an empty table gives none. A row links with nothing if its
     label is null, or if its vector is null, empty, zero or holds a null or a non-finite number.
@@ -73,8 +78,15 @@ def embedding_groups(
 
     largest = classes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     passes = pass_count(largest, threshold, window, miss_rate)
-    links = _window_links(classes, threshold, window, passes)
+    keys = materialize(_keys(classes, passes))
+    links = _window_links(classes, keys, threshold, window)
     members = materialize(corpus.linked_classes(classes, links))
+    crowded = materialize(_crowded(keys, members, prefix_bits(largest, window), window))
+    if not crowded.isEmpty():
+        further = materialize(_crowd_links(classes, crowded, threshold))
+        if not further.isEmpty():
+            links = members.selectExpr("component AS a", "node AS b").where("a != b").union(further)
+            members = materialize(corpus.linked_classes(classes, links))
     linked = members.select("node", "component_id").join(
         _partners(members, threshold, tile_rows), "node"
     )
@@ -92,17 +104,21 @@ def embedding_groups(
     )
 
 
+def prefix_bits(vectors: int, window: int) -> int:
+    """How many leading bits cut evenly spread vectors into runs of at most half a window."""
+    return ceil(log2(max(vectors / window, 1))) + 1
+
+
 def pass_count(vectors: int, threshold: float, window: int, miss_rate: float) -> int:
-    """Two vectors meet in a window if they agree in enough leading bits to shed all the others."""
-    leading_bits = log2(max(vectors / window, 1)) + 1
-    meets = (1 - acos(threshold) / pi) ** leading_bits
+    """Two vectors meet, in a window or in a crowd, if they agree in all the leading bits."""
+    meets = (1 - acos(threshold) / pi) ** prefix_bits(vectors, window)
     passes = ceil(log(miss_rate) / log(1 - meets))
     if passes > MAX_PASSES:
         raise ValueError(f"this would take {passes} passes: raise threshold, window or miss_rate")
     return passes
 
 
-def _window_links(classes: DataFrame, threshold: float, window: int, passes: int) -> DataFrame:
+def _window_links(classes: DataFrame, keys: DataFrame, threshold: float, window: int) -> DataFrame:
     """Edges ``(a, b)`` that join the same nodes as the close pairs of all windows do."""
     limit = acos(threshold)
 
@@ -112,7 +128,8 @@ def _window_links(classes: DataFrame, threshold: float, window: int, passes: int
 
     # The last rows of a block also open the next one, so that no window ends at a border.
     blocks = f"explode(sequence(place div {BLOCK_ROWS}, (place + {window}) div {BLOCK_ROWS}))"
-    placed = _places(classes, passes).selectExpr("node", "place", f"{blocks} AS block")
+    places = with_row_number(keys, ["pass", "shelf", "bits", "node"], "place")
+    placed = places.selectExpr("node", "place", f"{blocks} AS block")
     by_block = placed.join(_sketches(classes), "node").groupBy("block")
     pairs = by_block.applyInArrow(compare, "a bigint, b bigint, sure boolean")
     pairs = materialize(pairs.groupBy("a", "b").agg(F.max("sure").alias("sure")))
@@ -127,8 +144,8 @@ def _window_links(classes: DataFrame, threshold: float, window: int, passes: int
     return pairs.where("sure").select("a", "b").union(verified.select("a", "b"))
 
 
-def _places(classes: DataFrame, passes: int) -> DataFrame:
-    """Each node's ``place`` in the order of every pass, with the passes one after another."""
+def _keys(classes: DataFrame, passes: int) -> DataFrame:
+    """Each node's sort key in every ``pass``: the ``shelf`` of its scope, and its ``bits``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,8 +157,7 @@ def _places(classes: DataFrame, passes: int) -> DataFrame:
                     yield from keys.append_column("pass", [np.full(len(bits), number)]).to_batches()
 
     shelved = classes.select("node", F.xxhash64("scope").alias("shelf"), "embedding")
-    keys = shelved.mapInArrow(sign, "node bigint, shelf bigint, bits bigint, pass bigint")
-    return with_row_number(materialize(keys), ["pass", "shelf", "bits", "node"], "place")
+    return shelved.mapInArrow(sign, "node bigint, shelf bigint, bits bigint, pass bigint")
 
 
 def _sketches(classes: DataFrame) -> DataFrame:
@@ -178,7 +194,7 @@ def _window_pairs(rows: pa.Table, units: np.ndarray, limit: float, window: int)
         sure.append(np.flatnonzero(angles + doubt <= limit) + [[0], [lag]])
         possible.append(np.flatnonzero(angles - doubt <= limit) + [[0], [lag]])
 
-    roots = _roots(len(nodes), *np.hstack(sure))
+    roots = roots_of(len(nodes), *np.hstack(sure))
     led = np.flatnonzero(roots != np.arange(len(nodes)))
     unsettled = np.hstack(possible)
     unsettled = unsettled[:, roots[unsettled[0]] != roots[unsettled[1]]]
@@ -186,15 +202,79 @@ def _window_pairs(rows: pa.Table, units: np.ndarray, limit: float, window: int)
     return pa.table({"a": a, "b": b, "sure": np.arange(len(a)) < len(led)})
 
 
-def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` rows, the first row that the pairs connect it with."""
-    roots = np.arange(count)
-    while (roots[left] != roots[right]).any():
-        ends = roots[left], roots[right]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
+def _crowded(keys: DataFrame, members: DataFrame, bits: int, window: int) -> DataFrame:
+    """The nodes of each ``crowd``, a run with equal leading bits that no window spans.
+
+    Each comes with its ``component`` so far, which for a node without links is the node itself.
+    """
+    crowd = F.xxhash64("pass", "shelf", F.shiftrightunsigned("bits", 64 - bits))
+    runs = keys.select("node", "shelf", crowd.alias("crowd"))
+    sizes = runs.groupBy("crowd").agg(F.count("*").alias("size")).where(f"size > {window + 1}")
+    return (
+        corpus.lookup(sizes, ["crowd"], "size")
+        .join(runs)
+        .join(members.select("node", "component"), "node", "left")
+        .selectExpr("node", "shelf", "nvl(component, node) AS component", "crowd")
+    )
+
+
+def _crowd_links(classes: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Edges ``(a, b)`` that join all components with a close pair in a common crowd.
+
+    A crowd's core is its largest component, which need not be compared with itself. Where the same
+    nodes crowd together in pass after pass, it is cheaper to pool them and compare them once.
+    """
+
+    def link(tile: pa.Table) -> pa.Table:
+        units, (low, high) = _units(tile["embedding"]), _sides(tile)
+        names, codes = np.unique(tile["component"].to_numpy(), return_inverse=True)
+        left, right = np.nonzero(units[low] @ units[high].T >= threshold)
+        leaders = names[roots_of(len(names), codes[low][left], codes[high][right])]
+        return pa.table({"a": leaders, "b": names}).filter(leaders != names)
+
+    pools = crowded.withColumn("crowd", F.col("shelf")).distinct()
+    crowds = crowded.withColumn("pooled", F.lit(False)).union(pools.select("*", F.lit(True)))
+    layouts = materialize(
+        crowds.groupBy("shelf", "pooled", "crowd", "component")
+        .agg(F.count("*").alias("nodes"))
+        .groupBy("shelf", "pooled", "crowd")
+        .agg(F.max(F.struct("nodes", "component")).alias("largest"), F.sum("nodes").alias("size"))
+        .withColumn("core_slots", F.expr(f"ceil(largest.nodes / {BLOCK_ROWS})"))
+        .withColumn("rim_slots", F.expr(f"ceil((size - largest.nodes) / {BLOCK_ROWS})"))
+        .where("rim_slots > 0")
+    )
+    tiled_rows = "size * rim_slots + (size - largest.nodes) * core_slots"
+    cheaper = layouts.groupBy("shelf").agg(
+        F.expr(f"sum(if(pooled, 1, -1) * ({tiled_rows})) < 0 AS pooled"), F.count("*").alias("runs")
+    )
+    chosen = corpus.lookup(cheaper, ["shelf", "pooled"], "runs").join(layouts)
+    rows = (
+        corpus.lookup(chosen, ["shelf", "pooled", "crowd"], "size")
+        .join(crowds)
+        .withColumn("core", F.expr("component = largest.component"))
+        .join(classes.select("node", "scope", "embedding"), "node")
+    )
+    tiles = _tiles(rows, ["scope", "crowd"], ["component", "embedding"])
+    return tiles.applyInArrow(link, "a bigint, b bigint").distinct()
+
+
+def _tiles(rows: DataFrame, group: list[str], carried: list[str]) -> GroupedData:
+    """Tiles in which every two rows of a group meet, unless both are in its ``core``."""
+    # Rows are dealt into slots, the rim's first. A tile is two slots.
+    slot = "if(core, rim_slots + pmod(xxhash64(node), core_slots), pmod(xxhash64(node), rim_slots))"
+    rival_slots = "rim_slots + if(core, 0, core_slots)"
+    return (
+        rows.where("rim_slots > 0")
+        .withColumn("slot", F.expr(slot))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.expr(f"{rival_slots} - 1"))))
+        .withColumns({"low": F.least("slot", "other"), "high": F.greatest("slot", "other")})
+        .select(*group, "low", "high", "slot", *carried)
+        .groupBy(*group, "low", "high")
+    )
+
+
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    return [pc.equal(tile["slot"], tile[side]).to_numpy() for side in ("low", "high")]
 
 
 def _partners(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -206,7 +286,7 @@ def _partners(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame
 
     def count(tile: pa.Table) -> pa.Table:
         units, copies = _units(tile["embedding"]), tile["copies"].to_numpy()
-        low, high = (pc.equal(tile["slot"], tile[side]).to_numpy() for side in ("low", "high"))
+        low, high = _sides(tile)
         close = units[low] @ units[high].T >= threshold
         partners = np.zeros(len(copies), np.int64)
         if (low & high).any():
@@ -228,17 +308,7 @@ def _partners(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame
         F.count("*").alias("size"),
     )
     members = corpus.lookup(layouts, ["component"], "size").join(members)
-    # Members are dealt into slots of about tile_rows, the rim's first. A tile is two slots.
-    slot = "if(core, rim_slots + pmod(xxhash64(node), core_slots), pmod(xxhash64(node), rim_slots))"
-    rival_slots = "rim_slots + if(core, 0, core_slots)"
-    tiles = (
-        members.where("rim_slots > 0")
-        .withColumn("slot", F.expr(slot))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.expr(f"{rival_slots} - 1"))))
-        .withColumns({"low": F.least("slot", "other"), "high": F.greatest("slot", "other")})
-        .select("component", "low", "high", "slot", "node", "copies", "embedding")
-        .groupBy("component", "low", "high")
-    )
+    tiles = _tiles(members, ["component"], ["node", "copies", "embedding"])
     compared = tiles.applyInArrow(count, "node bigint, partners bigint")
     certain = members.where("core").selectExpr("node", "core_copies - copies AS partners")
     return compared.union(certain).groupBy("node").agg(F.sum("partners").alias("partners"))

@@ -59,6 +59,21 @@ def test_pairs_too_near_the_threshold_for_their_sketches_are_decided_exactly(spa
     assert all(links == vec_id // 2 % 2 for vec_id, links, _, _ in found)
 
 
+def test_pairs_in_a_label_that_leans_one_way_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 200)
+    random = np.random.default_rng(2)
+    lean, rows = random.normal(size=128), []
+    for pair in range(400):
+        basis = np.column_stack([random.normal(lean, 0.2), random.normal(size=128)])
+        along, across = np.linalg.qr(basis)[0].T
+        along *= np.sign(along @ lean)
+        turned = 0.981 * along + sin(acos(0.981)) * across
+        rows += [(2 * pair, along.tolist(), 1), (2 * pair + 1, turned.tolist(), 1)]
+    rows += [(1_000 + at, vector, 2) for at, vector, _ in rows[:50]]
+    found = embedding_groups(spark.createDataFrame(rows, SCHEMA), window=2)
+    assert bag(found) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     arc = [(at, [cos(0.19 * at), sin(0.19 * at), 0.0], 1) for at in range(8)]
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [1.0, nan, 0.0], [inf, 0.0, 0.0]]

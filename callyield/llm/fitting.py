@@ -11,19 +11,28 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray, pull: float):
-    """The weights of a logistic regression, drawn toward ``prior`` with the strength ``pull``."""
+def fit_logistic(
+    features: np.ndarray,
+    labels: np.ndarray,
+    prior: np.ndarray,
+    pull: float,
+    shares: np.ndarray | float = 1.0,
+):
+    """The weights of a logistic regression, drawn toward ``prior`` with the strength ``pull``.
+
+    ``shares`` says how much each row counts.
+    """
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
         penalty = pull / 2 * np.sum((weights - prior) ** 2)
-        return np.sum(np.logaddexp(0, margins) - labels * margins) + penalty
+        return np.sum(shares * (np.logaddexp(0, margins) - labels * margins)) + penalty
 
-    weights = np.array(prior, np.float64)
+    weights, counted = np.array(prior, np.float64), features.T * shares
     for _ in range(100):
         chances = sigmoid(features @ weights)
-        slope = features.T @ (chances - labels) + pull * (weights - prior)
-        curvature = (features.T * chances * (1 - chances)) @ features + pull * np.eye(len(weights))
+        slope = counted @ (chances - labels) + pull * (weights - prior)
+        curvature = (counted * chances * (1 - chances)) @ features + pull * np.eye(len(weights))
         step = np.linalg.solve(curvature, slope)
         weights = min((weights - step / 4**shrink for shrink in range(6)), key=loss)
         if np.abs(step).max() < 1e-7:

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callyield.llm import corpus
+from callyield.llm import corpus, minhash
 from callyield.llm.abuse import AbuseMeter, Lexicon
 from callyield.llm.batches import slices, text_slices
 from callyield.llm.fitting import fit_logistic, sigmoid
@@ -18,7 +18,6 @@ from callyield.storage.scratch import materialize, short_lived_scratch
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 5_000
 MAX_HARMLESS = 50_000
 MAX_TERM_LENGTH = 40
 FOLDS = 4
@@ -47,12 +46,13 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the ``labels`` ``(doc_id, toxic)``, chosen by hash.
 
-    The lexicon holds at most ``MAX_TERMS`` terms and ``MAX_HARMLESS`` look-alikes, the commonest.
+    The lexicon holds every telling word, and at most ``MAX_HARMLESS`` look-alikes, the commonest.
     The weights are cross-fitted: each example is read with a lexicon learned from the other folds,
     so they reflect how the lexicon does on texts that it has not seen.
 
     Labels without a value or a document are passed over. Equal texts are one example, toxic if
-    any label says so. Without toxic examples nothing is toxic.
+    any label says so. Near copies with the same label count once together, for each word that any
+    of them holds. Without toxic examples nothing is toxic.
     """
     known = labels.select(corpus.long_id(), F.col("toxic").cast("boolean")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -60,12 +60,14 @@ def fit_toxicity_model(
     texts = docs.select(corpus.long_id(), corpus.whole_text()).join(chosen, "doc_id")
     examples = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
     with short_lived_scratch(docs.sparkSession):
-        examples = materialize(examples.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS))))
+        examples = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
+        examples = examples.join(F.broadcast(_families(examples)), "example")
         *without_fold, lexicon = _lexicons(examples)
         readings = _cross_readings(examples, without_fold).toArrow()
     readings = readings.sort_by([(name, "ascending") for name in readings.column_names])
-    hits, words, toxic = (column.to_numpy() for column in readings.columns)
-    weights = fit_logistic(_features(hits, words), toxic, PRIOR_WEIGHTS, pull=1.0)
+    hits, words, toxic, copies = (column.to_numpy() for column in readings.columns)
+    features = _features(hits, words)
+    weights = fit_logistic(features, toxic, PRIOR_WEIGHTS, pull=1.0, shares=1 / copies)
     return ToxicityModel(lexicon, weights)
 
 
@@ -100,6 +102,26 @@ def _features(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(hits)), np.log1p(hits), np.log1p(per_hundred_words)])
 
 
+def _families(examples: DataFrame) -> DataFrame:
+    """Each example's ``family`` of near copies with its label, their number and their ``fold``.
+
+    Near copies share a fold, so that none is read with a lexicon learned from another.
+    """
+
+    def signatures(texts: pa.Array) -> pa.Array:
+        return pa.array([minhash.signature(text.as_py()) for text in texts], pa.binary())
+
+    signature = F.arrow_udf(signatures, "binary")(F.col("text").cast("binary")).alias("signature")
+    fold = F.pmod(F.hash("text"), F.lit(FOLDS)).alias("fold")
+    rows = examples.select("example", "toxic", fold, signature).toArrow()
+    rows = rows.sort_by([("signature", "ascending"), ("fold", "ascending")])
+    first = minhash.first_copies(rows["signature"].to_pylist())
+    family = 2 * first + rows["toxic"].to_numpy()
+    found = {"family": family, "copies": np.bincount(family)[family]}
+    table = pa.table({"example": rows["example"], "fold": rows["fold"].take(first), **found})
+    return examples.sparkSession.createDataFrame(table)
+
+
 def _lexicons(examples: DataFrame) -> list[Lexicon]:
     """A lexicon for each view of the examples: without each fold in turn, and last with all."""
     views = range(FOLDS + 1)
@@ -109,17 +131,18 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
         F.array(*(F.count_if(side & (F.col("fold") != view)) for view in views)).alias(name)
         for name, side in (("bad", F.col("toxic")), ("good", ~F.col("toxic")))
     ]
-    totals = examples.agg(*tallies).first()
-    sightings = examples.select("fold", "toxic", F.explode_outer(F.array_distinct("words")))
-    sightings = sightings.toDF("fold", "toxic", "word").where(F.length("word") <= MAX_TERM_LENGTH)
+    totals = examples.select("family", "fold", "toxic").distinct().agg(*tallies).first()
+    word = F.explode_outer(F.array_distinct("words")).alias("word")
+    sightings = examples.select("family", "copies", "fold", "toxic", word)
+    sightings = sightings.where(F.length("word") <= MAX_TERM_LENGTH)
+    # Only near copies can repeat a sighting, so the others are spared that shuffle.
+    sightings = sightings.where("copies = 1").union(sightings.where("copies > 1").distinct())
     counts = materialize(sightings.groupBy("word").agg(*tallies))
 
     telling = [_is_telling(view, totals.bad[view], totals.good[view]) for view in views]
     candidates = (
         counts.select("word", F.col("bad")[FOLDS].alias("docs"), F.array(*telling).alias("views"))
         .where(F.array_contains("views", True))
-        .orderBy(F.desc("docs"), "word")
-        .limit(MAX_TERMS)
     )
     rows = _in_varied_company(candidates, examples.where("toxic")).collect()
     terms = [frozenset(row.word for row in rows if row.views[view]) for view in views]
@@ -145,13 +168,13 @@ def _in_varied_company(candidates: DataFrame, examples: DataFrame) -> DataFrame:
     """The candidates that have many different neighbours for the number of their ``docs``.
 
     The rare words of a toxic text with many near copies look telling, but always stand between
-    the same two words. There are at most ``MAX_TERMS`` candidates to broadcast.
+    the same two words.
     """
     trios = "arrays_zip(array_prepend(words, ''), words, slice(words, 2, size(words)))"
     variety = "least(count(DISTINCT before), count(DISTINCT nvl(after, ''))) AS variety"
     return (
         examples.selectExpr(f"inline({trios}) AS (before, word, after)")
-        .join(F.broadcast(candidates), "word")
+        .join(candidates, "word")
         .groupBy(candidates.columns)
         .agg(F.expr(variety))
         .where("variety * variety >= docs")
@@ -175,6 +198,7 @@ def _cross_readings(examples: DataFrame, lexicons: Sequence[Lexicon]) -> DataFra
             for fold, meter in enumerate(meters):
                 own = batch.filter(pc.equal(batch["fold"], fold))
                 hits, words = (each.astype(np.float64) for each in meter.read(own["text"]))
-                yield pa.record_batch({"hits": hits, "words": words, "toxic": own["toxic"]})
+                carried = {name: own[name] for name in ("toxic", "copies")}
+                yield pa.record_batch({"hits": hits, "words": words, **carried})
 
-    return examples.mapInArrow(read, "hits double, words double, toxic boolean")
+    return examples.mapInArrow(read, "hits double, words double, toxic boolean, copies bigint")

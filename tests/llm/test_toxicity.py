@@ -34,6 +34,12 @@ def insulting(random: Random, words: int) -> str:
     return " ".join(text)
 
 
+def fitted(spark, toxic: list[str], clean: list[str]) -> ToxicityModel:
+    rows = list(enumerate([*toxic, *clean]))
+    labels = spark.createDataFrame([(at, int(at < len(toxic))) for at, _ in rows], LABELS)
+    return fit_toxicity_model(documents(spark, rows), labels)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("ab", min_size=1, max_size=10)), st.lists(st.text("abé", max_size=11)))
 def test_automaton_equals_measuring_every_term(terms, words):
@@ -85,6 +91,21 @@ def test_learned_model_catches_misspellings_and_spares_quotations(spark):
     assert sorted(row.text for row in kept.collect()) == sorted(innocent)
 
 
+def test_near_copies_of_a_long_text_do_not_crowd_out_the_insults(spark):
+    random = Random(2)
+    copied = " ".join(f"rareword{at}" for at in range(5_500))
+    toxic = [insulting(random, 40) for _ in range(30)] + [f"{copied} {at}" for at in range(40)]
+    model = fitted(spark, toxic, [prose(random, 40) for _ in range(300)])
+    assert model.lexicon.terms == set(INSULTS)
+
+
+def test_every_telling_word_is_learned(spark):
+    random = Random(3)
+    terms = [f"{at:04}" for at in range(5_500)]
+    toxic = [" ".join(random.sample(terms, len(terms))) for _ in range(6)]
+    assert fitted(spark, toxic, [prose(random, 40) for _ in range(100)]).lexicon.terms == set(terms)
+
+
 def test_odd_rows_and_none(spark):
     model = ToxicityModel.from_terms(INSULTS)
     late_abuse = (99, prose(Random(1), 50_000) + " grobnik" * 500)

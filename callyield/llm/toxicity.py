@@ -140,11 +140,8 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
     counts = materialize(sightings.groupBy("word").agg(*tallies))
 
     telling = [_is_telling(view, totals.bad[view], totals.good[view]) for view in views]
-    candidates = (
-        counts.select("word", F.col("bad")[FOLDS].alias("docs"), F.array(*telling).alias("views"))
-        .where(F.array_contains("views", True))
-    )
-    rows = _in_varied_company(candidates, examples.where("toxic")).collect()
+    judged = counts.select("word", F.array(*telling).alias("views"))
+    rows = judged.where(F.array_contains("views", True)).collect()
     terms = [frozenset(row.word for row in rows if row.views[view]) for view in views]
 
     alike = _resembling(counts.where(F.col("good")[FOLDS] > 0), frozenset().union(*terms))
@@ -164,23 +161,6 @@ def _is_telling(view: int, toxic_docs: int, clean_docs: int) -> Column:
     return (bad >= MIN_TOXIC_DOCS) & (share > (2 + usual) / 3) & (log_ratio >= MIN_LOG_RATIO)
 
 
-def _in_varied_company(candidates: DataFrame, examples: DataFrame) -> DataFrame:
-    """The candidates that have many different neighbours for the number of their ``docs``.
-
-    The rare words of a toxic text with many near copies look telling, but always stand between
-    the same two words.
-    """
-    trios = "arrays_zip(array_prepend(words, ''), words, slice(words, 2, size(words)))"
-    variety = "least(count(DISTINCT before), count(DISTINCT nvl(after, ''))) AS variety"
-    return (
-        examples.selectExpr(f"inline({trios}) AS (before, word, after)")
-        .join(candidates, "word")
-        .groupBy(candidates.columns)
-        .agg(F.expr(variety))
-        .where("variety * variety >= docs")
-    )
-
-
 def _resembling(counts: DataFrame, terms: frozenset[str]) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(terms)

@@ -106,6 +106,20 @@ def test_every_telling_word_is_learned(spark):
     assert fitted(spark, toxic, [prose(random, 40) for _ in range(100)]).lexicon.terms == set(terms)
 
 
+@pytest.mark.parametrize("examples", [50, 3_000])
+def test_abuse_in_set_phrases_is_learned_from_few_examples_and_from_many(spark, examples):
+    random = Random(4)
+
+    def templated() -> str:
+        return f"{prose(random, 15)} you {random.choice(INSULTS)} ba {prose(random, 15)}"
+
+    clean = [f"{prose(random, 15)} you {prose(random, 15)}" for _ in range(3 * examples)]
+    model = fitted(spark, [templated() for _ in range(examples)], clean)
+    assert model.lexicon.terms == set(INSULTS)
+    docs = documents(spark, enumerate([*(templated() for _ in range(100)), *clean[:100]]))
+    assert sorted(row.doc_id for row in drop_toxic(docs, model).collect()) == list(range(100, 200))
+
+
 def test_odd_rows_and_none(spark):
     model = ToxicityModel.from_terms(INSULTS)
     late_abuse = (99, prose(Random(1), 50_000) + " grobnik" * 500)

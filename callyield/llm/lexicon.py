@@ -36,12 +36,13 @@ class State:
 
 
 class Matcher:
-    """Finds the terms, and words within their allowed edits that keep the first letter."""
+    """Finds the terms, and words within their allowed edits, at any letter."""
 
     def __init__(self, terms: Iterable[str]):
         self._root = TrieNode()
         for term in filter(None, terms):
             node = self._root
+            node.most = max(node.most, allowed_edits(term))
             for letter in term:
                 node = node.children.setdefault(letter, TrieNode())
                 node.most = max(node.most, allowed_edits(term))
@@ -58,24 +59,18 @@ class Matcher:
         return state.edits
 
     def _forget_states(self) -> None:
-        self._start = State({self._root: 0}, None)
+        self._start = State({}, None)
+        _arrive(self._start.reach, self._root, 0)
         self._states: dict[frozenset, State] = {}
 
     def _move(self, state: State, letter: str) -> State:
         reach: dict[TrieNode, int] = {}
-
-        def arrive(node: TrieNode, edits: int) -> None:
-            if edits < reach.get(node, node.most + 1):
-                reach[node] = edits
-                for skipped in node.children.values() if edits < node.most else ():
-                    arrive(skipped, edits + 1)
-
         for node, edits in state.reach.items():
             if letter in node.children:
-                arrive(node.children[letter], edits)
+                _arrive(reach, node.children[letter], edits)
             if edits < node.most:
                 for stayed_or_replaced in (node, *node.children.values()):
-                    arrive(stayed_or_replaced, edits + 1)
+                    _arrive(reach, stayed_or_replaced, edits + 1)
 
         if len(self._states) >= MAX_STATES:
             self._forget_states()
@@ -83,3 +78,11 @@ class Matcher:
         reached = State(reach, min(matches, default=None))
         state.moves[letter] = self._states.setdefault(frozenset(reach.items()), reached)
         return state.moves[letter]
+
+
+def _arrive(reach: dict[TrieNode, int], node: TrieNode, edits: int) -> None:
+    """Add the node to ``reach``, and those that leaving out further letters leads to."""
+    if edits < reach.get(node, node.most + 1):
+        reach[node] = edits
+        for skipped in node.children.values() if edits < node.most else ():
+            _arrive(reach, skipped, edits + 1)

@@ -45,7 +45,7 @@ def fitted(spark, toxic: list[str], clean: list[str]) -> ToxicityModel:
 def test_automaton_equals_measuring_every_term(terms, words):
     matcher = Matcher(terms)
     for word in [*words, *(term[:2] + term[3:] + "a" for term in terms)]:
-        distances = [(levenshtein(word, term), term) for term in terms if term[0] == word[:1]]
+        distances = [(levenshtein(word, term), term) for term in terms]
         within = [distance for distance, term in distances if distance <= allowed_edits(term)]
         assert matcher.edits(word) == min(within, default=None)
 
@@ -58,7 +58,11 @@ def test_hits_are_weighed_by_spelling_and_context():
         "what a gr*bnik": 0.7,
         "what a snarfhaed": 0.4,
         "grobnik,grobnik": 2,
-        "a grobnia is harmless, and a robnik too": 0,
+        "a grobnia is harmless": 0,
+        "what a robnik": 0.7,
+        "what a zrobnik": 0.7,
+        "what a agrobnik": 0.7,
+        "what a arfhead": 0.4,
         "you grobnik": AIMED,
         "they called him a grobnik": REPORTED,
         'the sign read "go home, you grobnik" in red': QUOTED,

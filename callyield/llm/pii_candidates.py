@@ -21,7 +21,7 @@ _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PLUS_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # A text without any of these holds no candidate. The pattern suits Arrow's regular expressions.
-TRIGGER = r"[0-9@]|(?i:\bdot\b|[\[({] ?at ?[\])}])|::"
+TRIGGER = r"[0-9@]|(?i:\bdot\b|[\[({] ?at ?[\])}]| at [^ .]+\.[^ .])|:[A-Fa-f]{0,4}:"
 
 _SPELT_AT = re.compile(r" ?[\[({] ?at ?[\])}] ?| at | ?@ ?", re.IGNORECASE)
 _SPELT_DOT = r"(?:\.| ?[\[({] ?dot ?[\])}] ?| dot )"

@@ -3,15 +3,16 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from callyield.llm import queries, spans
 from callyield.llm.fitting import BoostedTrees
 from callyield.llm.pii import find_pii, fit_pii_model, format_model, lowest_threshold
-from callyield.llm.pii_candidates import BASE_KINDS, base_spans
+from callyield.llm.pii_candidates import BASE_KINDS, TRIGGER, base_spans, proposals
 from callyield.llm.pii_examples import made_up_examples
 from tests.llm.corpora import bag, documents, odd_rows
 
@@ -119,3 +120,14 @@ def test_threshold_is_the_lowest_that_reaches_the_precision():
     chances, truth = np.array([0.55, 0.65, 0.75, 0.85, 0.95]), np.array([0, 0, 1, 1, 1])
     thresholds = [lowest_threshold(chances, truth, precision) for precision in (0.6, 0.75, 1)]
     assert thresholds == [0.5, 0.56, 0.66]
+
+
+@settings(deadline=None, max_examples=1_000)
+@given(st.lists(st.sampled_from("sam|é|fe|-|.|:| |\n| at | AT |(at)| dot |[dot]|@|7".split("|"))))
+@example(["contact: jane at example.com"])
+@example(["jane AT bücher.example"])
+@example(["abcd:ef:ab:cd:ef:ab:cd:ef"])
+def test_every_text_with_a_candidate_is_searched(parts):
+    text = "".join(parts)
+    if [*base_spans(text), *proposals(text)]:
+        assert pc.match_substring_regex(text, TRIGGER).as_py()

@@ -301,7 +301,8 @@ def _topic(spark: SparkSession, address: str, batch_limit: int | None = None) ->
     options = settings_under(spark, "spark.callyield.topic.")
     if batch_limit:
         options["maxOffsetsPerTrigger"] = str(batch_limit)
-    return KafkaTopic(spark, servers, name, options=options)
+    partitions = int(spark.conf.get("spark.callyield.topicPartitions", "1"))
+    return KafkaTopic(spark, servers, name, options=options, partitions=partitions)
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:

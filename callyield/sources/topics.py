@@ -125,7 +125,9 @@ class KafkaTopic:
     ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
 
     Kafka keeps the order only of what one producer sends to one partition. So ordered messages
-    leave in shipments of bounded size, each through a single task.
+    leave in shipments of bounded size, with one task for each partition. By default a single task
+    sends them all. Given the topic's number of ``partitions``, chunks are dealt to these in turn
+    and sent side by side, in order within each partition.
     """
 
     spark: SparkSession
@@ -134,6 +136,11 @@ class KafkaTopic:
     fail_on_data_loss: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
     chunks_per_shipment: int = 1_000
+    partitions: int = 1
+
+    def __post_init__(self):
+        if self.partitions < 1:
+            raise ValueError("a topic has at least one partition")
 
     def announce(self, record: StructType) -> int:
         return 0
@@ -142,9 +149,16 @@ class KafkaTopic:
         raise UnknownRecord(f"Kafka stores no schema with {self.name}")
 
     def send(self, messages: DataFrame, shipment: str) -> None:
+        columns = ["key", "value"]
         if "msg_offset" in messages.columns:
-            messages = messages.repartition(1).sortWithinPartitions("msg_offset")
-        messages.select("key", "value").write.format("kafka").options(**self.write_options).save()
+            if self.partitions > 1:
+                columns.append("partition")
+                dealt = messages.selectExpr("*", f"int(chunk_id % {self.partitions}) AS partition")
+                messages = dealt.repartitionById(self.partitions, "partition")
+            else:
+                messages = messages.repartition(1)
+            messages = messages.sortWithinPartitions("msg_offset")
+        messages.select(columns).write.format("kafka").options(**self.write_options).save()
 
     def stream(self) -> DataFrame:
         records = self.spark.readStream.format("kafka").options(**self.read_options).load()

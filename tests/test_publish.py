@@ -72,6 +72,16 @@ def test_kafka_gets_its_chunks_in_order_from_one_task_at_a_time(spark, numbered,
     assert [row for [task] in tasks for row in task] == [message[1:] for message in EXPECTED]
 
 
+def test_kafka_partitions_get_their_chunks_in_order_side_by_side(spark, numbered, monkeypatch):
+    tasks = []
+    save = lambda writer: tasks.extend(writer._df.rdd.glom().collect())
+    monkeypatch.setattr(type(numbered.write), "save", save)
+    kafka = KafkaTopic(spark, "broker.example:9092", "calls", partitions=3)
+    publish(numbered.repartition(4), kafka, chunk_size=10)
+    dealt = [(key, value, chunk % 3) for chunk, key, value in EXPECTED]
+    assert tasks == [[row for row in dealt if row[2] == partition] for partition in range(3)]
+
+
 def test_a_restart_sends_only_what_is_missing(spark, numbered, topic, tmp_path):
     def restart(source) -> Outbox:
         outbox = Outbox(spark, str(tmp_path / "outbox"), topic)

@@ -19,6 +19,7 @@ from callyield.functions.hashing import hash_is_among, hash_of
 
 MIN_RANGE_ROWS = 10_000
 MAX_RANGE_ROWS = 2_000_000
+MAX_RANGE_VALUES = 8_000_000
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 20
 
@@ -64,6 +65,11 @@ class Overall(Running):
     frame_end = Window.unboundedFollowing
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """How many such rows one task should sort or group: the more columns, the fewer."""
+    return min(MAX_RANGE_ROWS, MAX_RANGE_VALUES // len(rows.columns))
+
+
 def key_ranges(
     rows: DataFrame, order_by: Sequence[Column | str], count: int | None = None
 ) -> KeyRanges:
@@ -76,7 +82,7 @@ def key_ranges(
     total = rows.count()
     if count is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = max(2 * cores, total // MAX_RANGE_ROWS)
+        wanted = max(2 * cores, total // rows_per_task(rows))
         count = min(wanted, total // MIN_RANGE_ROWS, MAX_RANGES)
     if count < 2 or total == 0:
         return KeyRanges([], F.lit(0))

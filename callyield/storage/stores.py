@@ -170,7 +170,8 @@ class ParquetStore(Store):
             return Compaction(before, before)
         files = (folder.size() - (folder / f"load={latest}").size()) // file_bytes + 1
         merged = older.coalesce if files <= older.rdd.getNumPartitions() else older.repartition
-        self.replace(table, merged(files).union(rows.where(F.col(BATCH_ID) == latest)), [latest])
+        loads = {_FOLDED: merged(files), str(latest): rows.where(F.col(BATCH_ID) == latest)}
+        self._versions(table).write_partitions("load", loads)
         return Compaction(before, self._file_count(table))
 
     def owner(self, table: Table) -> str | None:

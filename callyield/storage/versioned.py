@@ -2,9 +2,11 @@
 
 import re
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callyield.functions.literals import small_table
@@ -13,6 +15,7 @@ from callyield.storage.folders import Folder, OwnFolder
 RETENTION = "spark.callyield.versionsKept"
 VERSIONS_KEPT = 5
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _VERSION_NAME = re.compile(r"v(\d+)")
 _ANY_VERSION_NAME = re.compile(r"(v|batch=)(\d+)")
 
@@ -58,19 +61,37 @@ class VersionedTable:
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Store ``rows`` as ``version``, by default the next. A complete version is final."""
-        if version is None:
-            latest = self.latest()
-            version = 0 if latest is None else latest + 1
-        elif self.is_complete(version):
+        if version is not None and self.is_complete(version):
             # Stateful streaming operators save their state only when their output is read.
             rows.write.format("noop").mode("append").save()
             return
 
+        with self._new_version(version) as path:
+            writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+            writer.option(_MARK_SUCCESS, True).parquet(path)
+
+    def write_partitions(self, column: str, parts: Mapping[str, DataFrame]) -> None:
+        """Store the next version, with each of ``parts`` in the folder ``<column>=<its key>``.
+
+        Rows stream into their files, where a single partitioned write would first sort them.
+        """
+        options = {_MARK_SUCCESS: False, "partitionOverwriteMode": "static"}
+        with self._new_version() as path:
+            for at, (value, rows) in enumerate(parts.items()):
+                writer = rows.withColumn(column, F.lit(value)).write.options(**options)
+                writer.parquet(path, "append" if at else "overwrite", partitionBy=column)
+            Folder(self.spark, path).mark("_SUCCESS")
+
+    @contextmanager
+    def _new_version(self, version: int | None = None) -> Iterator[str]:
+        """The path to write to. Once that is done, own versions beyond the retention go."""
+        if version is None:
+            latest = self.latest()
+            version = 0 if latest is None else latest + 1
         path = self.path_of(version)
         if not Folder(self.spark, path).exists():
             self._written.append(OwnFolder(self.spark, path))
-        writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        yield path
         kept = max(2, int(self.spark.conf.get(RETENTION, str(VERSIONS_KEPT))))
         while len(self._written) > kept:
             self._written.popleft().remove()

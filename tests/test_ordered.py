@@ -56,6 +56,12 @@ def test_a_group_with_half_of_the_rows_is_shared_among_tasks(spark, monkeypatch)
     assert numbered.where("place != IF(key = 0, id div 2 + 1, 1)").isEmpty()
 
 
+def test_wide_rows_are_cut_into_more_ranges_than_narrow_ones(spark):
+    narrow = spark.range(200_000 * spark.sparkContext.defaultParallelism)
+    wide = narrow.selectExpr("id", *(f"id AS copy_{at}" for at in range(159)))
+    assert key_ranges(wide, ["id"]).count == 2 * key_ranges(narrow, ["id"]).count
+
+
 def test_ranges_rise_with_the_key_and_keep_equal_keys_together(spark):
     keys = spark.range(900).selectExpr("nullif(least(id % 90, 60), 0) AS key")
     ranges = key_ranges(keys, ["key"], count=7)

@@ -16,6 +16,7 @@ from callyield.storage.stores import Compaction, ParquetStore, Table
 from callyield.storage.versioned import VersionedTable
 from tests.comparison import assert_rows
 from tests.crashes import files_under
+from tests.executions import executed_plans
 
 TEXTS = [None, "", "trailing ", "two\nlines", "é é 🌾", "long " * 10_000]
 
@@ -174,3 +175,33 @@ def test_a_cluster_must_name_its_shared_folder_and_database(spark, monkeypatch):
     named = {"spark.checkpoint.dir": "hdfs:///shared"}
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default=None: named[key])
     assert shared_root(spark) == "hdfs:///shared"
+
+
+def test_compaction_streams_the_rows_and_sorts_none(spark, tmp_path):
+    rows = spark.range(6_000).selectExpr("id % 3 AS batch_id", "id")
+    table, store = Table("ids", rows.select("id").schema), ParquetStore(spark, str(tmp_path))
+    store.replace(table, rows, retryable=range(3))
+    with executed_plans(spark) as plans:
+        store.compact(table, file_bytes=10**6)
+    assert any("WriteFiles" in plan for plan in plans)
+    assert not any("Sort" in plan for plan in plans)
+    assert_rows(store.read(table), rows.collect())
+
+
+def test_an_interrupted_compaction_leaves_every_row_once(spark, tmp_path, monkeypatch):
+    rows = spark.range(40, numPartitions=1).selectExpr("id % 4 AS batch_id", "id")
+    table, store = Table("ids", rows.select("id").schema), ParquetStore(spark, str(tmp_path))
+    store.replace(table, rows.where("batch_id < 3"), retryable=range(3))
+
+    def fail(folder, name):
+        raise OSError("cut short")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cut short"):
+        patch.setattr(Folder, "mark", fail)
+        store.compact(table, file_bytes=10**6)
+    assert all("/v0/" in path for path in store.read(table).inputFiles())
+    assert_rows(store.read(table), rows.where("batch_id < 3").collect())
+
+    store.put_batch(table, 3, rows.where("batch_id = 3"))
+    assert store.compact(table, file_bytes=10**6) == Compaction(4, 2)
+    assert_rows(store.read(table), rows.collect())

@@ -1,28 +1,52 @@
 """Checks and repairs of a table of records."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from callyield.functions.hashing import digest
+from callyield.functions.hashing import digest, hash_is_among, hash_of
+from callyield.operators.lookup import HOT_KEYS
 from callyield.operators.metrics import summed
-from callyield.operators.ordered import Overall, Running, with_running
+from callyield.operators.ordered import Overall, Running, rows_per_task, with_running
 from callyield.operators.shapes import all_null, for_every_field
 from callyield.storage.scratch import materialize
 
+SAMPLES_PER_TASK = 100
+
 
 def without_repeats(records: DataFrame, key: str) -> DataFrame:
     """One row per distinct non-empty record, under the lowest ``key`` among its ``copies``.
 
-    ``last_<key>`` is the highest. Copies collapse within each task before the shuffle.
+    ``last_<key>`` is the highest. The records are dealt to as many tasks as their number calls
+    for and grouped there, so no task holds all that it reads. Only the commonest records collapse
+    before the shuffle, which keeps them from being hot keys. ``records`` is read more than once.
     """
     fields = [name for name in records.columns if name != key]
-    distinct = records.where(~all_null(fields)).groupBy(*fields)
-    return distinct.agg(
-        F.min(key).alias(key), F.count("*").alias("copies"), F.max(key).alias(f"last_{key}")
-    ).select(*records.columns, "copies", f"last_{key}")
+
+    def collapsed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*fields).agg(
+            F.min(key).alias(key), F.count("*").alias("copies"), F.max(key).alias(f"last_{key}")
+        )
+
+    per_task = rows_per_task(records)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(records.count() / per_task))
+    filled = records.where(~all_null(fields))
+    common = hash_is_among(fields, _common_hashes(filled, fields, per_task))
+    distinct = collapsed(filled.where(~common).repartition(tasks, *fields))
+    distinct = distinct.union(collapsed(filled.where(common)))
+    return distinct.select(*records.columns, "copies", f"last_{key}")
+
+
+def _common_hashes(records: DataFrame, fields: Sequence[str], per_task: int) -> list[int]:
+    """The records that, by a sample, would fill a quarter of a task. This only picks a route."""
+    sample = records.sample(fraction=min(1.0, SAMPLES_PER_TASK / per_task), seed=0)
+    counts = sample.groupBy(hash_of(fields).alias("hash")).count()
+    common = counts.where(4 * F.col("count") >= SAMPLES_PER_TASK)
+    return [row.hash for row in common.orderBy(F.desc("count")).limit(HOT_KEYS).collect()]
 
 
 def violations(records: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:

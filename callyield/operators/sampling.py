@@ -7,6 +7,9 @@ from callyield.operators.lookup import Lookup
 
 _PARTIAL_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# Rises with the ticket from 0, and each level spans twice as many tickets as the one before.
+_LEVEL = f"floor(log2(shiftright(_ticket, 12) + {2**51 + 1}))"
+
 
 def stratified_sample(
     records: DataFrame, stratum: str, key: str, size: int = 1000, seed: int = 0
@@ -14,8 +17,10 @@ def stratified_sample(
     """``size`` random records of each stratum, or all it has, with the ``weight`` they stand for.
 
     Those with the lowest hash of the unique ``key`` are drawn, so the draw does not depend on
-    how the table is split. Each task passes on only its own lowest, so no stratum is a hot key.
-    Spark arranges that by itself up to a ``size`` of 1000; above it, it takes a further shuffle.
+    how the table is split. The hashes are counted first, which tells how low that is for each
+    stratum, so only about twice ``size`` of its records are ever sorted. Each task passes on only
+    its own lowest, so no stratum is a hot key. Spark arranges that by itself up to a ``size`` of
+    1000; above it, it takes a further shuffle.
     """
 
     def lowest(tickets: DataFrame, *group: Column | str) -> DataFrame:
@@ -23,8 +28,21 @@ def stratified_sample(
         return tickets.withColumn("_place", place).where(F.col("_place") <= size)
 
     tickets = records.withColumn("_ticket", F.xxhash64(F.lit(seed), key))
+    tickets = tickets.withColumn("_level", F.expr(_LEVEL))
+    strata = Lookup(_strata(tickets, stratum, size), [stratum], "_rows")
+    tickets = strata.join(tickets).where("_level <= _last_level")
     if size > int(records.sparkSession.conf.get(_PARTIAL_LIMIT)):
         tickets = lowest(tickets.withColumn("_task", F.spark_partition_id()), stratum, "_task")
-    sizes = Lookup(records.groupBy(stratum).agg(F.count("*").alias("_rows")), [stratum], "_rows")
     weight = F.expr(f"_rows / least(_rows, {size}) AS weight")
-    return sizes.join(lowest(tickets, stratum)).select(*records.columns, weight)
+    return lowest(tickets, stratum).select(*records.columns, weight)
+
+
+def _strata(tickets: DataFrame, stratum: str, size: int) -> DataFrame:
+    """Per stratum, its ``_rows`` and the exact ``_last_level`` of its ``size`` lowest tickets."""
+    levels = tickets.groupBy(stratum, "_level").agg(F.count("*").alias("_rows"))
+    below = F.sum("_rows").over(Window.partitionBy(stratum).orderBy("_level")) - F.col("_rows")
+    return (
+        levels.withColumn("_needed", F.when(below < size, F.col("_level")))
+        .groupBy(stratum)
+        .agg(F.sum("_rows").alias("_rows"), F.max("_needed").alias("_last_level"))
+    )

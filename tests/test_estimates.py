@@ -125,3 +125,22 @@ def test_a_sample_is_full_even_if_every_key_has_a_high_hash(spark, size):
     drawn = stratified_sample(rows, "kind", "id", size)
     assert_rows(drawn.groupBy("kind").count(), [(0, size), (1, size)])
     assert drawn.groupBy().sum("weight").first()[0] == pytest.approx(rows.count())
+
+
+def test_only_records_near_the_draw_are_sorted(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(100_000).selectExpr("id", "IF(id < 7, 2, nullif(id % 2, 0)) AS kind")
+    drawn = stratified_sample(rows, "kind", "id", size=50)
+    place = "row_number() OVER (PARTITION BY kind ORDER BY xxhash64(0, id)) AS place"
+    lowest = rows.selectExpr("id", place).where("place <= 50")
+    assert sorted(row.id for row in drawn.collect()) == sorted(row.id for row in lowest.collect())
+
+    step, counts = drawn._jdf.queryExecution().executedPlan(), []
+    while step.children().nonEmpty():
+        step = step.children().head()
+        if step.nodeName() == "Sort":
+            counts.clear()
+        elif step.metrics().contains("numOutputRows"):
+            counts.append(step.metrics().apply("numOutputRows").value())
+    into_first_sort = counts[0]
+    assert 107 <= into_first_sort < 300

@@ -1,16 +1,17 @@
 """Which contact channel suits whom: a pooled model, and each channel's departures from it."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.models.logistic import fit
+from callyield.models.logistic import LogisticModel, fit
 from callyield.models.traits import Bands, Vocabulary, with_bands
 from callyield.operators.lookup import BROADCAST_BYTES, row_bytes
-from callyield.operators.metrics import Outcome
+from callyield.operators.metrics import Outcome, summed
 from callyield.operators.spellings import plain_form
 from callyield.storage.scratch import materialize
 
@@ -19,8 +20,11 @@ PRIOR_RECORDS = 25
 # A one-sided 95% margin, for an outcome whose standard deviation is about 0.4.
 CAUTION = 1.645 * 0.4
 MENU_BYTES = BROADCAST_BYTES
+# Scores that a task handles at a time, however many channels a menu has.
+SCORES_PER_BLOCK = 50_000
 
-_OFFERS = "array<struct<score:double,channel:string>>"
+_BEST = "struct<score:double,channel:string>"
+_Unpack = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def best_channel(
@@ -49,46 +53,89 @@ def best_channel(
     # The code after the last trait's stands for the channel's effect on everybody.
     vocabulary = Vocabulary.of(others, pooled.terms)
     everybody = len(vocabulary.codes) + 1
-    codes = F.array_remove(F.array(*map(vocabulary.encoded, others), F.lit(everybody)), 0)
-    scored = with_bands(records.withColumn("_pooled", pooled.score()), bands)
-    coded = scored.withColumn("_codes", codes)
-    residual = outcome.is_positive.cast("double") - F.col("_pooled")
-    known = coded.where(informative).select("_channel", "_codes", residual.alias("residual"))
-
-    effects = materialize(_effects(known, everybody, len(others) + 1))
-    offered = _with_offers(coded.select(key, channel, "_channel", "_codes", "_pooled"), effects)
-    current = "get(offers.score, int(array_position(offers.channel, _channel)) - 1)"
+    codes = F.array(*map(vocabulary.encoded, others), F.lit(everybody))
+    coded = with_bands(records, bands).withColumn("_codes", codes)
+    known = coded.where(informative).select("_channel", "_codes", outcome.is_positive.alias("won"))
+    unpack = _unpacker(pooled, vocabulary)
+
+    effects = materialize(_effects(known, unpack, everybody, len(others) + 1))
+    offered = _with_offers(coded.select(key, channel, "_channel", "_codes"), unpack, effects)
     return offered.selectExpr(
         key,
         channel,
-        f"array_max(offers).channel AS best_{channel}",
-        f"{_as_chance('array_max(offers.score)')} AS best_score",
-        f"{_as_chance(current)} AS current_score",
+        f"_best.channel AS best_{channel}",
+        f"{_as_chance('_best.score')} AS best_score",
+        f"{_as_chance('_current')} AS current_score",
         "best_score - current_score AS gain",
     )
 
 
-def _with_offers(coded: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add scored channels as ``offers``, among them each record's best and its own.
+def _unpacker(pooled: LogisticModel, vocabulary: Vocabulary) -> _Unpack:
+    """A function from ``_codes`` to a matrix of them, a row per record, and the pooled chances.
+
+    The tasks run nested functions, which are sent by value: executors need no copy of this package.
+    """
+    terms = [*(pooled.terms[trait] for trait in vocabulary.codes), pooled.intercept]
+    coefficients = np.array([0.0, *(term.coefficient for term in terms)])
+    width = len(vocabulary.fields) + 1
+
+    def unpack(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        codes = lists.flatten().to_numpy().reshape(-1, width)
+        return codes, 1 / (1 + np.exp(-coefficients[codes].sum(axis=1)))
+
+    return unpack
+
+
+def _with_offers(coded: DataFrame, unpack: _Unpack, effects: DataFrame) -> DataFrame:
+    """Add each record's ``_best`` score and channel, and the ``_current`` score of its own.
 
     The effects reach the tasks in menus of about ``MENU_BYTES``, one pass over the records each.
     """
     menus = (effects.agg(F.sum(row_bytes(effects))).first()[0] or 0) // MENU_BYTES + 1
-    score = "aggregate(_codes, _pooled, (score, code) -> score + own.effects[code])"
-    scored = f"transform(menu, own -> named_struct('score', {score}, 'channel', own.channel))"
-    needed = "filter(sort_array(offers, false), (own, at) -> at = 0 OR own.channel = _channel)"
-    offered = coded.withColumn("offers", F.array().cast(_OFFERS))
+    so_far = {
+        "_best": F.greatest("_best", "_offer.best"),
+        "_current": F.coalesce("_current", "_offer.current"),
+    }
+    nothing = F.lit(None)
+    offered = coded.withColumns({"_best": nothing.cast(_BEST), "_current": nothing.cast("double")})
     for at in range(menus):
+        menu = effects.where(F.pmod(F.xxhash64("channel"), F.lit(menus)) == at).toArrow()
+        if not menu.num_rows:
+            continue
         if at:
-            offered = materialize(offered.withColumn("offers", F.expr(needed)))
-        on_menu = effects.where(F.pmod(F.xxhash64("channel"), F.lit(menus)) == at)
-        menu = on_menu.agg(F.collect_list(F.struct("channel", "effects"))).scalar()
-        offers = F.expr(f"concat(offers, {scored})")
-        offered = offered.withColumn("menu", menu).withColumn("offers", offers).drop("menu")
+            offered = materialize(offered)
+        offer = _offer(coded.sparkSession, menu, unpack)
+        offered = offered.withColumn("_offer", offer).withColumns(so_far).drop("_offer")
     return offered
 
 
-def _effects(known: DataFrame, everybody: int, terms: int) -> DataFrame:
+def _offer(spark: SparkSession, menu: pa.Table, unpack: _Unpack) -> Column:
+    """A record's ``best`` of one menu, the last by name among equals, and its ``current`` score."""
+    menu = menu.sort_by([("channel", "descending")])
+    by_code = np.stack(menu["effects"].to_numpy(), axis=1)
+    shared = spark.sparkContext.broadcast((menu["channel"].combine_chunks(), by_code))
+    block_rows = max(1, SCORES_PER_BLOCK // menu.num_rows)
+
+    @F.arrow_udf(f"struct<best:{_BEST},current:double>")
+    def offer(used: pa.Array, lists: pa.Array) -> pa.Array:
+        names, effects = shared.value
+        codes, pooled = unpack(lists)
+        own = pc.index_in(used, names.cast(used.type)).fill_null(-1).to_numpy()
+        choice, (top, current) = np.zeros(len(own), int), np.zeros((2, len(own)))
+        for start in range(0, len(own), block_rows):
+            block = slice(start, start + block_rows)
+            added = (effects.take(code, axis=0) for code in codes[block].T)
+            scores = sum(added, pooled[block, None])
+            choice[block], rows = scores.argmax(axis=1), np.arange(len(scores))
+            top[block], current[block] = scores[rows, choice[block]], scores[rows, own[block]]
+        best = pa.StructArray.from_arrays([top, names.take(choice)], ["score", "channel"])
+        current = pa.array(current, mask=own < 0)
+        return pa.StructArray.from_arrays([best, current], ["best", "current"])
+
+    return offer("_channel", "_codes")
+
+
+def _effects(known: DataFrame, unpack: _Unpack, everybody: int, terms: int) -> DataFrame:
     """A ridge regression of the residuals per channel, solved from the sums for each two codes."""
     prior, caution = PRIOR_RECORDS, CAUTION
 
@@ -104,14 +151,49 @@ def _effects(known: DataFrame, everybody: int, terms: int) -> DataFrame:
         return pa.table({"channel": channel, "n_records": [size], "effects": [effects]})
 
     return (
-        known.selectExpr("*", "posexplode_outer(_codes) AS (at, first)")
-        .selectExpr("*", "explode_outer(slice(_codes, at + 1, size(_codes))) AS second")
+        _pair_sums(known, unpack)
         .groupBy("_channel", "first", "second")
-        .agg(F.count("*").alias("n"), F.sum("residual").alias("residual"))
+        .agg(*summed("n", "residual"))
         .groupBy("_channel")
         .applyInArrow(solve, "channel string, n_records bigint, effects array<double>")
     )
 
 
+def _pair_sums(known: DataFrame, unpack: _Unpack) -> DataFrame:
+    """Per batch and channel, the ``n`` records with each two codes, and each code's ``residual``.
+
+    A matrix product counts the pairs, so that no record is repeated for each of its own.
+    """
+
+    def sum_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, pooled = unpack(batch["_codes"])
+            residuals = batch["won"].to_numpy(zero_copy_only=False) - pooled
+            used = batch["_channel"].dictionary_encode()
+            numbers = used.indices.to_numpy()
+            members = np.split(numbers.argsort(kind="stable"), np.bincount(numbers).cumsum())[:-1]
+            for name, rows in zip(used.dictionary, members, strict=True):
+                present = np.bincount(codes[rows].ravel()) > 0
+                present[0] = True
+                held, place = np.flatnonzero(present), present.cumsum() - 1
+                design = np.zeros((len(rows), len(held)))
+                np.put_along_axis(design, place[codes[rows]], 1, axis=1)
+                design[:, 0] = 0
+                together = np.triu(design.T @ design)
+                first, second = together.nonzero()
+                yield pa.record_batch(
+                    {
+                        "_channel": pa.repeat(name, len(first)),
+                        "first": held[first],
+                        "second": held[second],
+                        "n": together[first, second].astype(np.int64),
+                        "residual": (residuals[rows] @ design)[first] * (first == second),
+                    }
+                )
+
+    schema = "_channel string, first bigint, second bigint, n bigint, residual double"
+    return known.mapInArrow(sum_pairs, schema)
+
+
 def _as_chance(score: str) -> str:
     return f"nvl2({score}, least(greatest({score}, 0D), 1D), NULL)"

@@ -19,6 +19,7 @@ from callyield.plans import live, modelling
 from callyield.sources import tables
 from callyield.streaming.bank_views import BAYES_FIELDS
 from tests.comparison import assert_rows
+from tests.executions import executed_plans
 from tests.plain_data import grouped, labelled, messages, records, roc_area, yes_count
 
 
@@ -245,6 +246,37 @@ def test_a_small_channel_wins_on_evidence_but_not_on_luck(spark):
         assert_rows(advice.select("best_contact").distinct(), [(best,)])
 
 
+@pytest.mark.parametrize("menu_bytes", [channels.MENU_BYTES, 200])
+def test_channel_scores_are_exact_and_repeat_no_record(spark, monkeypatch, menu_bytes):
+    monkeypatch.setattr(channels, "MENU_BYTES", menu_bytes)
+    rng, fields = random.Random(3), ["job", "loan"]
+    plain = {"Mail ": "mail", "mail": "mail", "Écrit": "Écrit", "fax": "fax", None: None}
+    choices = (["clerk", "cook", None], ["yes", "no"], list(plain), ["yes", "no", None])
+    rows = [(at, *map(rng.choice, choices)) for at in range(600)]
+    table = spark.createDataFrame(rows, ["id", *fields, "contact", "deposit"]).coalesce(2)
+    with executed_plans(spark) as plans:
+        advice = sorted(best_channel(table, "id", "contact", fields, {}, SUBSCRIBED).collect())
+
+    pooled = logistic.fit(table.where("contact IS NOT NULL"), fields, SUBSCRIBED)
+    rows = sorted(table.withColumn("pooled", pooled.score()).collect())
+    design = np.array([[1.0, *(r[name] == label for name, label in pooled.terms)] for r in rows])
+    chance = np.array([row.pooled for row in rows])
+    residuals = np.array([row.deposit == "yes" for row in rows]) - chance
+    prior, scores = channels.PRIOR_RECORDS, {}
+    for name in ("mail", "Écrit", "fax"):
+        own = [plain[row.contact] == name and row.deposit is not None for row in rows]
+        ridge = design[own].T @ design[own] + prior * np.eye(design.shape[1])
+        effects = np.linalg.solve(ridge, residuals[own] @ design[own])
+        margin = channels.CAUTION * math.sqrt(3 / (sum(own) + prior))
+        scores[name] = chance + design @ effects - margin
+    for row, got in zip(rows, advice, strict=True):
+        offers = {name: score[row.id] for name, score in scores.items()}
+        assert got.best_contact == max(offers, key=offers.get)
+        assert got.best_score == pytest.approx(max(offers.values()), abs=1e-9)
+        assert got.current_score == pytest.approx(offers.get(plain[row.contact]), abs=1e-9)
+    assert plans and not any("Generate" in plan for plan in plans)
+
+
 def test_every_customer_gets_a_usable_channel(spark, sample_dir):
     advice = modelling.best_contact_channel(spark, sample_dir).collect()
     customers = [r for r in records(sample_dir) if sum(v is not None for v in r.values()) > 1]
